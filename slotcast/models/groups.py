@@ -2,6 +2,9 @@
 
 A group is a ride or a part of one. Its rows are unique by slot, so its size is set by the calendar
 (52,195 rows of 15 numbers a year) and not by how many readings or rides there are.
+
+Rows are *packed* before they are shuffled: what a batch holds of each group becomes one Spark row
+with an Arrow ``payload``. Spark then hashes, sorts and copies a few large rows, not many small.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from slotcast.runtime import spread, task_count
 from slotcast.settings import FEATURES
@@ -20,6 +23,9 @@ from slotcast.settings import FEATURES
 Rows = pa.Table | pa.RecordBatch
 Record = dict[str, Any]
 
+# Few enough rows for a layer's output to stay in the processor's cache.
+_PREDICTED_AT_ONCE = 2048
+
 
 def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -61,6 +67,33 @@ def keyed_schema(rows: DataFrame, by: Sequence[str], results: str) -> StructType
     return StructType([*(rows.schema[key] for key in by), *StructType.fromDDL(results)]).toNullable()
 
 
+def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and batch, with all other columns in ``payload``. Needs no shuffle."""
+    schema = keyed_schema(rows, by, "payload binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def serialise(part: pa.RecordBatch) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema) as writer:
+            writer.write_batch(part)
+        return sink.getvalue().to_pybytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, values = group_places(batch, by), batch.drop_columns(list(by))
+            keys = batch.select(by).take([places[0] for places in members])
+            payloads = [serialise(values.take(places)) for places in members]
+            yield pa.record_batch([*keys.columns, payloads], schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def unpack(packed: Rows) -> pa.Table:
+    """The rows within packed rows, without their grouping columns."""
+    streams = (pa.ipc.open_stream(payload.as_buffer()) for payload in packed["payload"])
+    return pa.concat_tables(stream.read_all() for stream in streams)
+
+
 def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
     """Over how many tasks to deal the ``pieces`` of each group's work, such as its trials.
 
@@ -121,43 +154,45 @@ def predict_groups(
     """Replace ``features`` by a ``prediction`` and the ``tags`` of the model that made it.
 
     ``predict`` gets a group's model rows and a batch of its rows, and yields each model with its
-    predictions. Rows without features or without a model are kept, with a null prediction.
+    predictions. Rows with empty ``features`` or without a model are kept, with a null prediction.
 
     Models are neither broadcast nor joined to every row. Each is shuffled once to where its
     group's rows go and sorted ahead of them, and the rows then stream past it batch by batch.
     """
-    kept = [name for name in rows.columns if name != "features"]
-    fields = [*(rows.schema[name] for name in kept), *(models.schema[name] for name in tags)]
-    schema = StructType(fields).add("prediction", "double").toNullable()
-    arrow_schema, model_columns = to_arrow_schema(schema), models.columns
+    kept = [field for field in rows.schema if field.name != "features"]
+    schema = StructType([*kept, *(models.schema[name] for name in tags)])
+    schema = schema.add("prediction", "double").toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    def answer(part: pa.RecordBatch, held: list[Record]) -> Iterator[pa.RecordBatch]:
-        known = part["features"].is_valid().to_numpy(zero_copy_only=False)
+    def answer(key: Record, held: list[Record], part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        known = part["features"].value_lengths().to_numpy() > 0
         scorable = part if known.all() else part.filter(known)
         for model, values in predict(held, scorable) if held else [({}, np.nan)]:
             prediction = np.full(part.num_rows, np.nan)
             prediction[known] = values
-            labels = [
-                pa.repeat(pa.scalar(model.get(name), arrow_schema.field(name).type), part.num_rows)
-                for name in tags
-            ]
-            columns = [*part.select(kept).columns, *labels, pa.array(prediction, from_pandas=True)]
-            yield pa.record_batch(columns, schema=arrow_schema)
+            scored = part.append_column("prediction", pa.array(prediction, from_pandas=True))
+            for name, value in (key | {tag: model.get(tag) for tag in tags}).items():
+                constant = pa.scalar(value, arrow_schema.field(name).type)
+                scored = scored.append_column(name, pa.repeat(constant, part.num_rows))
+            yield scored.select(arrow_schema.names).cast(arrow_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
         for batch in batches:
             for places in group_places(batch, [*by, "is_model"]):
-                part = batch.slice(places[0], len(places))
-                key = [part[name][0].as_py() for name in by]
+                packed = batch.slice(places[0], len(places))
+                key = {name: packed[name][0].as_py() for name in by}
                 if key != current:
                     current, held = key, []
-                if part["is_model"][0].as_py():
-                    held += records(part.select(model_columns))
-                else:
-                    yield from answer(part, held)
-
-    mixed = models.withColumn("is_model", F.lit(True)).unionByName(
-        rows.withColumn("is_model", F.lit(False)), allowMissingColumns=True
+                if packed["is_model"][0].as_py():
+                    held += records(unpack(packed))
+                    continue
+                for part in unpack(packed).combine_chunks().to_batches(_PREDICTED_AT_ONCE):
+                    yield from answer(key, held, part)
+
+    mixed = (
+        pack(models, by)
+        .withColumn("is_model", F.lit(True))
+        .unionByName(pack(rows, by).withColumn("is_model", F.lit(False)))
     )
     return spread(mixed, *by).sortWithinPartitions(*by, F.desc("is_model")).mapInArrow(run, schema)

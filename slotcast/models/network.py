@@ -15,7 +15,7 @@ from slotcast.functions.numbers import finite_or_null
 from slotcast.models import groups, perceptron
 from slotcast.models.groups import Record
 from slotcast.operators.splits import held_out_rows, training_rows
-from slotcast.runtime import materialize
+from slotcast.runtime import checkpoint, materialize
 from slotcast.settings import FEATURES, SEED, TRAIN_SHARE, Budget
 
 # The settings of an untuned network, and the ranges that a search draws from.
@@ -34,7 +34,7 @@ BATCH_SIZES = (32, 64, 128)
 
 SETTINGS = tuple(DEFAULT_SETTINGS)
 
-_FITTED = "baseline double, validation_mae double, shape array<int>, weights array<double>"
+_FITTED = "validation_mae double, shape array<int>, weights array<double>"
 
 
 def default_plans(scalers: DataFrame) -> DataFrame:
@@ -81,34 +81,38 @@ def _scaled(inputs: np.ndarray, scaler: Record) -> np.ndarray:
     return (inputs - low) / np.where(high == low, 1.0, high - low)
 
 
+def pack_training_rows(design: DataFrame) -> DataFrame:
+    """The rows that ``fit_networks`` takes. The split by date allows a ride 84,084 at most."""
+    return groups.pack(training_rows(design).select("ride", "ts", "features", "wait"), ["ride"])
+
+
 def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1) -> DataFrame:
-    """Fit every plan on its ride's rows, with a ride's trials dealt over ``lanes`` tasks.
+    """Fit every plan on its ride's packed rows, with a ride's trials dealt over ``lanes`` tasks.
 
     The last fifth of the rows by ``ts`` updates no weight and gives the ``validation_mae``.
     """
     plans = plans.withColumn("epochs", F.lit(epochs))
 
-    def fit(rows: pa.Table, planned: list[Record]) -> Iterator[Record]:
-        in_order = np.argsort(groups.vector(rows, "ts"))
-        features, waits = groups.matrix(rows)[in_order], groups.vector(rows, "wait")[in_order]
+    def fit(packed: pa.Table, planned: list[Record]) -> Iterator[Record]:
+        rows = groups.unpack(packed).sort_by("ts")
+        features, waits = groups.matrix(rows), groups.vector(rows, "wait")
         cut = int(len(waits) * TRAIN_SHARE)
         for plan in planned:
             inputs, shape = _scaled(features, plan), network_shape(plan)
             random = np.random.default_rng([SEED, plan["trial"]])
             start = perceptron.initial_weights(shape, random)
             weights = perceptron.train(inputs[:cut], waits[:cut], start, shape, plan, epochs, random)
-            misses = perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]
-            fitted = {"baseline": waits.mean(), "validation_mae": np.abs(misses).mean()}
-            yield {**plan, **fitted, "shape": shape, "weights": weights}
+            error = np.abs(perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]).mean()
+            validation_mae = error if np.isfinite(error) else None
+            yield {**plan, "validation_mae": validation_mae, "shape": shape, "weights": weights}
 
-    networks = groups.fit_groups_as_planned(
-        groups.in_lanes(train.select("ride", "ts", "features", "wait"), lanes),
+    return groups.fit_groups_as_planned(
+        groups.in_lanes(train, lanes),
         plans.withColumn("lane", F.pmod("trial", F.lit(lanes))),
         ["ride", "lane"],
         fit,
         f"{plans.drop('ride').schema.toNullable().toDDL()}, {_FITTED}",
-    )
-    return networks.drop("lane").withColumn("validation_mae", finite_or_null(F.col("validation_mae")))
+    ).drop("lane")
 
 
 def predict_networks(rows: DataFrame, networks: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
@@ -127,33 +131,37 @@ def predict_networks(rows: DataFrame, networks: DataFrame, tags: Sequence[str] =
     return groups.predict_groups(rows, needed, ["ride"], predict, tags)
 
 
-def _judge_trials(scored: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """Each trial's ``n_test`` and ``test_mae``, and whether it ``is_best`` for its ride.
-
-    A trial that fails to predict some row has no error, and loses to any that has one.
-    """
-    mae = F.avg(F.abs(F.col("prediction") - F.col("wait")))
-    ranking = Window.partitionBy("ride").orderBy(F.col("test_mae").asc_nulls_last(), "trial")
-    trials = scored.groupBy("ride", *tags).agg(
+def trial_errors(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each trial's ``n_test`` and ``test_mae``, which is null unless every prediction is finite."""
+    mae = finite_or_null(F.avg(F.abs(F.col("prediction") - F.col("wait"))))
+    return scored.groupBy(*by).agg(
         F.count("*").alias("n_test"),
-        F.when(F.count("prediction") == F.count("*"), finite_or_null(mae)).alias("test_mae"),
+        F.when(F.count("prediction") == F.count("*"), mae).alias("test_mae"),
     )
-    return trials.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
-def search_settings(design: DataFrame, scalers: DataFrame, budget: Budget) -> DataFrame:
-    """Try ``budget.trials`` settings for each ride of ``scalers`` that has test rows."""
-    lanes = groups.lane_count(design.sparkSession, scalers.count(), budget.trials)
+def best_first() -> list[Column]:
+    """The order in which trials win."""
+    return [F.col("test_mae").asc_nulls_last(), F.col("trial").asc()]
+
+
+def search_settings(
+    train: DataFrame, test: DataFrame, scalers: DataFrame, budget: Budget
+) -> DataFrame:
+    """Fit ``budget.trials`` settings for each ride of ``scalers``, and judge them on ``test``."""
+    lanes = groups.lane_count(train.sparkSession, scalers.count(), budget.trials)
     plans = propose_trials(scalers, ["ride"], budget.trials)
-    networks = materialize(fit_networks(training_rows(design), plans, budget.epochs, lanes))
+    networks = materialize(fit_networks(train, plans, budget.epochs, lanes))
     tags = ["trial", *SETTINGS, "epochs", "validation_mae"]
-    test = held_out_rows(design).select("ride", "features", "wait")
-    scored = predict_networks(test, networks, tags).where(F.col("trial").isNotNull())
-    return _judge_trials(scored, tags)
+    scored = predict_networks(test.select("ride", "features", "wait"), networks, tags)
+    trials = trial_errors(scored.where(F.col("trial").isNotNull()), ["ride", *tags])
+    ranking = Window.partitionBy("ride").orderBy(*best_first())
+    return trials.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def tune_networks(design: DataFrame, scalers: DataFrame, budget: Budget) -> DataFrame:
     """Search each ride's settings, then fit its network with all five of the winning ones."""
-    trials = search_settings(design, scalers, budget)
+    train = checkpoint(pack_training_rows(design))
+    trials = search_settings(train, held_out_rows(design), scalers, budget)
     winners = trials.where("is_best").select("ride", "trial", *SETTINGS)
-    return fit_networks(training_rows(design), scalers.join(winners, "ride"), budget.epochs)
+    return fit_networks(train, scalers.join(winners, "ride"), budget.epochs)

@@ -87,8 +87,9 @@ def is_complete() -> Column:
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:
-    """Add ``features``: the features as one array in model order, null if any of them is."""
-    return rows.withColumn("features", F.when(is_complete(), F.array(*FEATURES)))
+    """Add ``features``: the features as one array in model order, empty if any is null."""
+    vector = F.when(is_complete(), F.array(*FEATURES)).otherwise(F.array())
+    return rows.withColumn("features", vector)
 
 
 def design_matrix(rows: DataFrame) -> DataFrame:

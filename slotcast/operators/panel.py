@@ -24,17 +24,24 @@ Span = tuple[date | None, date | None]
 BLOCK_SLOTS = 24
 
 
-def _to_blocks(
-    readings: DataFrame, grid: Grid, time: str, values: Sequence[str], within: Span | None = None
+def to_blocks(
+    readings: DataFrame,
+    grid: Grid = PARK_GRID,
+    time: str = "read_at",
+    also: Sequence[str] = (),
+    apart_by: Sequence[str] = (),
+    within: Span | None = None,
 ) -> DataFrame:
-    """The largest reading of each slot, as one row per entity, date and block of slots.
+    """The largest reading nearest to each slot, as one row per entity, date and block of slots.
 
-    Readings outside the grid's hours or outside ``within`` fill no slot. They fall into a block
-    of their own, which only records that the entity was seen on that date.
+    A null reading counts as 0. The columns in ``also`` are reduced like the grid's value, and
+    rows that differ in those of ``apart_by`` stay apart. Readings outside the grid's hours or the
+    dates ``within`` fill no slot; they only record that the entity was seen on their date.
     """
-    number = F.col("number")
+    number, values = F.col("number"), [grid.value, *also]
     numbered = readings.select(
         grid.entity,
+        *apart_by,
         times.nearest_slot_number(F.col(time), grid.step).alias("number"),
         *[F.coalesce(value, F.lit(0.0)).alias(value) for value in values],
     )
@@ -54,13 +61,18 @@ def _to_blocks(
         cells = (f"max(if(place = {place}, `{value}`, null))" for place in range(BLOCK_SLOTS))
         return F.expr(f"array({', '.join(cells)})").alias(value)
 
-    return placed.groupBy(grid.entity, "date", "block").agg(*map(largest, values))
+    return placed.groupBy(grid.entity, "date", "block", *apart_by).agg(*map(largest, values))
 
 
-def _join_blocks(blocks: DataFrame, grid: Grid, values: Sequence[str]) -> DataFrame:
-    """Lay the blocks of each day end to end, with nulls for the blocks that had no reading."""
+def _vector_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+
+
+def observed_days(blocks: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
+    """The days that have readings, their blocks laid end to end. A slot without one is null."""
+    values = _vector_columns(blocks)
     by_number = F.map_from_entries(F.collect_list(F.struct("block", F.struct(*values))))
-    days = blocks.groupBy(grid.entity, "date").agg(by_number.alias("blocks"))
+    days = spread(blocks, grid.entity).groupBy(grid.entity, "date").agg(by_number.alias("blocks"))
     blank = F.array_repeat(F.lit(None).cast("double"), BLOCK_SLOTS)
     numbers = range(-(-grid.slots // BLOCK_SLOTS))
 
@@ -71,15 +83,6 @@ def _join_blocks(blocks: DataFrame, grid: Grid, values: Sequence[str]) -> DataFr
     return days.select(grid.entity, "date", *map(whole_day, values))
 
 
-def observed_days(readings: DataFrame, grid: Grid = PARK_GRID, time: str = "read_at") -> DataFrame:
-    """The days that have readings, holding the largest reading nearest to each slot.
-
-    A null reading counts as 0, and a slot without readings is null.
-    """
-    values = [grid.value]
-    return _join_blocks(spread(_to_blocks(readings, grid, time, values), grid.entity), grid, values)
-
-
 def date_span(rows: DataFrame) -> Span:
     """The first and last ``date`` of a table, both None if it is empty."""
     return tuple(rows.agg(F.min("date"), F.max("date")).first())
@@ -99,33 +102,20 @@ def fill_calendar(days: DataFrame, span: Span, grid: Grid = PARK_GRID) -> DataFr
             "until": F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), last),
         }
     )
-    values = [column for column in days.columns if column not in (grid.entity, "date")]
     own = F.col("filled_date") == F.col("date")
     return reach.withColumn("filled_date", F.explode(F.sequence("since", "until"))).select(
         grid.entity,
         F.col("filled_date").alias("date"),
-        *[F.when(own, F.col(value)).alias(value) for value in values],
+        *[F.when(own, F.col(value)).alias(value) for value in _vector_columns(days)],
     )
 
 
-def calendar_days(
-    readings: DataFrame,
-    grid: Grid = PARK_GRID,
-    time: str = "read_at",
-    also: Sequence[str] = (),
-    within: Span | None = None,
-) -> DataFrame:
+def calendar_days(blocks: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Every entity on every date from the first to the last reading of all; gaps stay null.
 
-    The columns in ``also`` become vectors beside the grid's value. ``within`` asks for those
-    dates only, and keeps the other dates' readings out of the shuffle. The readings are scanned
-    once, when this is called.
+    The blocks are read twice, so they should have been materialized.
     """
-    values = [grid.value, *also]
-    blocks = materialize(_to_blocks(readings, grid, time, values, within))
-    observed = _join_blocks(spread(blocks, grid.entity), grid, values)
-    days = fill_calendar(observed, date_span(blocks), grid)
-    return days.where(F.col("date").between(*within)) if within else days
+    return fill_calendar(observed_days(blocks, grid), date_span(blocks), grid)
 
 
 def close_gaps(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
@@ -134,8 +124,11 @@ def close_gaps(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
 
 
 def resample(readings: DataFrame, grid: Grid = PARK_GRID, time: str = "read_at") -> DataFrame:
-    """The days of the dense panel: the largest reading of each slot, or 0 without one."""
-    return close_gaps(calendar_days(readings, grid, time), grid)
+    """The days of the dense panel: the largest reading of each slot, or 0 without one.
+
+    The readings are scanned once, when this is called.
+    """
+    return close_gaps(calendar_days(materialize(to_blocks(readings, grid, time)), grid), grid)
 
 
 def at_slot(vector: str, back: int = 0) -> Column:
@@ -149,11 +142,7 @@ def to_slots(days: DataFrame, grid: Grid = PARK_GRID, **computed: Column) -> Dat
     The ``computed`` columns are added, and may look at the whole vectors through ``at_slot``.
     """
     minute = vectors.slot_minute(F.col("slot"), grid)
-    elements = {
-        field.name: at_slot(field.name)
-        for field in days.schema
-        if isinstance(field.dataType, ArrayType)
-    }
+    elements = {name: at_slot(name) for name in _vector_columns(days)}
     clock = {"ts": times.at_minute(F.col("date"), minute), "minute_of_day": minute}
     slots = days.withColumn("slot", F.explode(vectors.all_slots(grid)))
     return slots.withColumns({**elements, **clock, **computed}).drop("slot")

@@ -8,51 +8,55 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.features import design_matrix
 from slotcast.operators.ordering import number_rows
-from slotcast.operators.splits import split_by_date, training_rows
+from slotcast.operators.splits import Extent, split_by_date, training_rows
 from slotcast.runtime import materialize, side_by_side
 from slotcast.settings import FEATURES, TRAIN_DAYS
 
+_PLACES = range(len(FEATURES))
+# Rows meet their bounds as plain columns, which keeps the generated code small enough to compile.
+_BOUNDS = {
+    **{f"low_{at}": f"scale_min[{at}]" for at in _PLACES},
+    **{f"range_{at}": f"ifnull(nullif(scale_max[{at}] - scale_min[{at}], 0), 1)" for at in _PLACES},
+}
+
 
 def fit_scalers(design: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's ``scale_min`` and ``scale_max`` arrays and ``n_train``, from its training rows."""
+    """Each group's ``scale_min``, ``scale_max``, ``n_train`` and mean wait, its ``baseline``."""
 
     def bounds(extreme: str) -> Column:
-        each = ", ".join(f"{extreme}(features[{place}])" for place in range(len(FEATURES)))
+        each = ", ".join(f"{extreme}(features[{at}])" for at in _PLACES)
         return F.expr(f"array({each})").alias(f"scale_{extreme}")
 
-    fitted = (
-        training_rows(design)
-        .groupBy(*by)
-        .agg(bounds("min"), bounds("max"), F.count("*").alias("n_train"))
-    )
+    counted = F.count("*").alias("n_train"), F.avg("wait").alias("baseline")
+    fitted = training_rows(design).groupBy(*by).agg(bounds("min"), bounds("max"), *counted)
     return fitted.where(F.col("n_train") > 0)
 
 
 def scaler_rows(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scalers as one row per group and feature."""
-    place = F.col("feature_index")
-    named = scalers.select("*", F.posexplode(F.lit(list(FEATURES))).alias("feature_index", "feature"))
-    bounds = [F.col(name)[place].alias(name) for name in ("scale_min", "scale_max")]
-    return named.select(*by, "feature", "feature_index", *bounds, "n_train")
+    names = F.posexplode(F.lit(list(FEATURES))).alias("feature_index", "feature")
+    bounds = [F.col(name)[F.col("feature_index")].alias(name) for name in ("scale_min", "scale_max")]
+    return scalers.select("*", names).select(*by, "feature", "feature_index", *bounds, "n_train")
 
 
-def _scaled_features() -> Column:
-    """Unclipped; a feature that was constant in training is only shifted."""
-    each = ", ".join(
-        f"(features[{place}] - scale_min[{place}]) / scale_range[{place}]"
-        for place in range(len(FEATURES))
-    )
-    return F.expr(f"array({each})")
+def _scale(with_bounds: DataFrame) -> DataFrame:
+    """Values are not clipped, and a feature that was constant in training is only shifted."""
+    each = ", ".join(f"(features[{at}] - low_{at}) / range_{at}" for at in _PLACES)
+    return with_bounds.withColumn("features", F.expr(f"array({each})")).drop(*_BOUNDS)
+
+
+def _bound_columns(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scalers.selectExpr(*by, *[f"{value} AS {name}" for name, value in _BOUNDS.items()])
 
 
 def apply_scalers(design: DataFrame, scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scale ``features`` with each group's own bounds. Groups without a scaler drop out."""
-    ranges = F.zip_with(
-        "scale_min", "scale_max", lambda low, high: F.when(high > low, high - low).otherwise(1.0)
-    )
-    bounds = scalers.select(*by, "scale_min", ranges.alias("scale_range"))
-    scaled = design.join(bounds, list(by)).withColumn("features", _scaled_features())
-    return scaled.drop("scale_min", "scale_range")
+    if by:
+        return _scale(design.join(_bound_columns(scalers, by), list(by)))
+    bounds = _bound_columns(scalers, by).first()
+    if bounds is None:
+        return design.limit(0)
+    return _scale(design.withColumns({name: F.lit(bounds[name]) for name in _BOUNDS}))
 
 
 @dataclass(frozen=True)
@@ -71,23 +75,13 @@ class PooledDesign:
 
 def pooled_design(features: DataFrame, train_days: int = TRAIN_DAYS) -> PooledDesign:
     """Split all rides at one date, scale them with common bounds and number them by name."""
-    design = design_matrix(split_by_date(features, [], train_days))
+    extent = Extent.of(features)
+    design = design_matrix(split_by_date(features, extent, train_days))
+    each_ride_once = features.where(extent.among_first(1)).select("ride")
     scaler, rides = side_by_side(
         features.sparkSession,
         lambda: materialize(fit_scalers(design, [])),
-        lambda: number_rows(features.select("ride").distinct(), ["ride"], "ride_index"),
-    )
-    bounds, n_rides = scaler.first(), rides.count()
-    if bounds is None:
-        scaled = design.limit(0)
-    else:
-        pairs = zip(bounds.scale_min, bounds.scale_max, strict=True)
-        ranges = [high - low or 1.0 for low, high in pairs]
-        scaled = design.withColumns(
-            {"scale_min": F.lit(bounds.scale_min), "scale_range": F.lit(ranges)}
-        ).withColumn("features", _scaled_features())
-    rows = scaled.join(rides, "ride", "left").select(
-        *("ride", "ts", "split", "wait", "features", "ride_index"),
-        F.lit(n_rides).cast("long").alias("n_rides"),
+        lambda: number_rows(each_ride_once, ["ride"], "ride_index"),
     )
-    return PooledDesign(rows, scaler, rides, n_rides)
+    rows = apply_scalers(design, scaler, []).join(rides, "ride", "left")
+    return PooledDesign(rows, scaler, rides, extent.entities)

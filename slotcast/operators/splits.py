@@ -1,71 +1,103 @@
-"""Splits in time order. Each works out one boundary per group and compares the rows with it."""
+"""Splits of the feature table in time order. Each sets the boolean column ``trains``.
 
-from collections.abc import Sequence
+The table is dense: every ride has the same dates, and every date all slots. So a boundary is the
+same for all rides and follows from the calendar. No rows are sorted, and Parquet can skip the
+files on the other side of it.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import month_of
-from slotcast.operators.panel import date_span
-from slotcast.runtime import materialize
-from slotcast.settings import TRAIN_DAYS, TRAIN_SHARE
+from slotcast.functions import times, vectors
+from slotcast.operators.weather import join_daily
+from slotcast.settings import PARK_GRID, TRAIN_DAYS, TRAIN_SHARE, Grid
 
 
-def split_label(trains: Column) -> Column:
-    """'train' where the condition holds, else 'test'."""
-    return F.when(trains, "train").otherwise("test")
+@dataclass(frozen=True)
+class Extent:
+    """The dates of a dense table, at most 366 a year, and its number of entities."""
 
+    dates: list[date]
+    entities: int
+    grid: Grid = PARK_GRID
 
-def training_rows(rows: DataFrame) -> DataFrame:
-    """The rows that a split gives to training."""
-    return rows.where(F.col("split") == "train")
+    @classmethod
+    def of(cls, rows: DataFrame, grid: Grid = PARK_GRID) -> "Extent":
+        """Measure a table, and refuse it if its dates differ in their number of rows."""
+        counts = dict(rows.groupBy("date").count().collect())
+        entities, surplus = divmod(max(counts.values(), default=0), grid.slots)
+        if surplus or len(set(counts.values())) > 1:
+            raise ValueError("the table is not dense: every entity needs every slot of every date")
+        return cls(sorted(counts), entities, grid)
 
+    @property
+    def slots(self) -> int:
+        """How many rows each entity has."""
+        return len(self.dates) * self.grid.slots
 
-def held_out_rows(rows: DataFrame) -> DataFrame:
-    """The rows that a split keeps for testing."""
-    return rows.where(F.col("split") == "test")
+    def date_at(self, place: int) -> Column:
+        """The date at a place in the order, from 0; null if there is none."""
+        return F.lit(self.dates[place] if place < len(self.dates) else None).cast("date")
 
+    def among_first(self, slots: int) -> Column:
+        """Whether a row is one of its entity's first ``slots`` rows."""
+        if slots >= self.slots:
+            return F.lit(True)
+        days, rest = divmod(slots, self.grid.slots)
+        day = self.date_at(days)
+        boundary = times.at_minute(day, vectors.slot_minute(F.lit(rest), self.grid))
+        return (F.col("date") < day) | ((F.col("date") == day) & (F.col("ts") < boundary))
 
-def split_by_date(rows: DataFrame, by: Sequence[str], train_days: int = TRAIN_DAYS) -> DataFrame:
-    """Add ``train_until``, a group's first date plus ``train_days``, and the ``split``.
 
-    With no grouping columns, all rows share one boundary.
-    """
-    if by:
-        starts = materialize(rows.groupBy(*by).agg(F.min("date").alias("first_date")))
-        rows = rows.join(starts, list(by), "left")
-    else:
-        rows = rows.withColumn("first_date", F.lit(date_span(rows)[0]).cast("date"))
-    bounded = rows.withColumn("train_until", F.date_add("first_date", train_days))
-    split = split_label(F.col("date") <= F.col("train_until"))
-    return bounded.withColumn("split", split).drop("first_date")
+def split_by_date(rows: DataFrame, extent: Extent, train_days: int = TRAIN_DAYS) -> DataFrame:
+    """Train up to ``train_until``, the first date plus ``train_days``, missing days or not."""
+    train_until = F.date_add(extent.date_at(0), train_days)
+    return rows.withColumns({"train_until": train_until, "trains": F.col("date") <= train_until})
 
 
-def positions(
-    rows: DataFrame, by: Sequence[str], carried: Sequence[str] = (), share: float = TRAIN_SHARE
+def split_by_fraction(
+    rows: DataFrame, extent: Extent, share: float = TRAIN_SHARE, per_slot: bool = False
 ) -> DataFrame:
-    """Number each group's slots by ``ts`` from 1, beside ``train_rows``: how many of them train.
+    """Train on the first ``share`` of each ride's rows, rounded down.
 
-    Slots are ordered within their month, and the months' sizes give the offsets. The only window
-    runs over one row per group and month.
+    With ``per_slot`` the share is taken of each time of day, so the boundary lies between days.
     """
-    in_month = F.sort_array(F.collect_list(F.struct("ts", *carried)))
-    months = rows.groupBy(*by, month_of(F.col("date")).alias("month")).agg(in_month.alias("slots"))
-    group, size = Window.partitionBy(*by), F.size("slots")
-    placed = months.withColumns(
-        {
-            "before": F.sum(size).over(group.orderBy("month")) - size,
-            "train_rows": F.floor(F.sum(size).over(group) * share),
-        }
-    )
-    return placed.select("*", F.posexplode("slots").alias("place", "slot")).select(
-        *by, "slot.*", (F.col("before") + F.col("place") + 1).alias("position"), "train_rows"
-    )
-
-
-def split_by_fraction(rows: DataFrame, by: Sequence[str], share: float = TRAIN_SHARE) -> DataFrame:
-    """Set ``split``: the first ``share`` of each group's rows by ``ts``, rounded down, train."""
-    last_training = positions(rows, by, share=share).where(F.col("position") == F.col("train_rows"))
-    cuts = materialize(last_training.select(*by, F.col("ts").alias("cut")))
-    split = split_label(F.col("ts") <= F.col("cut"))
-    return rows.join(cuts, list(by), "left").withColumn("split", split).drop("cut")
+    if per_slot:
+        slots = int(len(extent.dates) * share) * extent.grid.slots
+    else:
+        slots = int(extent.slots * share)
+    return rows.withColumn("trains", extent.among_first(slots))
+
+
+def split_pooled_fraction(rows: DataFrame, extent: Extent, share: float = TRAIN_SHARE) -> DataFrame:
+    """Train on the first ``share`` of all rows together, by ``ts`` and then ``ride_index``."""
+    slots, rides = divmod(int(extent.slots * extent.entities * share), max(extent.entities, 1))
+    in_boundary_slot = extent.among_first(slots + 1) & (F.col("ride_index") < rides)
+    return rows.withColumn("trains", extent.among_first(slots) | in_boundary_slot)
+
+
+def with_positions(rows: DataFrame, extent: Extent) -> DataFrame:
+    """Add ``position``, which numbers each entity's rows in time order from 1."""
+    grid = extent.grid
+    before = [(day, place * grid.slots) for place, day in enumerate(extent.dates)]
+    offsets = rows.sparkSession.createDataFrame(before, "date date, position bigint")
+    in_day = vectors.slot_index(times.minute_of_day(F.col("ts")), grid) + 1
+    return join_daily(rows, offsets).withColumn("position", F.col("position") + in_day)
+
+
+def split_label() -> Column:
+    """The column ``split``: 'train' or 'test'."""
+    return F.when(F.col("trains"), "train").otherwise("test").alias("split")
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    """The rows that a split gives to training."""
+    return rows.where(F.col("trains"))
+
+
+def held_out_rows(rows: DataFrame) -> DataFrame:
+    """The rows that a split holds back."""
+    return rows.where(~F.col("trains"))

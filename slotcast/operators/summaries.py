@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions import times, vectors
-from slotcast.operators.panel import calendar_days, close_gaps
+from slotcast.operators.panel import calendar_days, close_gaps, to_blocks
 from slotcast.operators.weather import join_daily
+from slotcast.runtime import materialize
 from slotcast.settings import PARK_GRID, Grid
 
 # A quantile's rank is off by at most one part in this many.
@@ -28,7 +29,8 @@ def closure_spells(readings: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     The others had no reading, or one without a wait. Runs are found within the day vectors.
     """
     flagged = readings.withColumn("reported", (F.col(grid.value) == 0).cast("double"))
-    days = close_gaps(calendar_days(flagged, grid, also=["reported"]), grid)
+    blocks = materialize(to_blocks(flagged, grid, also=["reported"]))
+    days = close_gaps(calendar_days(blocks, grid), grid)
     days = days.withColumn("reported", vectors.fill_missing(F.col("reported"), grid))
 
     def closed(index: Column) -> Column:

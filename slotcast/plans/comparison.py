@@ -10,7 +10,7 @@ from slotcast.models import forest, linear
 from slotcast.models.groups import lane_count
 from slotcast.operators.features import design_matrix
 from slotcast.operators.scorecards import scorecard, slot_averaged_scorecard
-from slotcast.operators.splits import held_out_rows, split_by_fraction, training_rows
+from slotcast.operators.splits import Extent, held_out_rows, split_by_fraction, training_rows
 from slotcast.runtime import side_by_side
 from slotcast.sources.warehouse import Warehouse
 
@@ -21,17 +21,17 @@ BY_SLOT = ("ride", "minute_of_day")
 LINEAR, RIDGE, FOREST = "Linear Regression", "Ridge Regression", "Random Forest Regressor"
 
 
-def ordered_design(features: DataFrame, by: Sequence[str]) -> DataFrame:
+def ordered_design(features: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
     """Split each group's rows four to one in time order, then drop the incomplete ones."""
     timed = features.withColumn("minute_of_day", minute_of_day(F.col("ts")))
-    return design_matrix(split_by_fraction(timed, by))
+    return design_matrix(split_by_fraction(timed, extent, per_slot="minute_of_day" in by))
 
 
 def train_linear(
     store: Warehouse, name: str, features: DataFrame, by: Sequence[str], penalty: float
 ) -> DataFrame:
     """Fit and save a linear model per group; return the models with their test errors."""
-    design = ordered_design(features, by)
+    design = ordered_design(features, Extent.of(features), by)
     models = store.save(f"models/{name}", linear.fit_linear(training_rows(design), by, [penalty]))
     return linear.with_test_errors(models, held_out_rows(design), by).select(
         *by, "n_train", "n_test", "intercept", "coefficients", "mae", "rmse"
@@ -41,38 +41,32 @@ def train_linear(
 def train_forests(
     store: Warehouse,
     name: str,
-    design: DataFrame,
+    features: DataFrame,
+    extent: Extent,
     by: Sequence[str],
     settings: forest.ForestSettings,
-    lanes: int,
 ) -> DataFrame:
     """Grow and save a forest per group; return its predictions for the test rows."""
+    design = ordered_design(features, extent, by)
+    n_groups = extent.entities * (extent.grid.slots if "minute_of_day" in by else 1)
+    lanes = lane_count(store.spark, n_groups, settings.trees // forest.TREES_PER_LANE)
     grown = forest.fit_forests(training_rows(design), by, settings, lanes)
     return forest.predict_forests(held_out_rows(design), store.save(f"models/{name}", grown), by)
 
 
-def ride_lanes(features: DataFrame, settings: forest.ForestSettings) -> int:
-    """Over how many tasks to grow each ride's forest."""
-    rides = features.select("ride").distinct().count()
-    return lane_count(features.sparkSession, rides, settings.trees // forest.TREES_PER_LANE)
-
-
 def _family_predictions(
-    store: Warehouse,
-    name: str,
-    features: DataFrame,
-    by: Sequence[str],
-    settings: forest.ForestSettings,
-    lanes: int,
+    store: Warehouse, name: str, by: Sequence[str], settings: forest.ForestSettings
 ) -> DataFrame:
     """Fit and save all three families; return their predictions for the test rows."""
-    design = ordered_design(features, by)
+    features = store.read_features()
+    extent = Extent.of(features)
+    design = ordered_design(features, extent, by)
     family = F.when(F.col("penalty") == 0, LINEAR).otherwise(RIDGE)
     fitted = linear.fit_linear(training_rows(design), by, [0.0, linear.RIDGE_PENALTY])
     models, of_forests = side_by_side(
         store.spark,
         lambda: store.save(f"models/{name}/linear", fitted.withColumn("model", family)),
-        lambda: train_forests(store, f"{name}/forest", design, by, settings, lanes),
+        lambda: train_forests(store, f"{name}/forest", features, extent, by, settings),
     )
     of_forests = of_forests.withColumn("model", F.lit(FOREST))
     of_models = linear.predict_linear(held_out_rows(design), models, by)
@@ -83,9 +77,7 @@ def compare_by_ride(
     store: Warehouse, settings: forest.ForestSettings = forest.RIDE_FOREST
 ) -> DataFrame:
     """Fit the three families for each ride, and write and return their scorecard."""
-    features = store.read_features()
-    lanes = ride_lanes(features, settings)
-    pairs = _family_predictions(store, "comparison_by_ride", features, BY_RIDE, settings, lanes)
+    pairs = _family_predictions(store, "comparison_by_ride", BY_RIDE, settings)
     scores = scorecard(pairs, ["ride", "model", "n_train"], "baseline_mse")
     return store.save_scorecard("comparison_by_ride", scores.withColumnRenamed("n", "n_test"))
 
@@ -94,8 +86,6 @@ def compare_by_slot(
     store: Warehouse, settings: forest.ForestSettings = forest.SLOT_FOREST
 ) -> DataFrame:
     """Fit the three families for each ride and time of day, and average their scorecards."""
-    pairs = _family_predictions(
-        store, "comparison_by_slot", store.read_features(), BY_SLOT, settings, lanes=1
-    )
+    pairs = _family_predictions(store, "comparison_by_slot", BY_SLOT, settings)
     scores = slot_averaged_scorecard(pairs, ["ride", "model"], "baseline_mse")
     return store.save_scorecard("comparison_by_slot", scores)

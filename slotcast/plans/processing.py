@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.functions import vectors
 from slotcast.operators import panel
 from slotcast.operators.features import feature_days, feature_rows, is_complete
-from slotcast.operators.readings import rejected_lines, usable_readings
+from slotcast.operators.readings import check_lines
 from slotcast.operators.target_day import distinct_dates, lookback
 from slotcast.operators.weather import daily_weather, rejected_weather
 from slotcast.runtime import materialize, side_by_side, spread, task_count
@@ -31,10 +31,25 @@ def _by_month(days: DataFrame) -> DataFrame:
     return spread(days, BY_MONTH.value(), F.pmod(F.xxhash64("ride"), F.lit(writers)))
 
 
+def _scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the usable lines and the distinct rejected lines, from a single pass."""
+    require_columns(lines, LINE_COLUMNS, "the readings")
+    checked = check_lines(lines)
+    as_it_came = F.struct(*checked.drop("read_at", "wait").columns)
+    marked = checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), as_it_came))
+    blocks = materialize(panel.to_blocks(marked, apart_by=["rejected"]))
+    usable = F.col("rejected").isNull()
+    return blocks.where(usable).drop("rejected"), blocks.where(~usable).select("rejected.*")
+
+
 def build_panel(store: Warehouse, lines: DataFrame) -> None:
     """Overwrite the stored panel with that of the downloaded ``lines``."""
-    require_columns(lines, LINE_COLUMNS, "the readings")
-    store.panel.overwrite(panel.calendar_days(usable_readings(lines)))
+    blocks, rejected = _scan(lines)
+    side_by_side(
+        store.spark,
+        lambda: store.panel.overwrite(panel.calendar_days(blocks)),
+        lambda: store.quarantine("readings", rejected),
+    )
 
 
 def build_features(
@@ -48,11 +63,11 @@ def build_features(
 
     With ``keep_panel`` the panel is stored too, so that ``refresh_features`` can follow.
     """
-    require_columns(lines, LINE_COLUMNS, "the readings")
     require_columns(weather_lines, WEATHER_COLUMNS, "the weather")
+    blocks, rejected = _scan(lines)
 
     def write_tables() -> None:
-        days = panel.calendar_days(usable_readings(lines))
+        days = panel.calendar_days(blocks)
         if keep_panel:
             store.panel.overwrite(days)
         kept = feature_days(panel.close_gaps(days), daily_weather(weather_lines), warm_up_until)
@@ -61,7 +76,7 @@ def build_features(
     side_by_side(
         store.spark,
         write_tables,
-        lambda: store.quarantine("readings", rejected_lines(lines)),
+        lambda: store.quarantine("readings", rejected),
         lambda: store.quarantine("weather", rejected_weather(weather_lines)),
     )
 
@@ -112,12 +127,11 @@ def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
     The changes are recorded under a fingerprint of the readings before the panel is touched. A
     rerun with the same files finds that record, finishes applying it and reports it again.
     """
-    require_columns(lines, LINE_COLUMNS, "the downloads")
     if not store.panel.is_complete():
         raise FileNotFoundError(f"no finished panel at {store.panel.path}")
     store.panel.finish_upsert()
-    lines = materialize(lines)
-    arrived = materialize(panel.observed_days(usable_readings(lines)))
+    blocks, rejected = _scan(lines)
+    arrived = materialize(panel.observed_days(blocks))
     fingerprint = arrived.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0]
     changes = store.table(f"panel/_merges/{fingerprint}", f"{PANEL_SCHEMA}, old_wait array<double>")
 
@@ -129,7 +143,7 @@ def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
     side_by_side(
         store.spark,
         apply_changes,
-        lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected_lines(lines)),
+        lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected),
     )
     return changes.read()
 

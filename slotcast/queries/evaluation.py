@@ -13,7 +13,7 @@ BY_MODEL = ("ride", "model")
 def _pairs(data: Dataset) -> DataFrame:
     """The current forecasts with their outcomes. Only the dates forecast are resampled."""
     span = panel.date_span(scorecards.forecast_rows(data.table("issued_forecasts")))
-    days = panel.close_gaps(panel.calendar_days(data.readings(), within=span))
+    days = scorecards.actual_days(data.readings(), span)
     return scorecards.pair_with_actuals(data.forecasts(), days)
 
 

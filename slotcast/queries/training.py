@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.models import forest, linear, network, sarima
 from slotcast.operators import scaling, splits
 from slotcast.operators.features import design_matrix, is_complete
+from slotcast.operators.splits import Extent
 from slotcast.plans import comparison, training
 from slotcast.plans.comparison import BY_RIDE, BY_SLOT
 from slotcast.queries.dataset import Dataset
@@ -15,22 +16,24 @@ from slotcast.settings import QUICK_BUDGET, Budget
 
 def _dated_design(data: Dataset, features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The complete rows split by date, and each ride's saved scaler."""
-    design = design_matrix(splits.split_by_date(features, BY_RIDE))
+    design = design_matrix(splits.split_by_date(features, Extent.of(features)))
     return design, data.store.save("models/scalers", scaling.fit_scalers(design, BY_RIDE))
 
 
 def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each ride's first 588 days for training and the rest for testing."""
-    split = splits.split_by_date(Dataset(spark, data_dir).features(), BY_RIDE)
-    return split.select("ride", "ts", "train_until", "split", is_complete().alias("complete"))
+    features = Dataset(spark, data_dir).features()
+    return splits.split_by_date(features, Extent.of(features)).select(
+        "ride", "ts", "train_until", splits.split_label(), is_complete().alias("complete")
+    )
 
 
 def split_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each ride's rows in time order, and mark the first four fifths for training."""
-    rows = Dataset(spark, data_dir).features().withColumn("complete", is_complete())
-    split = splits.split_label(F.col("position") <= F.col("train_rows"))
-    return splits.positions(rows, BY_RIDE, ["complete"]).select(
-        "ride", "ts", "position", split.alias("split"), "complete"
+    features = Dataset(spark, data_dir).features()
+    extent = Extent.of(features)
+    return splits.with_positions(splits.split_by_fraction(features, extent), extent).select(
+        "ride", "ts", "position", splits.split_label(), is_complete().alias("complete")
     )
 
 
@@ -45,12 +48,16 @@ def scaled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs and labels, scaled with each ride's own training bounds."""
     data = Dataset(spark, data_dir)
     scaled = scaling.apply_scalers(*_dated_design(data, data.features()), BY_RIDE)
-    return scaled.select("ride", "ts", "split", "wait", "features")
+    return scaled.select("ride", "ts", splits.split_label(), "wait", "features")
 
 
 def pooled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs for one model of all rides: a common split, common bounds and a ride indicator."""
-    return scaling.pooled_design(Dataset(spark, data_dir).features()).rows
+    design = scaling.pooled_design(Dataset(spark, data_dir).features())
+    n_rides = F.lit(design.n_rides).cast("long").alias("n_rides")
+    return design.rows.select(
+        "ride", "ts", splits.split_label(), "wait", "features", "ride_index", n_rides
+    )
 
 
 def fit_linear_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +106,11 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow and save a random forest for each ride, and predict the ride's later waits."""
-    data, settings = Dataset(spark, data_dir), forest.RIDE_FOREST
+    data = Dataset(spark, data_dir)
     features = data.features()
-    design = comparison.ordered_design(features, BY_RIDE)
-    lanes = comparison.ride_lanes(features, settings)
-    scored = comparison.train_forests(data.store, "forest_by_ride", design, BY_RIDE, settings, lanes)
+    scored = comparison.train_forests(
+        data.store, "forest_by_ride", features, Extent.of(features), BY_RIDE, forest.RIDE_FOREST
+    )
     return scored.select("ride", "ts", "actual", "baseline", "prediction")
 
 
@@ -114,7 +121,7 @@ def fit_network_by_ride(
     data = Dataset(spark, data_dir)
     design, scalers = _dated_design(data, materialize(data.features()))
     plans = network.default_plans(scalers)
-    fitted = network.fit_networks(splits.training_rows(design), plans, budget.epochs)
+    fitted = network.fit_networks(network.pack_training_rows(design), plans, budget.epochs)
     saved = data.store.save("models/default_networks", fitted)
     test = splits.held_out_rows(design).select("ride", "ts", "features", "wait")
     scored = network.predict_networks(test, saved, ["baseline", "epochs"])
@@ -129,7 +136,8 @@ def search_network_settings(
     """Try several network settings for each ride, and record every trial's errors."""
     data = Dataset(spark, data_dir)
     design, scalers = _dated_design(data, materialize(data.features()))
-    return network.search_settings(design, scalers, budget).select(
+    train, test = network.pack_training_rows(design), splits.held_out_rows(design)
+    return network.search_settings(train, test, scalers, budget).select(
         *("ride", "trial", *network.SETTINGS, "epochs"),
         *("n_test", "validation_mae", "test_mae", "is_best"),
     )

@@ -72,6 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows so large that reading them in Parquet batches is unsafe."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets."""
     cores = spark.sparkContext.defaultParallelism

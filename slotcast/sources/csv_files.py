@@ -48,7 +48,7 @@ def _split_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inside = F.regexp_replace(field, r'^"|"\z|"(")', "$1")
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
@@ -85,8 +85,8 @@ def _headers(lines: DataFrame, names: list[str]) -> DataFrame:
 def align_lines(lines: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Give ``read_lines`` the declared columns, plus ``source_file``, ``line`` and ``reason``.
 
-    Headers and blank lines give no row. A malformed line has a reason and only nulls. Fields and
-    values come out of generators so that each is computed once, whatever filters follow.
+    Headers and blank lines give no row. A malformed line has a reason and only nulls. The fields
+    come out of generators so that a line is split once, whatever filters follow.
     """
     fields = F.col("fields")
     reason = F.when(fields.isNull(), "broken_quoting").when(
@@ -98,12 +98,17 @@ def align_lines(lines: DataFrame, columns: Mapping[str, tuple[str, str]]) -> Dat
         .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
         .withColumn("reason", reason)
     )
-    declared = []
-    for index, (name, kind) in enumerate(columns.values()):
-        text = _unquote(F.get(fields, F.col("places")[index]))
-        value = parse_number(text) if kind == "double" else text
-        declared.append(F.when(F.col("reason").isNull(), value).alias(name))
-    return records.select(F.inline(F.array(F.struct(*declared))), "source_file", "line", "reason")
+    names = [name for name, _ in columns.values()]
+    picked = [
+        F.when(F.col("reason").isNull(), F.get(fields, F.col("places")[index])).alias(name)
+        for index, name in enumerate(names)
+    ]
+    numbers = [name for name, kind in columns.values() if kind == "double"]
+    return (
+        records.select(F.inline(F.array(F.struct(*picked))), "source_file", "line", "reason")
+        .withColumns({name: _unquote(F.col(name)) for name in names})
+        .withColumns({name: parse_number(F.col(name)) for name in numbers})
+    )
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
