@@ -48,7 +48,7 @@ def find_item_texts(page: str, container_id: str, item_class: str, count: int) -
         if not open_divs and (end or _attribute(attributes, "id") != container_id):
             continue
         if not end:
-            wanted = open_divs and len(texts) < count
+            wanted = bool(open_divs) and len(texts) < count
             is_item = wanted and item_class in _attribute(attributes, "class").split()
             open_divs.append(len(texts) if is_item else None)
             if is_item:

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from slotcast.runtime import spread, task_count
+from slotcast.runtime import FITS_PER_CORE, spread, task_count
 from slotcast.settings import FEATURES
 
 Rows = pa.Table | pa.RecordBatch
@@ -100,7 +100,7 @@ def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
     Every lane gets its own copy of the group's rows, so there are only as many as it takes to
     keep the cores busy. With many groups that is one.
     """
-    return max(1, min(pieces, -(-task_count(spark) // max(groups, 1))))
+    return max(1, min(pieces, -(-task_count(spark, FITS_PER_CORE) // max(groups, 1))))
 
 
 def in_lanes(rows: DataFrame, lanes: int) -> DataFrame:
@@ -140,7 +140,10 @@ def fit_groups_as_planned(
         fitted = fit(group, records(planned))
         return pa.Table.from_pylist([{**key, **record} for record in fitted], arrow_schema)
 
-    left, right = (spread(side.toDF(*side.columns), *by).groupBy(*by) for side in (rows, plans))
+    left, right = (
+        spread(side.toDF(*side.columns), *by, per_core=FITS_PER_CORE).groupBy(*by)
+        for side in (rows, plans)
+    )
     return left.cogroup(right).applyInArrow(run, schema)
 
 

@@ -13,7 +13,8 @@ from slotcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Several tasks per core let the scheduler even out groups that hash into the same partition.
-TASKS_PER_CORE = 4
+TASKS_PER_CORE = 2
+FITS_PER_CORE = 4
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -26,6 +27,8 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.files.openCostInBytes", "256k")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -81,19 +84,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, per_core: int = TASKS_PER_CORE) -> int:
     """How many tasks a compute-heavy stage gets."""
     cores = spark.sparkContext.defaultParallelism
-    return max(cores * TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores * per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column, per_core: int = TASKS_PER_CORE) -> DataFrame:
     """Partition by ``keys`` ahead of work that is far larger than its input.
 
     The number of partitions is explicit because adaptive execution sizes them by bytes, and
     would pack a few megabytes that stand for minutes of computing into a single task.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession, per_core), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -38,10 +38,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table from a folder of tables, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an input table from any path, after checking that the files hold that table."""
+    require_columns(spark.read.parquet(path), SCHEMAS[name], path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def require_columns(rows: DataFrame, schema: str, what: str) -> None:
     """Fail before any work is done if a declared column is absent or has another type."""
     found = dict(rows.dtypes)
