@@ -1,13 +1,15 @@
 """The final results of the page and streaming queries in DuckDB SQL.
 
 Pages are cut into tags and text, and a running count of open divs tells what lies within what. Of
-the character references, only those for a no-break space and a tab are decoded.
+the character references, only those for white space are understood.
 """
 
 from slotcast.queries.evaluation_sql import PUBLISH_CURRENT_FORECASTS, RIDE_SLUG
 from slotcast.queries.ingest_sql import DECIMAL_NUMBER, DOWNLOAD_LINES, LOAD_WATCH_LIST
 from slotcast.streaming.monitor import DEFAULT_CHANNEL
 
+_SPACE = r"(\s|\x{a0}|&nbsp;|&#(9|10|13|32|160);)"
+
 
 def _attribute(name: str) -> str:
     return rf"""trim(regexp_extract(
@@ -42,9 +44,8 @@ WITH fetched AS (
     SELECT * FROM divs WHERE 'data-number' IN regexp_split_to_array({_attribute("class")}, '\s+')
 ), texts AS (
     SELECT items.snapshot_id, items.first_place,
-           string_agg(regexp_replace(piece.token,
-               '^(\s|\x{{a0}}|&nbsp;|&#9;)+|(\s|\x{{a0}}|&nbsp;|&#9;)+$', '', 'g'), ''
-               ORDER BY piece.place) AS text
+           string_agg(regexp_replace(piece.token, '^{_SPACE}+|{_SPACE}+$', '', 'g'), ''
+                      ORDER BY piece.place) AS text
     FROM items
     JOIN menus ON menus.snapshot_id = items.snapshot_id
         AND items.first_place > menus.first_place AND items.first_place < menus.last_place
