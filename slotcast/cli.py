@@ -59,7 +59,7 @@ def _export(store: Warehouse, _: Options) -> DataFrame:
 
 def _train(store: Warehouse, options: Options) -> DataFrame:
     """Tune, save and score a network for each ride, or one for all rides."""
-    budget = Budget(options.trials, options.epochs)
+    budget = Budget(options.trials, options.epochs, options.judged_by)
     if options.pooled:
         features = store.read_features()
         return training.train_pooled_network(store, features, budget, options.train_days)
@@ -77,9 +77,14 @@ def _import_models(store: Warehouse, options: Options) -> None:
 
 
 def _predict(store: Warehouse, options: Options) -> DataFrame:
-    """Forecast one day."""
-    models = store.models if options.imported else store.networks
-    predictions = prediction.predict_day(store, models.read(), _target(options))
+    """Forecast one day, and store the series behind its charts."""
+    target = _target(options)
+    if options.models == "preferred":
+        predictions = prediction.predict_day_with_preferred(store, target)
+    else:
+        models = store.models if options.models == "imported" else store.networks
+        predictions = prediction.predict_day(store, models.read(), target)
+    prediction.save_charts(store, predictions, target.day)
     return predictions.select("ride", "ts", "prediction", "actual")
 
 
@@ -92,7 +97,7 @@ def _publish(store: Warehouse, options: Options) -> None:
 def _workflow(store: Warehouse, options: Options) -> DataFrame:
     """Build the features, train the networks and forecast a day, resuming after a stop."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
-    budget = Budget(options.trials, options.epochs)
+    budget = Budget(options.trials, options.epochs, options.judged_by)
     return workflow.run_workflow(
         store, *inputs, _target(options), budget, options.train_days, options.run_name
     )
@@ -143,18 +148,23 @@ _OPTIONS = {
     "train-days": {"type": int, "default": TRAIN_DAYS},
     "trials": {"type": int, "default": FULL_BUDGET.trials},
     "epochs": {"type": int, "default": FULL_BUDGET.epochs},
+    "judged-by": {"choices": ["test_mae", "validation_mae"], "default": FULL_BUDGET.judged_by},
     "day": {"type": date.fromisoformat, "required": True, "help": "the day to forecast"},
     "max-temp": {"type": float, "default": TARGET_DAY.max_temp},
     "avg-temp": {"type": float, "default": TARGET_DAY.avg_temp},
+    "models": {
+        "choices": ["trained", "preferred", "imported"],
+        "default": "trained",
+        "help": "use the models left by train, by compare or by import-models",
+    },
     "run-name": {"default": "run", "help": "a run resumes an earlier one of the same name"},
     "channel": {"default": DEFAULT_CHANNEL},
     "every": {"help": "keep running, with a micro-batch this often, such as '5 minutes'"},
     "pooled": {"action": "store_true", "help": "train one network for all rides"},
     "by-slot": {"action": "store_true", "help": "fit each time of day on its own"},
-    "imported": {"action": "store_true", "help": "use imported models, not the trained networks"},
     "more-to-come": {"action": "store_true", "help": "do not close the last day when input ends"},
 }
-_BUDGET = ("trials", "epochs", "train-days")
+_BUDGET = ("trials", "epochs", "judged-by", "train-days")
 _DAY = ("day", "max-temp", "avg-temp")
 _COMMANDS = {
     "features": (_features, "readings", "weather", "warm-up-until"),
@@ -163,7 +173,7 @@ _COMMANDS = {
     "train": (_train, *_BUDGET, "pooled"),
     "compare": (_compare, "by-slot"),
     "import-models": (_import_models, "saves"),
-    "predict": (_predict, *_DAY, "imported"),
+    "predict": (_predict, *_DAY, "models"),
     "publish": (_publish, "issued"),
     "workflow": (_workflow, "readings", "weather", *_DAY, *_BUDGET, "run-name"),
     "monitor": (_monitor, "snapshots", "watch-list", "channel", "every", "more-to-come"),

@@ -6,58 +6,69 @@ runs in Python, on Arrow batches. It builds no tree and stops as soon as it has
 
 import html
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-    | <[!?/a-z][^>]*+>?
-    | (?P<text>(?:[^<]++|<(?![!?/a-z]))++)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+_UNSEEN = "|".join(
+    [
+        r"<!--.*?(?:-->|\Z)",
+        rf"<script(?=[\s/>]){_ATTRIBUTES}>.*?(?:</script(?=[\s/>])[^>]*>|\Z)",
+        rf"<style(?=[\s/>]){_ATTRIBUTES}>.*?(?:</style(?=[\s/>])[^>]*>|\Z)",
+    ]
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_DIV = rf"<(?P<end>/?)div(?=[\s/>])(?P<attributes>{_ATTRIBUTES})>"
+_OTHER_TAG = rf"</?[a-z][^\s/>]*+{_ATTRIBUTES}>|<[!?/a-z][^>]*+>?"
+_TEXT = r"(?:[^<]++|<(?![!?/a-z]))++"
+_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 
+_TOKEN = re.compile(rf"(?P<text>{_TEXT})|{_DIV}|{_UNSEEN}|{_OTHER_TAG}", _FLAGS)
+_NEXT_DIV = re.compile(rf"(?:{_TEXT}|{_UNSEEN}|(?!<div[\s/>])(?:{_OTHER_TAG}))*+{_DIV}", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
-def _attribute(attributes: str, wanted: str) -> str:
-    for name, *value in _ATTRIBUTE.findall(attributes):
+
+def _attribute(tag: re.Match, wanted: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(tag["attributes"]):
         if name.lower() == wanted:
             return html.unescape("".join(value))
     return ""
 
 
+def _tokens_from_div(page: str, div_id: str) -> Iterator[re.Match]:
+    """The page's tags and pieces of text, from the first div with an id on."""
+    div = _NEXT_DIV.match(page)
+    while div and _attribute(div, "id") != div_id:
+        div = _NEXT_DIV.match(page, div.end())
+    return _TOKEN.finditer(page, div.start("end") - 1 if div else len(page))
+
+
 def find_item_texts(page: str, container_id: str, item_class: str, count: int) -> list[str]:
     """The texts of the first ``count`` divs of a class within the first div with an id.
 
     A text is the div's pieces of text, each decoded and stripped, joined without a separator.
     """
     texts: list[str] = []
-    open_divs: list[int | None] = []
-    open_items: list[int] = []
-    for token in _TOKEN.finditer(page):
-        end, tag, attributes, text = token.group("end", "tag", "attributes", "text")
+    open_items: dict[int, int] = {}
+    depth = 0
+    for token in _tokens_from_div(page, container_id):
+        text, end, attributes = token.groups()
         if text:
-            for item in open_items:
+            for item in open_items.values():
                 texts[item] += html.unescape(text).strip()
-        if not tag or tag.lower() != "div":
-            continue
-        if not open_divs and (end or _attribute(attributes, "id") != container_id):
+        if attributes is None:
             continue
         if not end:
-            wanted = bool(open_divs) and len(texts) < count
-            is_item = wanted and item_class in _attribute(attributes, "class").split()
-            open_divs.append(len(texts) if is_item else None)
-            if is_item:
-                open_items.append(len(texts))
+            depth += 1
+            if depth > 1 and len(texts) < count and item_class in _attribute(token, "class").split():
+                open_items[depth] = len(texts)
                 texts.append("")
         if end or attributes.endswith("/"):
-            if open_divs.pop() is not None:
-                open_items.pop()
-            if not open_divs or (len(texts) == count and not open_items):
+            open_items.pop(depth, None)
+            depth -= 1
+            if depth == 0 or (len(texts) == count and not open_items):
                 break
     return texts
 

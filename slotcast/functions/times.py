@@ -124,8 +124,8 @@ def time_text(ts: Column) -> Column:
 
 def within_hours(ts: Column, opens: int, closes: int) -> Column:
     """Whether a time lies strictly between two minutes of its day."""
-    day = date_of(ts)
-    return (ts > at_minute(day, F.lit(opens))) & (ts < at_minute(day, F.lit(closes)))
+    since_midnight, minute = ts - date_of(ts), F.expr("INTERVAL 1 MINUTE")
+    return (since_midnight > minute * opens) & (since_midnight < minute * closes)
 
 
 def is_weekday(day: Column) -> Column:

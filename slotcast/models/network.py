@@ -5,6 +5,7 @@ trial's settings. A fitted network is its plan plus ``shape`` and ``weights``.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ BATCH_SIZES = (32, 64, 128)
 
 SETTINGS = tuple(DEFAULT_SETTINGS)
 
-_FITTED = "validation_mae double, shape array<int>, weights array<double>"
+_FITTED = (
+    "validation_mae double, learning_curve array<double>, shape array<int>, weights array<double>"
+)
 
 
 def default_plans(scalers: DataFrame) -> DataFrame:
@@ -86,25 +89,29 @@ def pack_training_rows(design: DataFrame) -> DataFrame:
     return groups.pack(training_rows(design).select("ride", "ts", "features", "wait"), ["ride"])
 
 
+def _fit_plan(features: np.ndarray, waits: np.ndarray, plan: Record) -> Record:
+    inputs, shape, cut = _scaled(features, plan), network_shape(plan), int(len(waits) * TRAIN_SHARE)
+    random = np.random.default_rng([SEED, plan["trial"]])
+    weights, curve = perceptron.initial_weights(shape, random), []
+    epochs = perceptron.train(inputs[:cut], waits[:cut], weights, shape, plan, random)
+    for weights in islice(epochs, plan["epochs"]):
+        error = np.abs(perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]).mean()
+        curve.append(error if np.isfinite(error) else None)
+    return {"validation_mae": curve[-1], "learning_curve": curve, "shape": shape, "weights": weights}
+
+
 def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1) -> DataFrame:
     """Fit every plan on its ride's packed rows, with a ride's trials dealt over ``lanes`` tasks.
 
-    The last fifth of the rows by ``ts`` updates no weight and gives the ``validation_mae``.
+    The last fifth of the rows by ``ts`` updates no weight. The mean absolute error on it is kept
+    for every epoch as ``learning_curve``, and for the last as ``validation_mae``.
     """
     plans = plans.withColumn("epochs", F.lit(epochs))
 
-    def fit(packed: pa.Table, planned: list[Record]) -> Iterator[Record]:
+    def fit(packed: pa.Table, planned: list[Record]) -> list[Record]:
         rows = groups.unpack(packed).sort_by("ts")
         features, waits = groups.matrix(rows), groups.vector(rows, "wait")
-        cut = int(len(waits) * TRAIN_SHARE)
-        for plan in planned:
-            inputs, shape = _scaled(features, plan), network_shape(plan)
-            random = np.random.default_rng([SEED, plan["trial"]])
-            start = perceptron.initial_weights(shape, random)
-            weights = perceptron.train(inputs[:cut], waits[:cut], start, shape, plan, epochs, random)
-            error = np.abs(perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]).mean()
-            validation_mae = error if np.isfinite(error) else None
-            yield {**plan, "validation_mae": validation_mae, "shape": shape, "weights": weights}
+        return [plan | _fit_plan(features, waits, plan) for plan in planned]
 
     return groups.fit_groups_as_planned(
         groups.in_lanes(train, lanes),
@@ -115,6 +122,17 @@ def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1
     ).drop("lane")
 
 
+def learning_curves(networks: DataFrame) -> DataFrame:
+    """Each ride's validation error after every epoch, and whether no epoch had a lower one."""
+    points = F.posexplode("learning_curve").alias("place", "error")
+    return networks.select("ride", "learning_curve", points).select(
+        "ride",
+        (F.col("place") + 1).alias("epoch"),
+        F.col("error").alias("validation_mae"),
+        (F.col("error") == F.array_min("learning_curve")).alias("is_lowest"),
+    )
+
+
 def predict_networks(rows: DataFrame, networks: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Scale each row's ``features`` and pass them through each of its ride's networks.
 
@@ -140,9 +158,9 @@ def trial_errors(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def best_first() -> list[Column]:
+def best_first(error: str = "test_mae") -> list[Column]:
     """The order in which trials win."""
-    return [F.col("test_mae").asc_nulls_last(), F.col("trial").asc()]
+    return [F.col(error).asc_nulls_last(), F.col("trial").asc()]
 
 
 def search_settings(
@@ -155,7 +173,7 @@ def search_settings(
     tags = ["trial", *SETTINGS, "epochs", "validation_mae"]
     scored = predict_networks(test.select("ride", "features", "wait"), networks, tags)
     trials = trial_errors(scored.where(F.col("trial").isNotNull()), ["ride", *tags])
-    ranking = Window.partitionBy("ride").orderBy(*best_first())
+    ranking = Window.partitionBy("ride").orderBy(*best_first(budget.judged_by))
     return trials.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 

@@ -5,7 +5,7 @@ m x n weights, input by input, and then its n biases.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -118,10 +118,9 @@ def train(
     weights: np.ndarray,
     shape: Sequence[int],
     settings: Mapping,
-    epochs: int,
     random: np.random.Generator,
-) -> np.ndarray:
-    """Lower the mean squared error with Adam, starting from ``weights``; return the new weights.
+) -> Iterator[np.ndarray]:
+    """Lower the mean squared error with Adam, and yield the weights after every epoch.
 
     ``settings`` gives ``dropout``, ``learning_rate`` and ``batch_size``. The hidden layers must
     be equally wide.
@@ -129,9 +128,9 @@ def train(
     inputs, targets = inputs.astype(np.float32), targets.astype(np.float32)[:, None]
     weights = weights.astype(np.float32)
     gradient, mean, square = np.zeros((3, len(weights)), np.float32)
-    layers, slopes = _layers(weights, shape), _layers(gradient, shape)
-    passes = (_batches(inputs, targets, shape, settings, random) for _ in range(epochs))
-    for step, batch in enumerate(chain.from_iterable(passes), start=1):
-        _backpropagate(layers, slopes, *batch)
-        _adam_step(weights, gradient, mean, square, step, settings["learning_rate"])
-    return weights.astype(np.float64)
+    layers, slopes, steps = _layers(weights, shape), _layers(gradient, shape), count(1)
+    while True:
+        for batch in _batches(inputs, targets, shape, settings, random):
+            _backpropagate(layers, slopes, *batch)
+            _adam_step(weights, gradient, mean, square, next(steps), settings["learning_rate"])
+        yield weights.astype(np.float64)

@@ -18,8 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.times import date_of
 from slotcast.models.groups import Record, fit_groups, matrix, vector
-from slotcast.operators.horizon import with_step_times
+from slotcast.operators.horizon import seasonal_naive, with_step_times
+from slotcast.operators.panel import date_span
+from slotcast.operators.scorecards import pair_with_actuals, scorecard
 from slotcast.settings import FORECAST_STEPS, PARK_GRID, Grid
 
 SEASON = 144
@@ -175,6 +178,21 @@ def forecast_sarima(
     )
 
 
+def holdout_scores(
+    panel: DataFrame, days: int = 2, season: int = SEASON, grid: Grid = PARK_GRID
+) -> DataFrame:
+    """Score the model, and repeating the last day, on the panel's last ``days`` kept unseen."""
+    known = panel.where(F.col("date") <= F.date_sub(F.lit(date_span(panel)[1]).cast("date"), days))
+    steps = days * grid.slots
+    fitted = forecast_sarima(known, steps, season, grid).withColumn("ts", F.col("open_ts"))
+    rivals = [
+        rows.select(grid.entity, F.lit(name).alias("model"), "ts", rows.forecast.alias("prediction"))
+        for name, rows in (("sarima", fitted), ("seasonal_naive", seasonal_naive(known, steps, grid)))
+    ]
+    forecasts = DataFrame.union(*rivals).withColumn("date", date_of(F.col("ts")))
+    return scorecard(pair_with_actuals(forecasts, panel, grid), [grid.entity, "model"])
+
+
 def _two_sided_p(z_score: float) -> float:
     return math.erfc(abs(z_score) / math.sqrt(2))
 

@@ -9,6 +9,9 @@ from slotcast.operators.readings import IDENTITY, check_lines
 from slotcast.runtime import materialize
 from slotcast.settings import MINUTES_PER_DAY, PARK_GRID, Grid
 
+# Sketches of 2 ** 14 registers estimate a distinct count with a standard error of 0.8 percent.
+SKETCH_BITS = 14
+
 
 def audit_sources(lines: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Count each file's unusable, repeated, shared and out-of-hours lines.
@@ -77,20 +80,23 @@ def ride_coverage(readings: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     return rides.withColumn("observed_share", F.col("n_slots") / (panel_days * grid.slots))
 
 
-def monthly_coverage(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def monthly_coverage(readings: DataFrame) -> DataFrame:
     """Estimate each month's distinct rides, ride-days and ride-slots in one pass.
 
-    Only fixed-size sketches are shuffled, and they do not depend on order or repeats.
+    Only fixed-size sketches are shuffled. Uniting a sketch with itself discards its running
+    estimate, which depends on the order of the rows, for one that depends on their set alone.
     """
+
+    def distinct(*parts: Column) -> Column:
+        sketch = F.hll_sketch_agg(F.xxhash64("ride", *parts), SKETCH_BITS)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
     ts = F.col("ts")
-    keys = {
-        "approx_rides": F.xxhash64("ride"),
-        "approx_ride_days": F.xxhash64("ride", times.date_of(ts)),
-        "approx_ride_slots": F.xxhash64("ride", ts),
-    }
     return readings.groupBy(times.month_of(ts).alias("month")).agg(
         F.count("*").alias("n_lines"),
-        *[F.approx_count_distinct(key, relative_error).alias(name) for name, key in keys.items()],
+        distinct().alias("approx_rides"),
+        distinct(times.date_of(ts)).alias("approx_ride_days"),
+        distinct(ts).alias("approx_ride_slots"),
     )
 
 

@@ -11,9 +11,11 @@ from slotcast.functions.times import clock_cycle, is_weekday, weekday_cycle
 from slotcast.functions.waits import is_closed
 from slotcast.operators.history import Trailing, with_lags
 from slotcast.operators.panel import to_slots
-from slotcast.operators.weather import join_daily
+from slotcast.operators.weather import TEMPERATURES, join_daily
 from slotcast.settings import FEATURES, HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL, Grid
 
+LAGS = ("lag_1d", "lag_7d", "lag_28d")
+
 
 def with_weather(panel: DataFrame, weather: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Add the temperatures to the panel's days. A date without weather becomes a missing day."""
@@ -82,8 +84,12 @@ def feature_rows(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
 
 
 def is_complete() -> Column:
-    """Whether a row has all its features."""
-    return reduce(and_, [F.col(name).isNotNull() for name in FEATURES])
+    """Whether a row has all its features.
+
+    Only temperatures and lags are tested. The mean and the trends exist wherever yesterday does,
+    and testing them too would have a filter compute them a second time.
+    """
+    return reduce(and_, [F.col(name).isNotNull() for name in (*TEMPERATURES, *LAGS)])
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:
@@ -93,10 +99,5 @@ def with_feature_vector(rows: DataFrame) -> DataFrame:
 
 
 def design_matrix(rows: DataFrame) -> DataFrame:
-    """The complete rows, with the array ``features`` in place of the feature columns.
-
-    A generator drops the incomplete rows. A filter would be pushed below the expressions that
-    compute the features, and each of them would be evaluated twice.
-    """
-    if_complete = F.when(is_complete(), F.array(F.array(*FEATURES)))
-    return rows.withColumn("features", F.explode(if_complete)).drop(*FEATURES)
+    """The complete rows, with the array ``features`` in place of the feature columns."""
+    return rows.where(is_complete()).withColumn("features", F.array(*FEATURES)).drop(*FEATURES)

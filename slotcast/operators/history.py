@@ -5,7 +5,7 @@ missing day is a row whose vector is null. A lag in days is then a lag in rows,
 share one partitioning and one sort, over at most 366 rows per entity and year.
 """
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,79 +33,70 @@ def with_lags(days: DataFrame, *lags: int, grid: Grid = PARK_GRID) -> DataFrame:
     return days.withColumns({f"lag_{n}d": F.lag(grid.value, n).over(_by_date(grid)) for n in lags})
 
 
-def _rise(value_at: Callable[[int], Column], minutes: int, grid: Grid) -> Column:
+def _rise(vector: str, minutes: int, grid: Grid) -> Column:
     """The change since ``minutes`` earlier, 0 where that is before the day's first slot."""
     if minutes < 1 or minutes % grid.step:
         raise ValueError("a slope must span a whole number of slots")
-    back = minutes // grid.step
-    return F.when(F.col("slot") >= back, value_at(0) - value_at(back)).otherwise(0.0)
+    return F.coalesce(at_slot(vector) - at_slot(vector, minutes // grid.step), F.lit(0.0))
 
 
 def slope(minutes: int, grid: Grid = PARK_GRID) -> Column:
     """For ``to_slots``: the change per minute over the last ``minutes`` of the same day."""
-    return _rise(lambda back: at_slot(grid.value, back), minutes, grid) / minutes
+    return _rise(grid.value, minutes, grid) / minutes
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """Means of each slot over past days, never including the day itself.
+    """Means of each slot over the past days of several ``spans``, never including the day itself.
 
-    Days are summed once in periods, and a longer span adds up whole periods, so a 28-day mean
-    costs little more than a 7-day one. ``attach`` adds the sums to the days; ``mean`` and
-    ``trend`` are the columns to hand to ``to_slots``.
+    ``attach`` adds each span's sums to the days; ``mean`` and ``trend`` are the columns to hand to
+    ``to_slots``. Days are summed once, in periods that divide all spans, and a span adds up whole
+    periods. A 28-day mean thus costs little more than the 7-day one beside it.
 
     By default every date of the span, today included, contributes the day before it that is not
     missing. After a gap the mean therefore takes in one older day rather than falling empty.
     With ``strict``, only the dates just before today count.
     """
 
-    period: int = 7
-    longest: int = HISTORY_DAYS
+    spans: tuple[int, ...] = (7, HISTORY_DAYS)
     strict: bool = False
     grid: Grid = PARK_GRID
 
-    def _columns(self, kind: str, span: int) -> list[str]:
-        if span % self.period or not self.period <= span <= self.longest:
-            raise ValueError(f"a span must be a multiple of {self.period} up to {self.longest}")
-        mode = "strict" if self.strict else "bridged"
-        return [f"{mode}_{kind}_{self.period}_{start}" for start in range(0, span, self.period)]
+    def _name(self, kind: str, span: int) -> str:
+        return f"{'strict' if self.strict else 'bridged'}_{kind}_{span}d"
 
     def attach(self, days: DataFrame, present: Column | None = None) -> DataFrame:
-        """Add the period sums. ``present`` names dates that count though they have no vector."""
-        by_date = _by_date(self.grid)
+        """Add the sums. ``present`` marks dates that count though they have no vector yet."""
+        by_date, period = _by_date(self.grid), math.gcd(*self.spans)
         if self.strict:
             handed_on = F.lag(self.grid.value).over(by_date)
         else:
             has_vector = F.col(self.grid.value).isNotNull()
             counts_today = has_vector if present is None else has_vector | present
             handed_on = F.when(counts_today, previous_day(self.grid))
-        sums, counts = (self._columns(kind, self.longest) for kind in ("sum", "days"))
-        period = by_date.rowsBetween(1 - self.period, 0)
-        earlier_periods = {
-            name: F.lag(names[0], place * self.period).over(by_date)
-            for names in (sums, counts)
-            for place, name in enumerate(names[1:], start=1)
-        }
-        return (
-            days.withColumn("period", handed_on)
-            .withColumn("period", F.collect_list("period").over(period))
-            .withColumns({sums[0]: vectors.sum_of(F.col("period")), counts[0]: F.size("period")})
-            .drop("period")
-            .withColumns(earlier_periods)
+        members = F.col("members")
+        periods = (
+            days.withColumn("members", handed_on)
+            .withColumn("members", F.collect_list(members).over(by_date.rowsBetween(1 - period, 0)))
+            .withColumns({"period_sum": vectors.sum_of(members), "period_days": F.size(members)})
         )
 
-    def _sum(self, span: int, back: int) -> Column:
-        zero = F.lit(0.0)
-        return sum(F.coalesce(at_slot(name, back), zero) for name in self._columns("sum", span))
+        def each_period(name: str, span: int) -> list[Column]:
+            earlier = range(period, span, period)
+            return [F.col(name), *(F.lag(name, back).over(by_date) for back in earlier)]
 
-    def _days(self, span: int) -> Column:
-        return sum(F.coalesce(name, F.lit(0)) for name in self._columns("days", span))
+        totals = {}
+        for span in self.spans:
+            sums, counts = each_period("period_sum", span), each_period("period_days", span)
+            totals[self._name("sum", span)] = vectors.sum_of(F.array_compact(F.array(*sums)))
+            totals[self._name("days", span)] = sum(F.coalesce(n, F.lit(0.0)) for n in counts)
+        return periods.withColumns(totals).drop("members", "period_sum", "period_days")
 
     def mean(self, span: int) -> Column:
         """The slot's mean value over ``span`` days, null if none of them contributes."""
-        return F.try_divide(self._sum(span, 0), self._days(span))
+        return F.try_divide(at_slot(self._name("sum", span)), self._name("days", span))
 
     def trend(self, minutes: int, span: int) -> Column:
         """The mean of the slot's ``slope`` over ``span`` days, which is the slope of their sum."""
-        rise = _rise(lambda back: self._sum(span, back), minutes, self.grid)
-        return F.try_divide(rise, self._days(span) * minutes)
+        rise = _rise(self._name("sum", span), minutes, self.grid)
+        return F.try_divide(rise, F.col(self._name("days", span)) * minutes)

@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     chunks = _sorted_chunks(rows, order)
     sizes = dict(chunks.groupBy("chunk").count().collect())
     before = accumulate((sizes.get(chunk, 0) for chunk in range(max(sizes, default=0))), initial=0)
-    start = F.lit(list(before)).cast("array<bigint>")[F.col("chunk")]
+    start = F.expr(f"array({', '.join(map(str, before))})")[F.col("chunk")]
     return chunks.select((start + F.col("in_chunk")).alias(name), *rows.columns)
 
 

@@ -123,17 +123,21 @@ def close_gaps(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     return days.withColumn(grid.value, vectors.fill_missing(F.col(grid.value), grid))
 
 
-def resample(readings: DataFrame, grid: Grid = PARK_GRID, time: str = "read_at") -> DataFrame:
+def resample(
+    readings: DataFrame, grid: Grid = PARK_GRID, time: str = "read_at", within: Span | None = None
+) -> DataFrame:
     """The days of the dense panel: the largest reading of each slot, or 0 without one.
 
-    The readings are scanned once, when this is called.
+    The readings are scanned once, when this is called. ``within`` asks for some of the panel's
+    dates only; the waits of the others are then never shuffled.
     """
-    return close_gaps(calendar_days(materialize(to_blocks(readings, grid, time)), grid), grid)
+    days = calendar_days(materialize(to_blocks(readings, grid, time, within=within)), grid)
+    return close_gaps(days.where(F.col("date").between(*within)) if within else days, grid)
 
 
 def at_slot(vector: str, back: int = 0) -> Column:
     """For ``to_slots``: a vector's value ``back`` slots earlier, null before the day's first."""
-    return F.get(vector, F.col("slot") - back)
+    return F.get(vector, F.col("slot") - back if back else "slot")
 
 
 def to_slots(days: DataFrame, grid: Grid = PARK_GRID, **computed: Column) -> DataFrame:
@@ -141,11 +145,12 @@ def to_slots(days: DataFrame, grid: Grid = PARK_GRID, **computed: Column) -> Dat
 
     The ``computed`` columns are added, and may look at the whole vectors through ``at_slot``.
     """
-    minute = vectors.slot_minute(F.col("slot"), grid)
+    ends = [times.at_minute(F.col("date"), F.lit(end)) for end in (grid.first_minute, grid.last_minute)]
+    slot_times = F.sequence(*ends, F.expr(f"INTERVAL {grid.step} MINUTES"))
     elements = {name: at_slot(name) for name in _vector_columns(days)}
-    clock = {"ts": times.at_minute(F.col("date"), minute), "minute_of_day": minute}
-    slots = days.withColumn("slot", F.explode(vectors.all_slots(grid)))
-    return slots.withColumns({**elements, **clock, **computed}).drop("slot")
+    minute = vectors.slot_minute(F.col("slot"), grid)
+    slots = days.select("*", F.posexplode(slot_times).alias("slot", "ts"))
+    return slots.withColumns({**elements, "minute_of_day": minute, **computed}).drop("slot")
 
 
 def to_days(slots: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:

@@ -10,9 +10,7 @@ from slotcast.functions.metrics import SCORECARD, error_metrics
 from slotcast.functions.names import ride_label
 from slotcast.functions.numbers import finite_or_null
 from slotcast.operators.ordering import last_per_key
-from slotcast.operators.panel import Span, calendar_days, close_gaps, to_blocks
 from slotcast.operators.summaries import quantiles
-from slotcast.runtime import materialize
 from slotcast.settings import PARK_GRID, Grid
 
 BASELINES = ("lag_1d", "lag_7d", "lag_28d", "avg_7d")
@@ -36,22 +34,17 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
     return last_per_key(forecasts, ["ride", "model", "ts", "date"], ["issued_at", "forecast_id"])
 
 
-def actual_days(readings: DataFrame, dates: Span, grid: Grid = PARK_GRID) -> DataFrame:
-    """The dense panel's days within a span of dates. Other dates' waits are never shuffled."""
-    blocks = materialize(to_blocks(readings, grid, within=dates))
-    return close_gaps(calendar_days(blocks, grid).where(F.col("date").between(*dates)), grid)
-
-
 def pair_with_actuals(forecasts: DataFrame, panel: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Add ``actual`` and ``error``, null where the panel has no such slot.
 
-    Forecasts are joined to the panel's days and look their slot up in the day vector.
+    Forecasts are joined to the panel's days and look their slot up in the day vector. The planner
+    cannot see how large those vectors are, so it is told not to broadcast them.
     """
     ts = F.col("ts")
     on_grid = ts == times.floor_to_slot(ts, grid.step)
     slot = F.when(on_grid, vectors.slot_index(times.minute_of_day(ts), grid))
     return (
-        forecasts.join(panel, [grid.entity, "date"], "left")
+        forecasts.join(panel.hint("merge"), [grid.entity, "date"], "left")
         .select(*forecasts.columns, F.get(grid.value, slot).alias("actual"))
         .withColumn("error", F.col("prediction") - F.col("actual"))
     )

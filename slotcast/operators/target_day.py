@@ -97,7 +97,7 @@ def _inputs(days: DataFrame, expected: DataFrame | TargetDay) -> DataFrame:
 def day_inputs(
     history: History, day: date, expected: DataFrame | TargetDay, seen_until: date | None = None
 ) -> DataFrame:
-    """The features of every ride and slot of ``day``. Waits from that day on have no influence.
+    """The features of every ride and slot of ``day``, from earlier waits; ``actual`` is null.
 
     ``expected`` gives the temperatures, directly or as a table by date. A slot counts as closed
     if it was closed on the latest day of the history, or on the latest up to ``seen_until``.
@@ -106,7 +106,7 @@ def day_inputs(
     calendar = history.before(day).calendar_until(day)
     carried = calendar.withColumn("last_seen", previous_day(until=seen_until))
     days = features.with_history(carried, present=is_target).where(is_target)
-    return _inputs(days, expected).drop("actual")
+    return _inputs(days, expected)
 
 
 def replayed_inputs(history: History, outlook: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.names import ride_slug, url_park, url_ride
 from slotcast.functions.numbers import finite_or_null
-from slotcast.functions.times import date_of, within_hours
 from slotcast.functions.waits import is_short
+from slotcast.operators.panel import observed_days, to_blocks, to_slots
+from slotcast.runtime import materialize
 from slotcast.settings import LIVE_HOURS, LiveHours
 
 
@@ -53,15 +54,19 @@ def rides_to_target(forecasts: DataFrame, pages: DataFrame, places: int = 3) ->
 
 
 def replay_thresholds(
-    slots: DataFrame, pages: DataFrame, hours: LiveHours = LIVE_HOURS
+    readings: DataFrame, pages: DataFrame, hours: LiveHours = LIVE_HOURS
 ) -> DataFrame:
-    """How often each page's threshold would have alerted on past slots, by hour of day."""
-    ts, wait = F.col("ts"), F.col("wait")
-    keys = ["url", "ride", "hour", "threshold"]
+    """How often each page's threshold would have alerted on past slots, by hour of day.
+
+    A slot counts if it has a reading, and its wait is the largest of them.
+    """
+    days = observed_days(materialize(to_blocks(readings, hours.grid)), hours.grid)
+    wait, keys = F.col("wait"), ["url", "ride", "hour", "threshold"]
     per_date = (
-        join_by_name(slots.where(within_hours(ts, hours.opens, hours.closes)), pages)
-        .withColumn("hour", F.hour(ts))
-        .groupBy(*keys, date_of(ts))
+        to_slots(join_by_name(days, pages), hours.grid)
+        .where(wait.isNotNull())
+        .withColumn("hour", (F.col("minute_of_day") / 60).cast("int"))
+        .groupBy(*keys, "date")
         .agg(
             F.count("*").alias("slots"),
             F.count_if(wait > 0).alias("open"),

@@ -9,7 +9,7 @@ from slotcast.functions.times import minute_of_day
 from slotcast.models import forest, linear
 from slotcast.models.groups import lane_count
 from slotcast.operators.features import design_matrix
-from slotcast.operators.scorecards import scorecard, slot_averaged_scorecard
+from slotcast.operators.scorecards import preferred_models, scorecard, slot_averaged_scorecard
 from slotcast.operators.splits import Extent, held_out_rows, split_by_fraction, training_rows
 from slotcast.runtime import side_by_side
 from slotcast.sources.warehouse import Warehouse
@@ -76,10 +76,27 @@ def _family_predictions(
 def compare_by_ride(
     store: Warehouse, settings: forest.ForestSettings = forest.RIDE_FOREST
 ) -> DataFrame:
-    """Fit the three families for each ride, and write and return their scorecard."""
+    """Fit the three families for each ride, note the best, and write and return the scorecard."""
     pairs = _family_predictions(store, "comparison_by_ride", BY_RIDE, settings)
     scores = scorecard(pairs, ["ride", "model", "n_train"], "baseline_mse")
-    return store.save_scorecard("comparison_by_ride", scores.withColumnRenamed("n", "n_test"))
+    saved = store.save_scorecard("comparison_by_ride", scores.withColumnRenamed("n", "n_test"))
+    best = preferred_models(saved.withColumnRenamed("n_test", "n"))
+    store.save("models/comparison_by_ride/preferred", best)
+    return saved
+
+
+def predict_preferred(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add to feature rows the ``model`` that ``compare_by_ride`` found best, and its prediction."""
+    preferred, models, forests = (
+        store.load(f"models/comparison_by_ride/{name}") for name in ("preferred", "linear", "forest")
+    )
+    labelled = rows.join(preferred.select("ride", "model"), "ride", "left")
+    design = design_matrix(labelled)
+    of_models = linear.predict_linear(design, models, ["ride", "model"])
+    of_forests = forest.predict_forests(design.where(F.col("model") == FOREST), forests, BY_RIDE)
+    columns = ["ride", "ts", "prediction"]
+    predictions = of_models.select(columns).union(of_forests.select(columns))
+    return labelled.join(predictions, ["ride", "ts"], "left")
 
 
 def compare_by_slot(

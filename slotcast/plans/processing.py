@@ -106,7 +106,7 @@ def _changed_days(store: Warehouse, arrived: DataFrame) -> DataFrame:
     return (
         added.select("ride", "date", F.lit(True).alias("added"))
         .join(arrived, ["ride", "date"], "full")
-        .join(stored.withColumnRenamed("wait", "stored"), ["ride", "date"], "left")
+        .join(stored.withColumnRenamed("wait", "stored").hint("merge"), ["ride", "date"], "left")
         .withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
         .where(F.col("added").isNotNull() | ~F.col("wait").eqNullSafe(F.col("stored")))
         .withColumn(

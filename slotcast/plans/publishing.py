@@ -19,10 +19,13 @@ def store_models(store: Warehouse, saves: DataFrame) -> None:
     def newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return registry.newest_saves(stored.unionByName(updates))
 
+    def each_once(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return stored.unionByName(updates).distinct()
+
     side_by_side(
         store.spark,
         lambda: store.models.upsert(registry.usable_saves(saves), newest),
-        lambda: store.quarantine("models", registry.unusable_saves(saves)),
+        lambda: store.unusable_models.upsert(registry.unusable_saves(saves), each_once),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators import features, panel, readings, scorecards, watch_list
+from slotcast.operators import features, panel, scorecards, watch_list
 from slotcast.plans import publishing
 from slotcast.queries.dataset import Dataset
 
@@ -13,7 +13,7 @@ BY_MODEL = ("ride", "model")
 def _pairs(data: Dataset) -> DataFrame:
     """The current forecasts with their outcomes. Only the dates forecast are resampled."""
     span = panel.date_span(scorecards.forecast_rows(data.table("issued_forecasts")))
-    days = scorecards.actual_days(data.readings(), span)
+    days = panel.resample(data.readings(), within=span)
     return scorecards.pair_with_actuals(data.forecasts(), days)
 
 
@@ -76,5 +76,4 @@ def rides_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_thresholds_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watched ride's threshold would have raised an alert, by hour of day."""
     data = Dataset(spark, data_dir)
-    slots = readings.collapse_slots(data.readings())
-    return watch_list.replay_thresholds(slots, data.watched_pages())
+    return watch_list.replay_thresholds(data.readings(), data.watched_pages())

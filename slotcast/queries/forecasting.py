@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.models import registry, sarima
 from slotcast.operators import horizon, target_day, weather
-from slotcast.plans import prediction, publishing, workflow
+from slotcast.plans import comparison, prediction, publishing, workflow
 from slotcast.queries.dataset import Dataset
 from slotcast.runtime import materialize, side_by_side
 from slotcast.settings import FEATURES, QUICK_BUDGET, TARGET_DAY, Budget, TargetDay
@@ -52,17 +52,37 @@ def target_day_features(
     return table.read([target.day]).drop("date")
 
 
+def _predicted_day(data: Dataset, target: TargetDay) -> DataFrame:
+    store, saves = data.store, data.table("ride_models")
+    side_by_side(data.spark, data.store_features, lambda: publishing.store_models(store, saves))
+    return prediction.predict_day(store, store.models.read(), target)
+
+
 def predict_target_day(
     spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
 ) -> DataFrame:
     """Forecast a day from the stored features and models, beside the waits that it really had."""
-    data = Dataset(spark, data_dir)
-    store, saves = data.store, data.table("ride_models")
-    side_by_side(spark, data.store_features, lambda: publishing.store_models(store, saves))
-    predictions = prediction.predict_day(store, store.models.read(), target)
+    predictions = _predicted_day(Dataset(spark, data_dir), target)
     return predictions.where(F.col("actual").isNotNull()).drop("date")
 
 
+def target_day_chart_series(
+    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
+) -> DataFrame:
+    """The actual and predicted series behind each ride's chart of the day just forecast."""
+    data = Dataset(spark, data_dir)
+    return prediction.save_charts(data.store, _predicted_day(data, target), target.day)
+
+
+def predict_with_preferred_models(
+    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
+) -> DataFrame:
+    """Compare three regressors for each ride, then forecast a day with each ride's best."""
+    store = Dataset(spark, data_dir).store_features()
+    comparison.compare_by_ride(store)
+    return prediction.predict_day_with_preferred(store, target)
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's waits from the newest history, the latest weather bulletin and the saved models."""
     data = Dataset(spark, data_dir)

@@ -67,7 +67,7 @@ def same_slot_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's mean wait over the past week, both bridging missing days and strictly."""
-    bridged, strict = Trailing(longest=7), Trailing(longest=7, strict=True)
+    bridged, strict = Trailing(spans=(7,)), Trailing(spans=(7,), strict=True)
     days = drop_missing_days(strict.attach(bridged.attach(_weather_days(spark, data_dir))))
     slots = to_slots(days, avg_7d=bridged.mean(7), avg_7d_strict=strict.mean(7))
     return slots.select("ride", "ts", "avg_7d", "avg_7d_strict")
@@ -95,7 +95,7 @@ def event_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = HOURLY_USERS
     events = Dataset(spark, data_dir).table("events").dropna(subset=["user_id", "ts"])
     days = resample(events.withColumn("value", finite_or_null(F.col("value"))), grid, "ts")
-    past = Trailing(longest=7, grid=grid)
+    past = Trailing(spans=(7,), grid=grid)
     slots = to_slots(past.attach(with_lags(days, 1, 7, grid=grid)), grid, avg_7d=past.mean(7))
     return slots.select("user_id", "ts", "value", "lag_1d", "lag_7d", "avg_7d")
 

@@ -114,15 +114,19 @@ def fit_forest_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("ride", "ts", "actual", "baseline", "prediction")
 
 
+def _default_networks(data: Dataset, budget: Budget) -> tuple[DataFrame, DataFrame]:
+    """The rows split by date, and each ride's saved untuned network."""
+    design, scalers = _dated_design(data, materialize(data.features()))
+    plans = network.default_plans(scalers)
+    fitted = network.fit_networks(network.pack_training_rows(design), plans, budget.epochs)
+    return design, data.store.save("models/default_networks", fitted)
+
+
 def fit_network_by_ride(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
     """Train and save an untuned network for each ride, and predict the ride's later waits."""
-    data = Dataset(spark, data_dir)
-    design, scalers = _dated_design(data, materialize(data.features()))
-    plans = network.default_plans(scalers)
-    fitted = network.fit_networks(network.pack_training_rows(design), plans, budget.epochs)
-    saved = data.store.save("models/default_networks", fitted)
+    design, saved = _default_networks(Dataset(spark, data_dir), budget)
     test = splits.held_out_rows(design).select("ride", "ts", "features", "wait")
     scored = network.predict_networks(test, saved, ["baseline", "epochs"])
     return scored.where(F.col("epochs").isNotNull()).select(
@@ -130,6 +134,14 @@ def fit_network_by_ride(
     )
 
 
+def network_learning_curves(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """Each untuned network's validation error after every epoch, to judge how many are needed."""
+    _, saved = _default_networks(Dataset(spark, data_dir), budget)
+    return network.learning_curves(saved)
+
+
 def search_network_settings(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
@@ -176,3 +188,8 @@ def fit_sarima_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 def sarima_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's seasonal ARIMA likelihood, criteria, standard errors and residual tests."""
     return sarima.sarima_statistics(Dataset(spark, data_dir).panel())
+
+
+def sarima_holdout_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ride's seasonal ARIMA beats repeating the last day, on two unseen days."""
+    return sarima.holdout_scores(Dataset(spark, data_dir).panel())

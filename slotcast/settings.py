@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 MINUTES_PER_DAY = 1440
 
@@ -75,6 +76,12 @@ class LiveHours:
     closes: int = 23 * 60
     step: int = 5
 
+    @property
+    def grid(self) -> Grid:
+        """The slots that lie strictly within these hours."""
+        first, last = self.opens // self.step + 1, (self.closes - 1) // self.step
+        return Grid(step=self.step, first_minute=first * self.step, last_minute=last * self.step)
+
 
 @dataclass(frozen=True)
 class TargetDay:
@@ -87,10 +94,15 @@ class TargetDay:
 
 @dataclass(frozen=True)
 class Budget:
-    """How many settings a network search tries, and how many passes each fit makes."""
+    """How many settings a network search tries, and how many passes each fit makes.
+
+    By default the lowest error on the test rows wins, which flatters the scores that are then
+    taken on those same rows. Judging by ``validation_mae`` leaves the test rows unseen.
+    """
 
     trials: int = 30
     epochs: int = 50
+    judged_by: Literal["test_mae", "validation_mae"] = "test_mae"
 
     def __post_init__(self) -> None:
         if self.trials < 2 or self.epochs < 1:

@@ -1,10 +1,12 @@
 """The stored tables of the batch jobs, all within one root folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.settings import FEATURES
+from slotcast.sources import files
 from slotcast.sources.inputs import require_columns
 from slotcast.sources.table import BY_DATE, BY_MONTH, BY_RIDE, Layout, Table, by_hash
 
@@ -64,6 +66,12 @@ class Warehouse:
         """The newest usable save of each ride label, for models that were trained elsewhere."""
         return self.table("models/by_label", MODEL_SCHEMA, by_hash("ride_label", MODEL_BUCKETS))
 
+    @property
+    def unusable_models(self) -> Table:
+        """Every save so far that could not be applied, with the reason."""
+        schema = f"{MODEL_SCHEMA}, reason string"
+        return self.table("quarantine/models", schema, Layout("reason"))
+
     @property
     def networks(self) -> Table:
         """Each ride's tuned network with its scaler."""
@@ -100,6 +108,18 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def load(self, name: str) -> DataFrame:
+        """Read a table that ``save`` has written to its end."""
+        if not files.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            raise FileNotFoundError(f"no finished table at {self.root}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def save_day(self, name: str, rows: DataFrame, day: date) -> DataFrame:
+        """Replace one ``date`` of a Parquet table that is kept by day, and return it."""
+        table = self.table(name, rows.schema.toNullable().toDDL(), BY_DATE)
+        table.replace_partitions(rows)
+        return table.read([day])
+
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Keep the rejected rows of an input, each with its reason."""
         self.save(f"quarantine/{name}", rejected)

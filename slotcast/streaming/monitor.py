@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from slotcast.operators import pages
 from slotcast.operators.watch_list import watched_pages
-from slotcast.runtime import materialize, side_by_side
+from slotcast.runtime import side_by_side
 from slotcast.settings import LIVE_HOURS, LiveHours
 from slotcast.sources.inputs import SCHEMAS, require_columns
 from slotcast.sources.table import BY_DATE, Table
+from slotcast.sources.warehouse import Warehouse
 from slotcast.streaming.polls import READING_SCHEMA, PollBatch, follow_polls
 from slotcast.streaming.sinks import Journal
 
@@ -62,14 +63,12 @@ class Monitor:
         By default the run ends when the input does, and that closes the last day. Pass
         ``input_ends=False`` if more polls of that day will come in a later run.
         """
-        if watch_list is not None:
-            require_columns(watch_list, SCHEMAS["watch_list"], "the watch list")
-            watched = materialize(watched_pages(watch_list))
+        watched = None if watch_list is None else self._load_watch_list(watch_list)
 
         def consume(batch: PollBatch) -> None:
             failed = batch.polls.where(~F.col("outcome").isin(*pages.READABLE))
             outputs = [(self.archive, batch.readings), (self.set_aside, failed)]
-            if watch_list is not None:
+            if watched is not None:
                 alerts = pages.threshold_alerts(batch.readings, watched)
                 outputs.append((self.alerts, self._addressed(alerts, "alert", "snapshot_id")))
             side_by_side(self.spark, *[partial(batch.record, *output) for output in outputs])
@@ -84,6 +83,15 @@ class Monitor:
         alerts, notices = self.alerts.read(), self.notices.read()
         return alerts.select(*MESSAGE_COLUMNS).unionByName(notices.select(*MESSAGE_COLUMNS))
 
+    def _load_watch_list(self, entries: DataFrame) -> DataFrame:
+        """Write down the list that this run works with, noting entries that look mistaken."""
+        require_columns(entries, SCHEMAS["watch_list"], "the watch list")
+        problem = F.when(~F.col("well_formed"), "no_final_slash").when(
+            F.coalesce("threshold", F.lit(0.0)) <= 0, "no_positive_threshold"
+        )
+        checked = watched_pages(entries).withColumn("problem", problem)
+        return Warehouse(self.spark, self.folder).save("watch_list", checked)
+
     def _addressed(self, rows: DataFrame, kind: str, key: str) -> DataFrame:
         message_key = F.concat(F.lit(f"{kind}:"), F.col(key).cast("string"))
         return rows.withColumns(

@@ -23,7 +23,7 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     run("features", "--readings", tmp_path / "old", "--weather", tmp_path / "city weather.csv")
     run("refresh", "--readings", tmp_path / "new", "--weather", tmp_path / "city weather.csv")
     run("import-models", "--saves", f"{awkward_tables}/ride_models.parquet")
-    run("predict", "--imported", "--day", "2025-02-11", "--max-temp", 55)
+    run("predict", "--models", "imported", "--day", "2025-02-11", "--max-temp", 55)
 
     [at_ten] = store.predictions.read().where("minute_of_day = 600").collect()
     assert (at_ten.max_temp, at_ten.lag_1d, at_ten.lag_28d, at_ten.avg_7d) == (55, 5, 10, 20)

@@ -1,5 +1,7 @@
 """Networks learn, their searches are sound and repeatable, and training can be resumed."""
 
+from itertools import islice
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def test_training_takes_adam_steps_along_the_true_gradient():
         expected = expected - 0.01 * mean / (1 - 0.9**step) / size
 
     settings = {"dropout": 0.0, "learning_rate": 0.01, "batch_size": 8}
-    trained = perceptron.train(inputs, targets, start, shape, settings, 5, random)
+    *_, trained = islice(perceptron.train(inputs, targets, start, shape, settings, random), 5)
     np.testing.assert_allclose(trained, expected, atol=1e-4)
 
 

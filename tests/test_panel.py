@@ -42,7 +42,7 @@ def test_lags_and_means_across_a_gap(spark):
     known = spark.createDataFrame([("A", date(2024, 1, day), [waits[day]]) for day in waits], DAYS)
     days = fill_calendar(known, (date(2024, 1, 1), date(2024, 1, 13)))
     bridged, strict = Trailing(grid=ONE_SLOT), Trailing(strict=True, grid=ONE_SLOT)
-    two_days = Trailing(period=1, longest=2, strict=True, grid=ONE_SLOT)
+    two_days = Trailing(spans=(2,), strict=True, grid=ONE_SLOT)
     slots = to_slots(
         drop_missing_days(two_days.attach(strict.attach(bridged.attach(with_lags(days, 1))))),
         ONE_SLOT,
