@@ -1,7 +1,7 @@
 """Picks the text of marked elements out of fetched pages.
 
-Nested elements and character references are beyond SQL's regular expressions, so this one step
-runs in Python, on Arrow batches. It builds no tree and stops as soon as it has its answer.
+Nested elements and entities are beyond SQL's regular expressions, so this one step runs in
+Python, on Arrow batches. It builds no tree and stops as soon as it has its answer.
 """
 
 import html
@@ -62,7 +62,8 @@ def find_item_texts(page: str, container_id: str, item_class: str, count: int) -
             continue
         if not end:
             depth += 1
-            if depth > 1 and len(texts) < count and item_class in _attribute(token, "class").split():
+            wanted = depth > 1 and len(texts) < count
+            if wanted and item_class in _attribute(token, "class").split():
                 open_items[depth] = len(texts)
                 texts.append("")
         if end or attributes.endswith("/"):

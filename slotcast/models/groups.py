@@ -64,7 +64,8 @@ def group_places(rows: pa.RecordBatch, by: Sequence[str]) -> list[np.ndarray]:
 
 def keyed_schema(rows: DataFrame, by: Sequence[str], results: str) -> StructType:
     """The grouping columns of ``rows`` followed by the columns declared in ``results``."""
-    return StructType([*(rows.schema[key] for key in by), *StructType.fromDDL(results)]).toNullable()
+    keys = [rows.schema[key] for key in by]
+    return StructType([*keys, *StructType.fromDDL(results)]).toNullable()
 
 
 def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:

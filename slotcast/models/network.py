@@ -97,7 +97,7 @@ def _fit_plan(features: np.ndarray, waits: np.ndarray, plan: Record) -> Record:
     for weights in islice(epochs, plan["epochs"]):
         error = np.abs(perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]).mean()
         curve.append(error if np.isfinite(error) else None)
-    return {"validation_mae": curve[-1], "learning_curve": curve, "shape": shape, "weights": weights}
+    return dict(validation_mae=curve[-1], learning_curve=curve, shape=shape, weights=weights)
 
 
 def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1) -> DataFrame:

@@ -184,12 +184,16 @@ def holdout_scores(
     """Score the model, and repeating the last day, on the panel's last ``days`` kept unseen."""
     known = panel.where(F.col("date") <= F.date_sub(F.lit(date_span(panel)[1]).cast("date"), days))
     steps = days * grid.slots
-    fitted = forecast_sarima(known, steps, season, grid).withColumn("ts", F.col("open_ts"))
-    rivals = [
-        rows.select(grid.entity, F.lit(name).alias("model"), "ts", rows.forecast.alias("prediction"))
-        for name, rows in (("sarima", fitted), ("seasonal_naive", seasonal_naive(known, steps, grid)))
-    ]
-    forecasts = DataFrame.union(*rivals).withColumn("date", date_of(F.col("ts")))
+    rivals = {
+        "sarima": forecast_sarima(known, steps, season, grid).withColumn("ts", F.col("open_ts")),
+        "seasonal_naive": seasonal_naive(known, steps, grid),
+    }
+    prediction = F.col("forecast").alias("prediction")
+    first, second = (
+        rows.select(grid.entity, F.lit(name).alias("model"), "ts", prediction)
+        for name, rows in rivals.items()
+    )
+    forecasts = first.union(second).withColumn("date", date_of(F.col("ts")))
     return scorecard(pair_with_actuals(forecasts, panel, grid), [grid.entity, "model"])
 
 

@@ -49,7 +49,9 @@ def number_within(numbered: DataFrame, key: str, index: str, name: str) -> DataF
     return numbered.join(starts, key, "left").withColumn(name, F.col(index) - F.col(name))
 
 
-def fill_labels(rows: DataFrame, key: str, order: Sequence[str], label: str, name: str) -> DataFrame:
+def fill_labels(
+    rows: DataFrame, key: str, order: Sequence[str], label: str, name: str
+) -> DataFrame:
     """Add the row's own label, else its key's nearest earlier one, else the nearest later one.
 
     Labels are filled within each chunk; what a chunk inherits from its neighbours is worked out

@@ -145,7 +145,8 @@ def to_slots(days: DataFrame, grid: Grid = PARK_GRID, **computed: Column) -> Dat
 
     The ``computed`` columns are added, and may look at the whole vectors through ``at_slot``.
     """
-    ends = [times.at_minute(F.col("date"), F.lit(end)) for end in (grid.first_minute, grid.last_minute)]
+    minutes = (grid.first_minute, grid.last_minute)
+    ends = [times.at_minute(F.col("date"), F.lit(minute)) for minute in minutes]
     slot_times = F.sequence(*ends, F.expr(f"INTERVAL {grid.step} MINUTES"))
     elements = {name: at_slot(name) for name in _vector_columns(days)}
     minute = vectors.slot_minute(F.col("slot"), grid)

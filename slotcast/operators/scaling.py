@@ -35,7 +35,7 @@ def fit_scalers(design: DataFrame, by: Sequence[str]) -> DataFrame:
 def scaler_rows(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scalers as one row per group and feature."""
     names = F.posexplode(F.lit(list(FEATURES))).alias("feature_index", "feature")
-    bounds = [F.col(name)[F.col("feature_index")].alias(name) for name in ("scale_min", "scale_max")]
+    bounds = [F.get(name, "feature_index").alias(name) for name in ("scale_min", "scale_max")]
     return scalers.select("*", names).select(*by, "feature", "feature_index", *bounds, "n_train")
 
 

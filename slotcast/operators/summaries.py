@@ -93,7 +93,7 @@ def days_without_weather(panel: DataFrame, judged: DataFrame, grid: Grid = PARK_
 
 
 def quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Each group's exact ``n`` and ``largest`` value, and ``p<percent>`` from a mergeable sketch."""
+    """Each group's exact ``n`` and ``largest`` value, and each ``p<percent>`` from a sketch."""
     levels = [percent / 100 for percent in percents]
     groups = rows.groupBy(*by).agg(
         F.count(value).alias("n"),

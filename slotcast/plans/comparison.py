@@ -88,7 +88,8 @@ def compare_by_ride(
 def predict_preferred(store: Warehouse, rows: DataFrame) -> DataFrame:
     """Add to feature rows the ``model`` that ``compare_by_ride`` found best, and its prediction."""
     preferred, models, forests = (
-        store.load(f"models/comparison_by_ride/{name}") for name in ("preferred", "linear", "forest")
+        store.load(f"models/comparison_by_ride/{name}")
+        for name in ("preferred", "linear", "forest")
     )
     labelled = rows.join(preferred.select("ride", "model"), "ride", "left")
     design = design_matrix(labelled)

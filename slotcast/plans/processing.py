@@ -26,7 +26,7 @@ _TASKS_PER_MONTH = 1 / 16
 
 
 def _by_month(days: DataFrame) -> DataFrame:
-    """Group days by month for writing. Doing so before they unfold shuffles 143 times fewer rows."""
+    """Group days by month for writing, while they are still 143 times fewer than their slots."""
     writers = max(1, int(task_count(days.sparkSession) * _TASKS_PER_MONTH))
     return spread(days, BY_MONTH.value(), F.pmod(F.xxhash64("ride"), F.lit(writers)))
 

@@ -71,7 +71,8 @@ _WATCHED = f"(SELECT url, park, ride AS slug, threshold FROM ({LOAD_WATCH_LIST})
 
 RIDES_TO_TARGET = f"""
 SELECT park, model, ts,
-       (row_number() OVER (PARTITION BY park, model, ts ORDER BY prediction, ride, url))::INT AS place,
+       (row_number() OVER (PARTITION BY park, model, ts ORDER BY prediction, ride, url))::INT
+           AS place,
        ride, url, prediction, threshold
 FROM ({PUBLISH_CURRENT_FORECASTS}) JOIN {_WATCHED} ON slug = {RIDE_SLUG}
 WHERE park IS NOT NULL AND prediction > 0 AND prediction < threshold

@@ -84,7 +84,7 @@ def predict_with_preferred_models(
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tomorrow's waits from the newest history, the latest weather bulletin and the saved models."""
+    """Tomorrow's waits from the newest history, the latest weather bulletin and saved models."""
     data = Dataset(spark, data_dir)
     models = _current_models(data)
     return prediction.predict_next_day(data.store, data.history(), models, data.outlook()).select(
@@ -125,7 +125,10 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_to_forecast_workflow(
-    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    target: TargetDay = TARGET_DAY,
+    budget: Budget = QUICK_BUDGET,
 ) -> DataFrame:
     """Build the features, train the networks and forecast a past day with them, in one run."""
     data = Dataset(spark, data_dir)

@@ -15,7 +15,8 @@ SELECT ride_label, model_id, model, saved_at, scale_min, scale_max, shape, weigh
 FROM ride_models
 WHERE len(scale_min) = 14 AND len(scale_max) = 14 AND shape[1] = 14 AND shape[-1] = 1
   AND len(list_filter(shape, lambda width: width > 0)) = len(shape)
-  AND len(weights) = list_sum([(shape[i]::HUGEINT + 1) * shape[i + 1] FOR i IN range(1, len(shape))])
+  AND len(weights)
+      = list_sum([(shape[i]::HUGEINT + 1) * shape[i + 1] FOR i IN range(1, len(shape))])
   AND len(list_filter(scale_min || scale_max || weights, lambda x: isfinite(x))) = 28 + len(weights)
 QUALIFY row_number() OVER (PARTITION BY ride_label ORDER BY saved_at DESC, model_id DESC) = 1"""
 
@@ -34,7 +35,8 @@ SELECT target_date AS date, bulletin_id, (target_date - issued_on)::INT AS lead_
        expected.avg_temp - seen.avg_temp AS avg_temp_error
 FROM weather_forecasts AS expected LEFT JOIN ({LOAD_WEATHER}) AS seen ON seen.date = target_date
 WHERE issued_on < target_date AND isfinite(expected.max_temp) AND isfinite(expected.avg_temp)
-QUALIFY row_number() OVER (PARTITION BY target_date ORDER BY issued_on DESC, bulletin_id DESC) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY target_date ORDER BY issued_on DESC, bulletin_id DESC) = 1"""
 
 _TARGET = "DATE '2025-04-23'"
 

@@ -66,7 +66,7 @@ def order_ride_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_park_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's park, taken from the ride's nearest earlier or else later reading if absent."""
+    """Each reading's park, else that of the ride's nearest earlier or else later reading."""
     distinct = Dataset(spark, data_dir).distinct_readings().select("ride", *READING_ORDER)
     return ordering.fill_labels(distinct, "ride", READING_ORDER, "park", "filled_park")
 
@@ -77,7 +77,7 @@ def reading_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cyclic_time_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every slot's weekday and time as rounded points on a circle, and the minute they give back."""
+    """Every slot's weekday and time as rounded points on a circle, and the minute they encode."""
     return coverage.slot_encodings(Dataset(spark, data_dir).readings(), FORECAST_DIGITS)
 
 

@@ -52,7 +52,8 @@ JOIN (SELECT file_name, fields AS header FROM records WHERE number = 1) USING (f
 WHERE number > 1 AND len(fields) = len(header)
 )""")
 
-CLEAN_READINGS = f"SELECT DISTINCT ride, park, read_at, ts, wait FROM ({HISTORY_LINES}) WHERE usable"
+CLEAN_READINGS = f"""
+SELECT DISTINCT ride, park, read_at, ts, wait FROM ({HISTORY_LINES}) WHERE usable"""
 
 INGEST_DOWNLOAD_FILES = f"""
 SELECT DISTINCT ride, park, read_at, ts, wait FROM ({DOWNLOAD_LINES}) WHERE usable"""

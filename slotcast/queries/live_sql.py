@@ -1,7 +1,7 @@
 """The final results of the page and streaming queries in DuckDB SQL.
 
 Pages are cut into tags and text, and a running count of open divs tells what lies within what. Of
-the character references, only those for white space are understood.
+the entities, only those for white space are understood.
 """
 
 from slotcast.queries.evaluation_sql import PUBLISH_CURRENT_FORECASTS, RIDE_SLUG
@@ -23,7 +23,8 @@ WITH fetched AS (
 ), tokens AS (
     SELECT snapshot_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
     FROM (SELECT snapshot_id, regexp_extract_all(html,
-              '(?is)<!--.*?-->|<script.*?</script>|<(?:[^>"'']|"[^"]*"|''[^'']*'')*>|[^<]+') AS parts
+              '(?is)<!--.*?-->|<script.*?</script>|<(?:[^>"'']|"[^"]*"|''[^'']*'')*>|[^<]+'
+          ) AS parts
           FROM fetched)
 ), nested AS (
     SELECT *, regexp_matches(token, '(?i)^<div[\s>]') AS opens,
@@ -34,8 +35,8 @@ WITH fetched AS (
     SELECT div.snapshot_id, div.token, div.place AS first_place,
            coalesce(min(later.place), 1e9) AS last_place
     FROM nested AS div
-    LEFT JOIN nested AS later
-        ON later.snapshot_id = div.snapshot_id AND later.place > div.place AND later.depth < div.depth
+    LEFT JOIN nested AS later ON later.snapshot_id = div.snapshot_id
+        AND later.place > div.place AND later.depth < div.depth
     WHERE div.opens AND regexp_matches(div.token, 'wait-menu|data-number') GROUP BY ALL
 ), menus AS (
     SELECT * FROM divs WHERE {_attribute("id")} = 'wait-menu'

@@ -115,7 +115,9 @@ def merge_downloads_into_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, upsert the newer downloads into it, and list the slots that changed."""
     data = Dataset(spark, data_dir)
     store, lines = data.store, data.table("wait_readings")
-    landing, _ = side_by_side(spark, data.landing_folder, lambda: processing.build_panel(store, lines))
+    landing, _ = side_by_side(
+        spark, data.landing_folder, lambda: processing.build_panel(store, lines)
+    )
     changed_days = processing.merge_downloads(store, read_downloads(spark, landing))
     return processing.changed_slots(changed_days)
 

@@ -21,7 +21,8 @@ slots AS (
     FROM (SELECT unnest(generate_series(min(ts::DATE), max(ts::DATE), INTERVAL 1 DAY)) AS day
           FROM readings)
 ), grid AS (
-    SELECT ride, unnest((SELECT list(ts) FROM slots)) AS ts FROM (SELECT DISTINCT ride FROM readings)
+    SELECT ride, unnest((SELECT list(ts) FROM slots)) AS ts
+    FROM (SELECT DISTINCT ride FROM readings)
 )
 SELECT ride, ts, max(coalesce(wait, 0)) AS wait
 FROM grid LEFT JOIN readings USING (ride, ts) GROUP BY ride, ts"""
@@ -42,7 +43,8 @@ FROM ({slots}) WINDOW in_day AS (PARTITION BY ride, ts::DATE ORDER BY ts)"""
 
 
 def _days_back(first: int, last: int) -> str:
-    return f"(series RANGE BETWEEN INTERVAL {first} DAY PRECEDING AND INTERVAL {last} DAY PRECEDING)"
+    frame = f"INTERVAL {first} DAY PRECEDING AND INTERVAL {last} DAY PRECEDING"
+    return f"(series RANGE BETWEEN {frame})"
 
 
 def with_history(slots: str) -> str:
@@ -123,8 +125,8 @@ WITH rounded AS (
                round_even(epoch(date_trunc('second', ts)) / 3600, 0)::BIGINT * 3600000000) AS ts
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), grid AS (
-    SELECT user_id,
-           unnest((SELECT range(min(ts::DATE), max(ts::DATE) + 1, INTERVAL 1 HOUR) FROM rounded)) AS ts
+    SELECT user_id, unnest(
+        (SELECT range(min(ts::DATE), max(ts::DATE) + 1, INTERVAL 1 HOUR) FROM rounded)) AS ts
     FROM (SELECT DISTINCT user_id FROM rounded)
 )
 SELECT *, lag(value) OVER series AS lag_1d, lag(value, 7) OVER series AS lag_7d,

@@ -20,7 +20,8 @@ _BOUNDS = ", ".join(
 SCALED_INPUTS = """list_transform(inputs, lambda x, i:
     (x - scale_min[i]) / coalesce(nullif(scale_max[i] - scale_min[i], 0), 1))"""
 
-SPLIT_BY_DATE = f"SELECT ride, ts, train_until, split, complete FROM ({_split('PARTITION BY ride')})"
+SPLIT_BY_DATE = f"""
+SELECT ride, ts, train_until, split, complete FROM ({_split("PARTITION BY ride")})"""
 
 SPLIT_BY_FRACTION = f"""
 SELECT ride, ts, row_number() OVER (PARTITION BY ride ORDER BY ts) AS position,
@@ -31,11 +32,14 @@ FROM ({BUILD_FEATURE_TABLE})"""
 
 _PER_RIDE = f"""
 WITH design AS (SELECT * FROM ({_split("PARTITION BY ride")}) WHERE complete),
-scalers AS (SELECT ride, {_BOUNDS}, count(*) AS n_train FROM design WHERE split = 'train' GROUP BY ride)
+scalers AS (
+    SELECT ride, {_BOUNDS}, count(*) AS n_train FROM design WHERE split = 'train' GROUP BY ride
+)
 """
 
 FIT_MINMAX_SCALERS = f"""{_PER_RIDE}
-SELECT ride, unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INT AS feature_index,
+SELECT ride, unnest({list(FEATURES)}) AS feature,
+       unnest(range({len(FEATURES)}))::INT AS feature_index,
        unnest(scale_min) AS scale_min, unnest(scale_max) AS scale_max, n_train
 FROM scalers"""
 

@@ -13,7 +13,9 @@ from slotcast.sources.table import BY_DATE, BY_MONTH, BY_RIDE, Layout, Table, by
 MODEL_BUCKETS = 16
 
 _INPUTS = ", ".join(f"{name} {'int' if name.startswith('is_') else 'double'}" for name in FEATURES)
-_LAYERS = "scale_min array<double>, scale_max array<double>, shape array<int>, weights array<double>"
+_LAYERS = (
+    "scale_min array<double>, scale_max array<double>, shape array<int>, weights array<double>"
+)
 
 PANEL_SCHEMA = "ride string, date date, wait array<double>"
 FEATURE_SCHEMA = f"ride string, ts timestamp_ntz, date date, wait double, {_INPUTS}"

@@ -22,7 +22,9 @@ class DownloadSlots:
         self.slots = Table(spark, f"{folder}/slots", _SLOTS, BY_MONTH)
         self.quarantine = Table(spark, f"{folder}/quarantine", _REJECTED, Layout("batch"))
 
-    def run(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> None:
+    def run(
+        self, landing: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> None:
         """Take in every download in ``landing`` that has not been seen yet."""
         reader = file_stream(self.spark, files_per_batch)
         lines = csv_files.read_lines(reader, landing, csv_files.DOWNLOAD_NAMES)

@@ -1,4 +1,4 @@
-"""The stream of fetched ride pages, handed out to its consumers one parsed micro-batch at a time."""
+"""The stream of fetched ride pages, handed to its consumers one parsed micro-batch at a time."""
 
 import re
 from collections.abc import Callable

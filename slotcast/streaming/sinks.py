@@ -28,7 +28,10 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 
 def follow(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None = None,
 ) -> None:
     """Call ``apply`` for each micro-batch: until the input runs dry, or ``every`` so often.
 

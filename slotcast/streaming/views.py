@@ -43,7 +43,8 @@ class LiveView(ABC):
     layout: Layout = BY_DATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/{self.name}", f"{self.schema}, batch bigint", self.layout)
+        schema = f"{self.schema}, batch bigint"
+        self.table = Table(spark, f"{folder}/{self.name}", schema, self.layout)
 
     @abstractmethod
     def contributions(self, readings: DataFrame, batch: PollBatch) -> DataFrame:
@@ -119,7 +120,7 @@ class DailySummary(LiveView):
     def contributions(self, readings: DataFrame, batch: PollBatch) -> DataFrame:
         wait = F.col("wait")
         if_open = F.when(wait > 0, wait)
-        counts = {"n_readings": F.lit(1), "n_open": _one_if(wait > 0), "n_closed": _one_if(wait == 0)}
+        counts = dict(n_readings=F.lit(1), n_open=_one_if(wait > 0), n_closed=_one_if(wait == 0))
         waits = dict.fromkeys(["shortest_wait", "peak_wait", "total_wait"], if_open)
         return readings.withColumns({**counts, **waits, "latest": _poll()})
 

@@ -9,47 +9,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from slotcast.sources.inputs import SCHEMAS
+
 NAN, INFINITY = math.nan, math.inf
 
 LOOP, TWIN, WHEEL, OWL = "Alpha: Loop", "Alpha Loop", ' Café "Tall", Wheel ', "Night Owl 観覧車"
 SITE = "https://queues.example/rides/north-pier"
-LOOP_PAGE, WHEEL_PAGE, OWL_PAGE = (f"{SITE}/{name}/" for name in ("alphaloop", "caftallwheel", "owl"))
-
-_INSTANT, _WALL_CLOCK, _NUMBERS = pa.timestamp("us", "UTC"), pa.timestamp("us"), pa.list_(pa.float64())
-TEXT, NUMBER, ID = pa.string(), pa.float64(), pa.int64()
-SCHEMAS = {
-    "wait_readings": dict(ride=TEXT, date_time=TEXT, wait_time=NUMBER, park=TEXT, source_file=TEXT),
-    "download_files": dict(file_name=TEXT, downloaded_at=_INSTANT, csv_text=TEXT),
-    "daily_weather": dict(
-        weather_date=TEXT, max_temp=NUMBER, avg_temp=NUMBER, min_temp=NUMBER, precipitation=NUMBER
-    ),
-    "weather_forecasts": dict(
-        bulletin_id=ID, issued_on=pa.date32(), target_date=pa.date32(), max_temp=NUMBER, avg_temp=NUMBER
-    ),
-    "ride_models": dict(
-        model_id=ID,
-        ride_label=TEXT,
-        model=TEXT,
-        saved_at=_INSTANT,
-        scale_min=_NUMBERS,
-        scale_max=_NUMBERS,
-        shape=pa.list_(pa.int32()),
-        weights=_NUMBERS,
-    ),
-    "issued_forecasts": dict(
-        forecast_id=ID, issued_at=_INSTANT, ride=TEXT, model=TEXT, slot_time=_WALL_CLOCK, prediction=NUMBER
-    ),
-    "watch_list": dict(url=TEXT, threshold=NUMBER),
-    "page_snapshots": dict(
-        snapshot_id=ID, url=TEXT, polled_at=_INSTANT, status=pa.int32(), content_type=TEXT, html=TEXT
-    ),
-    "events": dict(event_id=ID, ts=_WALL_CLOCK, user_id=ID, value=NUMBER),
+LOOP_PAGE, WHEEL_PAGE, OWL_PAGE = f"{SITE}/alphaloop/", f"{SITE}/caftallwheel/", f"{SITE}/owl/"
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows of an input table as one Parquet file."""
-    schema = pa.schema(SCHEMAS[table])
+    columns = (column.split() for column in SCHEMAS[table].split(", "))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns})
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
@@ -82,7 +66,8 @@ def wait_readings(random: np.random.Generator) -> list[tuple]:
                 text = read_at.strftime(TIME_FORMATS[day.day % len(TIME_FORMATS)])
                 rows.append((ride, text, wait, park, f"download {day:%Y-%m}.csv"))
     times = [
-        *("2025-04-22 09:02:30", "2025-04-22 09:07:30", "2025-04-22T09:02:30.907", " 4/22/2025 9:02 "),
+        *("2025-04-22 09:02:30", "2025-04-22 09:07:30", "2025-04-22T09:02:30.907"),
+        " 4/22/2025 9:02 ",
         *("22/4/2025 08:02:30", "2025-04-22 19:57:29", "2025-04-25 23:58:00", "2025-03-09 02:30"),
         *("2025-03-30 02:30:00", "2025-02-30 10:00", "13/13/2025 9:30", "2025-04-22 24:00", "n/a"),
         *("2025-04-22 10:00:60", "2025-04-22", "2025-04-22 10:00\n", "0000-01-01 10:00", "", None),
@@ -127,7 +112,8 @@ def daily_weather(random: np.random.Generator) -> list[tuple]:
         (f"{day.day}/{day.month}/{day.year}", *map(float, random.integers((50, 35), (70, 50))))
         for day in dates
     ]
-    odd = [rows[0], ("10/02/2023", 99.0, 1.0), (" 01/06/2024 ", NAN, 40.0), ("1/6/2024", None, 40.0)]
+    odd = [rows[0], ("10/02/2023", 99.0, 1.0)]
+    odd += [(" 01/06/2024 ", NAN, 40.0), ("1/6/2024", None, 40.0)]
     odd += [(text, 1.0, 1.0) for text in ("Date", None, "31/2/2024", "2024-06-02", "2/6/24")]
     return [(*row, 30.0, None) for row in rows + odd]
 
@@ -187,7 +173,7 @@ def issued_forecasts(random: np.random.Generator) -> list[tuple]:
     ]
     rows += [(late, *row[1:4], value) for row, value in zip(rows, (None, NAN, 1.0), strict=False)]
     rows += [(*rows[5][:4], 2.0)]
-    off_grid = (datetime(2025, 4, 22, 12, 7), datetime(2025, 4, 22, 12, 5, 0, 1), datetime(2025, 4, 22))
+    off_grid = [datetime(2025, 4, 22, *clock) for clock in ((12, 7), (12, 5, 0, 1), (0, 0))]
     rows += [(early, LOOP, "ridge", slot_time, 3.0) for slot_time in off_grid]
     numbered = [(number, *row) for number, row in enumerate(rows)]
     return numbered + numbered[::7]
@@ -217,7 +203,8 @@ def page_snapshots() -> list[tuple]:
         for url in (LOOP_PAGE, WHEEL_PAGE, OWL_PAGE)
     ]
     noon = "2025-04-22 10:05:00"
-    polls += [(url, noon, 200, "Text/HTML", page(12)) for url in (LOOP_PAGE, LOOP_PAGE, "nowhere", "a//")]
+    urls = (LOOP_PAGE, LOOP_PAGE, "nowhere", "a//")
+    polls += [(url, noon, 200, "Text/HTML", page(12)) for url in urls]
     polls += [('un,"listed"\r\n/x/', noon, 200, "text/html", page(12))]
     polls += [
         (LOOP_PAGE, f"2025-04-22 {clock}", 200, "text/html", page(5))
@@ -232,7 +219,7 @@ def page_snapshots() -> list[tuple]:
             (200, "application/json", page(5)),
             (200, "text/html", None),
             (200, "text/html", f"<!-- {page(5)} --><script>{page(5)}</script>"),
-            (200, "text/html", '<div id="wait-menu"><div class="data-number">5</div></div>' + page(5)),
+            (200, "text/html", f"<div id=wait-menu><div class=data-number>5</div></div>{page(5)}"),
         )
     ]
     polls += [(WHEEL_PAGE, "2025-03-29 10:00:01", 200, "text/html", page(1))]
@@ -250,7 +237,8 @@ def events(random: np.random.Generator) -> list[tuple]:
         for second in random.integers(0, 9 * 86400, 400)
     ]
     rows += [(datetime(2024, 3, 13, hour, 30, 0, 900_000), 7, 1.0 + hour) for hour in (2, 3, 23)]
-    rows += [(start, 8, NAN), (start, 8, -1.0), (start, 9, None), (start, None, 1.0), (None, 10, 1.0)]
+    rows += [(start, 8, NAN), (start, 8, -1.0), (start, 9, None)]
+    rows += [(start, None, 1.0), (None, 10, 1.0)]
     return [(1, *row) for row in rows]
 
 

@@ -31,7 +31,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _assert_column(name: str, found: pa.ChunkedArray, wanted: pa.ChunkedArray, slack: float) -> None:
+def _assert_column(
+    name: str, found: pa.ChunkedArray, wanted: pa.ChunkedArray, slack: float
+) -> None:
     assert found.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
     if pa.types.is_list(found.type):
         assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), name

@@ -14,7 +14,8 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     weather = [f"40,{day:%d/%m/%Y},50" for day in dates]
     for name, lines in (("old", readings[:-1]), ("new", readings[-1:])):
         (tmp_path / name).mkdir()
-        (tmp_path / name / "download.csv").write_text("\n".join(["Date/Time,Ride,Wait Time", *lines]))
+        text = "\n".join(["Date/Time,Ride,Wait Time", *lines])
+        (tmp_path / name / "download.csv").write_text(text)
     (tmp_path / "city weather.csv").write_text("\n".join(["Avg Temp,Date,Max Temp", *weather]))
 
     def run(command: str, *arguments: object) -> None:

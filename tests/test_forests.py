@@ -50,7 +50,8 @@ def test_a_forest_depends_on_neither_lanes_nor_row_order_nor_other_rides(stored_
     alone = forest.fit_forests(training_rows(own), ["ride"], settings)
     among_others = forest.fit_forests(training_rows(design).repartition(5), ["ride"], settings, 3)
     first, second = (
-        forest.predict_forests(held_out_rows(own), grown, ["ride"]) for grown in (alone, among_others)
+        forest.predict_forests(held_out_rows(own), grown, ["ride"])
+        for grown in (alone, among_others)
     )
     assert_rows(first, second.toArrow(), slack=0)
 
@@ -63,7 +64,7 @@ def test_forests_beat_the_mean(spark, supplied_tables):
 
 
 @pytest.mark.parametrize("by_slot", [False, True])
-def test_comparison_scores_each_family_on_its_own(store, stored_features, expected_features, by_slot):
+def test_comparison_scores_each_family(store, stored_features, expected_features, by_slot):
     store.features.overwrite(stored_features)
     compare = comparison.compare_by_slot if by_slot else comparison.compare_by_ride
     scores = compare(store).toPandas().set_index(["model", "ride"])

@@ -36,7 +36,8 @@ def test_times_are_read_in_each_accepted_form_and_no_other(check):
     }
     refused = [
         *("2/29/2023 0:00", "2024-03-05", "2024-3-5 09:02", "2024-03-05 9:02", "2024-03-05 24:00"),
-        *("2024-03-05 09:02:60", "2024-03-05 09:02Z", "\t2024-03-05 09:02", "3/5/24 9:02", "", None),
+        *("2024-03-05 09:02:60", "2024-03-05 09:02Z", "\t2024-03-05 09:02"),
+        *("3/5/24 9:02", "", None),
     ]
     check(times.parse_timestamp, "string", cases | dict.fromkeys(refused))
 

@@ -1,6 +1,6 @@
 """Networks learn, their searches are sound and repeatable, and training can be resumed."""
 
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -92,11 +92,11 @@ def test_the_saved_network_has_the_settings_and_error_of_the_best_trial(
 def test_a_stopped_workflow_resumes_at_its_first_unfinished_stage(
     spark, store, awkward_tables, trained, monkeypatch
 ):
-    inputs = [Dataset(spark, awkward_tables).table(name) for name in ("wait_readings", "daily_weather")]
-    for finished, stopped in (("build_features", "train_networks"), ("train_networks", "predict_day")):
+    inputs = list(map(Dataset(spark, awkward_tables).table, ["wait_readings", "daily_weather"]))
+    for finished, stopped in pairwise(["build_features", "train_networks", "predict_day"]):
         with stop_at(monkeypatch, workflow, stopped), pytest.raises(Stopped):
             workflow.run_workflow(store, *inputs, budget=TINY)
-        monkeypatch.setattr(workflow, finished, lambda *_: pytest.fail("a finished stage ran again"))
+        monkeypatch.setattr(workflow, finished, lambda *_: pytest.fail("a stage ran again"))
     unbroken = trained[1]
     assert all(unbroken["has_prediction"].to_pylist())
     assert_rows(workflow.run_workflow(store, *inputs, budget=TINY), unbroken, slack=0)
@@ -135,11 +135,26 @@ def test_the_pooled_network_learns_each_ride_from_its_indicator_across_shards(sp
         F.array_repeat(feature, len(FEATURES)).alias("features"),
         (10.0 * (ride % 3) + 5 * feature).alias("wait"),
     )
-    schema = "trial int, layers int, units int, dropout double, learning_rate double, batch_size int"
-    trial = spark.createDataFrame([(0, 2, 32, 0.1, 0.01, 32)], schema)
+    settings = {**network.DEFAULT_SETTINGS, "trial": 0, "layers": 2, "units": 32, "dropout": 0.1}
+    trial = spark.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()])
     sharding = pooled_network.Sharding(cohorts=2, slices=2)
     shards = pooled_network.pack_shards(rows, sharding)
     weights = pooled_network.fit_pooled_networks(shards, trial, sharding, epochs=4)
     scored = pooled_network.predict_pooled(rows, weights, sharding).toPandas()
     assert len(scored) == rides * 400
     assert ((scored.prediction - scored.wait) ** 2).mean() < 0.1 * scored.wait.var()
+
+
+def test_learning_curves_have_a_point_for_every_epoch(spark, awkward_tables):
+    curves = training.network_learning_curves(spark, awkward_tables, Budget(epochs=3)).toPandas()
+    for _, curve in curves.groupby("ride"):
+        assert sorted(curve.epoch) == [1, 2, 3]
+        assert (curve.is_lowest == (curve.validation_mae == curve.validation_mae.min())).all()
+    assert curves.ride.nunique() == 4
+
+
+def test_a_search_can_be_judged_without_the_test_rows(spark, awkward_tables):
+    budget = Budget(trials=4, epochs=1, judged_by="validation_mae")
+    trials = training.search_network_settings(spark, awkward_tables, budget).toPandas()
+    best = trials[trials.is_best].set_index("ride").validation_mae
+    assert best.to_dict() == trials.groupby("ride").validation_mae.min().to_dict()

@@ -85,7 +85,8 @@ def test_pooled_split_may_fall_between_the_rides_of_one_slot(spark):
     grid = Grid(first_minute=600, last_minute=605)
     rows = dense_rows(spark, 3, 3, grid).withColumn("ride_index", F.col("ride").cast("long"))
     split = splits.split_pooled_fraction(rows, splits.Extent.of(rows, grid))
-    assert [row.trains for row in split.orderBy("ts", "ride").collect()] == [True] * 14 + [False] * 4
+    flags = [row.trains for row in split.orderBy("ts", "ride").collect()]
+    assert flags == [True] * 14 + [False] * 4
 
 
 def test_a_table_with_holes_is_not_split(spark):
@@ -106,7 +107,8 @@ def test_numbers_and_labels_carry_across_the_chunks_of_a_hot_key(spark, many_par
     labels = {("hot", 700): "first", ("hot", 701): "", ("hot", 2500): "last", ("z", 3): "own"}
     sizes = {"a": 10, "hot": 3000, "z": 10}
     rows = [(key, at, labels.get((key, at))) for key, size in sizes.items() for at in range(size)]
-    shuffled = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "key string, at int, label string")
+    mixed = random.Random(1).sample(rows, len(rows))
+    shuffled = spark.createDataFrame(mixed, "key string, at int, label string")
 
     overall = ordering.number_rows(shuffled, ["key", "at"], "overall")
     numbered = ordering.number_within(overall, "key", "overall", "within")

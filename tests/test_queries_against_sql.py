@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from slotcast.operators.coverage import monthly_coverage
 from slotcast.queries import (
     evaluation,
     evaluation_sql,
@@ -17,6 +18,7 @@ from slotcast.queries import (
     training,
     training_sql,
 )
+from slotcast.queries.dataset import Dataset
 from tests.comparing import assert_rows, run_sql
 
 AREAS = {
@@ -54,6 +56,15 @@ def test_monthly_coverage_is_close_to_the_true_counts(spark, tables):
         assert (miss <= np.maximum(0.05 * exact[name], 2)).all()
 
 
+def test_monthly_coverage_ignores_repeats_and_order(spark, tables):
+    readings = Dataset(spark, tables).readings()
+    once, shuffled_twice = (
+        monthly_coverage(rows).drop("n_lines")
+        for rows in (readings, readings.union(readings).repartition(7))
+    )
+    assert_rows(shuffled_twice, once.toArrow())
+
+
 @pytest.mark.parametrize(
     ("query", "values_sql", "percents"),
     [

@@ -66,7 +66,20 @@ def test_the_forecast_continues_the_equation(spark, awkward_tables, loop_waits):
     _, expected = run_equation(loop_waits, coefficients_of(loop.loc[1]), 144, [0.0] * 288)
     np.testing.assert_allclose(loop.forecast, expected, atol=1e-8)
     assert list(loop.ts[[1, 288]]) == [datetime(2025, 4, 26, 20), datetime(2025, 4, 27, 19, 55)]
-    assert list(loop.open_ts[[1, 144, 287]]) == [datetime(2025, 4, day, 8, 5) for day in (27, 28, 29)]
+    openings = [datetime(2025, 4, day, 8, 5) for day in (27, 28, 29)]
+    assert list(loop.open_ts[[1, 144, 287]]) == openings
+
+
+def test_the_hold_out_is_forecast_without_being_seen(spark):
+    waits = np.random.default_rng(5).normal(20, 3, (30, 12))
+    rows = [("A", date(2020, 1, day + 1), waits[day].tolist()) for day in range(30)]
+    panel = spark.createDataFrame(rows, "ride string, date date, wait array<double>")
+    scores = {row.model: row for row in sarima.holdout_scores(panel, 2, 12, TWELVE_SLOTS).collect()}
+    fit = sarima.fit_sarima(panel.where("day(date) <= 28"), 12, TWELVE_SLOTS).first()
+    _, forecast = run_equation(waits[:28].ravel().tolist(), coefficients_of(fit), 12, [0.0] * 24)
+    assert scores["sarima"].mae == pytest.approx(np.abs(forecast - waits[28:].ravel()).mean())
+    assert scores["seasonal_naive"].mae == pytest.approx(np.abs(waits[27] - waits[28:]).mean())
+    assert scores["sarima"].n == scores["seasonal_naive"].n == 24
 
 
 def test_planted_coefficients_are_recovered_within_their_standard_errors(spark):

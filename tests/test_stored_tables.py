@@ -57,7 +57,8 @@ def test_an_upsert_that_stops_while_moving_in_loses_no_row(spark, store, monkeyp
     table = store.table("kept", "date date, key int", BY_DATE)
 
     def upsert(*keys: int) -> None:
-        rows = spark.createDataFrame([(date(2025, 1, key // 10), key) for key in keys], table.schema)
+        dated = [(date(2025, 1, key // 10), key) for key in keys]
+        rows = spark.createDataFrame(dated, table.schema)
         table.upsert(rows, lambda stored, updates: stored.union(updates).distinct())
 
     upsert(10, 20)

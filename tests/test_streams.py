@@ -36,7 +36,7 @@ def snapshots(spark, tmp_path):
     return read_snapshots(spark, str(tmp_path / "landing"), files_per_batch=1)
 
 
-def test_the_monitor_resumes_with_nothing_lost_or_doubled(spark, store, data, snapshots, monkeypatch):
+def test_monitor_resumes_with_nothing_lost_or_doubled(spark, store, data, snapshots, monkeypatch):
     monitor, watch_list = Monitor(spark, store.root), data.table("watch_list")
     crash = stop_at(monkeypatch, Monitor, "_announce", call=2, after_it=True)
     with crash, pytest.raises(StreamingQueryException):
@@ -69,11 +69,12 @@ def test_a_day_is_announced_once_and_only_after_closing_time(spark, store, data,
 
 def test_views_resume_with_nothing_lost_or_doubled(spark, store, data, snapshots, monkeypatch):
     publish_forecasts(store, data.table("issued_forecasts"))
+    errors = views.ForecastErrors(spark, store.root, store.forecasts)
     expected = {
         views.SlotReadings(spark, store.root): live_sql.STREAM_SLOT_READINGS,
         views.LatestWaits(spark, store.root, data.watched_pages()): live_sql.STREAM_LATEST_WAITS,
         views.DailySummary(spark, store.root): live_sql.STREAM_DAILY_RIDE_SUMMARY,
-        views.ForecastErrors(spark, store.root, store.forecasts): live_sql.STREAM_LIVE_FORECAST_ERRORS,
+        errors: live_sql.STREAM_LIVE_FORECAST_ERRORS,
     }
     crash = stop_at(monkeypatch, RunningTable, "fold", call=len(expected) + 2)
     with crash, pytest.raises(StreamingQueryException):
