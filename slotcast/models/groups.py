@@ -8,6 +8,7 @@ with an Arrow ``payload``. Spark then hashes, sorts and copies a few large rows,
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotcast.runtime import FITS_PER_CORE, spread, task_count
+from slotcast.runtime import LONG_TASKS_PER_CORE, spread, task_count
 from slotcast.settings import FEATURES
 
 Rows = pa.Table | pa.RecordBatch
@@ -53,46 +54,64 @@ def records(rows: Rows) -> list[Record]:
     return [{name: plain(rows[name][place]) for name in names} for place in range(rows.num_rows)]
 
 
-def group_places(rows: pa.RecordBatch, by: Sequence[str]) -> list[np.ndarray]:
-    """The row numbers of each group within a batch, in order of first appearance."""
+def _gather(rows: pa.RecordBatch, by: Sequence[str]) -> tuple[pa.RecordBatch, list[slice]]:
+    """Bring each group's rows together, in order of first appearance, and tell where they lie."""
     keys = pa.table(rows.select(by)).append_column("place", [np.arange(rows.num_rows)])
-    grouped = keys.group_by(list(by), use_threads=False).aggregate([("place", "list")])
+    aggregates = [("place", "list"), ("place", "min")]
+    grouped = keys.group_by(list(by), use_threads=False).aggregate(aggregates).sort_by("place_min")
     places = _whole(grouped["place_list"])
-    split = np.split(places.flatten().to_numpy(), places.offsets.to_numpy()[1:-1])
-    return sorted(split, key=lambda members: members[0]) if rows.num_rows else []
+    stretches = [slice(*ends) for ends in pairwise(places.offsets.to_pylist())]
+    return rows if len(stretches) == 1 else rows.take(places.flatten()), stretches
 
 
-def keyed_schema(rows: DataFrame, by: Sequence[str], results: str) -> StructType:
+def _keyed_schema(rows: DataFrame, by: Sequence[str], results: str) -> StructType:
     """The grouping columns of ``rows`` followed by the columns declared in ``results``."""
     keys = [rows.schema[key] for key in by]
     return StructType([*keys, *StructType.fromDDL(results)]).toNullable()
 
 
-def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and batch, with all other columns in ``payload``. Needs no shuffle."""
-    schema = keyed_schema(rows, by, "payload binary")
-    arrow_schema = to_arrow_schema(schema)
+def reduce_batches(
+    rows: DataFrame,
+    by: Sequence[str],
+    reduce: Callable[[pa.RecordBatch, list[slice]], Sequence[Sequence]],
+    results: str,
+) -> DataFrame:
+    """Reduce rows where they lie, without a shuffle, to one row per group and Arrow batch.
 
-    def serialise(part: pa.RecordBatch) -> bytes:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, part.schema) as writer:
-            writer.write_batch(part)
-        return sink.getvalue().to_pybytes()
+    ``reduce`` gets a batch and the stretch of each group in it, and returns the result columns.
+    """
+    schema = _keyed_schema(rows, by, results)
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, values = group_places(batch, by), batch.drop_columns(list(by))
-            keys = batch.select(by).take([places[0] for places in members])
-            payloads = [serialise(values.take(places)) for places in members]
-            yield pa.record_batch([*keys.columns, payloads], schema=arrow_schema)
+        for batch, stretches in (_gather(batch, by) for batch in batches):
+            keys = batch.select(by).take([stretch.start for stretch in stretches])
+            columns = reduce(batch.drop_columns(list(by)), stretches)
+            yield pa.record_batch([*keys.columns, *columns], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def _serialise(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and batch, with all other columns in ``payload``."""
+
+    def payloads(batch: pa.RecordBatch, stretches: list[slice]) -> list[list[bytes]]:
+        return [[_serialise(batch[stretch]) for stretch in stretches]]
+
+    return reduce_batches(rows, by, payloads, "payload binary")
+
+
 def unpack(packed: Rows) -> pa.Table:
     """The rows within packed rows, without their grouping columns."""
     streams = (pa.ipc.open_stream(payload.as_buffer()) for payload in packed["payload"])
-    return pa.concat_tables(stream.read_all() for stream in streams)
+    return pa.concat_tables(stream.read_all() for stream in streams).combine_chunks()
 
 
 def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
@@ -101,7 +120,7 @@ def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
     Every lane gets its own copy of the group's rows, so there are only as many as it takes to
     keep the cores busy. With many groups that is one.
     """
-    return max(1, min(pieces, -(-task_count(spark, FITS_PER_CORE) // max(groups, 1))))
+    return max(1, min(pieces, -(-task_count(spark, LONG_TASKS_PER_CORE) // max(groups, 1))))
 
 
 def in_lanes(rows: DataFrame, lanes: int) -> DataFrame:
@@ -113,7 +132,7 @@ def fit_groups(
     rows: DataFrame, by: Sequence[str], fit: Callable[[pa.Table], Iterable[Record]], results: str
 ) -> DataFrame:
     """Call ``fit`` on the rows of each group; its records become rows under the group's key."""
-    schema = keyed_schema(rows, by, results)
+    schema = _keyed_schema(rows, by, results)
     arrow_schema = to_arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -131,7 +150,7 @@ def fit_groups_as_planned(
     results: str,
 ) -> DataFrame:
     """Like ``fit_groups``, but ``fit`` also gets the group's rows of ``plans``: what to fit."""
-    schema = keyed_schema(rows, by, results)
+    schema = _keyed_schema(rows, by, results)
     arrow_schema = to_arrow_schema(schema)
 
     def run(group: pa.Table, planned: pa.Table) -> pa.Table:
@@ -142,7 +161,7 @@ def fit_groups_as_planned(
         return pa.Table.from_pylist([{**key, **record} for record in fitted], arrow_schema)
 
     left, right = (
-        spread(side.toDF(*side.columns), *by, per_core=FITS_PER_CORE).groupBy(*by)
+        spread(side.toDF(*side.columns), *by, per_core=LONG_TASKS_PER_CORE).groupBy(*by)
         for side in (rows, plans)
     )
     return left.cogroup(right).applyInArrow(run, schema)
@@ -182,16 +201,15 @@ def predict_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
-        for batch in batches:
-            for places in group_places(batch, [*by, "is_model"]):
-                packed = batch.slice(places[0], len(places))
+        for batch, stretches in (_gather(batch, [*by, "is_model"]) for batch in batches):
+            for packed in (batch[stretch] for stretch in stretches):
                 key = {name: packed[name][0].as_py() for name in by}
                 if key != current:
                     current, held = key, []
                 if packed["is_model"][0].as_py():
                     held += records(unpack(packed))
                     continue
-                for part in unpack(packed).combine_chunks().to_batches(_PREDICTED_AT_ONCE):
+                for part in unpack(packed).to_batches(_PREDICTED_AT_ONCE):
                     yield from answer(key, held, part)
 
     mixed = (

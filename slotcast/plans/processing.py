@@ -12,7 +12,7 @@ from slotcast.operators.features import feature_days, feature_rows, is_complete
 from slotcast.operators.readings import check_lines
 from slotcast.operators.target_day import distinct_dates, lookback
 from slotcast.operators.weather import daily_weather, rejected_weather
-from slotcast.runtime import materialize, side_by_side, spread, task_count
+from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, spread, task_count
 from slotcast.settings import HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
 from slotcast.sources.table import BY_MONTH
@@ -21,14 +21,17 @@ from slotcast.sources.warehouse import PANEL_SCHEMA, Warehouse
 LINE_COLUMNS = "ride string, date_time string, wait_time double, park string"
 WEATHER_COLUMNS = "weather_date string, max_temp double, avg_temp double"
 
-# About this share of a stage's tasks writes to any one month, which bounds the number of files.
-_TASKS_PER_MONTH = 1 / 16
-
 
 def _by_month(days: DataFrame) -> DataFrame:
-    """Group days by month for writing, while they are still 143 times fewer than their slots."""
-    writers = max(1, int(task_count(days.sparkSession) * _TASKS_PER_MONTH))
-    return spread(days, BY_MONTH.value(), F.pmod(F.xxhash64("ride"), F.lit(writers)))
+    """Group days by month for writing, while they are still 143 times fewer than their slots.
+
+    Months take the tasks in turn, each a twelfth of them, which keeps the tasks even and bounds
+    the number of files.
+    """
+    tasks = task_count(days.sparkSession, LONG_TASKS_PER_CORE)
+    writers = max(1, tasks // 12)
+    month = F.year("date") * 12 + F.month("date")
+    return days.repartitionById(tasks, month * writers + F.pmod(F.hash("ride"), F.lit(writers)))
 
 
 def _scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

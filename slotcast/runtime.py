@@ -14,7 +14,7 @@ from slotcast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Several tasks per core let the scheduler even out groups that hash into the same partition.
 TASKS_PER_CORE = 2
-FITS_PER_CORE = 4
+LONG_TASKS_PER_CORE = 4
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
