@@ -11,6 +11,8 @@ import numpy as np
 
 # The decay rates and epsilon of Adam (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+# The moments of a dead unit are zeroed before they decay into slow, subnormal numbers.
+_STEPS_PER_FLUSH, _NEGLIGIBLE = 100, 1e-30
 # Dropout masks are drawn for this many mini-batches at a time.
 _BATCHES_PER_DRAW = 32
 
@@ -90,6 +92,9 @@ def _adam_step(
     np.divide(mean, gradient, out=gradient)
     gradient *= rate * mean_norm / root_norm
     weights -= gradient
+    if step % _STEPS_PER_FLUSH == 0:
+        for moment in (mean, square):
+            moment[np.abs(moment) < _NEGLIGIBLE] = 0
 
 
 def _batches(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.times import clock_cycle, is_weekday, weekday_cycle
 from slotcast.functions.waits import is_closed
-from slotcast.operators.history import Trailing, with_lags
-from slotcast.operators.panel import to_slots
+from slotcast.operators.history import Trailing, lookback, with_lags
+from slotcast.operators.panel import distinct_dates, to_slots
 from slotcast.operators.weather import TEMPERATURES, join_daily
 from slotcast.settings import FEATURES, HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL, Grid
 
@@ -83,6 +83,14 @@ def feature_rows(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     return slots.select(grid.entity, "ts", "date", grid.value, *FEATURES)
 
 
+def latest_feature_rows(panel: DataFrame, weather: DataFrame) -> DataFrame:
+    """The feature rows of the latest date, computed from just the days that they draw on."""
+    dates = distinct_dates(join_daily(panel, weather, "left_semi"))
+    latest = max(dates, default=WARM_UP_UNTIL)
+    recent = panel.where(F.col("date") >= min(lookback(dates, latest), default=latest))
+    return feature_rows(feature_days(recent, weather).where(F.col("date") == latest))
+
+
 def is_complete() -> Column:
     """Whether a row has all its features.
 

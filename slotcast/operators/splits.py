@@ -8,6 +8,7 @@ files on the other side of it.
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def split_pooled_fraction(rows: DataFrame, extent: Extent, share: float = TRAIN_
 def with_positions(rows: DataFrame, extent: Extent) -> DataFrame:
     """Add ``position``, which numbers each entity's rows in time order from 1."""
     grid = extent.grid
-    before = [(day, place * grid.slots) for place, day in enumerate(extent.dates)]
+    before = pa.table({"date": extent.dates, "position": range(0, extent.slots, grid.slots)})
     offsets = rows.sparkSession.createDataFrame(before, "date date, position bigint")
     in_day = vectors.slot_index(times.minute_of_day(F.col("ts")), grid) + 1
     return join_daily(rows, offsets).withColumn("position", F.col("position") + in_day)

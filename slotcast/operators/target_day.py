@@ -1,6 +1,5 @@
 """Model inputs for a day that has not happened yet, from earlier days and expected weather."""
 
-from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,24 +9,10 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import is_weekday
 from slotcast.functions.waits import is_closed
 from slotcast.operators import features
-from slotcast.operators.history import previous_day
-from slotcast.operators.panel import fill_calendar, to_days, to_slots
+from slotcast.operators.history import lookback, previous_day
+from slotcast.operators.panel import distinct_dates, fill_calendar, to_days, to_slots
 from slotcast.operators.weather import TEMPERATURES, join_daily
-from slotcast.settings import FEATURES, FORECAST_DIGITS, HISTORY_DAYS, WARM_UP_UNTIL, TargetDay
-
-
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """A table's dates in order: at most 366 values a year, whatever its size."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
-
-
-def lookback(dates: list[date], day: date) -> list[date]:
-    """Those of the ordered ``dates`` on which the features of ``day`` can draw.
-
-    These are the last four weeks and, since means bridge a gap, the last date before them.
-    """
-    first = max(bisect_right(dates, day - timedelta(days=HISTORY_DAYS)) - 1, 0)
-    return dates[first : bisect_left(dates, day)]
+from slotcast.settings import FEATURES, FORECAST_DIGITS, WARM_UP_UNTIL, TargetDay
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,9 @@
 """Building the stored panel and feature table, and keeping them up to date."""
 
-from bisect import bisect_left
+from bisect import bisect_right
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 from slotcast.functions import vectors
 from slotcast.operators import panel
 from slotcast.operators.features import feature_days, feature_rows, is_complete
+from slotcast.operators.history import lookback
+from slotcast.operators.panel import distinct_dates
 from slotcast.operators.readings import check_lines
-from slotcast.operators.target_day import distinct_dates, lookback
-from slotcast.operators.weather import daily_weather, rejected_weather
+from slotcast.operators.weather import daily_weather, join_daily, rejected_weather
 from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, spread, task_count
 from slotcast.settings import HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
 from slotcast.sources.table import BY_MONTH
-from slotcast.sources.warehouse import PANEL_SCHEMA, Warehouse
+from slotcast.sources.warehouse import Warehouse
 
 LINE_COLUMNS = "ride string, date_time string, wait_time double, park string"
 WEATHER_COLUMNS = "weather_date string, max_temp double, avg_temp double"
@@ -34,6 +37,11 @@ def _by_month(days: DataFrame) -> DataFrame:
     return days.repartitionById(tasks, month * writers + F.pmod(F.hash("ride"), F.lit(writers)))
 
 
+def _feature_table(days: DataFrame, weather: DataFrame, warm_up_until: date) -> DataFrame:
+    """The feature rows of the panel's days, arranged for writing."""
+    return feature_rows(_by_month(feature_days(panel.close_gaps(days), weather, warm_up_until)))
+
+
 def _scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The blocks of the usable lines and the distinct rejected lines, from a single pass."""
     require_columns(lines, LINE_COLUMNS, "the readings")
@@ -70,11 +78,11 @@ def build_features(
     blocks, rejected = _scan(lines)
 
     def write_tables() -> None:
-        days = panel.calendar_days(blocks)
+        days, weather = panel.calendar_days(blocks), daily_weather(weather_lines)
+        store.features.overwrite(_feature_table(days, weather, warm_up_until), arranged=True)
         if keep_panel:
             store.panel.overwrite(days)
-        kept = feature_days(panel.close_gaps(days), daily_weather(weather_lines), warm_up_until)
-        store.features.overwrite(feature_rows(_by_month(kept)), arranged=True)
+            store.feature_weather.overwrite(weather)
 
     side_by_side(
         store.spark,
@@ -105,7 +113,7 @@ def _changed_days(store: Warehouse, arrived: DataFrame) -> DataFrame:
     )
     was_stored = F.col("known") & F.col("date").between(old_first, old_last)
     added = rides.withColumn("date", F.explode(F.sequence(first, last))).where(~was_stored)
-    stored = store.panel.read({day.replace(day=1) for day in dates})
+    stored = store.panel.read(_months(dates))
     return (
         added.select("ride", "date", F.lit(True).alias("added"))
         .join(arrived, ["ride", "date"], "full")
@@ -124,31 +132,37 @@ def _keep_larger(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return both.withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
 
 
+def _apply_recorded_merges(store: Warehouse) -> None:
+    for record in store.merge_records():
+        if record.awaits("upsert"):
+            store.panel.upsert(record.read(), _keep_larger)
+            record.done("upsert")
+
+
 def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert newly downloaded ``lines`` into the stored panel; return the days that changed.
 
-    The changes are recorded under a fingerprint of the readings before the panel is touched. A
-    rerun with the same files finds that record, finishes applying it and reports it again.
+    The changes are recorded under a fingerprint of the readings before the panel is touched, and
+    every merge first finishes any that was stopped. The same files again change nothing, and
+    return the same record.
     """
     if not store.panel.is_complete():
         raise FileNotFoundError(f"no finished panel at {store.panel.path}")
-    store.panel.finish_upsert()
+    _apply_recorded_merges(store)
     blocks, rejected = _scan(lines)
     arrived = materialize(panel.observed_days(blocks))
-    fingerprint = arrived.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0]
-    changes = store.table(f"panel/_merges/{fingerprint}", f"{PANEL_SCHEMA}, old_wait array<double>")
+    [fingerprint] = arrived.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()
+    record = store.merge_record(fingerprint)
 
-    def apply_changes() -> None:
-        if not changes.is_complete():
-            changes.overwrite(_changed_days(store, arrived))
-        store.panel.upsert(changes.read(), _keep_larger)
+    def merge() -> None:
+        if not record.is_complete():
+            record.overwrite(_changed_days(store, arrived))
+        _apply_recorded_merges(store)
 
     side_by_side(
-        store.spark,
-        apply_changes,
-        lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected),
+        store.spark, merge, lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected)
     )
-    return changes.read()
+    return record.read()
 
 
 def changed_slots(changed_days: DataFrame) -> DataFrame:
@@ -160,11 +174,39 @@ def changed_slots(changed_days: DataFrame) -> DataFrame:
     )
 
 
-def affected_months(changed: list[date], weather_dates: list[date]) -> list[date]:
+def _months(dates: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in dates}
+
+
+def affected_months(changed: Iterable[date], weather_dates: list[date]) -> set[date]:
     """The months of the changed dates, and of the later dates whose history can draw on them."""
-    starts = [bisect_left(weather_dates, day) for day in set(changed) & set(weather_dates)]
-    reached = {day for start in starts for day in weather_dates[start : start + HISTORY_DAYS + 1]}
-    return sorted({day.replace(day=1) for day in reached})
+    reached = set(changed)
+    for start in {bisect_right(weather_dates, day) for day in reached}:
+        reached.update(weather_dates[start : start + HISTORY_DAYS])
+    return _months(reached)
+
+
+def _rewrite_months(
+    store: Warehouse, changed: DataFrame, weather: DataFrame, warm_up_until: date
+) -> None:
+    """Recompute the months that the ``changed`` dates affect, reading only their history."""
+    weather_dates = distinct_dates(weather)
+    months = affected_months(distinct_dates(changed), weather_dates)
+
+    def recomputed(panel_months: set[date] | None) -> DataFrame:
+        stored = store.panel.read(panel_months)
+        days = panel.fill_calendar(spread(stored, "ride"), panel.date_span(stored))
+        return _feature_table(days, weather, warm_up_until)
+
+    emptied = months - _months(day for day in weather_dates if day > warm_up_until)
+    loses_a_month = set(map(str, emptied)) & set(store.features.partitions())
+    if loses_a_month or not store.features.is_complete():
+        # Replacing partitions can neither empty one nor finish a half-written table.
+        store.features.overwrite(recomputed(None), arranged=True)
+    elif months:
+        history = _months(day for month in months for day in lookback(weather_dates, month))
+        rows = recomputed(months | history).where(BY_MONTH.value().isin(months))
+        store.features.replace_partitions(rows, arranged=True)
 
 
 def refresh_features(
@@ -173,26 +215,23 @@ def refresh_features(
     weather_lines: DataFrame,
     warm_up_until: date = WARM_UP_UNTIL,
 ) -> None:
-    """Merge new downloads into the panel and rewrite the feature months that they affect.
+    """Merge new downloads into the panel and bring the feature table up to date.
 
-    The months are recomputed from the panel, reading back only as far as their history reaches,
-    so the job can simply be run again after a stop. Other months are not touched. Weather may
-    have been added for the new dates; a change to that of older dates calls for a rebuild.
+    Only the months that new waits, or new or corrected weather, can affect are rewritten. They are
+    recomputed from the panel, and a change counts as open until they are, so a run also makes up
+    for any earlier one that was stopped.
     """
-    weather = daily_weather(weather_lines)
-    changed, weather_dates = side_by_side(
-        store.spark,
-        lambda: distinct_dates(merge_downloads(store, lines)),
-        lambda: distinct_dates(weather),
-    )
-    months = affected_months(changed, weather_dates)
-    if not months:
-        return
-    history = {day.replace(day=1) for month in months for day in lookback(weather_dates, month)}
-    stored = store.panel.read({*months, *history})
-    days = panel.fill_calendar(spread(panel.close_gaps(stored), "ride"), panel.date_span(stored))
-    affected = feature_days(days, weather, warm_up_until).where(BY_MONTH.value().isin(months))
-    store.features.replace_partitions(feature_rows(_by_month(affected)), arranged=True)
+    require_columns(weather_lines, WEATHER_COLUMNS, "the weather")
+    merge_downloads(store, lines)
+    records = [record for record in store.merge_records() if record.awaits("refresh")]
+    weather, used = materialize(daily_weather(weather_lines)), store.feature_weather.read()
+    changes = [weather.subtract(used), used.subtract(weather)]
+    changes += [join_daily(record.read(), weather, "left_semi") for record in records]
+    changed = reduce(DataFrame.union, [rows.select("date") for rows in changes])
+    _rewrite_months(store, changed, weather, warm_up_until)
+    store.feature_weather.overwrite(weather)
+    for record in records:
+        record.done("refresh")
 
 
 def export_features(store: Warehouse, features: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that hold forecasts and thresholds against the waits that were observed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.operators import features, panel, scorecards, watch_list
 from slotcast.plans import publishing
@@ -62,9 +61,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_day_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well yesterday, last week, four weeks ago and the weekly mean predict the latest day."""
     data = Dataset(spark, data_dir)
-    days = features.feature_days(data.panel(), data.weather())
-    _, latest = panel.date_span(days)
-    return scorecards.baseline_scores(features.feature_rows(days.where(F.col("date") == latest)))
+    return scorecards.baseline_scores(features.latest_feature_rows(data.panel(), data.weather()))
 
 
 def rides_to_target(spark: SparkSession, data_dir: str) -> DataFrame:

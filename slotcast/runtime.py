@@ -1,7 +1,6 @@
 """Session set-up, the shared scratch folder, and control over where work runs."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -41,25 +40,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own = tempfile.mkdtemp(prefix="slotcast-")
-    files.remove_at_exit(spark, own)
-    context.setCheckpointDir(own)
+    context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir(), "slotcast"))
     return context.getCheckpointDir()
 
 
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder within the shared one. It is removed when the application ends."""
-    path = _unused_path(spark, purpose)
-    files.make_folder(spark, path)
-    files.remove_at_exit(spark, path)
-    return path
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,9 +60,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     spark = rows.sparkSession
-    path = _unused_path(spark, "table")
-    rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

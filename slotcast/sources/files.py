@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,7 +38,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application just made removed when the application ends."""
-    system, location = _locate(spark, own_folder)
+def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name in ``parent``. It alone goes when the application ends."""
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

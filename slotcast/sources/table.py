@@ -83,6 +83,14 @@ class Table:
         """Whether the last ``overwrite`` ran to its end."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def awaits(self, step: str) -> bool:
+        """Whether the table is complete, and a step that consumes it is not yet ``done``."""
+        return self.is_complete() and not files.exists(self.spark, f"{self.path}/_{step}_done")
+
+    def done(self, step: str) -> None:
+        """Note that a step has consumed the table. The note lasts until the next ``overwrite``."""
+        files.touch(self.spark, f"{self.path}/_{step}_done")
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in order."""
         return files.partition_values(self.spark, self.path, self.layout.column)
@@ -126,10 +134,9 @@ class Table:
     def finish_upsert(self) -> None:
         """Move in the merged rows of an upsert, unless that has been done."""
         staged = self._staged()
-        applied = f"{staged.path}/_APPLIED"
-        if staged.is_complete() and not files.exists(self.spark, applied):
+        if staged.awaits("move"):
             self.replace_partitions(staged.read())
-            files.touch(self.spark, applied)
+            staged.done("move")
 
     def _staged(self) -> "Table":
         return replace(self, path=f"{self.path}/_upsert/rows", layout=None, format="parquet")

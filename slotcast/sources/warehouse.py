@@ -53,6 +53,20 @@ class Warehouse:
         """Every ride and date with its day vector. Slots without a reading are kept as null."""
         return self.table("panel", PANEL_SCHEMA, BY_MONTH)
 
+    def merge_record(self, name: str) -> Table:
+        """The days that one batch of downloads changed. Rebuilding the panel discards these."""
+        return self.table(f"panel/_merges/name={name}", f"{PANEL_SCHEMA}, old_wait array<double>")
+
+    def merge_records(self) -> list[Table]:
+        """The records of all merges into the current panel."""
+        names = files.partition_values(self.spark, f"{self.panel.path}/_merges", "name")
+        return [self.merge_record(name) for name in names]
+
+    @property
+    def feature_weather(self) -> Table:
+        """The weather from which the feature table was last computed."""
+        return self.table("feature_weather", "date date, max_temp double, avg_temp double")
+
     @property
     def features(self) -> Table:
         """The feature table."""

@@ -115,30 +115,55 @@ def test_a_large_download_is_read_in_splits_under_its_own_header(spark, tmp_path
     assert sorted(found) == [(number, f"Ride {number}") for number in range(2000)]
 
 
-def test_refreshing_in_batches_with_stops_and_repeats_equals_a_rebuild(
-    spark, store, data, tmp_path, monkeypatch
-):
-    weather, is_first = data.table("daily_weather"), F.col("file_name") == "download (1).csv"
-    processing.build_features(store, data.table("wait_readings"), weather, keep_panel=True)
-    assert set(reasons(spark, f"{store.root}/quarantine/readings")) == {"bad_ride", "bad_time"}
-    assert reasons(spark, f"{store.root}/quarantine/weather") == {"bad_date": 5, "conflict": 2}
-    for name, wanted in (("first", is_first), ("second", ~is_first)):
+@pytest.fixture
+def refresh(spark, store, data, tmp_path):
+    """Refreshes the store with the "first" download, the "other" ones, or "none"."""
+    is_first = F.col("file_name") == "download (1).csv"
+    for name, wanted in (("first", is_first), ("other", ~is_first), ("none", F.lit(False))):
         unpack_downloads(data.table("download_files").where(wanted), str(tmp_path / name))
 
-    def refresh(name: str) -> None:
-        processing.refresh_features(store, read_downloads(spark, str(tmp_path / name)), weather)
+    def run(name: str) -> None:
+        lines = read_downloads(spark, str(tmp_path / name))
+        processing.refresh_features(store, lines, data.table("daily_weather"))
+
+    return run
 
+
+def test_refreshing_in_batches_and_twice_equals_a_rebuild(spark, store, data, refresh):
+    inputs = data.table("wait_readings"), data.table("daily_weather")
+    processing.build_features(store, *inputs, keep_panel=True)
+    assert set(reasons(spark, f"{store.root}/quarantine/readings")) == {"bad_ride", "bad_time"}
+    assert reasons(spark, f"{store.root}/quarantine/weather") == {"bad_date": 5, "conflict": 2}
     unaffected = Path(store.features.path, "month=2024-09-01")
     untouched = set(unaffected.iterdir())
-    with stop_at(monkeypatch, processing, "feature_days"), pytest.raises(Stopped):
-        refresh("first")
     refresh("first")
     assert set(unaffected.iterdir()) == untouched
-    refresh("second")
+    refresh("other")
     refresh("first")
     assert_rows(store.read_features(), run_sql(data.data_dir, panel_sql.REFRESH_FEATURE_TABLE))
 
 
+def test_a_refresh_makes_up_for_earlier_ones_that_stopped(store, data, refresh, monkeypatch):
+    inputs = data.table("wait_readings"), data.table("daily_weather")
+    processing.build_features(store, *inputs, keep_panel=True)
+    with stop_at(monkeypatch, Table, "upsert"), pytest.raises(Stopped):
+        refresh("first")
+    with stop_at(monkeypatch, processing, "feature_days"), pytest.raises(Stopped):
+        refresh("other")
+    refresh("none")
+    assert_rows(store.read_features(), run_sql(data.data_dir, panel_sql.REFRESH_FEATURE_TABLE))
+
+
+@pytest.mark.parametrize("withdrawn", ["3/9/2024", "5/5/2023"], ids=["a day", "a whole month"])
+def test_a_refresh_takes_in_late_and_withdrawn_weather(spark, store, data, refresh, withdrawn):
+    weather = data.table("daily_weather")
+    mistaken = spark.createDataFrame([(withdrawn, 1.0, 1.0, 1.0, 1.0)], weather.schema)
+    at_first = weather.where("weather_date != '20/2/2023'").union(mistaken)
+    processing.build_features(store, data.table("wait_readings"), at_first, keep_panel=True)
+    refresh("none")
+    assert_rows(store.read_features(), run_sql(data.data_dir, panel_sql.BUILD_FEATURE_TABLE))
+
+
 def test_scorecards_are_csv_files_per_ride_with_their_keys(spark, store):
     rides = ["A: b", "A b", "é" * 300]
     scores = spark.createDataFrame([(ride, 1.5) for ride in rides], "ride string, mae double")
