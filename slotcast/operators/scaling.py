@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.features import design_matrix
 from slotcast.operators.ordering import number_rows
 from slotcast.operators.splits import Extent, split_by_date, training_rows
-from slotcast.runtime import materialize, side_by_side
+from slotcast.runtime import materialize, side_by_side, sized_for_join
 from slotcast.settings import FEATURES, TRAIN_DAYS
 
 _PLACES = range(len(FEATURES))
@@ -52,7 +52,7 @@ def _bound_columns(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
 def apply_scalers(design: DataFrame, scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scale ``features`` with each group's own bounds. Groups without a scaler drop out."""
     if by:
-        return _scale(design.join(_bound_columns(scalers, by), list(by)))
+        return _scale(design.join(sized_for_join(_bound_columns(scalers, by)), list(by)))
     bounds = _bound_columns(scalers, by).first()
     if bounds is None:
         return design.limit(0)

@@ -7,7 +7,7 @@ from slotcast.functions.names import ride_slug, url_park, url_ride
 from slotcast.functions.numbers import finite_or_null
 from slotcast.functions.waits import is_short
 from slotcast.operators.panel import observed_days, to_blocks, to_slots
-from slotcast.runtime import materialize
+from slotcast.runtime import materialize, sized_for_join
 from slotcast.settings import LIVE_HOURS, LiveHours
 
 
@@ -33,7 +33,8 @@ def join_by_name(rows: DataFrame, pages: DataFrame) -> DataFrame:
     watched = pages.where("well_formed").select(
         "url", "park", "threshold", F.col("ride").alias("slug")
     )
-    return rows.withColumn("slug", ride_slug(F.col("ride"))).join(watched, "slug").drop("slug")
+    named = rows.withColumn("slug", ride_slug(F.col("ride")))
+    return named.join(sized_for_join(watched), "slug").drop("slug")
 
 
 def rides_to_target(forecasts: DataFrame, pages: DataFrame, places: int = 3) -> DataFrame:

@@ -1,14 +1,17 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
+from slotcast import runtime
 from slotcast.operators.features import design_matrix
 from slotcast.operators.panel import to_blocks
 from slotcast.operators.splits import Extent, held_out_rows, split_by_date
-from slotcast.queries import evaluation
+from slotcast.queries import evaluation, training
 from slotcast.queries.dataset import Dataset
+from tests.comparing import assert_rows
 
 # The JVM does not compile a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -51,3 +54,20 @@ def test_a_split_reaches_the_parquet_scan(stored_features, plan_of):
 def test_top_rides_are_cut_before_the_shuffle(spark, awkward_tables, plan_of):
     plan = plan_of(evaluation.rides_to_target(spark, awkward_tables))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_scalers_are_broadcast_only_while_they_are_few(spark, awkward_tables, plan_of, monkeypatch):
+    few = training.scaled_design_matrix(spark, awkward_tables)
+    assert re.search(r"BroadcastHashJoin \[ride.*BuildRight", plan_of(few))
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
+    many = training.scaled_design_matrix(spark, awkward_tables)
+    assert "SortMergeJoin [ride" in plan_of(many)
+    assert_rows(many, few.toArrow())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert runtime.shared_folder(named) == "hdfs:///shared"
