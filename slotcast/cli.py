@@ -7,7 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.watch_list import watched_pages
-from slotcast.plans import comparison, prediction, processing, publishing, training, workflow
+from slotcast.plans import (
+    comparison,
+    prediction,
+    processing,
+    publishing,
+    refreshing,
+    training,
+    workflow,
+)
+from slotcast.runtime import job_session
 from slotcast.settings import FULL_BUDGET, TARGET_DAY, TRAIN_DAYS, WARM_UP_UNTIL, Budget, TargetDay
 from slotcast.sources import csv_files
 from slotcast.sources.inputs import read_table
@@ -49,7 +58,7 @@ def _features(store: Warehouse, options: Options) -> None:
 def _refresh(store: Warehouse, options: Options) -> None:
     """Merge newer readings into the panel and update the feature months that they affect."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
-    processing.refresh_features(store, *inputs, options.warm_up_until)
+    refreshing.refresh_features(store, *inputs, options.warm_up_until)
 
 
 def _export(store: Warehouse, _: Options) -> DataFrame:
@@ -196,7 +205,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result, if it has one."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName("slotcast").getOrCreate()
-    result = options.job(Warehouse(spark, options.store.rstrip("/")), options)
+    result = options.job(Warehouse(job_session(), options.store.rstrip("/")), options)
     if result is not None:
         result.show(truncate=40)

@@ -7,6 +7,7 @@ Rows are *packed* before they are shuffled: what a batch holds of each group bec
 with an Arrow ``payload``. Spark then hashes, sorts and copies a few large rows, not many small.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -120,7 +121,7 @@ def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
     Every lane gets its own copy of the group's rows, so there are only as many as it takes to
     keep the cores busy. With many groups that is one.
     """
-    return max(1, min(pieces, -(-task_count(spark, LONG_TASKS_PER_CORE) // max(groups, 1))))
+    return max(1, min(pieces, math.ceil(task_count(spark, LONG_TASKS_PER_CORE) / max(groups, 1))))
 
 
 def in_lanes(rows: DataFrame, lanes: int) -> DataFrame:
@@ -160,6 +161,7 @@ def fit_groups_as_planned(
         fitted = fit(group, records(planned))
         return pa.Table.from_pylist([{**key, **record} for record in fitted], arrow_schema)
 
+    # Both sides may stem from one table; ``toDF`` makes their key columns distinct for Spark.
     left, right = (
         spread(side.toDF(*side.columns), *by, per_core=LONG_TASKS_PER_CORE).groupBy(*by)
         for side in (rows, plans)

@@ -23,6 +23,7 @@ from slotcast.models.groups import Record, fit_groups, matrix, vector
 from slotcast.operators.horizon import seasonal_naive, with_step_times
 from slotcast.operators.panel import date_span
 from slotcast.operators.scorecards import pair_with_actuals, scorecard
+from slotcast.runtime import spread
 from slotcast.settings import FORECAST_STEPS, PARK_GRID, Grid
 
 SEASON = 144
@@ -153,7 +154,7 @@ def _per_series(
         fitted = _fit(waits, season)
         return [{"last_date": dates.max().item(), **fitted.summary(), **describe(waits, fitted)}]
 
-    days = panel.select(grid.entity, "date", grid.value)
+    days = spread(panel.select(grid.entity, "date", grid.value), grid.entity)
     schema = ", ".join(filter(None, ["last_date date", _SUMMARY, results]))
     return fit_groups(days, [grid.entity], fit, schema)
 

@@ -51,9 +51,9 @@ def audit_sources(lines: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
         )
     )
     return per_file.join(exclusive, "source_file", "left").select(
-        *("source_file", "n_lines", "n_bad_ride", "n_bad_time", "n_readings", "n_repeats"),
+        "source_file", "n_lines", "n_bad_ride", "n_bad_time", "n_readings", "n_repeats",
         (F.col("n_readings") - F.coalesce("n_exclusive", F.lit(0))).alias("n_shared"),
-        *("n_null_wait", "n_outside_hours", "first_ts", "last_ts"),
+        "n_null_wait", "n_outside_hours", "first_ts", "last_ts",
     )
 
 

@@ -6,6 +6,7 @@ day into array indexing, and removes skew: however many readings a ride has, it
 rows a year. ``to_slots`` unfolds days into one row per slot without a shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -74,7 +75,7 @@ def observed_days(blocks: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     by_number = F.map_from_entries(F.collect_list(F.struct("block", F.struct(*values))))
     days = spread(blocks, grid.entity).groupBy(grid.entity, "date").agg(by_number.alias("blocks"))
     blank = F.array_repeat(F.lit(None).cast("double"), BLOCK_SLOTS)
-    numbers = range(-(-grid.slots // BLOCK_SLOTS))
+    numbers = range(math.ceil(grid.slots / BLOCK_SLOTS))
 
     def whole_day(value: str) -> Column:
         parts = [F.coalesce(F.col("blocks")[number][value], blank) for number in numbers]

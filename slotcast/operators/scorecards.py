@@ -76,7 +76,7 @@ def preferred_models(scores: DataFrame) -> DataFrame:
     rivals = Window.partitionBy("ride")
     ranking = rivals.orderBy(F.round("mae", 6), "model")
     ranked = scores.select(
-        *("ride", "model", "mae", "n"),
+        "ride", "model", "mae", "n",
         F.lead("model").over(ranking).alias("runner_up"),
         F.lead("mae").over(ranking).alias("runner_up_mae"),
         F.count("*").over(rivals).alias("n_models"),

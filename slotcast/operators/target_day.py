@@ -62,7 +62,7 @@ def scaffold(history: History, day: date) -> DataFrame:
         {"source_date": source, "date": F.lit(day)}
     )
     return to_slots(copied).select(
-        *("ride", "ts", "source_date", "wait"),
+        "ride", "ts", "source_date", "wait",
         is_weekday(F.col("date")).alias("is_weekday"),
         is_closed(F.col("wait")).alias("is_closed"),
     )

@@ -1,24 +1,17 @@
-"""Building the stored panel and feature table, and keeping them up to date."""
+"""Building the stored panel and feature table from scratch, and exporting the features."""
 
-from bisect import bisect_right
-from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions import vectors
 from slotcast.operators import panel
 from slotcast.operators.features import feature_days, feature_rows, is_complete
-from slotcast.operators.history import lookback
-from slotcast.operators.panel import distinct_dates
 from slotcast.operators.readings import check_lines
-from slotcast.operators.weather import daily_weather, join_daily, rejected_weather
-from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, spread, task_count
-from slotcast.settings import HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL
+from slotcast.operators.weather import daily_weather, rejected_weather
+from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, task_count
+from slotcast.settings import WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
-from slotcast.sources.table import BY_MONTH
 from slotcast.sources.warehouse import Warehouse
 
 LINE_COLUMNS = "ride string, date_time string, wait_time double, park string"
@@ -37,13 +30,13 @@ def _by_month(days: DataFrame) -> DataFrame:
     return days.repartitionById(tasks, month * writers + F.pmod(F.hash("ride"), F.lit(writers)))
 
 
-def _feature_table(days: DataFrame, weather: DataFrame, warm_up_until: date) -> DataFrame:
+def arranged_features(days: DataFrame, weather: DataFrame, warm_up_until: date) -> DataFrame:
     """The feature rows of the panel's days, arranged for writing."""
     return feature_rows(_by_month(feature_days(panel.close_gaps(days), weather, warm_up_until)))
 
 
-def _scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The blocks of the usable lines and the distinct rejected lines, from a single pass."""
+def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The panel blocks of the usable lines, and the distinct rejected lines, in one pass."""
     require_columns(lines, LINE_COLUMNS, "the readings")
     checked = check_lines(lines)
     as_it_came = F.struct(*checked.drop("read_at", "wait").columns)
@@ -55,7 +48,7 @@ def _scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_panel(store: Warehouse, lines: DataFrame) -> None:
     """Overwrite the stored panel with that of the downloaded ``lines``."""
-    blocks, rejected = _scan(lines)
+    blocks, rejected = scan_lines(lines)
     side_by_side(
         store.spark,
         lambda: store.panel.overwrite(panel.calendar_days(blocks)),
@@ -72,15 +65,16 @@ def build_features(
 ) -> None:
     """Overwrite the feature table, and quarantine the input rows that cannot be used.
 
-    With ``keep_panel`` the panel is stored too, so that ``refresh_features`` can follow.
+    With ``keep_panel`` the panel is stored too, so that a refresh can follow. A store that
+    already has a panel always gets the new one.
     """
     require_columns(weather_lines, WEATHER_COLUMNS, "the weather")
-    blocks, rejected = _scan(lines)
+    blocks, rejected = scan_lines(lines)
 
     def write_tables() -> None:
         days, weather = panel.calendar_days(blocks), daily_weather(weather_lines)
-        store.features.overwrite(_feature_table(days, weather, warm_up_until), arranged=True)
-        if keep_panel:
+        store.features.overwrite(arranged_features(days, weather, warm_up_until), arranged=True)
+        if keep_panel or store.panel.is_complete():
             store.panel.overwrite(days)
             store.feature_weather.overwrite(weather)
 
@@ -92,148 +86,6 @@ def build_features(
     )
 
 
-def _changed_days(store: Warehouse, arrived: DataFrame) -> DataFrame:
-    """The panel's days that ``arrived`` adds or alters, with their ``old_wait`` if they had one.
-
-    Only the months that new readings fall into are read, and the first and last: as the panel is
-    dense, those two tell all its rides and dates.
-    """
-    months = store.panel.partitions()
-    edges = store.panel.read(months[:1] + months[-1:])
-    old_first, old_last = panel.date_span(edges)
-    dates = distinct_dates(arrived)
-    bounds = [day for day in (old_first, old_last, *dates) if day]
-    first, last = (F.lit(end(bounds, default=None)).cast("date") for end in (min, max))
-
-    rides = (
-        edges.select("ride", F.lit(True).alias("known"))
-        .union(arrived.select("ride", F.lit(False)))
-        .groupBy("ride")
-        .agg(F.max("known").alias("known"))
-    )
-    was_stored = F.col("known") & F.col("date").between(old_first, old_last)
-    added = rides.withColumn("date", F.explode(F.sequence(first, last))).where(~was_stored)
-    stored = store.panel.read(_months(dates))
-    return (
-        added.select("ride", "date", F.lit(True).alias("added"))
-        .join(arrived, ["ride", "date"], "full")
-        .join(stored.withColumnRenamed("wait", "stored").hint("merge"), ["ride", "date"], "left")
-        .withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
-        .where(F.col("added").isNotNull() | ~F.col("wait").eqNullSafe(F.col("stored")))
-        .withColumn(
-            "old_wait",
-            F.when(F.col("added").isNull(), vectors.fill_missing(F.col("stored"), PARK_GRID)),
-        )
-    )
-
-
-def _keep_larger(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    both = stored.withColumnRenamed("wait", "stored").join(updates, ["ride", "date"], "full")
-    return both.withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
-
-
-def _apply_recorded_merges(store: Warehouse) -> None:
-    for record in store.merge_records():
-        if record.awaits("upsert"):
-            store.panel.upsert(record.read(), _keep_larger)
-            record.done("upsert")
-
-
-def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert newly downloaded ``lines`` into the stored panel; return the days that changed.
-
-    The changes are recorded under a fingerprint of the readings before the panel is touched, and
-    every merge first finishes any that was stopped. The same files again change nothing, and
-    return the same record.
-    """
-    if not store.panel.is_complete():
-        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
-    _apply_recorded_merges(store)
-    blocks, rejected = _scan(lines)
-    arrived = materialize(panel.observed_days(blocks))
-    [fingerprint] = arrived.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()
-    record = store.merge_record(fingerprint)
-
-    def merge() -> None:
-        if not record.is_complete():
-            record.overwrite(_changed_days(store, arrived))
-        _apply_recorded_merges(store)
-
-    side_by_side(
-        store.spark, merge, lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected)
-    )
-    return record.read()
-
-
-def changed_slots(changed_days: DataFrame) -> DataFrame:
-    """The slots that a merge inserted, or whose wait it updated."""
-    slots = panel.to_slots(panel.close_gaps(spread(changed_days, "ride", "date")))
-    change = F.when(F.col("old_wait").isNull(), "insert").otherwise("update")
-    return slots.where(~F.col("wait").eqNullSafe(F.col("old_wait"))).select(
-        "ride", "ts", change.alias("change"), "old_wait", "wait"
-    )
-
-
-def _months(dates: Iterable[date]) -> set[date]:
-    return {day.replace(day=1) for day in dates}
-
-
-def affected_months(changed: Iterable[date], weather_dates: list[date]) -> set[date]:
-    """The months of the changed dates, and of the later dates whose history can draw on them."""
-    reached = set(changed)
-    for start in {bisect_right(weather_dates, day) for day in reached}:
-        reached.update(weather_dates[start : start + HISTORY_DAYS])
-    return _months(reached)
-
-
-def _rewrite_months(
-    store: Warehouse, changed: DataFrame, weather: DataFrame, warm_up_until: date
-) -> None:
-    """Recompute the months that the ``changed`` dates affect, reading only their history."""
-    weather_dates = distinct_dates(weather)
-    months = affected_months(distinct_dates(changed), weather_dates)
-
-    def recomputed(panel_months: set[date] | None) -> DataFrame:
-        stored = store.panel.read(panel_months)
-        days = panel.fill_calendar(spread(stored, "ride"), panel.date_span(stored))
-        return _feature_table(days, weather, warm_up_until)
-
-    emptied = months - _months(day for day in weather_dates if day > warm_up_until)
-    loses_a_month = set(map(str, emptied)) & set(store.features.partitions())
-    if loses_a_month or not store.features.is_complete():
-        # Replacing partitions can neither empty one nor finish a half-written table.
-        store.features.overwrite(recomputed(None), arranged=True)
-    elif months:
-        history = _months(day for month in months for day in lookback(weather_dates, month))
-        rows = recomputed(months | history).where(BY_MONTH.value().isin(months))
-        store.features.replace_partitions(rows, arranged=True)
-
-
-def refresh_features(
-    store: Warehouse,
-    lines: DataFrame,
-    weather_lines: DataFrame,
-    warm_up_until: date = WARM_UP_UNTIL,
-) -> None:
-    """Merge new downloads into the panel and bring the feature table up to date.
-
-    Only the months that new waits, or new or corrected weather, can affect are rewritten. They are
-    recomputed from the panel, and a change counts as open until they are, so a run also makes up
-    for any earlier one that was stopped.
-    """
-    require_columns(weather_lines, WEATHER_COLUMNS, "the weather")
-    merge_downloads(store, lines)
-    records = [record for record in store.merge_records() if record.awaits("refresh")]
-    weather, used = materialize(daily_weather(weather_lines)), store.feature_weather.read()
-    changes = [weather.subtract(used), used.subtract(weather)]
-    changes += [join_daily(record.read(), weather, "left_semi") for record in records]
-    changed = reduce(DataFrame.union, [rows.select("date") for rows in changes])
-    _rewrite_months(store, changed, weather, warm_up_until)
-    store.feature_weather.overwrite(weather)
-    for record in records:
-        record.done("refresh")
-
-
 def export_features(store: Warehouse, features: DataFrame) -> DataFrame:
     """Overwrite the CSV copy of the feature table and return it as read back."""
     store.feature_export.overwrite(features)

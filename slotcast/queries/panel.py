@@ -10,7 +10,7 @@ from slotcast.operators import summaries, weather
 from slotcast.operators.features import drop_missing_days, with_weather
 from slotcast.operators.history import Trailing, slope, with_lags
 from slotcast.operators.panel import resample, to_slots
-from slotcast.plans import processing
+from slotcast.plans import processing, refreshing
 from slotcast.queries.dataset import Dataset
 from slotcast.runtime import side_by_side
 from slotcast.settings import HISTORY_DAYS, Grid
@@ -32,7 +32,7 @@ def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel on the dates that have weather, with weekday and closed flags and temperatures."""
     return to_slots(drop_missing_days(_weather_days(spark, data_dir))).select(
-        *("ride", "ts", "date", "wait"),
+        "ride", "ts", "date", "wait",
         is_weekday(F.col("date")).alias("is_weekday"),
         is_closed(F.col("wait")).alias("is_closed"),
         *weather.TEMPERATURES,
@@ -118,8 +118,8 @@ def merge_downloads_into_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, _ = side_by_side(
         spark, data.landing_folder, lambda: processing.build_panel(store, lines)
     )
-    changed_days = processing.merge_downloads(store, read_downloads(spark, landing))
-    return processing.changed_slots(changed_days)
+    changed_days = refreshing.merge_downloads(store, read_downloads(spark, landing))
+    return refreshing.changed_slots(changed_days)
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +128,5 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, store = side_by_side(
         spark, data.landing_folder, lambda: data.store_features(keep_panel=True)
     )
-    processing.refresh_features(store, read_downloads(spark, landing), data.table("daily_weather"))
+    refreshing.refresh_features(store, read_downloads(spark, landing), data.table("daily_weather"))
     return store.features.read()

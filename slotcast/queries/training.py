@@ -93,7 +93,7 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned = linear.tune_ridge(splits.training_rows(scaled), BY_RIDE)
     models = data.store.save("models/tuned_ridge", tuned)
     return linear.with_test_errors(models, splits.held_out_rows(scaled), BY_RIDE).select(
-        *("ride", "penalty", "validation_mae", "intercept", "coefficients"),
+        "ride", "penalty", "validation_mae", "intercept", "coefficients",
         F.col("mae").alias("test_mae"),
     )
 
@@ -150,8 +150,8 @@ def search_network_settings(
     design, scalers = _dated_design(data, materialize(data.features()))
     train, test = network.pack_training_rows(design), splits.held_out_rows(design)
     return network.search_settings(train, test, scalers, budget).select(
-        *("ride", "trial", *network.SETTINGS, "epochs"),
-        *("n_test", "validation_mae", "test_mae", "is_best"),
+        "ride", "trial", *network.SETTINGS, "epochs",
+        "n_test", "validation_mae", "test_mae", "is_best",
     )
 
 

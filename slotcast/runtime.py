@@ -1,5 +1,6 @@
 """Session set-up, the shared scratch folder, and control over where work runs."""
 
+import os
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,24 +18,35 @@ LONG_TASKS_PER_CORE = 4
 # At up to 400 bytes a row, this keeps a broadcast within 40 MB.
 BROADCAST_ROWS = 100_000
 
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": 8,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # A local file is cheap to open, so even a small table is split over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": 8,
+    # The jobs run many short stages; these three cut the time to plan and compile each.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session for one machine. On a cluster, let ``spark-submit`` configure the session."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("slotcast")
-        .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.files.openCostInBytes", "256k")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """A session for one machine."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("slotcast")
+    return builder.config("spark.driver.memory", memory).config(map=_LOCAL_SETTINGS).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, or the one that ``spark-submit`` has configured, or a local one."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if submitted or SparkSession.getActiveSession():
+        return SparkSession.builder.getOrCreate()
+    return local_session()
 
 
 def shared_folder(spark: SparkSession) -> str:

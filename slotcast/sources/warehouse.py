@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.runtime import spread
 from slotcast.settings import FEATURES
 from slotcast.sources import files
 from slotcast.sources.inputs import require_columns
@@ -147,5 +148,6 @@ class Warehouse:
         overall.overwrite(scores.hint("rebalance"))
         saved = overall.read()
         if per_ride:
-            self.table(f"scorecards/{name}/by_ride", schema, BY_RIDE, "csv").overwrite(saved)
+            by_ride = self.table(f"scorecards/{name}/by_ride", schema, BY_RIDE, "csv")
+            by_ride.overwrite(spread(saved, "ride"), arranged=True)
         return saved

@@ -29,17 +29,18 @@ def read_snapshots(spark: SparkSession, path: str, files_per_batch: int | None =
 
 @dataclass(frozen=True)
 class PollBatch:
-    """One micro-batch: its polls, its live readings, and how far in local time it reaches."""
+    """One micro-batch: its polls and live readings, what they span, and the last closed day."""
 
     number: int
     polls: DataFrame
     readings: DataFrame
     dates: list[date]
+    snapshot_ids: tuple[int, int]
     closed_until: date
 
     def record(self, journal: Journal, rows: DataFrame) -> DataFrame:
         """Append rows derived from this batch to a journal, and return those that were new."""
-        return journal.record(rows, self.number, self.dates)
+        return journal.record(rows, self.number, self.dates, self.snapshot_ids)
 
 
 def follow_polls(
@@ -55,9 +56,11 @@ def follow_polls(
 
     def apply(parsed: DataFrame, number: int) -> None:
         polls = hold_batch(spark, folder, parsed)
-        reach = dict(polls.groupBy("date").agg(F.max(closed)).collect())
-        if reach:
+        dates, first_id, last_id, closed_until = polls.agg(
+            F.collect_set("date"), F.min("snapshot_id"), F.max("snapshot_id"), F.max(closed)
+        ).first()
+        if dates:
             readings = pages.live_readings(polls, hours)
-            consume(PollBatch(number, polls, readings, sorted(reach), max(reach.values())))
+            consume(PollBatch(number, polls, readings, dates, (first_id, last_id), closed_until))
 
     follow(pages.read_polls(snapshots, hours), folder, apply, every)

@@ -57,7 +57,7 @@ class Journal:
     """An append-only table, by ``date``, in which each ``key`` stands once.
 
     Every micro-batch writes its own subfolder of a date, so a replay overwrites its first attempt.
-    Copies of a row have the same date, so only the dates of a batch are searched for them.
+    Copies of a row have the same date, so only a batch's own dates and range of keys are searched.
     """
 
     def __init__(
@@ -67,9 +67,12 @@ class Journal:
         layout = Layout("date", inner=("batch",))
         self.table = Table(spark, path, f"{schema}, batch bigint", layout, format)
 
-    def record(self, rows: DataFrame, batch: int, dates: Sequence[date]) -> DataFrame:
-        """Append those ``rows`` of the given ``dates`` that are new, and return them."""
-        earlier = self.table.read(dates).where(F.col("batch") < batch)
+    def record(
+        self, rows: DataFrame, batch: int, dates: Sequence[date], keys: tuple[int, int]
+    ) -> DataFrame:
+        """Append and return the new ones of ``rows``, which lie within ``dates`` and ``keys``."""
+        could_be_copy = (F.col("batch") < batch) & F.col(self.key).between(*keys)
+        earlier = self.table.read(dates).where(could_be_copy)
         numbered = rows.withColumn("batch", F.lit(batch)).select(self.table.columns)
         self.table.replace_partitions(numbered.distinct().join(earlier, self.key, "left_anti"))
         return self.table.read(dates).where(F.col("batch") == batch).drop("batch")

@@ -70,6 +70,8 @@ class SlotReadings(LiveView):
     name = "slot_readings"
     keys = ("url", "ts", "date")
     schema = f"url string, ts timestamp_ntz, date date, earliest {_POLL}, n_readings bigint"
+    # This view grows with every poll, so a batch rewrites only its own hours, not its whole day.
+    layout = Layout("hour", lambda: F.concat_ws("_", "date", F.hour("ts")))
 
     def contributions(self, readings: DataFrame, batch: PollBatch) -> DataFrame:
         return readings.withColumns({"earliest": _poll(), "n_readings": F.lit(1)})
@@ -79,7 +81,7 @@ class SlotReadings(LiveView):
 
     def read(self) -> DataFrame:
         return self.table.read().select(
-            *("url", "ts", url_ride(F.col("url")).alias("ride")),
+            "url", "ts", url_ride(F.col("url")).alias("ride"),
             *("earliest.snapshot_id", "earliest.wait", "earliest.daily_average", "n_readings"),
         )
 
@@ -134,8 +136,8 @@ class DailySummary(LiveView):
 
     def read(self) -> DataFrame:
         return self.table.read().select(
-            *("url", "date", url_ride(F.col("url")).alias("ride")),
-            *("n_readings", "n_open", "n_closed", "shortest_wait", "peak_wait"),
+            "url", "date", url_ride(F.col("url")).alias("ride"),
+            "n_readings", "n_open", "n_closed", "shortest_wait", "peak_wait",
             F.try_divide("total_wait", "n_open").alias("mean_wait"),
             F.col("latest.daily_average").alias("posted_average"),
         )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators.readings import rejected_lines
-from slotcast.plans import processing, publishing
+from slotcast.plans import processing, publishing, refreshing
 from slotcast.queries import evaluation_sql, forecasting_sql, panel_sql
 from slotcast.queries.dataset import Dataset
 from slotcast.sources.csv_files import read_downloads, unpack_downloads
@@ -124,7 +124,7 @@ def refresh(spark, store, data, tmp_path):
 
     def run(name: str) -> None:
         lines = read_downloads(spark, str(tmp_path / name))
-        processing.refresh_features(store, lines, data.table("daily_weather"))
+        refreshing.refresh_features(store, lines, data.table("daily_weather"))
 
     return run
 
