@@ -6,7 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.operators.target_day import History
 from slotcast.operators.watch_list import watched_pages
+from slotcast.operators.weather import day_ahead_outlook
 from slotcast.plans import (
     comparison,
     prediction,
@@ -49,6 +51,16 @@ def _target(options: Options) -> TargetDay:
     return TargetDay(options.day, options.max_temp, options.avg_temp)
 
 
+def _models(store: Warehouse, options: Options) -> DataFrame:
+    if options.models == "preferred":
+        raise ValueError("only the command predict can use the preferred models")
+    return (store.models if options.models == "imported" else store.networks).read()
+
+
+def _outlook(spark: SparkSession, options: Options) -> DataFrame:
+    return day_ahead_outlook(read_table(spark, options.bulletins, "weather_forecasts"))
+
+
 def _features(store: Warehouse, options: Options) -> None:
     """Build the panel and the feature table from readings and weather."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
@@ -91,18 +103,36 @@ def _predict(store: Warehouse, options: Options) -> DataFrame:
     if options.models == "preferred":
         predictions = prediction.predict_day_with_preferred(store, target)
     else:
-        models = store.models if options.models == "imported" else store.networks
-        predictions = prediction.predict_day(store, models.read(), target)
+        predictions = prediction.predict_day(store, _models(store, options), target)
     prediction.save_charts(store, predictions, target.day)
     return predictions.select("ride", "ts", "prediction", "actual")
 
 
+def _predict_ahead(store: Warehouse, options: Options) -> DataFrame:
+    """Forecast the days after the feature table's last, with weather from the bulletins."""
+    inputs = _models(store, options), _outlook(store.spark, options)
+    days = prediction.predict_days_ahead(prediction.latest_history(store), *inputs, options.days)
+    return store.save("days_ahead", days)
+
+
+def _backtest(store: Warehouse, options: Options) -> DataFrame:
+    """Replay the day-ahead forecast for every past day and write its errors."""
+    history = History.of_features(store.read_features())
+    errors = prediction.backtest(history, _models(store, options), _outlook(store.spark, options))
+    return store.save_scorecard("backtest", errors)
+
+
 def _publish(store: Warehouse, options: Options) -> None:
     """Merge a log of issued forecasts into the store of current ones."""
     issued = read_table(store.spark, options.issued, "issued_forecasts")
     publishing.publish_forecasts(store, issued)
 
 
+def _score(store: Warehouse, _: Options) -> DataFrame:
+    """Score the published forecasts against the panel."""
+    return publishing.score_forecasts(store)
+
+
 def _workflow(store: Warehouse, options: Options) -> DataFrame:
     """Build the features, train the networks and forecast a day, resuming after a stop."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
@@ -153,6 +183,8 @@ _OPTIONS = {
     "watch-list": {"required": True, "help": "the Parquet table of watched pages"},
     "saves": {"required": True, "help": "the Parquet table of saved models"},
     "issued": {"required": True, "help": "the Parquet table of issued forecasts"},
+    "bulletins": {"required": True, "help": "the Parquet table of weather forecasts"},
+    "days": {"type": int, "default": 7},
     "warm-up-until": {"type": date.fromisoformat, "default": WARM_UP_UNTIL},
     "train-days": {"type": int, "default": TRAIN_DAYS},
     "trials": {"type": int, "default": FULL_BUDGET.trials},
@@ -183,7 +215,10 @@ _COMMANDS = {
     "compare": (_compare, "by-slot"),
     "import-models": (_import_models, "saves"),
     "predict": (_predict, *_DAY, "models"),
+    "predict-ahead": (_predict_ahead, "bulletins", "days", "models"),
+    "backtest": (_backtest, "bulletins", "models"),
     "publish": (_publish, "issued"),
+    "score": (_score,),
     "workflow": (_workflow, "readings", "weather", *_DAY, *_BUDGET, "run-name"),
     "monitor": (_monitor, "snapshots", "watch-list", "channel", "every", "more-to-come"),
     "live-views": (_live_views, "snapshots", "watch-list", "every"),

@@ -1,12 +1,15 @@
-"""Merging saved models and issued forecasts into their stores.
+"""Merging saved models and issued forecasts into their stores, and scoring those forecasts.
 
 Both merges keep a maximum, so input may come in any order, in any batches, and more than once.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from slotcast.models import registry
-from slotcast.operators.scorecards import current_forecasts, forecast_rows
+from slotcast.operators import scorecards
+from slotcast.operators.panel import close_gaps
 from slotcast.runtime import side_by_side
 from slotcast.sources.inputs import SCHEMAS, require_columns
 from slotcast.sources.warehouse import Warehouse
@@ -34,6 +37,15 @@ def publish_forecasts(store: Warehouse, issued: DataFrame) -> None:
     require_columns(issued, SCHEMAS["issued_forecasts"], "the issued forecasts")
 
     def current(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return current_forecasts(stored.unionByName(updates))
+        return scorecards.current_forecasts(stored.unionByName(updates))
+
+    store.forecasts.upsert(scorecards.forecast_rows(issued), current)
+
 
-    store.forecasts.upsert(forecast_rows(issued), current)
+def score_forecasts(store: Warehouse) -> DataFrame:
+    """Hold the published forecasts against the stored panel; write and return the scorecards."""
+    months = {date.fromisoformat(day).replace(day=1) for day in store.forecasts.partitions()}
+    actuals = close_gaps(store.panel.read(months))
+    pairs = scorecards.pair_with_actuals(store.forecasts.read(), actuals)
+    scores = scorecards.scorecard(pairs, ["ride", "model"], "mape_standard")
+    return store.save_scorecard("forecasts", scores, per_ride=True)

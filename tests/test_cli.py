@@ -5,7 +5,12 @@ from datetime import date
 import pytest
 
 from slotcast.cli import main
+from slotcast.queries import evaluation, forecasting, live_sql
+from slotcast.sources.inputs import table_path
+from slotcast.streaming.monitor import Monitor
+from slotcast.streaming.views import DailySummary
 from tests.awkward_park import days
+from tests.comparing import assert_rows, run_sql
 
 
 def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
@@ -31,6 +36,43 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     assert at_ten.prediction is not None and at_ten.actual is None
 
 
+def test_jobs_on_a_kept_store_agree_with_the_queries(spark, store, awkward_tables):
+    def run(command: str, *arguments: str, **tables: str) -> None:
+        paths = [f"--{flag}={table_path(awkward_tables, name)}" for flag, name in tables.items()]
+        main([command, "--store", store.root, *arguments, *paths])
+
+    def scorecard(name: str, like):
+        return spark.read.csv(
+            f"{store.root}/scorecards/{name}/all_rides", like.schema, header=True, escape='"'
+        )
+
+    run("features", readings="wait_readings", weather="daily_weather")
+    run("import-models", saves="ride_models")
+    run("publish", issued="issued_forecasts")
+
+    run("score")
+    scores = evaluation.forecast_scorecard(spark, awkward_tables)
+    assert_rows(scorecard("forecasts", scores), scores.toArrow())
+
+    run("backtest", "--models=imported", bulletins="weather_forecasts")
+    errors = forecasting.rolling_day_ahead_backtest(spark, awkward_tables)
+    assert_rows(scorecard("backtest", errors), errors.toArrow())
+
+    run("predict-ahead", "--models=imported", "--days=1", bulletins="weather_forecasts")
+    ahead = store.load("days_ahead").drop("days_ahead")
+    next_day = forecasting.forecast_next_day(spark, awkward_tables)
+    assert_rows(ahead, next_day.select(ahead.columns).toArrow())
+
+    live = {"snapshots": "page_snapshots", "watch-list": "watch_list"}
+    run("monitor", **live)
+    outbox = Monitor(spark, f"{store.root}/monitor").outbox()
+    assert_rows(outbox, run_sql(awkward_tables, live_sql.MONITOR_LIVE_WAITS))
+
+    run("live-views", **live)
+    summary = DailySummary(spark, f"{store.root}/live_views").read()
+    assert_rows(summary, run_sql(awkward_tables, live_sql.STREAM_DAILY_RIDE_SUMMARY))
+
+
 def test_a_table_of_the_wrong_kind_is_refused(store, awkward_tables):
     with pytest.raises(ValueError, match="lacks the columns"):
         main(["publish", "--store", store.root, "--issued", f"{awkward_tables}/watch_list.parquet"])
