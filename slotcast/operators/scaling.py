@@ -16,7 +16,7 @@ _PLACES = range(len(FEATURES))
 # Rows meet their bounds as plain columns, which keeps the generated code small enough to compile.
 _BOUNDS = {
     **{f"low_{at}": f"scale_min[{at}]" for at in _PLACES},
-    **{f"range_{at}": f"ifnull(nullif(scale_max[{at}] - scale_min[{at}], 0), 1)" for at in _PLACES},
+    **{f"range_{at}": f"scale_range[{at}]" for at in _PLACES},
 }
 
 
@@ -39,18 +39,25 @@ def scaler_rows(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
     return scalers.select("*", names).select(*by, "feature", "feature_index", *bounds, "n_train")
 
 
+def scale_ranges() -> Column:
+    """What a scaler divides each feature by. One that was constant in training is only shifted."""
+    return F.zip_with(
+        "scale_min", "scale_max", lambda low, high: F.when(high > low, high - low).otherwise(1.0)
+    )
+
+
 def _scale(with_bounds: DataFrame) -> DataFrame:
-    """Values are not clipped, and a feature that was constant in training is only shifted."""
     each = ", ".join(f"(features[{at}] - low_{at}) / range_{at}" for at in _PLACES)
     return with_bounds.withColumn("features", F.expr(f"array({each})")).drop(*_BOUNDS)
 
 
 def _bound_columns(scalers: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scalers.selectExpr(*by, *[f"{value} AS {name}" for name, value in _BOUNDS.items()])
+    with_ranges = scalers.withColumn("scale_range", scale_ranges())
+    return with_ranges.selectExpr(*by, *[f"{value} AS {name}" for name, value in _BOUNDS.items()])
 
 
 def apply_scalers(design: DataFrame, scalers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Scale ``features`` with each group's own bounds. Groups without a scaler drop out."""
+    """Scale ``features`` unclipped by each group's bounds. Groups without a scaler drop out."""
     if by:
         return _scale(design.join(sized_for_join(_bound_columns(scalers, by)), list(by)))
     bounds = _bound_columns(scalers, by).first()

@@ -10,7 +10,7 @@ from slotcast.operators.scorecards import current_forecasts, forecast_rows
 from slotcast.operators.target_day import History
 from slotcast.operators.watch_list import watched_pages
 from slotcast.plans.processing import build_features
-from slotcast.runtime import scratch_folder
+from slotcast.runtime import checkpoint, scratch_folder
 from slotcast.sources.csv_files import unpack_downloads
 from slotcast.sources.inputs import read_input
 from slotcast.sources.warehouse import Warehouse
@@ -56,6 +56,11 @@ class Dataset:
         """The rows of the feature table, computed on the fly."""
         return features.feature_rows(features.feature_days(self.panel(), self.weather()))
 
+    def reusable_features(self) -> DataFrame:
+        """The same rows for several passes: their days are written down, and unfolded in each."""
+        days = features.feature_days(self.panel(), self.weather())
+        return features.feature_rows(checkpoint(days))
+
     def history(self) -> History:
         """The days of the feature table, to forecast from."""
         return History.of_panel(self.panel(), self.weather())

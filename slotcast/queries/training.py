@@ -10,7 +10,6 @@ from slotcast.operators.splits import Extent
 from slotcast.plans import comparison, training
 from slotcast.plans.comparison import BY_RIDE, BY_SLOT
 from slotcast.queries.dataset import Dataset
-from slotcast.runtime import materialize
 from slotcast.settings import QUICK_BUDGET, Budget
 
 
@@ -47,41 +46,42 @@ def fit_minmax_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs and labels, scaled with each ride's own training bounds."""
     data = Dataset(spark, data_dir)
-    scaled = scaling.apply_scalers(*_dated_design(data, data.features()), BY_RIDE)
+    scaled = scaling.apply_scalers(*_dated_design(data, data.reusable_features()), BY_RIDE)
     return scaled.select("ride", "ts", splits.split_label(), "wait", "features")
 
 
 def pooled_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs for one model of all rides: a common split, common bounds and a ride indicator."""
-    design = scaling.pooled_design(Dataset(spark, data_dir).features())
+    design = scaling.pooled_design(Dataset(spark, data_dir).reusable_features())
     n_rides = F.lit(design.n_rides).cast("long").alias("n_rides")
     return design.rows.select(
         "ride", "ts", splits.split_label(), "wait", "features", "ride_index", n_rides
     )
 
 
+def _linear_fits(data: Dataset, name: str, by: tuple[str, ...], penalty: float) -> DataFrame:
+    return comparison.train_linear(data.store, name, data.reusable_features(), by, penalty)
+
+
 def fit_linear_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a least-squares model for each ride, and score it on later rows."""
-    data = Dataset(spark, data_dir)
-    return comparison.train_linear(data.store, "linear_by_ride", data.features(), BY_RIDE, 0.0)
+    return _linear_fits(Dataset(spark, data_dir), "linear_by_ride", BY_RIDE, 0.0)
 
 
 def fit_ridge_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a ridge model for each ride, and score it on later rows."""
-    data, penalty = Dataset(spark, data_dir), linear.RIDGE_PENALTY
-    return comparison.train_linear(data.store, "ridge_by_ride", data.features(), BY_RIDE, penalty)
+    return _linear_fits(Dataset(spark, data_dir), "ridge_by_ride", BY_RIDE, linear.RIDGE_PENALTY)
 
 
 def fit_ridge_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a ridge model for each ride and time of day, and score it on later days."""
-    data, penalty = Dataset(spark, data_dir), linear.RIDGE_PENALTY
-    return comparison.train_linear(data.store, "ridge_by_slot", data.features(), BY_SLOT, penalty)
+    return _linear_fits(Dataset(spark, data_dir), "ridge_by_slot", BY_SLOT, linear.RIDGE_PENALTY)
 
 
 def fit_pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one ridge model with shared feature weights and an offset for each ride."""
     data = Dataset(spark, data_dir)
-    design = scaling.pooled_design(data.features())
+    design = scaling.pooled_design(data.reusable_features())
     terms = linear.fit_pooled_ridge(splits.training_rows(design.rows), design.rides)
     return training.save_pooled_model(data.store, "pooled_ridge", terms, design)
 
@@ -89,25 +89,27 @@ def fit_pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each ride's ridge penalty on held-out rows, then refit, save and score the model."""
     data = Dataset(spark, data_dir)
-    scaled = scaling.apply_scalers(*_dated_design(data, materialize(data.features())), BY_RIDE)
-    tuned = linear.tune_ridge(splits.training_rows(scaled), BY_RIDE)
+    design, scalers = _dated_design(data, data.reusable_features())
+    tuned = linear.tune_ridge(splits.training_rows(design), scalers, BY_RIDE)
     models = data.store.save("models/tuned_ridge", tuned)
-    return linear.with_test_errors(models, splits.held_out_rows(scaled), BY_RIDE).select(
-        "ride", "penalty", "validation_mae", "intercept", "coefficients",
-        F.col("mae").alias("test_mae"),
+    for_raw_rows = linear.absorb_scalers(models, scalers, BY_RIDE)
+    errors = linear.with_test_errors(for_raw_rows, splits.held_out_rows(design), BY_RIDE)
+    return models.join(errors.select("ride", F.col("mae").alias("test_mae")), "ride").select(
+        "ride", "penalty", "validation_mae", "intercept", "coefficients", "test_mae"
     )
 
 
 def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What monthly retraining would achieve: each month scored by a fit on all earlier rows."""
-    months = linear.walk_forward(design_matrix(Dataset(spark, data_dir).features()), BY_RIDE)
+    design = design_matrix(Dataset(spark, data_dir).reusable_features())
+    months = linear.walk_forward(design, BY_RIDE)
     return months.select("ride", "month", "n_train", "n_test", "mae", "rmse")
 
 
 def fit_forest_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow and save a random forest for each ride, and predict the ride's later waits."""
     data = Dataset(spark, data_dir)
-    features = data.features()
+    features = data.reusable_features()
     scored = comparison.train_forests(
         data.store, "forest_by_ride", features, Extent.of(features), BY_RIDE, forest.RIDE_FOREST
     )
@@ -116,7 +118,7 @@ def fit_forest_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _default_networks(data: Dataset, budget: Budget) -> tuple[DataFrame, DataFrame]:
     """The rows split by date, and each ride's saved untuned network."""
-    design, scalers = _dated_design(data, materialize(data.features()))
+    design, scalers = _dated_design(data, data.reusable_features())
     plans = network.default_plans(scalers)
     fitted = network.fit_networks(network.pack_training_rows(design), plans, budget.epochs)
     return design, data.store.save("models/default_networks", fitted)
@@ -147,7 +149,7 @@ def search_network_settings(
 ) -> DataFrame:
     """Try several network settings for each ride, and record every trial's errors."""
     data = Dataset(spark, data_dir)
-    design, scalers = _dated_design(data, materialize(data.features()))
+    design, scalers = _dated_design(data, data.reusable_features())
     train, test = network.pack_training_rows(design), splits.held_out_rows(design)
     return network.search_settings(train, test, scalers, budget).select(
         "ride", "trial", *network.SETTINGS, "epochs",
@@ -167,7 +169,7 @@ def train_pooled_network(
 ) -> DataFrame:
     """Tune, save and score one network for all rides, with an indicator input for each."""
     data = Dataset(spark, data_dir)
-    return training.train_pooled_network(data.store, materialize(data.features()), budget)
+    return training.train_pooled_network(data.store, data.reusable_features(), budget)
 
 
 def compare_models_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:

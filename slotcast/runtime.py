@@ -80,7 +80,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows so large that reading them in Parquet batches is unsafe."""
+    """Like ``materialize``, for rows so large that Parquet would be slow and take much memory."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():

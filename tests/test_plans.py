@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from slotcast import runtime
-from slotcast.operators.features import design_matrix
 from slotcast.operators.panel import to_blocks
 from slotcast.operators.splits import Extent, held_out_rows, split_by_date
 from slotcast.queries import evaluation, training
@@ -38,12 +37,14 @@ def test_readings_are_pruned_parsed_once_and_combined_before_the_shuffle(
 
 
 def test_features_take_one_shuffle_of_days_and_no_python(spark, awkward_tables, plan_of):
-    features = Dataset(spark, awkward_tables).features()
-    plan = plan_of(features)
+    plan = plan_of(Dataset(spark, awkward_tables).features())
     assert plan.count("Exchange hashpartitioning(ride") == 1
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop|SortMergeJoin", plan)
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(design_matrix(features), "codegen"))
-    assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+def test_unfolding_and_scaling_stay_small_enough_to_compile(spark, awkward_tables, plan_of):
+    code = plan_of(training.scaled_design_matrix(spark, awkward_tables), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
 
 
 def test_a_split_reaches_the_parquet_scan(stored_features, plan_of):
