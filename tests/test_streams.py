@@ -1,6 +1,8 @@
 """Late rows, repeated deliveries, batch boundaries and stops do not change what a stream leaves."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -67,6 +69,28 @@ def test_a_day_is_announced_once_and_only_after_closing_time(spark, store, data,
     }
 
 
+def test_a_running_monitor_alerts_as_pages_land(spark, store, data, tmp_path):
+    monitor, landing = Monitor(spark, store.root), tmp_path / "landing"
+    landing.mkdir()
+    snapshots = read_snapshots(spark, str(landing))
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(monitor.run, snapshots, data.table("watch_list"), "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            row = (1, LOOP_PAGE, datetime(2025, 4, 22, 10, tzinfo=UTC), 200, "text/html", page(15))
+            write_rows(tmp_path / "poll.parquet", "page_snapshots", [row])
+            (landing / "poll.parquet").hardlink_to(tmp_path / "poll.parquet")
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert [message.message_key for message in monitor.outbox().collect()] == ["alert:1"]
+
+
 def test_views_resume_with_nothing_lost_or_doubled(spark, store, data, snapshots, monkeypatch):
     publish_forecasts(store, data.table("issued_forecasts"))
     errors = views.ForecastErrors(spark, store.root, store.forecasts)
