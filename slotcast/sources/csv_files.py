@@ -6,7 +6,7 @@ Here the files are read as splittable lines, and every line is joined to its fil
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from slotcast.functions.numbers import parse_number
+from slotcast.runtime import materialize
 from slotcast.sources import files
 from slotcast.sources.table import Table
 
@@ -82,18 +83,26 @@ def _headers(lines: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def align_lines(lines: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+def align_lines(
+    lines: DataFrame,
+    columns: Mapping[str, tuple[str, str]],
+    write_down: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Give ``read_lines`` the declared columns, plus ``source_file``, ``line`` and ``reason``.
 
-    Headers and blank lines give no row. A malformed line has a reason and only nulls. The fields
-    come out of generators so that a line is split once, whatever filters follow.
+    Headers and blank lines give no row. A malformed line has a reason and only nulls.
+
+    The headers are written down first, so the planner knows their size and leaves the lines
+    unshuffled if it can broadcast them. The fields come out of generators so that a line is split
+    once, whatever filters follow.
     """
+    headers = write_down(_headers(lines, list(columns)))
     fields = F.col("fields")
     reason = F.when(fields.isNull(), "broken_quoting").when(
         ~F.size(fields).eqNullSafe(F.col("width")), "field_count"
     )
     records = (
-        lines.join(_headers(lines, list(columns)), "file_path")
+        lines.join(headers, "file_path")
         .where((F.col("line") != "") & (F.col("line") != F.col("header_line")))
         .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
         .withColumn("reason", reason)

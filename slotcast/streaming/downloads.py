@@ -1,5 +1,7 @@
 """Picks up download files as they land and keeps the largest wait of every ride and slot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ class DownloadSlots:
 
     def _apply(self, lines: DataFrame, batch: int) -> None:
         """A file lies wholly within one micro-batch, so the counts of files simply add up."""
-        aligned = csv_files.align_lines(lines, csv_files.DOWNLOAD_COLUMNS)
-        checked = hold_batch(self.spark, self.folder, check_lines(aligned))
+        hold = partial(hold_batch, self.spark, self.folder)
+        aligned = csv_files.align_lines(lines, csv_files.DOWNLOAD_COLUMNS, partial(hold, "headers"))
+        checked = hold("lines", check_lines(aligned))
         usable = F.col("reason").isNull()
         rejected = checked.where(~usable).withColumn("batch", F.lit(batch))
         per_file = collapse_slots(with_slot(checked.where(usable)), "source_file").withColumns(

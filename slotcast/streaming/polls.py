@@ -55,7 +55,7 @@ def follow_polls(
     closed = times.date_of(times.add_seconds(F.col("local_ts"), F.lit(-60 * hours.closes)))
 
     def apply(parsed: DataFrame, number: int) -> None:
-        polls = hold_batch(spark, folder, parsed)
+        polls = hold_batch(spark, folder, "polls", parsed)
         dates, first_id, last_id, closed_until = polls.agg(
             F.collect_set("date"), F.min("snapshot_id"), F.max("snapshot_id"), F.max(closed)
         ).first()

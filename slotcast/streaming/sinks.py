@@ -46,9 +46,9 @@ def follow(
         query.stop()
 
 
-def hold_batch(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+def hold_batch(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
     """Compute a micro-batch once for all its uses, in a table that the next batch overwrites."""
-    held = Table(spark, f"{folder}/_batch/rows", rows.schema.toNullable().toDDL())
+    held = Table(spark, f"{folder}/_batch/{name}", rows.schema.toNullable().toDDL())
     held.overwrite(rows)
     return held.read()
 
