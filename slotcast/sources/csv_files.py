@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -155,7 +154,7 @@ def unpack_downloads(archive: DataFrame, folder: str) -> None:
     uri = files.make_folder(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = files.locate_in_task(uri)
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["csv_text"], strict=True):
                 unfinished = f"{root}/.{uuid.uuid4().hex}"

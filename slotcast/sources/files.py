@@ -1,9 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,10 +28,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI."""
+    """Create a folder and return its path, qualified with the scheme of its file system."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
+
+
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as the URI that PyArrow expects."""
+    scheme, _, rest = path.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """The file system of a qualified path and the place in it, for code that has no session."""
+    return FileSystem.from_uri(arrow_uri(path))
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
