@@ -8,7 +8,6 @@ too high, so a few bad pages condemn no host, while a new host in a bad domain s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -30,6 +29,8 @@ _LEVELS = ("host", "domain", "suffix")
 # The range of a prior's strength in pages, and its value where too few siblings tell it.
 _STRENGTHS = (1.0, 200.0)
 _DEFAULT_STRENGTH = 10.0
+# A posterior is integrated in this many steps, which puts a quantile within about 0.002.
+_STEPS = 100
 _ADDRESS = r"^(\[.*\]|[0-9.]+)$"
 
 
@@ -134,10 +135,8 @@ class Reputation:
             (inherited * strength).alias("alpha"), ((1 - inherited) * strength).alias("beta")
         )
         rated = named.select("host", F.coalesce("of_host", prior).alias("posterior"))
-        bound = beta_quantile(rated.posterior.alpha, rated.posterior.beta, 1 - confidence)
-        return rated.select(
-            "host", _mean(rated.posterior).alias("bad_rate"), bound.alias("lower_bound")
-        )
+        rated = rated.select("host", _mean(rated.posterior).alias("bad_rate"), "posterior.*")
+        return with_beta_quantile(rated, 1 - confidence, "lower_bound").drop("alpha", "beta")
 
 
 def judge_urls(
@@ -177,14 +176,39 @@ def judge_urls(
     return joined.drop(*added).withColumns(added).drop(found, rated)
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A lower quantile by Paulson's cube-root approximation; 0 where ``alpha`` is too small."""
-    z = NormalDist().inv_cdf(probability)
-    u, v = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
-    spread = F.sqrt(F.greatest((1 - u) ** 2 * v + (1 - v) ** 2 * u - z * z * u * v, F.lit(0.0)))
-    root = F.try_divide((1 - u) ** 2 - z * z * u, (1 - u) * (1 - v) - z * spread)
-    odds = F.when((u < 1) & (root > 0), root**3 * v / u).otherwise(0.0)
-    return 1 - 1 / (1 + odds)
+def with_beta_quantile(shapes: DataFrame, probability: float, name: str) -> DataFrame:
+    """Add a quantile of each row's Beta(``alpha``, ``beta``), which Spark has no function for.
+
+    Closed approximations fail for the lopsided posteriors of barely known hosts. So the density is
+    integrated over the log-odds, in steps that widen with the distance from the mode.
+    """
+    alpha, beta, mode, unit, step = map(F.col, ("alpha", "beta", "mode", "unit", "step"))
+    spread = F.sqrt(1 / alpha + 1 / beta)
+    reach = (6 * spread + 12 / F.least(alpha, beta)) / unit
+
+    def log_odds(steps: Column) -> Column:
+        return mode + unit * F.sinh((steps - _STEPS / 2) * step)
+
+    def log_density(z: Column) -> Column:
+        return alpha * z - (alpha + beta) * (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))
+
+    def mass(z: Column) -> Column:
+        return F.exp(log_density(z) - log_density(mode)) * F.hypot(unit, z - mode)
+
+    def advance(walk: Column, ahead: Column) -> Column:
+        share = F.when(walk.left <= 0, 0).when(walk.left >= ahead, 1).otherwise(walk.left / ahead)
+        return F.struct((walk.left - ahead).alias("left"), (walk.steps + share).alias("steps"))
+
+    middles = F.transform(F.sequence(F.lit(1), F.lit(_STEPS)), lambda place: log_odds(place - 0.5))
+    total = F.aggregate("masses", F.lit(0.0), lambda so_far, each: so_far + each)
+    start = F.struct((probability * total).alias("left"), F.lit(0.0).alias("steps"))
+    reached = log_odds(F.aggregate("masses", start, advance).steps)
+    return (
+        shapes.withColumns({"mode": F.log(alpha / beta), "unit": F.least(spread, F.lit(1.0))})
+        .withColumn("step", 2 * F.asinh(reach) / _STEPS)
+        .withColumn("masses", F.transform(middles, mass))
+        .select(*shapes.columns, (1 / (1 + F.exp(-reached))).alias(name))
+    )
 
 
 def _server(host: Column) -> Column:
