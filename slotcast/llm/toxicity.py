@@ -4,8 +4,9 @@ One weight vector over sparse word features gives a text its score, and ordered
 score into grades: P(grade > g) = sigmoid(score - threshold g). Grade 0 is a clean text.
 
 The features are the words and word stems that toxic texts use significantly more than clean ones,
-in whatever languages the labels cover. Their counts are not divided by the text's length, so abuse
-cannot hide in a long document; a weight on the length offsets what long texts hit by chance.
+in whatever languages the labels cover; a lasso then drops those that only chance put there. Counts
+are not divided by the text's length, so abuse cannot hide in a long document. Instead a weight on
+the length offsets what long texts hit by accident.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,6 +34,11 @@ _MIN_LIFT = 6.0
 _MIN_EVIDENCE = 10.0
 _COUNTING_BYTES = 1 << 22
 _THRESHOLD_PENALTY = 1e-3
+# The lasso's corner is rounded off this wide, and a term that it leaves lighter is dropped.
+_SMOOTHING = 0.05
+_MIN_WEIGHT = 0.25
+# A term's effect grows with its count, but ever more slowly beyond about this many.
+_SATURATION = 8
 
 
 class Features(NamedTuple):
@@ -46,10 +52,11 @@ class Features(NamedTuple):
     def design(self, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, columns and values of the design matrix; its last column is the length."""
         every = np.arange(len(self.lengths))
+        saturated = _SATURATION * np.log1p(self.counts / _SATURATION)
         return (
             np.append(self.rows, every),
             np.append(self.terms, np.full_like(every, n_terms)),
-            np.append(np.sqrt(self.counts), np.sqrt(self.lengths) / 30),
+            np.append(saturated, np.sqrt(self.lengths) / 30),
         )
 
 
@@ -71,7 +78,7 @@ class SeverityModel:
         key: str = "doc_id",
         text: str = "text",
         max_examples: int = MAX_EXAMPLES,
-        penalty: float = 0.1,
+        penalty: float = 0.3,
     ) -> "SeverityModel":
         """Learn from at most ``max_examples`` documents, spread evenly over the grades 0, 1, ...
 
@@ -89,6 +96,10 @@ class SeverityModel:
         sample = store(sample.agg(F.max("text").alias("text")))
 
         terms = _abusive_terms(sample)
+        if len(terms):
+            features, _, grades = _collect_features(sample, terms)
+            weights, _ = fit_cumulative_link(features, len(terms), grades, penalty)
+            terms = terms[weights[:-1] > _MIN_WEIGHT]
         if not len(terms):
             return cls(terms, np.zeros(1), np.array([np.inf]))
         features, abusive_words, grades = _collect_features(sample, terms)
@@ -136,7 +147,7 @@ def drop_toxic(
 def fit_cumulative_link(
     features: Features, n_terms: int, grades: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood, under a ridge penalty.
+    """The weights and thresholds of greatest likelihood, under a smoothed lasso penalty.
 
     Thresholds are fitted as the first and the logarithms of the gaps, which keeps them in order.
     """
@@ -160,8 +171,10 @@ def fit_cumulative_link(
         by_weight = np.bincount(columns, -(by_upper + by_lower)[rows] * values, width)
         by_edge = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
         by_raw = np.cumsum(by_edge[::-1])[::-1] * np.append(1, np.exp(raw[1:].clip(max=50)))
-        pull = np.append(penalty * weights, _THRESHOLD_PENALTY * raw)
-        return loss.sum() + pull @ parameters / 2, np.append(by_weight, by_raw) + pull
+        sizes = np.hypot(weights, _SMOOTHING)
+        cost = penalty * (sizes - _SMOOTHING).sum() + _THRESHOLD_PENALTY * (raw @ raw) / 2
+        pull = np.append(penalty * weights / sizes, _THRESHOLD_PENALTY * raw)
+        return loss.sum() + cost, np.append(by_weight, by_raw) + pull
 
     best = minimize(objective, np.zeros(width + cuts), steps=1000)
     return best[:width], thresholds(best[width:])
