@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``id`` in the links ``(a, b)`` a ``component``, which is one of its members.
 
     In a pass every node merges into the node of least hash within two links (Łącki, Mirrokni and
-    Włodarczyk, 2018). A star or clique of any size takes one pass, and a path a logarithmic number.
+    Włodarczyk, 2018). A star or clique of any size takes one pass, a path a logarithmic number.
     Minima are combined on the map side, so a hub's neighbours never gather in one task. ``links``
     is read several times and should be a stored table.
     """

@@ -127,8 +127,8 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[Broadcast, int]:
             bounds = run_bounds(shingles)
             counts = np.diff(bounds)
             often = counts >= _FREQUENT_IN_BLOCK
-            found = shingles[bounds[:-1][often]].view(np.int64)
-            yield pa.record_batch({"n": [len(shingles)], "found": [found], "times": [counts[often]]})
+            found, times = shingles[bounds[:-1][often]].view(np.int64), counts[often]
+            yield pa.record_batch({"n": [len(shingles)], "found": [found], "times": [times]})
 
     blocks = store(texts.mapInArrow(crowded, "n long, found array<long>, times array<long>"))
     summed = blocks.select(F.inline(F.arrays_zip("found", "times"))).groupBy("found")
