@@ -15,8 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Several tasks per core let the scheduler even out groups that hash into the same partition.
 TASKS_PER_CORE = 2
 LONG_TASKS_PER_CORE = 4
-# At up to 400 bytes a row, this keeps a broadcast within 40 MB.
+# So many narrow rows, or as many bytes of wider ones, keep a broadcast within 40 MB.
 BROADCAST_ROWS = 100_000
+NARROW_ROW_BYTES = 400
 
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": False,
@@ -103,13 +104,14 @@ def spread(rows: DataFrame, *keys: str | Column, per_core: int = TASKS_PER_CORE)
     return rows.repartition(task_count(rows.sparkSession, per_core), *keys)
 
 
-def sized_for_join(narrow: DataFrame) -> DataFrame:
-    """Count a table of narrow rows, and have it broadcast if they are few or else shuffled.
+def sized_for_join(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Count rows of at most ``row_bytes``, and have them broadcast if few or else shuffled.
 
     Use it on what is joined to unfolded days. The planner judges those by the files they came
     from, some hundred times too small, and left to itself might broadcast them.
     """
-    return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")
+    is_small = rows.count() * row_bytes <= BROADCAST_ROWS * NARROW_ROW_BYTES
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
