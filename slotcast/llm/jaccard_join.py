@@ -25,19 +25,23 @@ from slotcast.runtime import sized_for_join
 
 # Sets that share a rare shingle are compared in groups of about this many.
 SETS_PER_SALT = 2000
+# What an id or a pair of them takes in a broadcast hash table, at most.
+_KEY_BYTES = 80
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """The stored sets of a corpus, from which its links and its components follow.
 
-    ``members`` gives each non-empty document's ``id``, its ``size`` and its ``original``: the
-    smallest id with an equal set. ``sets`` holds the originals that may have links.
+    ``sets`` holds the sets that may have links. ``copies`` gives the ``id`` and ``size`` of each,
+    and its ``original``: the smallest id with an equal set. ``loners`` does so for all other
+    non-empty documents, which are their own originals.
     """
 
     ids: DataFrame
-    members: DataFrame
     sets: DataFrame
+    copies: DataFrame
+    loners: DataFrame
     threshold: Fraction
 
     @classmethod
@@ -56,11 +60,15 @@ class JaccardJoin:
         texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
         sets = shingle_sets(texts.dropna(), width, exact)
         described = sets.where(F.col("digest").isNotNull())
-        originals = described.groupBy("digest").agg(F.min("id").alias("original"))
+        originals = store(described.groupBy("digest").agg(F.min("id").alias("original")))
         copies = store(described.join(originals, "digest").select("id", "size", "original"))
-        loners = sets.where(F.col("digest").isNull()).select("id", "size", "id")
-        distinct = described.join(copies.where(F.col("id") == F.col("original")), "id", "semi")
-        return cls(texts.select("id"), copies.union(loners), distinct, exact)
+        loners = sets.where(F.col("digest").isNull()).selectExpr("id", "size", "id AS original")
+        return cls(texts.select("id"), described, copies, loners, exact)
+
+    @property
+    def members(self) -> DataFrame:
+        """The ``id``, ``size`` and ``original`` of every non-empty document."""
+        return self.copies.union(self.loners)
 
     def components(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -69,17 +77,18 @@ class JaccardJoin:
         never listed: every set is first tried against one leader per rare shingle, and after that
         only against sets that are not yet in its component.
         """
-        postings = store(self._postings())
+        postings = self._postings()
         first = connected_components(self._verified(self._pairs_with_leaders(postings)))
         placed = relabel(postings.withColumn("component", F.col("id")), "component", first)
         bridges = self._verified(self._pairs_across(placed)).select("a", "b")
         second = connected_components(
             store(relabel(relabel(bridges, "a", first), "b", first).distinct())
         )
-        members = self.members.withColumnRenamed("original", "component")
+        members = self.copies.withColumnRenamed("original", "component")
         members = store(relabel(relabel(members, "component", first), "component", second))
-        names = members.groupBy("component").agg(F.min("id").alias("name"))
-        return self.ids.join(members.join(names, "component"), "id", "left").select(
+        names = store(members.groupBy("component").agg(F.min("id").alias("name")))
+        named = members.join(names, "component").select("id", "size", "name").union(self.loners)
+        return self.ids.join(named, "id", "left").select(
             F.col("id").alias("doc_id"),
             F.coalesce("size", F.lit(0)).alias("n_shingles"),
             F.coalesce("name", "id").alias("component_id"),
@@ -91,39 +100,39 @@ class JaccardJoin:
         With ``members`` this is the whole join. Unlike ``components``, it grows with the square of
         a group of near copies that all resemble each other.
         """
-        return self._verified(
-            self._pairs_across(store(self._postings()).withColumn("component", F.col("id")))
-        )
+        apart = self._postings().withColumn("component", F.col("id"))
+        return self._verified(self._pairs_across(apart))
 
     def link_counts(self) -> DataFrame:
         """One row per input row: ``doc_id`` and ``n_links``, its similar documents and copies."""
-        sizes = self.members.groupBy("original").agg(F.count("*").alias("n"))
+        sizes = store(self.members.groupBy("original").agg(F.count("*").alias("n")))
         links = self.links()
         arcs = links.select("a", "b").union(links.select("b", "a")).toDF("own", "original")
         counted = arcs.join(sizes, "original").select("own", "n")
         counted = counted.union(sizes.select("original", F.col("n") - 1)).toDF("original", "n")
-        totals = counted.groupBy("original").agg(F.sum("n").alias("n"))
+        totals = store(counted.groupBy("original").agg(F.sum("n").alias("n")))
         return self.ids.join(self.members.join(totals, "original"), "id", "left").select(
             F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_links")
         )
 
     def _postings(self) -> DataFrame:
-        """Each set under each of its rarest shingles.
+        """Store each original under each of its rarest shingles.
 
         ``reach`` is the size of the largest set it can link with, if they share no rarer shingle.
         """
         above, below = self.threshold.as_integer_ratio()
-        listed = self.sets.select("*", F.posexplode("rarest").alias("place", "shingle"))
+        originals = self.sets.join(self.copies.where("id = original"), "id", "semi")
+        listed = originals.select("*", F.posexplode("rarest").alias("place", "shingle"))
         left = F.col("size") - F.col("unshared") - F.col("place")
         reach = F.call_function("div", left * (above + below), F.lit(above)) - F.col("size")
-        return listed.select("shingle", "id", "size", reach.alias("reach"))
+        return store(listed.select("shingle", "id", "size", reach.alias("reach")))
 
     def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
         """Each set with the most typical set under each of its shingles."""
         typical = F.struct(F.col("size") / F.col("reach"), "id")
-        leaders = postings.groupBy("shingle").agg(
-            F.min_by(F.struct("id", "size", "reach"), typical).alias("b")
-        )
+        leader = F.min_by(F.struct("id", "size", "reach"), typical).alias("b")
+        leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("n"))
+        leaders = store(leaders.where(F.col("n") > 1))
         followers = postings.select("shingle", F.struct("id", "size", "reach").alias("a"))
         paired = followers.join(leaders, "shingle")
         return _distinct_pairs(paired.where(_within_reach() & (F.col("a.id") != F.col("b.id"))))
@@ -145,7 +154,7 @@ class JaccardJoin:
             F.max("reach").alias("most_reach"),
         )
         hopeful = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        mixed = postings.join(shingles.where(F.col("components") > 1), "shingle").where(hopeful)
+        mixed = postings.join(store(shingles.where("components > 1")), "shingle").where(hopeful)
         mixed = store(mixed.join(self.sets.select("id", "unshared", "parity"), "id"))
 
         entry = F.struct("id", "size", "reach", "component", "largest", "unshared", "parity")
@@ -172,10 +181,15 @@ class JaccardJoin:
         """Count each pair's overlap fragment by fragment, sum it, and store those that link."""
         above, below = self.threshold.as_integer_ratio()
         pairs = store(pairs)
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        segments = self.sets.join(involved, "id", "semi").select("id", F.posexplode("segments"))
-        halves = pairs.join(segments.toDF("a", "fragment", "of_a"), "a")
-        both = halves.join(segments.toDF("b", "fragment", "of_b"), ["b", "fragment"])
+
+        def segments_of(end: str, wanted: DataFrame) -> DataFrame:
+            sets = self.sets.select(F.col("id").alias(end), "segments")
+            segments = F.posexplode("segments").alias("fragment", f"of_{end}")
+            joined = sets.join(sized_for_join(wanted, _KEY_BYTES), end)
+            return joined.select(*wanted.columns, segments)
+
+        seconds = segments_of("b", pairs.select("b").distinct()).hint("merge")
+        both = segments_of("a", pairs).join(seconds, ["b", "fragment"])
         partial = F.size(F.array_intersect("of_a", "of_b"))
         summed = both.groupBy("a", "b", "sizes").agg(F.sum(partial).alias("overlap"))
         scored = summed.select("a", "b", "overlap", (summed.sizes - summed.overlap).alias("union"))
@@ -198,7 +212,7 @@ def drop_near_duplicates(
     listed = unused_name(docs, "listed")
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        ids = sized_for_join(ids.select(F.col("doc_id").alias(listed)))
+        ids = sized_for_join(ids.select(F.col("doc_id").alias(listed)), _KEY_BYTES)
         return docs.join(ids, F.col(key) == F.col(listed), how)
 
     untouched, repeated = matching(affected, "anti"), affected.where(first)
