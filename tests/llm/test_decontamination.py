@@ -76,7 +76,8 @@ def test_documents_or_spans_are_removed(spark, items):
     assert sorted(drop_contaminated(docs, Benchmark(items)).collect()) == docs.collect()[:4]
     cut = cut_contaminated_spans(docs, Benchmark(items))
     assert cut.columns == docs.columns
-    assert by_id(cut, "text") == [*TEXTS[:4], "Before. ; after", "é  and étoile 42 and ", "a ", "a "]
+    remains = ["Before. ; after", "é  and étoile 42 and ", "a ", "a "]
+    assert by_id(cut, "text") == TEXTS[:4] + remains
 
 
 def test_colliding_hashes_are_told_apart_by_verification(items, monkeypatch):

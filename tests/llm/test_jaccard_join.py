@@ -15,7 +15,8 @@ from tests.llm.corpora import by_id, made_up_text, made_up_words, numbered, run_
 
 def families() -> list[str | None]:
     """Texts that descend from each other by small edits, so that many pairs are borderline."""
-    draw, texts = random.Random(0), [None, "", " \n", "one", "ONE", "one two", "one\ttwo ", "a a a a"]
+    draw = random.Random(0)
+    texts = [None, "", " \n", "one", "ONE", "one two", "one\ttwo ", "a a a a"]
     for family, length in enumerate((8, 20, 45, 90, 200)):
         relatives = [made_up_words(family, length) + made_up_words("shared passage", length // 4)]
         for _ in range(45):
@@ -81,7 +82,8 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 def test_one_row_of_each_group_stays_whatever_its_columns(spark):
     long, other = made_up_text(0, 100_000), made_up_text(1, 100_000)
     rows = [(5, long), (2, long + " and more"), (9, long[:200_000] + other), (None, long)]
-    rows += [(-3, "same words"), (-3, "same words"), (4, "Same  words"), (6, None), (7, ""), (8, "")]
+    rows += [(-3, "same words"), (-3, "same words"), (4, "Same  words")]
+    rows += [(6, None), (7, ""), (8, "")]
     clashing = dict.fromkeys(["id", "listed", "component_id", "size"], F.lit("own"))
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(clashing)
     kept = drop_near_duplicates(docs)

@@ -4,7 +4,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,7 +24,7 @@ LIBRARY = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_M
 VOCABULARY = Vocabulary.load(tokenizer_file(PIECE_MODEL))
 ENCODER, DECODER = Encoder(VOCABULARY), Decoder(VOCABULARY)
 
-AWKWARD = [" ", "  ", " " * 17, "\n", "\r", "\t", "▁", "\0", "<s>", "<unk>", "<0x41>", "=", "-", "a"]
+AWKWARD = [*" \n\r\t▁\0=-a", "  ", " " * 17, "<s>", "<unk>", "<0x41>"]
 FRAGMENTS = st.sampled_from(AWKWARD) | st.sampled_from(list(VOCABULARY.ids)) | st.text(max_size=3)
 
 
