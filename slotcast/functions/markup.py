@@ -37,6 +37,13 @@ def _attribute(tag: re.Match, wanted: str) -> str:
     return ""
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, and not in one that ends an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    return all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+
+
 def _tokens_from_div(page: str, div_id: str) -> Iterator[re.Match]:
     """The page's tags and pieces of text, from the first div with an id on."""
     div = _NEXT_DIV.match(page)
@@ -66,7 +73,7 @@ def find_item_texts(page: str, container_id: str, item_class: str, count: int) -
             if wanted and item_class in _attribute(token, "class").split():
                 open_items[depth] = len(texts)
                 texts.append("")
-        if end or attributes.endswith("/"):
+        if end or _closes_itself(attributes):
             open_items.pop(depth, None)
             depth -= 1
             if depth == 0 or (len(texts) == count and not open_items):

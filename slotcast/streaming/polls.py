@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slotcast.functions import times
 from slotcast.operators import pages
 from slotcast.settings import LIVE_HOURS, LiveHours
+from slotcast.sources import files
 from slotcast.sources.inputs import SCHEMAS
 from slotcast.streaming.sinks import Journal, file_stream, follow, hold_batch
 
@@ -22,6 +23,8 @@ READING_SCHEMA = (
 
 def read_snapshots(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that a fetcher puts into a folder, or a single such file."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no snapshots at {path}")
     reader = file_stream(spark, files_per_batch).schema(SCHEMAS["page_snapshots"])
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))

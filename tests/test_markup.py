@@ -15,6 +15,8 @@ FRAGMENTS = [
     *('<div id="wait-menu-old">', '<div data-id="wait-menu">', '<span class="data-number">'),
     *('<div class="data-number"/>', "</span>", "<br>", "<!DOCTYPE html>", "<divider>"),
     *(f"<!-- {MENU}{NUMBER}7</div> -->", f"<script>x='{NUMBER}8</div>'</script>"),
+    *("<div class=data-number data-u=/a/>", "<div id=wait-menu data-url=/park/ride/>"),
+    *("<div data-u=/a/ />", "<div class=data-number hidden/>", "<div data-u=/>"),
     *("15", " 2.5\n", "&nbsp;", "&#49;", "Closed", "&amp;"),
 ]
 
@@ -76,6 +78,17 @@ def test_missing_and_cut_off_markup(page, texts):
     assert scan(page) == texts
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div id=wait-menu data-url=/park/ride/>{NUMBER}15</div>{NUMBER}20</div></div>",
+        f"{MENU}<div class=data-number data-u=/a/>15</div>{NUMBER}20</div></div>",
+    ],
+)
+def test_a_slash_that_ends_an_unquoted_value_closes_nothing(page):
+    assert scan(page) == ["15", "20"]
+
+
 def test_numbers_are_found_at_the_end_of_a_very_long_page():
     filler = "<p class='x'>text</p>" * 50_000 + "<i " + "a=b " * 100_000 + ">"
     assert scan(f"{filler}{MENU}{filler}{NUMBER}1</div>{NUMBER}2</div>") == ["1", "2"]
