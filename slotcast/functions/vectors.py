@@ -33,6 +33,12 @@ def larger_of(left: Column, right: Column) -> Column:
     return F.coalesce(F.zip_with(left, right, lambda a, b: F.greatest(a, b)), left, right)
 
 
+def first_of(preferred: Column, fallback: Column) -> Column:
+    """The preferred value in each slot; an empty slot or absent vector yields to the other."""
+    both = F.zip_with(preferred, fallback, lambda a, b: F.coalesce(a, b))
+    return F.coalesce(both, preferred, fallback)
+
+
 def sum_of(vectors: Column) -> Column:
     """The sum in each slot of an array of day vectors, null if the array is empty."""
     return F.aggregate(

@@ -1,5 +1,6 @@
 """The feature table: the wait of every ride and slot, with the 14 model inputs beside it."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.times import clock_cycle, is_weekday, weekday_cycle
 from slotcast.functions.waits import is_closed
-from slotcast.operators.history import Trailing, lookback, with_lags
+from slotcast.operators.history import Trailing, recent_panel, with_lags
 from slotcast.operators.panel import distinct_dates, to_slots
 from slotcast.operators.weather import TEMPERATURES, join_daily
 from slotcast.settings import FEATURES, HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL, Grid
 
 LAGS = ("lag_1d", "lag_7d", "lag_28d")
+MEANS = ("avg_7d", "trend_1h_28d", "trend_3h_28d")
 
 
 def with_weather(panel: DataFrame, weather: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
@@ -83,29 +85,53 @@ def feature_rows(days: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     return slots.select(grid.entity, "ts", "date", grid.value, *FEATURES)
 
 
-def latest_feature_rows(panel: DataFrame, weather: DataFrame) -> DataFrame:
+def latest_feature_rows(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """The feature rows of the latest date, computed from just the days that they draw on."""
-    dates = distinct_dates(join_daily(panel, weather, "left_semi"))
+    recent, dates = recent_panel(readings, distinct_dates(weather))
     latest = max(dates, default=WARM_UP_UNTIL)
-    recent = panel.where(F.col("date") >= min(lookback(dates, latest), default=latest))
     return feature_rows(feature_days(recent, weather).where(F.col("date") == latest))
 
 
-def is_complete() -> Column:
-    """Whether a row has all its features.
+def check_feature_names(names: Sequence[str]) -> tuple[str, ...]:
+    """Refuse a choice of features that is empty, repeats one, or names any other column."""
+    if unknown := [name for name in names if name not in FEATURES]:
+        raise ValueError(f"not features: {', '.join(unknown)}; choose from {', '.join(FEATURES)}")
+    if not names or len(set(names)) < len(names):
+        raise ValueError("name at least one feature, and each only once")
+    return tuple(names)
 
-    Only temperatures and lags are tested. The mean and the trends exist wherever yesterday does,
-    and testing them too would have a filter compute them a second time.
+
+def saved_feature_names(models: DataFrame) -> tuple[str, ...]:
+    """The inputs that saved models take, in order. Models saved without a list take all."""
+    if "feature_names" not in models.columns:
+        return FEATURES
+    lists = models.select("feature_names").dropna().distinct().limit(2).collect()
+    if len(lists) > 1:
+        raise ValueError("the models were trained on different features")
+    return check_feature_names(lists[0].feature_names) if lists else FEATURES
+
+
+def is_complete(names: Sequence[str] = FEATURES) -> Column:
+    """Whether a row has all the named features.
+
+    The mean and the trends exist wherever yesterday does. They are tested only if yesterday is not,
+    because testing them has a filter compute them a second time.
     """
-    return reduce(and_, [F.col(name).isNotNull() for name in (*TEMPERATURES, *LAGS)])
+    nullable = (*TEMPERATURES, *LAGS, *(() if "lag_1d" in names else MEANS))
+    tests = [F.col(name).isNotNull() for name in nullable if name in names]
+    return reduce(and_, tests) if tests else F.lit(True)
 
 
-def with_feature_vector(rows: DataFrame) -> DataFrame:
-    """Add ``features``: the features as one array in model order, empty if any is null."""
-    vector = F.when(is_complete(), F.array(*FEATURES)).otherwise(F.array())
+def with_feature_vector(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Add ``features``: the named features as one array in that order, empty if any is null."""
+    vector = F.when(is_complete(names), _vector_of(names)).otherwise(F.array())
     return rows.withColumn("features", vector)
 
 
-def design_matrix(rows: DataFrame) -> DataFrame:
-    """The complete rows, with the array ``features`` in place of the feature columns."""
-    return rows.where(is_complete()).withColumn("features", F.array(*FEATURES)).drop(*FEATURES)
+def design_matrix(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """The complete rows, with the array ``features`` of those named in place of all features."""
+    return rows.where(is_complete(names)).withColumn("features", _vector_of(names)).drop(*FEATURES)
+
+
+def _vector_of(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({name})' for name in names)})")

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.functions import vectors
-from slotcast.operators.panel import at_slot
+from slotcast.operators.panel import Span, at_slot, resample_part
 from slotcast.settings import HISTORY_DAYS, PARK_GRID, Grid
 
+# How far readings usually trail the calendar of weather, at most.
+USUAL_DELAY = timedelta(days=14)
+
 
 def _by_date(grid: Grid) -> WindowSpec:
     return Window.partitionBy(grid.entity).orderBy("date")
@@ -31,6 +34,29 @@ def lookback(dates: list[date], day: date) -> list[date]:
     return dates[first : bisect_left(dates, day)]
 
 
+def recent_panel(readings: DataFrame, dates: list[date]) -> tuple[DataFrame, list[date]]:
+    """The panel's last date among the ordered ``dates``, with its look-back: days, and dates.
+
+    Older waits are never shuffled. Where the panel ends is known only after a scan of the readings,
+    so the scan bets on the usual delay, and is repeated if they turn out to end still earlier.
+    """
+
+    def stretch(known: list[date], slack: timedelta = timedelta()) -> Span:
+        if not known:
+            return None, None
+        return min(lookback(known, known[-1] - slack), default=known[0]), known[-1]
+
+    scanned = stretch(dates, USUAL_DELAY)
+    days, (first, last) = resample_part(readings, scanned)
+    start, end = stretch([day for day in dates if first and first <= day <= last])
+    if start is None:
+        return days.limit(0), []
+    if start < scanned[0]:
+        days, _ = resample_part(readings, (start, end))
+    needed = [day for day in dates if start <= day <= end]
+    return days.where(F.col("date").between(start, end)), needed
+
+
 def previous_day(grid: Grid = PARK_GRID, until: date | None = None) -> Column:
     """The vector of the last earlier day that is not missing and not after ``until``."""
     vector = F.when(F.col("date") <= until, F.col(grid.value)) if until else F.col(grid.value)

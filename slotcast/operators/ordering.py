@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.runtime import materialize
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# Numbered rows are joined in stretches of this many, so that a hot key spreads over many tasks.
+STRETCH_ROWS = 250_000
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,8 +47,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def number_within(numbered: DataFrame, key: str, index: str, name: str) -> DataFrame:
     """Restart at 0 for each key an ``index`` whose order begins with that key."""
-    starts = materialize(numbered.groupBy(key).agg(F.min(index).alias(name)))
-    return numbered.join(starts, key, "left").withColumn(name, F.col(index) - F.col(name))
+
+    def stretch(number: Column) -> Column:
+        return F.floor(number / STRETCH_ROWS)
+
+    covered = F.sequence(stretch(F.min(index)), stretch(F.max(index))).alias("stretch")
+    starts = numbered.groupBy(key).agg(F.min(index).alias(name), covered)
+    starts = materialize(starts.withColumn("stretch", F.explode("stretch")))
+    placed = numbered.withColumn("stretch", stretch(F.col(index)))
+    joined = placed.join(starts, [key, "stretch"], "left").drop("stretch")
+    return joined.withColumn(name, F.col(index) - F.col(name))
 
 
 def fill_labels(

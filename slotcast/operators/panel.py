@@ -23,6 +23,8 @@ Span = tuple[date | None, date | None]
 # Readings are first reduced to blocks of this many slots, one aggregate per slot. A whole day
 # would be too wide for whole-stage code generation; single slots would barely combine.
 BLOCK_SLOTS = 24
+# The blocks of readings that fill no slot, for their hour or for their date.
+_OUT_OF_HOURS, _OUT_OF_SPAN = -1, -2
 
 
 def to_blocks(
@@ -35,9 +37,12 @@ def to_blocks(
 ) -> DataFrame:
     """The largest reading nearest to each slot, as one row per entity, date and block of slots.
 
-    A null reading counts as 0. The columns in ``also`` are reduced like the grid's value, and
-    rows that differ in those of ``apart_by`` stay apart. Readings outside the grid's hours or the
-    dates ``within`` fill no slot; they only record that the entity was seen on their date.
+    A null reading counts as 0. The columns in ``also`` are reduced like the grid's value. Rows that
+    differ in those of ``apart_by`` stay apart, and are counted as ``n_lines``. Readings outside the
+    grid's hours fill no slot; they only record that the entity was seen on their date.
+
+    With ``within``, all other dates of an entity shrink to a single row without a date, and every
+    row tells the first and last date that it stands for as ``seen_from`` and ``seen_until``.
     """
     number, values = F.col("number"), [grid.value, *also]
     numbered = readings.select(
@@ -48,21 +53,22 @@ def to_blocks(
     )
     day = times.slot_number_date(number, grid.step)
     slot = vectors.slot_index(times.slot_number_minute(number, grid.step), grid)
+    block, extras = F.coalesce((slot / BLOCK_SLOTS).cast("int"), F.lit(_OUT_OF_HOURS)), []
+    if apart_by:
+        extras.append(F.count("*").alias("n_lines"))
     if within:
-        slot = F.when(day.between(*within), slot)
-    placed = numbered.withColumns(
-        {
-            "date": day,
-            "block": F.coalesce((slot / BLOCK_SLOTS).cast("int"), F.lit(-1)),
-            "place": slot % BLOCK_SLOTS,
-        }
-    )
+        extras += [F.min(day).alias("seen_from"), F.max(day).alias("seen_until")]
+        wanted = day.between(*within)
+        day, slot = F.when(wanted, day), F.when(wanted, slot)
+        block = F.when(wanted, block).otherwise(_OUT_OF_SPAN)
+    placed = numbered.withColumns({"date": day, "block": block, "place": slot % BLOCK_SLOTS})
 
     def largest(value: str) -> Column:
         cells = (f"max(if(place = {place}, `{value}`, null))" for place in range(BLOCK_SLOTS))
         return F.expr(f"array({', '.join(cells)})").alias(value)
 
-    return placed.groupBy(grid.entity, "date", "block", *apart_by).agg(*map(largest, values))
+    blocks = placed.groupBy(grid.entity, "date", "block", *apart_by)
+    return blocks.agg(*map(largest, values), *extras)
 
 
 def _vector_columns(rows: DataFrame) -> list[str]:
@@ -94,13 +100,13 @@ def distinct_dates(rows: DataFrame) -> list[date]:
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
-def fill_calendar(days: DataFrame, span: Span, grid: Grid = PARK_GRID) -> DataFrame:
-    """Give every entity a row for each date of a span that covers ``days``.
+def fill_calendar(days: DataFrame, span: Span = (None, None), grid: Grid = PARK_GRID) -> DataFrame:
+    """Give every entity a row for each date of a span that covers ``days``; by default its own.
 
     Added rows have null vectors. Each day emits the gap that follows it, so no grid is built
     and joined, and the result stays partitioned by entity for the history windows.
     """
-    first, last = (F.lit(bound).cast("date") for bound in span)
+    first, last = (F.lit(bound) if bound else F.col("date") for bound in span)
     in_order = Window.partitionBy(grid.entity).orderBy("date")
     reach = days.withColumns(
         {
@@ -137,8 +143,29 @@ def resample(
     The readings are scanned once, when this is called. ``within`` asks for some of the panel's
     dates only; the waits of the others are then never shuffled.
     """
-    days = calendar_days(materialize(to_blocks(readings, grid, time, within=within)), grid)
-    return close_gaps(days.where(F.col("date").between(*within)) if within else days, grid)
+    if within:
+        return resample_part(readings, within, grid, time)[0]
+    return close_gaps(calendar_days(materialize(to_blocks(readings, grid, time)), grid), grid)
+
+
+def resample_part(
+    readings: DataFrame, within: Span, grid: Grid = PARK_GRID, time: str = "read_at"
+) -> tuple[DataFrame, Span]:
+    """The dense panel's days ``within`` some dates, and the span of the whole panel."""
+    blocks = materialize(to_blocks(readings, grid, time, within=within))
+    first, last = span = tuple(blocks.agg(F.min("seen_from"), F.max("seen_until")).first())
+    if None in (*span, *within) or within[0] > last or within[1] < first:
+        return observed_days(blocks.limit(0), grid), span
+    part = max(first, within[0]), min(last, within[1])
+    # An entity that was seen only on other dates still has these days in a dense panel.
+    dated = blocks.withColumn("date", F.coalesce("date", F.lit(part[0])))
+    return close_gaps(fill_calendar(observed_days(dated, grid), part, grid), grid), span
+
+
+def with_live_waits(stored: DataFrame) -> DataFrame:
+    """The stored panel's days, with live waits in the slots that no download has filled."""
+    either = vectors.first_of(F.col("wait"), F.col("live_wait"))
+    return stored.withColumn("wait", either).drop("live_wait")
 
 
 def at_slot(vector: str, back: int = 0) -> Column:

@@ -20,11 +20,11 @@ _BOUNDS = {
 }
 
 
-def fit_scalers(design: DataFrame, by: Sequence[str]) -> DataFrame:
+def fit_scalers(design: DataFrame, by: Sequence[str], width: int = len(FEATURES)) -> DataFrame:
     """Each group's ``scale_min``, ``scale_max``, ``n_train`` and mean wait, its ``baseline``."""
 
     def bounds(extreme: str) -> Column:
-        each = ", ".join(f"{extreme}(features[{at}])" for at in _PLACES)
+        each = ", ".join(f"{extreme}(features[{at}])" for at in range(width))
         return F.expr(f"array({each})").alias(f"scale_{extreme}")
 
     counted = F.count("*").alias("n_train"), F.avg("wait").alias("baseline")

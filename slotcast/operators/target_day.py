@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import is_weekday
 from slotcast.functions.waits import is_closed
 from slotcast.operators import features
-from slotcast.operators.history import lookback, previous_day
+from slotcast.operators.history import lookback, previous_day, recent_panel
 from slotcast.operators.panel import distinct_dates, fill_calendar, to_days, to_slots
 from slotcast.operators.weather import TEMPERATURES, join_daily
 from slotcast.settings import FEATURES, FORECAST_DIGITS, WARM_UP_UNTIL, TargetDay
@@ -36,6 +36,19 @@ class History:
         days = features.after_warm_up(dated, warm_up_until).select("ride", "date", "wait")
         return cls(days, distinct_dates(days))
 
+    @classmethod
+    def recent(
+        cls,
+        readings: DataFrame,
+        weather: DataFrame,
+        before: date = date.max,
+        warm_up_until: date = WARM_UP_UNTIL,
+    ) -> "History":
+        """Just the last weeks ``before`` a day, by default of all, straight from the readings."""
+        candidates = [day for day in distinct_dates(weather) if warm_up_until < day < before]
+        days, dates = recent_panel(readings, candidates)
+        return cls(days.where(F.col("date").isin(dates)), dates)
+
     def next_day(self) -> date | None:
         """The day after the latest date, None if there is no history."""
         return self.dates[-1] + timedelta(days=1) if self.dates else None

@@ -12,46 +12,49 @@ from slotcast.operators.weather import daily_weather, rejected_weather
 from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, task_count
 from slotcast.settings import WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
+from slotcast.sources.table import Layout
 from slotcast.sources.warehouse import Warehouse
 
 LINE_COLUMNS = "ride string, date_time string, wait_time double, park string"
 WEATHER_COLUMNS = "weather_date string, max_temp double, avg_temp double"
 
 
-def _by_month(days: DataFrame) -> DataFrame:
-    """Group days by month for writing, while they are still 143 times fewer than their slots.
+def arranged_features(days: DataFrame, layout: Layout) -> DataFrame:
+    """Unfold ``feature_days`` into rows that are grouped for writing by month and ride bucket.
 
-    Months take the tasks in turn, each a twelfth of them, which keeps the tasks even and bounds
-    the number of files.
+    They are grouped while they are still days, 143 times fewer than their slots. Months take the
+    tasks in turn, each a twelfth of them, which keeps the tasks even and gives a cell one file.
     """
     tasks = task_count(days.sparkSession, LONG_TASKS_PER_CORE)
     writers = max(1, tasks // 12)
     month = F.year("date") * 12 + F.month("date")
-    return days.repartitionById(tasks, month * writers + F.pmod(F.hash("ride"), F.lit(writers)))
-
-
-def arranged_features(days: DataFrame, weather: DataFrame, warm_up_until: date) -> DataFrame:
-    """The feature rows of the panel's days, arranged for writing."""
-    return feature_rows(_by_month(feature_days(panel.close_gaps(days), weather, warm_up_until)))
+    writer = (layout.inner.value() % writers).cast("int")
+    return feature_rows(days.repartitionById(tasks, month * writers + writer))
 
 
 def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The panel blocks of the usable lines, and the distinct rejected lines, in one pass."""
+    """In one pass, the panel blocks of the usable lines, and each rejected line with its count."""
     require_columns(lines, LINE_COLUMNS, "the readings")
     checked = check_lines(lines)
     as_it_came = F.struct(*checked.drop("read_at", "wait").columns)
     marked = checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), as_it_came))
     blocks = materialize(panel.to_blocks(marked, apart_by=["rejected"]))
     usable = F.col("rejected").isNull()
-    return blocks.where(usable).drop("rejected"), blocks.where(~usable).select("rejected.*")
+    rejected = blocks.where(~usable).select("rejected.*", "n_lines")
+    return blocks.where(usable).drop("rejected", "n_lines"), rejected
+
+
+def _store_panel(store: Warehouse, days: DataFrame) -> None:
+    store.panel.overwrite(days.withColumn("live_wait", F.lit(None).cast("array<double>")))
 
 
 def build_panel(store: Warehouse, lines: DataFrame) -> None:
     """Overwrite the stored panel with that of the downloaded ``lines``."""
     blocks, rejected = scan_lines(lines)
+    store.size_for(blocks)
     side_by_side(
         store.spark,
-        lambda: store.panel.overwrite(panel.calendar_days(blocks)),
+        lambda: _store_panel(store, panel.calendar_days(blocks)),
         lambda: store.quarantine("readings", rejected),
     )
 
@@ -70,12 +73,14 @@ def build_features(
     """
     require_columns(weather_lines, WEATHER_COLUMNS, "the weather")
     blocks, rejected = scan_lines(lines)
+    store.size_for(blocks)
 
     def write_tables() -> None:
         days, weather = panel.calendar_days(blocks), daily_weather(weather_lines)
-        store.features.overwrite(arranged_features(days, weather, warm_up_until), arranged=True)
+        table, dated = store.features, feature_days(panel.close_gaps(days), weather, warm_up_until)
+        table.overwrite(arranged_features(dated, table.layout), arranged=True)
         if keep_panel or store.panel.is_complete():
-            store.panel.overwrite(days)
+            _store_panel(store, days)
             store.feature_weather.overwrite(weather)
 
     side_by_side(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.models import registry
 from slotcast.operators import scorecards
-from slotcast.operators.panel import close_gaps
+from slotcast.operators.panel import close_gaps, with_live_waits
 from slotcast.runtime import side_by_side
 from slotcast.sources.inputs import SCHEMAS, require_columns
 from slotcast.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def publish_forecasts(store: Warehouse, issued: DataFrame) -> None:
 def score_forecasts(store: Warehouse) -> DataFrame:
     """Hold the published forecasts against the stored panel; write and return the scorecards."""
     months = {date.fromisoformat(day).replace(day=1) for day in store.forecasts.partitions()}
-    actuals = close_gaps(store.panel.read(months))
+    actuals = close_gaps(with_live_waits(store.panel.read(months)))
     pairs = scorecards.pair_with_actuals(store.forecasts.read(), actuals)
     scores = scorecards.scorecard(pairs, ["ride", "model"], "mape_standard")
     return store.save_scorecard("forecasts", scores, per_ride=True)

@@ -1,68 +1,84 @@
-"""Keeping the stored panel and feature table up to date as new and late downloads arrive."""
+"""Keeping the stored panel and feature table up to date as new and late readings arrive.
+
+Both tables lie in *cells* of one month and one bucket of rides, and only the cells that a change
+can reach are read or rewritten. A late reading costs a cell or two, a new ride its own bucket.
+"""
 
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions import vectors
 from slotcast.operators import panel
+from slotcast.operators.features import feature_days
 from slotcast.operators.history import lookback
-from slotcast.operators.panel import distinct_dates
+from slotcast.operators.panel import Span, distinct_dates
 from slotcast.operators.weather import daily_weather, join_daily
 from slotcast.plans.processing import WEATHER_COLUMNS, arranged_features, scan_lines
-from slotcast.runtime import materialize, side_by_side, spread
+from slotcast.runtime import materialize, side_by_side, sized_for_join, spread
 from slotcast.settings import HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
-from slotcast.sources.table import BY_MONTH
+from slotcast.sources.table import Table
 from slotcast.sources.warehouse import Warehouse
 
+Cell = tuple[date, int]
+
+_DAY = ["ride", "date"]
+_VECTORS = ("wait", "live_wait")
+
 
 def _months(dates: Iterable[date]) -> set[date]:
     return {day.replace(day=1) for day in dates}
 
 
-def _changed_days(store: Warehouse, arrived: DataFrame) -> DataFrame:
-    """The panel's days that ``arrived`` adds or alters, with their ``old_wait`` if they had one.
+def panel_extent(store: Warehouse) -> tuple[DataFrame, Span]:
+    """The stored panel's rides and span. As it is dense, its first and last month tell both.
 
-    Only the months that new readings fall into are read, and the first and last: as the panel is
-    dense, those two tell all its rides and dates.
+    Any merge that was stopped is finished first.
     """
+    if not store.panel.is_complete():
+        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
+    _apply_recorded_merges(store)
     months = store.panel.partitions()
     edges = store.panel.read(months[:1] + months[-1:])
-    old_first, old_last = panel.date_span(edges)
-    dates = distinct_dates(arrived)
-    bounds = [day for day in (old_first, old_last, *dates) if day]
-    first, last = (F.lit(end(bounds, default=None)).cast("date") for end in (min, max))
+    first, last = panel.date_span(edges)
+    return edges.where(F.col("date") == last).select("ride"), (first, last)
+
 
+def _changed_days(store: Warehouse, arrived: DataFrame, known: DataFrame, span: Span) -> DataFrame:
+    """The panel's days that ``arrived`` adds or alters, with their ``old_wait`` if they had one."""
+    bounds = [day for day in (*span, *panel.date_span(arrived)) if day]
+    first, last = (F.lit(end(bounds, default=None)).cast("date") for end in (min, max))
     rides = (
-        edges.select("ride", F.lit(True).alias("known"))
+        known.select("ride", F.lit(True).alias("known"))
         .union(arrived.select("ride", F.lit(False)))
         .groupBy("ride")
         .agg(F.max("known").alias("known"))
     )
-    was_stored = F.col("known") & F.col("date").between(old_first, old_last)
-    added = rides.withColumn("date", F.explode(F.sequence(first, last))).where(~was_stored)
-    stored = store.panel.read(_months(dates))
+    calendar = F.sequence(first, last)
+    beyond = F.array_except(calendar, F.sequence(*(F.lit(end).cast("date") for end in span)))
+    added = rides.withColumn("date", F.explode(F.when(rides.known, beyond).otherwise(calendar)))
+    stored = store.panel.read(store.panel.cells_of(arrived)).withColumnRenamed("wait", "stored")
+    before = vectors.fill_missing(vectors.first_of(F.col("stored"), F.col("live_wait")), PARK_GRID)
     return (
-        added.select("ride", "date", F.lit(True).alias("added"))
-        .join(arrived, ["ride", "date"], "full")
-        .join(stored.withColumnRenamed("wait", "stored").hint("merge"), ["ride", "date"], "left")
+        added.select(*_DAY, F.lit(True).alias("added"))
+        .join(arrived, _DAY, "full")
+        .join(stored.hint("merge"), _DAY, "left")
         .withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
         .where(F.col("added").isNotNull() | ~F.col("wait").eqNullSafe(F.col("stored")))
-        .withColumn(
-            "old_wait",
-            F.when(F.col("added").isNull(), vectors.fill_missing(F.col("stored"), PARK_GRID)),
-        )
+        .withColumn("old_wait", F.when(F.col("added").isNull(), before))
     )
 
 
 def _keep_larger(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    both = stored.withColumnRenamed("wait", "stored").join(updates, ["ride", "date"], "full")
-    return both.withColumn("wait", vectors.larger_of(F.col("stored"), F.col("wait")))
+    both = stored.select(*_DAY, F.struct(*_VECTORS).alias("stored")).join(updates, _DAY, "full")
+    larger = {name: vectors.larger_of(both.stored[name], F.col(name)) for name in _VECTORS}
+    return both.withColumns(larger)
 
 
 def _apply_recorded_merges(store: Warehouse) -> None:
@@ -72,35 +88,45 @@ def _apply_recorded_merges(store: Warehouse) -> None:
             record.done("upsert")
 
 
-def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert newly downloaded ``lines`` into the stored panel; return the days that changed.
+def fingerprint(days: DataFrame) -> str:
+    """A name for a batch of days that depends on their content alone."""
+    return days.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0] or "empty"
+
 
-    The changes are recorded under a fingerprint of the readings before the panel is touched, and
-    every merge first finishes any that was stopped. The same files again change nothing, and
-    return the same record.
+def merge_once(store: Warehouse, name: str, changed_days: Callable[[], DataFrame]) -> DataFrame:
+    """Upsert days into the panel, unless a merge of that name was made; return its record.
+
+    The changes are recorded before the panel is touched, so a stopped merge can be finished, and
+    the next refresh of the feature table knows what to recompute.
     """
-    if not store.panel.is_complete():
-        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
+    record = store.merge_record(name)
+    if not record.is_complete():
+        record.overwrite(changed_days())
     _apply_recorded_merges(store)
-    blocks, rejected = scan_lines(lines)
-    arrived = materialize(panel.observed_days(blocks))
-    [fingerprint] = arrived.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()
-    record = store.merge_record(fingerprint)
+    return record.read()
 
-    def merge() -> None:
-        if not record.is_complete():
-            record.overwrite(_changed_days(store, arrived))
-        _apply_recorded_merges(store)
 
-    side_by_side(
-        store.spark, merge, lambda: store.quarantine(f"downloads/merge={fingerprint}", rejected)
+def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
+    """Upsert newly downloaded ``lines`` into the stored panel; return the days that changed.
+
+    The same files again change nothing, and return the same record.
+    """
+    extent, (blocks, rejected) = side_by_side(
+        store.spark, lambda: panel_extent(store), lambda: scan_lines(lines)
     )
-    return record.read()
+    arrived = materialize(panel.observed_days(blocks))
+    name = fingerprint(arrived)
+    changed, _ = side_by_side(
+        store.spark,
+        lambda: merge_once(store, name, lambda: _changed_days(store, arrived, *extent)),
+        lambda: store.quarantine(f"downloads/merge={name}", rejected),
+    )
+    return changed
 
 
 def changed_slots(changed_days: DataFrame) -> DataFrame:
     """The slots that a merge inserted, or whose wait it updated."""
-    slots = panel.to_slots(panel.close_gaps(spread(changed_days, "ride", "date")))
+    slots = panel.to_slots(panel.close_gaps(panel.with_live_waits(spread(changed_days, *_DAY))))
     change = F.when(F.col("old_wait").isNull(), "insert").otherwise("update")
     return slots.where(~F.col("wait").eqNullSafe(F.col("old_wait"))).select(
         "ride", "ts", change.alias("change"), "old_wait", "wait"
@@ -115,27 +141,46 @@ def affected_months(changed: Iterable[date], weather_dates: list[date]) -> set[d
     return _months(reached)
 
 
-def _rewrite_months(
-    store: Warehouse, changed: DataFrame, weather: DataFrame, warm_up_until: date
+def _cells_reached_by_waits(
+    store: Warehouse, record: Table, weather: DataFrame, weather_dates: list[date]
+) -> set[Cell]:
+    """The feature cells that a merge can alter. A cell's last change reaches furthest."""
+    dated = join_daily(record.read(), weather, "left_semi")
+    latest = dated.groupBy(*store.by_month_and_rides.values().values()).agg(F.max("date"))
+    return {
+        (month, bucket)
+        for _, bucket, day in latest.collect()
+        for month in affected_months([day], weather_dates)
+    }
+
+
+def _rewrite_cells(
+    store: Warehouse,
+    cells: set[Cell],
+    weather: DataFrame,
+    weather_dates: list[date],
+    warm_up_until: date,
 ) -> None:
-    """Recompute the months that the ``changed`` dates affect, reading only their history."""
-    weather_dates = distinct_dates(weather)
-    months = affected_months(distinct_dates(changed), weather_dates)
+    """Recompute cells of the feature table, reading only their own history from the panel."""
+    table, months = store.features, {month for month, _ in cells}
 
-    def recomputed(panel_months: set[date] | None) -> DataFrame:
-        stored = store.panel.read(panel_months)
-        days = panel.fill_calendar(spread(stored, "ride"), panel.date_span(stored))
-        return arranged_features(days, weather, warm_up_until)
+    def recomputed(panel_cells: set[Cell] | None) -> DataFrame:
+        stored = panel.with_live_waits(store.panel.read(panel_cells))
+        days = panel.close_gaps(panel.fill_calendar(spread(stored, "ride")))
+        return feature_days(days, weather, warm_up_until)
 
     emptied = months - _months(day for day in weather_dates if day > warm_up_until)
-    loses_a_month = set(map(str, emptied)) & set(store.features.partitions())
-    if loses_a_month or not store.features.is_complete():
-        # Replacing partitions can neither empty one nor finish a half-written table.
-        store.features.overwrite(recomputed(None), arranged=True)
-    elif months:
-        history = _months(day for month in months for day in lookback(weather_dates, month))
-        rows = recomputed(months | history).where(BY_MONTH.value().isin(months))
-        store.features.replace_partitions(rows, arranged=True)
+    if set(map(str, emptied)) & set(table.partitions()) or not table.is_complete():
+        # Replacing cells can neither empty a month nor finish a half-written table.
+        table.overwrite(arranged_features(recomputed(None), table.layout), arranged=True)
+    elif cells:
+        history = {month: _months(lookback(weather_dates, month)) for month in months}
+        drawn_on = {(earlier, bucket) for month, bucket in cells for earlier in history[month]}
+        keys = table.layout.values()
+        wanted = store.spark.createDataFrame(pa.table(list(zip(*cells)), names=list(keys)))
+        days = recomputed(cells | drawn_on).withColumns(keys)
+        days = days.join(sized_for_join(wanted), list(keys), "left_semi").drop(*keys)
+        table.replace_partitions(arranged_features(days, table.layout), arranged=True)
 
 
 def refresh_features(
@@ -146,7 +191,7 @@ def refresh_features(
 ) -> None:
     """Merge new downloads into the panel and bring the feature table up to date.
 
-    Only the months that new waits, or new or corrected weather, can affect are rewritten. They are
+    Only the cells that new waits, or new or corrected weather, can affect are rewritten. They are
     recomputed from the panel, and a change counts as open until they are, so a run also makes up
     for any earlier one that was stopped.
     """
@@ -154,10 +199,12 @@ def refresh_features(
     merge_downloads(store, lines)
     records = [record for record in store.merge_records() if record.awaits("refresh")]
     weather, used = materialize(daily_weather(weather_lines)), store.feature_weather.read()
-    changes = [weather.subtract(used), used.subtract(weather)]
-    changes += [join_daily(record.read(), weather, "left_semi") for record in records]
-    changed = reduce(DataFrame.union, [rows.select("date") for rows in changes])
-    _rewrite_months(store, changed, weather, warm_up_until)
+    weather_dates = distinct_dates(weather)
+    revised = distinct_dates(weather.subtract(used).union(used.subtract(weather)))
+    cells = set(product(affected_months(revised, weather_dates), range(store.ride_buckets)))
+    for record in records:
+        cells |= _cells_reached_by_waits(store, record, weather, weather_dates)
+    _rewrite_cells(store, cells, weather, weather_dates, warm_up_until)
     store.feature_weather.overwrite(weather)
     for record in records:
         record.done("refresh")

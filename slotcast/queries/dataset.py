@@ -1,6 +1,7 @@
 """The starting points that the ready-made queries share."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,10 @@ class Dataset:
         """The days of the feature table, to forecast from."""
         return History.of_panel(self.panel(), self.weather())
 
+    def recent_history(self, before: date = date.max) -> History:
+        """Only as many of them as a forecast of ``before``, or of the next days, draws on."""
+        return History.recent(self.readings(), self.weather(), before)
+
     def forecasts(self) -> DataFrame:
         """The current issued prediction of each ride, model and slot."""
         return current_forecasts(forecast_rows(self.table("issued_forecasts")))

@@ -61,7 +61,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_day_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well yesterday, last week, four weeks ago and the weekly mean predict the latest day."""
     data = Dataset(spark, data_dir)
-    return scorecards.baseline_scores(features.latest_feature_rows(data.panel(), data.weather()))
+    return scorecards.baseline_scores(features.latest_feature_rows(data.readings(), data.weather()))
 
 
 def rides_to_target(spark: SparkSession, data_dir: str) -> DataFrame:

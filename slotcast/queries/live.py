@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import pages
+from slotcast.plans.backfilling import fill_from_archive
+from slotcast.plans.processing import build_panel
 from slotcast.plans.publishing import publish_forecasts
 from slotcast.queries.dataset import Dataset
+from slotcast.runtime import side_by_side
 from slotcast.sources.inputs import table_path
 from slotcast.streaming import views
 from slotcast.streaming.downloads import DownloadSlots
@@ -47,6 +50,16 @@ def stream_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitored(Dataset(spark, data_dir), alerting=False).archive.read()
 
 
+def fill_panel_from_live_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put archived live waits into the panel's slots that the downloads missed."""
+    data = Dataset(spark, data_dir)
+    store, lines = data.store, data.table("wait_readings")
+    monitor, _ = side_by_side(
+        spark, lambda: _monitored(data, alerting=False), lambda: build_panel(store, lines)
+    )
+    return fill_from_archive(store, monitor.archive.read())
+
+
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every live reading that shows a running ride below its threshold."""
     alerts = _monitored(Dataset(spark, data_dir), alerting=True).alerts.read()

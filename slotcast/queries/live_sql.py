@@ -5,7 +5,13 @@ the entities, only those for white space are understood.
 """
 
 from slotcast.queries.evaluation_sql import PUBLISH_CURRENT_FORECASTS, RIDE_SLUG
-from slotcast.queries.ingest_sql import DECIMAL_NUMBER, DOWNLOAD_LINES, LOAD_WATCH_LIST
+from slotcast.queries.ingest_sql import (
+    COLLAPSE_SLOTS,
+    DECIMAL_NUMBER,
+    DOWNLOAD_LINES,
+    LOAD_WATCH_LIST,
+)
+from slotcast.queries.panel_sql import DENSE_PANEL
 from slotcast.streaming.monitor import DEFAULT_CHANNEL
 
 _SPACE = r"(\s|\x{a0}|&nbsp;|&#(9|10|13|32|160);)"
@@ -90,6 +96,15 @@ _THRESHOLDS = f"(SELECT url, threshold FROM ({LOAD_WATCH_LIST}))"
 STREAM_DAILY_ARCHIVE = f"""
 SELECT snapshot_id, url, ride, date, local_ts, ts, wait, daily_average FROM {_LIVE}"""
 
+FILL_PANEL_FROM_LIVE_ARCHIVE = f"""
+SELECT ride, ts, n_live, live_wait,
+       CASE WHEN n_readings IS NULL THEN 'live' ELSE 'download' END AS source,
+       CASE WHEN n_readings IS NULL THEN live_wait ELSE panel.wait END AS wait
+FROM (SELECT *, {RIDE_SLUG} AS slug FROM ({DENSE_PANEL})) AS panel
+JOIN (SELECT ride AS slug, ts, count(*) AS n_live, max(wait) AS live_wait
+      FROM {_LIVE} WHERE isfinite(wait) AND wait >= 0 GROUP BY ALL) USING (slug, ts)
+LEFT JOIN ({COLLAPSE_SLOTS}) USING (ride, ts)"""
+
 STREAM_SLOT_READINGS = f"""
 SELECT url, ts, ride, snapshot_id, wait, daily_average,
        count(*) OVER (PARTITION BY url, ts) AS n_readings

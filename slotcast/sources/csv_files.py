@@ -1,21 +1,27 @@
 """CSV files as they arrive: each with its own header, in any column order, with bad lines.
 
 Spark's CSV reader binds columns by position, so it cannot read differing layouts in one pass.
-Here the files are read as splittable lines, and every line is joined to its file's header.
+Here the files are scanned once, as splittable lines, and each line is tagged in passing with the
+layout of its file's header. Nothing is joined or shuffled, however large one file is.
 """
 
 import hashlib
+import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from io import BufferedReader
+from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from slotcast.functions.numbers import parse_number
-from slotcast.runtime import materialize
 from slotcast.sources import files
 from slotcast.sources.table import Table
 
@@ -37,8 +43,14 @@ WEATHER_COLUMNS = {
 # Possessive repeats keep the regex engine from recursing, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_BYTE_ORDER_MARK = r"\uFEFF"
 _LONGEST_NAME = 200
+# A name that a file system might refuse is replaced by one with this mark, and kept in a side file.
+_STAND_IN = re.compile(r"~[0-9a-f]{32}~")
+
+_LAYOUT = pa.schema(
+    [("source_file", pa.string()), ("width", pa.int32()), ("places", pa.list_(pa.int32()))]
+)
+_TAGGED = _LAYOUT.append(pa.field("line", pa.string()))
 
 
 def _split_fields(line: Column) -> Column:
@@ -52,57 +64,89 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str, names: str) -> DataFrame:
-    """The lines of the files that match ``names``, as a batch or as a stream."""
-    text = reader.option("pathGlobFilter", names).option("lineSep", "\n").text(path)
-    return text.select(
-        "_metadata.file_path",
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+def _header_names(line: bytes) -> list[str] | None:
+    """The names in a header line; None if its quoting is broken."""
+    text = line.decode("utf-8-sig", errors="replace").removesuffix("\n").removesuffix("\r")
+    if not re.fullmatch(f"(?:(?:{_FIELD}),)++", f"{text},"):
+        return None
+    fields = re.findall(f"({_FIELD}),", f"{text},")
+    return [field[1:-1].replace('""', '"') if field[:1] == '"' else field for field in fields]
 
 
-def _headers(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Each file's name, header line and number of fields, and where it holds each column."""
-    first_lines = (
-        lines.where("in_first_split")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place").alias("header_line"))
-    )
-    unmarked = F.regexp_replace("header_line", f"^{_BYTE_ORDER_MARK}", "")
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    places = [(F.array_position("header", name) - 1).cast("int") for name in names]
-    return first_lines.withColumn("header", F.transform(_split_fields(unmarked), _unquote)).select(
-        "file_path",
-        "header_line",
-        F.url_decode(encoded_name).alias("source_file"),
-        F.array_size("header").alias("width"),
-        F.array(*places).alias("places"),
-    )
+def _first_line(path: str) -> bytes:
+    system, location = files.locate_in_task(path)
+    with BufferedReader(system.open_input_stream(location)) as stream:
+        return stream.readline()
+
+
+def _given_name(path: str) -> str:
+    """The name that a file came with, which ``unpack_downloads`` may have had to replace."""
+    folder, _, name = path.rpartition("/")
+    if not _STAND_IN.search(name):
+        return name
+    system, location = files.locate_in_task(f"{folder}/.{name}.name")
+    try:
+        with system.open_input_stream(location) as stream:
+            return stream.read().decode()
+    except FileNotFoundError:
+        return name
+
 
+def _layout(path: str, header: bytes, wanted: Sequence[str]) -> dict:
+    """A file's name and number of fields, and where it holds each wanted column."""
+    names = _header_names(header)
+    places = [names.index(name) if name in (names or ()) else -1 for name in wanted]
+    return {"source_file": _given_name(path), "width": names and len(names), "places": places}
 
-def align_lines(
-    lines: DataFrame,
+
+def _tag_lines(
+    batches: Iterator[pa.RecordBatch], wanted: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Take the first line of each file as its header, and tag the others with its layout.
+
+    The lines of a split arrive together and in order. A later split of a large file does not hold
+    the header, and fetches that one line from the file.
+    """
+    current, layout = None, None
+    for batch in batches:
+        paths, starts, lines = batch.columns
+        differs = [pc.not_equal(column[1:], column[:-1]) for column in (paths, starts)]
+        bounds = [0, *(np.flatnonzero(pc.or_(*differs)) + 1).tolist(), len(batch)]
+        layouts, is_record = [], np.ones(len(batch), bool)
+        for first in bounds[:-1]:
+            path, start = split = unquote(paths[first].as_py()), starts[first].as_py()
+            if split != current:
+                header = _first_line(path) if start else lines[first].as_buffer().to_pybytes()
+                current, layout, is_record[first] = split, _layout(path, header, wanted), start > 0
+            layouts.append(layout)
+        owners = np.repeat(np.arange(len(layouts)), np.diff(bounds))[is_record]
+        tags = pa.RecordBatch.from_pylist(layouts, _LAYOUT).take(owners)
+        yield tags.append_column("line", lines.filter(is_record))
+
+
+def read_aligned(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    pattern: str,
     columns: Mapping[str, tuple[str, str]],
-    write_down: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Give ``read_lines`` the declared columns, plus ``source_file``, ``line`` and ``reason``.
-
-    Headers and blank lines give no row. A malformed line has a reason and only nulls.
+    """The lines of the files that match ``pattern``, as a batch or as a stream.
 
-    The headers are written down first, so the planner knows their size and leaves the lines
-    unshuffled if it can broadcast them. The fields come out of generators so that a line is split
-    once, whatever filters follow.
+    They have the declared columns, plus ``source_file``, ``line`` and ``reason``. First lines and
+    blank lines give no row. A malformed line has a reason and only nulls. The fields come out of
+    generators so that a line is split once, whatever filters follow.
     """
-    headers = write_down(_headers(lines, list(columns)))
+    text = reader.option("pathGlobFilter", pattern).option("lineSep", "\n").text(path)
+    tagged = text.select("_metadata.file_path", "_metadata.file_block_start", "value").mapInArrow(
+        partial(_tag_lines, wanted=list(columns)), from_arrow_schema(_TAGGED)
+    )
     fields = F.col("fields")
     reason = F.when(fields.isNull(), "broken_quoting").when(
         ~F.size(fields).eqNullSafe(F.col("width")), "field_count"
     )
     records = (
-        lines.join(headers, "file_path")
-        .where((F.col("line") != "") & (F.col("line") != F.col("header_line")))
+        tagged.where(~F.col("line").isin("", "\r"))
+        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
         .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
         .withColumn("reason", reason)
     )
@@ -121,12 +165,12 @@ def align_lines(
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all downloads in a folder, in the shape of the ``wait_readings`` table."""
-    return align_lines(read_lines(spark.read, folder, DOWNLOAD_NAMES), DOWNLOAD_COLUMNS)
+    return read_aligned(spark.read, folder, DOWNLOAD_NAMES, DOWNLOAD_COLUMNS)
 
 
 def read_weather_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a weather file, or a folder of them, in the shape of ``daily_weather``."""
-    return align_lines(read_lines(spark.read, path, "*"), WEATHER_COLUMNS)
+    return read_aligned(spark.read, path, "*", WEATHER_COLUMNS)
 
 
 def write_weather_file(weather: DataFrame, folder: str) -> None:
@@ -140,9 +184,9 @@ def write_weather_file(weather: DataFrame, folder: str) -> None:
 def _safe_name(name: str) -> str:
     """A name that stays within its folder on any file system, with its start and end kept."""
     safe = quote(name, safe=" ()")
-    if len(safe) <= _LONGEST_NAME and safe.strip("."):
-        return safe
-    return f"{safe[:100]}-{hashlib.sha256(name.encode()).hexdigest()}-{safe[-20:]}"
+    if safe == name and len(name) <= _LONGEST_NAME and name.strip("."):
+        return name
+    return f"{safe[:100]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{safe[-20:]}"
 
 
 def unpack_downloads(archive: DataFrame, folder: str) -> None:
@@ -151,16 +195,22 @@ def unpack_downloads(archive: DataFrame, folder: str) -> None:
     A file appears under its name only when it is whole, so tasks may be retried and a stream may
     be watching the folder.
     """
-    uri = files.make_folder(archive.sparkSession, folder)
+    target = files.make_folder(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = files.locate_in_task(uri)
+        system, root = files.locate_in_task(target)
+
+        def put(name: str, content: bytes | pa.Buffer) -> None:
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished) as output:
+                output.write(content)
+            system.move(unfinished, f"{root}/{name}")
+
         for batch in batches:
-            for name, text in zip(batch["file_name"], batch["csv_text"], strict=True):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished) as output:
-                    output.write(text.as_buffer())
-                system.move(unfinished, f"{root}/{_safe_name(name.as_py())}")
+            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"], strict=True):
+                if (stored := _safe_name(name)) != name:
+                    put(f".{stored}.name", name.encode())
+                put(stored, text.as_buffer())
             yield batch.select(["file_name"])
 
     written = archive.select("file_name", "csv_text").mapInArrow(write, "file_name string")

@@ -1,6 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import json
 import uuid
+from contextlib import closing
+from typing import Any
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -27,6 +30,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Keep a few values as a small JSON file, replacing any earlier one."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` has kept; None if there is no note, or its writer was stopped."""
+    system, location = _locate(spark, path)
+    if not system.exists(location) or not system.getFileStatus(location).getLen():
+        return None
+    with closing(system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its path, qualified with the scheme of its file system."""
     system, location = _locate(spark, path)
@@ -46,7 +65,7 @@ def locate_in_task(path: str) -> tuple[FileSystem, str]:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of a table's outermost partition column, from its folder names alone."""
+    """The values of the partition column just below ``path``, from the folder names alone."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []

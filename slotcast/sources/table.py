@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +42,27 @@ _READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders of a table: by ``column``, and within those by the ``inner`` columns.
+    """The folders of a table: by ``column``, and within those by the ``inner`` layout.
 
     With a ``rule``, the column is derived on writing and is not part of the table's schema.
     """
 
     column: str
     rule: Callable[[], Column] | None = None
-    inner: tuple[str, ...] = ()
+    inner: "Layout | None" = None
 
     def value(self) -> Column:
-        """The partition of a row."""
+        """The outermost partition of a row."""
         return self.rule() if self.rule else F.col(self.column)
 
+    def values(self) -> dict[str, Column]:
+        """The partition columns from the outermost in. Their values name a row's *cell*."""
+        return {self.column: self.value(), **(self.inner.values() if self.inner else {})}
+
+    def then(self, inner: "Layout") -> "Layout":
+        """This layout with each folder divided further."""
+        return replace(self, inner=inner)
+
 
 BY_DATE = Layout("date")
 BY_MONTH = Layout("month", lambda: month_of(F.col("date")))
@@ -95,13 +105,18 @@ class Table:
         """The partitions that hold rows, in order."""
         return files.partition_values(self.spark, self.path, self.layout.column)
 
+    def cells_of(self, rows: DataFrame) -> list[tuple]:
+        """The cells that ``rows`` fall into: at most one for each folder of the table."""
+        values = self.layout.values().values()
+        return [tuple(cell) for cell in rows.select(*values).distinct().collect()]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, whose folders alone are listed."""
+        """All rows, or those of some partitions or cells, whose folders alone are listed."""
         if partitions is None:
             paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            stored = sorted({str(value) for value in partitions} & set(self.partitions()))
-            paths = [f"{self.path}/{self.layout.column}={value}" for value in stored]
+            cells = (each if isinstance(each, tuple) else (each,) for each in partitions)
+            paths = self._folders(self.path, self.layout, {tuple(map(str, c)) for c in cells})
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         options = {"basePath": self.path, **_READ_OPTIONS[self.format]}
@@ -112,13 +127,13 @@ class Table:
         self._write(rows, "static", arranged)
 
     def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others as they are."""
+        """Replace the cells that ``rows`` fall into and leave all others as they are."""
         self._write(rows, "dynamic", arranged)
 
     def upsert(
         self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``merge(stored, updates)``.
+        """Rewrite the cells that ``updates`` touch as ``merge(stored, updates)``.
 
         The merged rows are written aside first. If the job stops while they are being moved in,
         the next upsert moves them in again, so no stored row is ever lost.
@@ -127,8 +142,7 @@ class Table:
         if not self.partitions():
             self.replace_partitions(merge(self.read([]), updates))
             return
-        touched = [row[0] for row in updates.select(self.layout.value()).distinct().collect()]
-        self._staged().overwrite(merge(self.read(touched), updates))
+        self._staged().overwrite(merge(self.read(self.cells_of(updates)), updates))
         self.finish_upsert()
 
     def finish_upsert(self) -> None:
@@ -138,15 +152,23 @@ class Table:
             self.replace_partitions(staged.read())
             staged.done("move")
 
+    def _folders(self, parent: str, layout: Layout, cells: Iterable[tuple[str, ...]]) -> list[str]:
+        """Those folders of ``cells`` that exist."""
+        stored, found = set(files.partition_values(self.spark, parent, layout.column)), []
+        for value, alike in groupby(sorted(cells), key=itemgetter(0)):
+            if value in stored:
+                folder, within = f"{parent}/{layout.column}={value}", [cell[1:] for cell in alike]
+                found += self._folders(folder, layout.inner, within) if all(within) else [folder]
+        return found
+
     def _staged(self) -> "Table":
         return replace(self, path=f"{self.path}/_upsert/rows", layout=None, format="parquet")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, arranged: bool) -> None:
         rows, folders = rows.select(self.columns), []
         if self.layout:
-            folders = [self.layout.column, *self.layout.inner]
-            rows = rows.withColumn(self.layout.column, self.layout.value())
+            rows, folders = rows.withColumns(self.layout.values()), list(self.layout.values())
             if not arranged:
-                rows = rows.hint("rebalance", self.layout.column)
+                rows = rows.hint("rebalance", *folders)
         options = {"partitionOverwriteMode": overwrite_mode, **_WRITE_OPTIONS[self.format]}
         rows.write.save(self.path, self.format, "overwrite", folders, **options)

@@ -1,9 +1,12 @@
 """The stored tables of the batch jobs, all within one root folder."""
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.runtime import spread
 from slotcast.settings import FEATURES
@@ -12,6 +15,9 @@ from slotcast.sources.inputs import require_columns
 from slotcast.sources.table import BY_DATE, BY_MONTH, BY_RIDE, Layout, Table, by_hash
 
 MODEL_BUCKETS = 16
+# A month of this many rides is about a million feature rows: the least that a refresh rewrites.
+RIDES_PER_BUCKET = 256
+MIN_RIDE_BUCKETS = 4
 
 _INPUTS = ", ".join(f"{name} {'int' if name.startswith('is_') else 'double'}" for name in FEATURES)
 _LAYERS = (
@@ -19,11 +25,13 @@ _LAYERS = (
 )
 
 PANEL_SCHEMA = "ride string, date date, wait array<double>"
+_STORED_DAYS = f"{PANEL_SCHEMA}, live_wait array<double>"
 FEATURE_SCHEMA = f"ride string, ts timestamp_ntz, date date, wait double, {_INPUTS}"
 MODEL_SCHEMA = f"ride_label string, model_id bigint, model string, saved_at timestamp, {_LAYERS}"
 NETWORK_SCHEMA = (
     "ride string, model_id bigint, trials int, epochs int, layers int, units int, dropout double, "
-    f"learning_rate double, batch_size int, n_train bigint, baseline double, {_LAYERS}"
+    "learning_rate double, batch_size int, n_train bigint, baseline double, "
+    f"feature_names array<string>, {_LAYERS}"
 )
 DAY_FEATURE_SCHEMA = f"ride string, ts timestamp_ntz, {_INPUTS}, date date"
 PREDICTION_SCHEMA = (
@@ -49,14 +57,42 @@ class Warehouse:
         """A table in a subfolder of the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, layout, format)
 
+    @property
+    def ride_buckets(self) -> int:
+        """Into how many buckets the store divides its rides."""
+        return files.read_note(self.spark, f"{self.root}/_ride_buckets") or MIN_RIDE_BUCKETS
+
+    def size_for(self, rides: DataFrame | int) -> None:
+        """Fix the buckets for a number of rides, or those of a table, unless they are fixed."""
+        note = f"{self.root}/_ride_buckets"
+        if files.read_note(self.spark, note):
+            return
+        if isinstance(rides, DataFrame):
+            [rides] = rides.agg(F.approx_count_distinct("ride")).first()
+        buckets = max(MIN_RIDE_BUCKETS, math.ceil(rides / RIDES_PER_BUCKET))
+        files.write_note(self.spark, note, buckets)
+
+    @property
+    def by_rides(self) -> Layout:
+        """A folder for each bucket of rides."""
+        return by_hash("ride", self.ride_buckets)
+
+    @property
+    def by_month_and_rides(self) -> Layout:
+        """A folder per month and bucket: a change costs neither all dates nor all rides."""
+        return BY_MONTH.then(self.by_rides)
+
     @property
     def panel(self) -> Table:
-        """Every ride and date with its day vector. Slots without a reading are kept as null."""
-        return self.table("panel", PANEL_SCHEMA, BY_MONTH)
+        """Every ride and date with its downloaded waits, and apart from them its live ones.
+
+        Slots without a reading are kept as null.
+        """
+        return self.table("panel", _STORED_DAYS, self.by_month_and_rides)
 
     def merge_record(self, name: str) -> Table:
-        """The days that one batch of downloads changed. Rebuilding the panel discards these."""
-        return self.table(f"panel/_merges/name={name}", f"{PANEL_SCHEMA}, old_wait array<double>")
+        """The days that one batch of readings changed. Rebuilding the panel discards these."""
+        return self.table(f"panel/_merges/name={name}", f"{_STORED_DAYS}, old_wait array<double>")
 
     def merge_records(self) -> list[Table]:
         """The records of all merges into the current panel."""
@@ -71,7 +107,7 @@ class Warehouse:
     @property
     def features(self) -> Table:
         """The feature table."""
-        return self.table("features", FEATURE_SCHEMA, BY_MONTH)
+        return self.table("features", FEATURE_SCHEMA, self.by_month_and_rides)
 
     @property
     def feature_export(self) -> Table:
@@ -92,7 +128,16 @@ class Warehouse:
     @property
     def networks(self) -> Table:
         """Each ride's tuned network with its scaler."""
-        return self.table("models/tuned_networks", NETWORK_SCHEMA, by_hash("ride", MODEL_BUCKETS))
+        return self.table("models/tuned_networks", NETWORK_SCHEMA, self.by_rides)
+
+    @property
+    def trained_rides(self) -> Table:
+        """The rides of the last finished training, each with the id of its network."""
+        return self.table("models/trained_rides", "ride string, model_id bigint")
+
+    def current_networks(self) -> DataFrame:
+        """The networks of the last finished training, without any left by an earlier one."""
+        return self.networks.read().join(self.trained_rides.read(), ["ride", "model_id"], "semi")
 
     @property
     def day_features(self) -> Table:
@@ -109,7 +154,7 @@ class Warehouse:
         """The current published prediction of each ride, model and slot."""
         return self.table("forecasts", FORECAST_SCHEMA, BY_DATE)
 
-    def read_features(self, months: list[str] | None = None) -> DataFrame:
+    def read_features(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """Read the feature table, after checking that it is whole and has the declared columns."""
         table = self.features
         if not table.is_complete():
@@ -117,7 +162,12 @@ class Warehouse:
         for month in table.partitions()[-1:]:
             newest = self.spark.read.parquet(f"{table.path}/{BY_MONTH.column}={month}")
             require_columns(newest, FEATURE_SCHEMA, "the feature table")
-        return table.read(months)
+        return table.read(partitions)
+
+    def features_before(self, day: date | None) -> DataFrame:
+        """The feature rows that a model for ``day`` may learn from; without a day, all."""
+        features = self.read_features()
+        return features.where(F.col("date") < day) if day else features
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a Parquet table with ``rows`` and return them as read back."""

@@ -1,15 +1,14 @@
 """Picks up download files as they land and keeps the largest wait of every ride and slot."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import date_of
 from slotcast.operators.readings import check_lines, collapse_slots, with_slot
 from slotcast.runtime import side_by_side
-from slotcast.sources import csv_files
-from slotcast.sources.table import BY_MONTH, Layout, Table
+from slotcast.sources.csv_files import DOWNLOAD_COLUMNS, DOWNLOAD_NAMES, read_aligned
+from slotcast.sources.table import Layout, Table
+from slotcast.sources.warehouse import Warehouse
 from slotcast.streaming.sinks import RunningTable, file_stream, follow, hold_batch, summed
 
 _SLOTS = "ride string, ts timestamp_ntz, date date, wait double, n_files bigint, batch bigint"
@@ -20,16 +19,20 @@ class DownloadSlots:
     """Keeps its slots, quarantine and checkpoint in one folder, and resumes from them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
-        self.slots = Table(spark, f"{folder}/slots", _SLOTS, BY_MONTH)
-        self.quarantine = Table(spark, f"{folder}/quarantine", _REJECTED, Layout("batch"))
+        self.spark, self.folder, self.store = spark, folder, Warehouse(spark, folder)
+        self.quarantine = self.store.table("quarantine", _REJECTED, Layout("batch"))
+
+    @property
+    def slots(self) -> Table:
+        """By month and bucket of rides, so that a file rewrites only the cells that it touches."""
+        return self.store.table("slots", _SLOTS, self.store.by_month_and_rides)
 
     def run(
         self, landing: str, files_per_batch: int | None = None, every: str | None = None
     ) -> None:
         """Take in every download in ``landing`` that has not been seen yet."""
         reader = file_stream(self.spark, files_per_batch)
-        lines = csv_files.read_lines(reader, landing, csv_files.DOWNLOAD_NAMES)
+        lines = read_aligned(reader, landing, DOWNLOAD_NAMES, DOWNLOAD_COLUMNS)
         follow(lines, self.folder, self._apply, every)
 
     def read(self) -> DataFrame:
@@ -38,9 +41,8 @@ class DownloadSlots:
 
     def _apply(self, lines: DataFrame, batch: int) -> None:
         """A file lies wholly within one micro-batch, so the counts of files simply add up."""
-        hold = partial(hold_batch, self.spark, self.folder)
-        aligned = csv_files.align_lines(lines, csv_files.DOWNLOAD_COLUMNS, partial(hold, "headers"))
-        checked = hold("lines", check_lines(aligned))
+        checked = hold_batch(self.spark, self.folder, "lines", check_lines(lines))
+        self.store.size_for(checked)
         usable = F.col("reason").isNull()
         rejected = checked.where(~usable).withColumn("batch", F.lit(batch))
         per_file = collapse_slots(with_slot(checked.where(usable)), "source_file").withColumns(

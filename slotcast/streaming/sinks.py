@@ -8,12 +8,14 @@ touches, in such a way that applying it a second time after a stop changes nothi
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from slotcast.sources.table import Layout, Table
+from slotcast.runtime import side_by_side
+from slotcast.sources.table import BY_DATE, Layout, Table
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
@@ -58,24 +60,33 @@ class Journal:
 
     Every micro-batch writes its own subfolder of a date, so a replay overwrites its first attempt.
     Copies of a row have the same date, so only a batch's own dates and range of keys are searched.
+    Text files cannot skip by range, so a journal in CSV or JSON keeps its keys in Parquet too.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: str, format: str = "parquet"
     ) -> None:
         self.key = key
-        layout = Layout("date", inner=("batch",))
-        self.table = Table(spark, path, f"{schema}, batch bigint", layout, format)
+        layout = BY_DATE.then(Layout("batch"))
+        self.table = self.keys = Table(spark, path, f"{schema}, batch bigint", layout, format)
+        if format != "parquet":
+            narrow = f"{key} bigint, date date, batch bigint"
+            self.keys = Table(spark, f"{path}_keys", narrow, layout)
 
     def record(
         self, rows: DataFrame, batch: int, dates: Sequence[date], keys: tuple[int, int]
     ) -> DataFrame:
         """Append and return the new ones of ``rows``, which lie within ``dates`` and ``keys``."""
         could_be_copy = (F.col("batch") < batch) & F.col(self.key).between(*keys)
-        earlier = self.table.read(dates).where(could_be_copy)
-        numbered = rows.withColumn("batch", F.lit(batch)).select(self.table.columns)
-        self.table.replace_partitions(numbered.distinct().join(earlier, self.key, "left_anti"))
-        return self.table.read(dates).where(F.col("batch") == batch).drop("batch")
+        earlier = self.keys.read(dates).where(could_be_copy).select(self.key)
+
+        def append(table: Table) -> None:
+            numbered = rows.withColumn("batch", F.lit(batch)).select(table.columns)
+            table.replace_partitions(numbered.distinct().join(earlier, self.key, "left_anti"))
+
+        tables = {self.table, self.keys}
+        side_by_side(rows.sparkSession, *(partial(append, table) for table in tables))
+        return self.table.read([(day, batch) for day in dates]).drop("batch")
 
     def dates(self) -> list[date]:
         """The dates that have rows."""

@@ -10,6 +10,7 @@ from slotcast.operators.panel import to_blocks
 from slotcast.operators.splits import Extent, held_out_rows, split_by_date
 from slotcast.queries import evaluation, training
 from slotcast.queries.dataset import Dataset
+from slotcast.sources.csv_files import read_downloads
 from tests.comparing import assert_rows
 
 # The JVM does not compile a method with more bytecode than this.
@@ -36,6 +37,11 @@ def test_readings_are_pruned_parsed_once_and_combined_before_the_shuffle(
     assert "partial_max" in plan
 
 
+def test_downloads_are_scanned_once_and_not_shuffled(spark, awkward_tables, plan_of):
+    plan = plan_of(read_downloads(spark, Dataset(spark, awkward_tables).landing_folder()))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Sort|Join", plan)
+
+
 def test_features_take_one_shuffle_of_days_and_no_python(spark, awkward_tables, plan_of):
     plan = plan_of(Dataset(spark, awkward_tables).features())
     assert plan.count("Exchange hashpartitioning(ride") == 1

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.readings import rejected_lines
 from slotcast.plans import processing, publishing, refreshing
-from slotcast.queries import evaluation_sql, forecasting_sql, panel_sql
+from slotcast.queries import evaluation_sql, forecasting_sql, ingest, panel_sql
 from slotcast.queries.dataset import Dataset
+from slotcast.sources import files
 from slotcast.sources.csv_files import read_downloads, unpack_downloads
 from slotcast.sources.table import BY_DATE, Table
+from slotcast.sources.warehouse import Warehouse
+from tests.awkward_park import LOOP
 from tests.comparing import assert_rows, run_sql
 from tests.interrupting import Stopped, stop_at
 
@@ -95,15 +98,47 @@ def test_a_reissue_rewrites_only_its_own_days(store, data):
 def test_rejected_download_lines_name_their_file_and_reason(spark, data):
     rejected = rejected_lines(read_downloads(spark, data.landing_folder()))
     assert sorted(rejected.groupBy("source_file", "reason").count().collect()) == [
-        ("download %5B2%5D%3A %C3%A9%2B%2541.csv", "bad_time", 1),
         ("download (1).csv", "bad_ride", 1),
         ("download (1).csv", "bad_time", 1),
         ("download (1).csv", "broken_quoting", 2),
         ("download (1).csv", "field_count", 2),
+        ("download [2]: é+%41.csv", "bad_time", 1),
         ("download no ride.csv", "bad_ride", 1),
     ]
 
 
+def test_a_repeated_header_is_rejected_under_the_file_s_exact_name(spark, tmp_path):
+    header = "Ride,Date/Time,Wait Time"
+    names = ["download, é.csv", f"download {'very long ' * 40}.csv", "download/up.csv"]
+    archive = [(name, f"{header}\nA,2025-04-27 10:00,5\n{header}\n") for name in names]
+    unpack_downloads(spark.createDataFrame(archive, ["file_name", "csv_text"]), str(tmp_path))
+    (tmp_path / "download 100%41.csv").write_text(archive[0][1])
+    rejected = rejected_lines(read_downloads(spark, str(tmp_path)))
+    expected = [(name, header, "bad_time") for name in [*names, "download 100%41.csv"]]
+    assert sorted(rejected.select("source_file", "line", "reason").collect()) == sorted(expected)
+
+
+def test_hadoop_paths_are_translated_for_tasks():
+    assert files.arrow_uri("s3a://bucket/new files/a%b") == "s3://bucket/new%20files/a%25b"
+    assert files.arrow_uri("hdfs://head:8020/landing") == "hdfs://head:8020/landing"
+
+
+def test_merged_rejects_are_counted(data):
+    lines = data.table("wait_readings")
+    _, rejected = processing.scan_lines(lines)
+    each = rejected_lines(lines)
+    assert_rows(rejected, each.groupBy(each.columns).agg(F.count("*").alias("n_lines")).toArrow())
+    assert rejected.count() < each.count()
+
+
+def test_cleaning_readings_and_weather_quarantines_what_it_drops(spark, store, data, monkeypatch):
+    monkeypatch.setattr(Dataset, "store", store)
+    ingest.clean_readings(spark, data.data_dir)
+    ingest.load_weather(spark, data.data_dir)
+    assert reasons(spark, f"{store.root}/quarantine/readings") == {"bad_ride": 7, "bad_time": 30}
+    assert reasons(spark, f"{store.root}/quarantine/weather") == {"bad_date": 5, "conflict": 2}
+
+
 def test_a_large_download_is_read_in_splits_under_its_own_header(spark, tmp_path):
     lines = [f"{number},2025-04-27 10:00,Ride {number}" for number in range(2000)]
     (tmp_path / "download.csv").write_text("\r\n".join(["Wait Time,Date/Time,Ride", *lines]))
@@ -135,20 +170,42 @@ def test_refreshing_in_batches_and_twice_equals_a_rebuild(spark, store, data, re
     assert set(reasons(spark, f"{store.root}/quarantine/readings")) == {"bad_ride", "bad_time"}
     assert reasons(spark, f"{store.root}/quarantine/weather") == {"bad_date": 5, "conflict": 2}
     unaffected = Path(store.features.path, "month=2024-09-01")
-    untouched = set(unaffected.iterdir())
+    untouched = set(unaffected.rglob("*"))
     refresh("first")
-    assert set(unaffected.iterdir()) == untouched
+    assert set(unaffected.rglob("*")) == untouched
     refresh("other")
     refresh("first")
     assert_rows(store.read_features(), run_sql(data.data_dir, panel_sql.REFRESH_FEATURE_TABLE))
 
 
+def test_a_late_reading_or_a_new_ride_rewrites_only_its_own_cells(spark, store, data, tmp_path):
+    lines, weather = data.table("wait_readings"), data.table("daily_weather")
+    store.size_for(rides=4000)
+    processing.build_features(store, lines, weather, keep_panel=True)
+
+    def stored_files() -> set[Path]:
+        return set(Path(store.root).glob("*/month=*/bucket=*/*.parquet"))
+
+    for ride, n_months in ((LOOP, 2), ("New Ride", len(store.panel.partitions()))):
+        late = spark.createDataFrame([(ride, "2024-08-09 12:00", 500.0, "", "")], lines.schema)
+        before, lines = stored_files(), lines.union(late)
+        refreshing.refresh_features(store, late, weather)
+        [(_, bucket)] = store.panel.cells_of(late.withColumn("date", F.current_date()))
+        changed = before ^ stored_files()
+        assert {path.parent.name for path in changed} == {f"bucket={bucket}"}
+        assert len({path.parent.parent.name for path in changed}) == n_months
+
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    processing.build_features(rebuilt, lines, weather)
+    assert_rows(store.read_features(), rebuilt.read_features().toArrow())
+
+
 def test_a_refresh_makes_up_for_earlier_ones_that_stopped(store, data, refresh, monkeypatch):
     inputs = data.table("wait_readings"), data.table("daily_weather")
     processing.build_features(store, *inputs, keep_panel=True)
     with stop_at(monkeypatch, Table, "upsert"), pytest.raises(Stopped):
         refresh("first")
-    with stop_at(monkeypatch, processing, "feature_days"), pytest.raises(Stopped):
+    with stop_at(monkeypatch, refreshing, "feature_days"), pytest.raises(Stopped):
         refresh("other")
     refresh("none")
     assert_rows(store.read_features(), run_sql(data.data_dir, panel_sql.REFRESH_FEATURE_TABLE))

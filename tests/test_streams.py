@@ -14,6 +14,7 @@ from slotcast.plans.publishing import publish_forecasts
 from slotcast.queries import live_sql
 from slotcast.queries.dataset import Dataset
 from slotcast.sources.csv_files import read_downloads
+from slotcast.sources.table import Table
 from slotcast.streaming import views
 from slotcast.streaming.downloads import DownloadSlots
 from slotcast.streaming.monitor import Monitor
@@ -46,6 +47,30 @@ def test_monitor_resumes_with_nothing_lost_or_doubled(spark, store, data, snapsh
     monitor.run(snapshots, watch_list)
     assert_rows(monitor.outbox(), run_sql(data.data_dir, live_sql.MONITOR_LIVE_WAITS))
     assert_rows(monitor.archive.read(), run_sql(data.data_dir, live_sql.STREAM_DAILY_ARCHIVE))
+    failures = dict(monitor.set_aside.read().groupBy("outcome").count().collect())
+    assert failures == {"no_response": 1, "bad_status": 1, "not_html": 2, "unreadable": 3}
+
+
+def test_repeats_are_found_without_reading_earlier_text_files(
+    spark, store, data, snapshots, monkeypatch
+):
+    monitor, read, opened = Monitor(spark, store.root), Table.read, []
+
+    def recording(table: Table, partitions=None):
+        rows = read(table, partitions)
+        opened.extend(name for name in rows.inputFiles() if not name.endswith(".parquet"))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", recording)
+        monitor.run(snapshots, data.table("watch_list"))
+    assert opened and len(opened) == len(set(opened))
+    assert_rows(monitor.archive.read(), run_sql(data.data_dir, live_sql.STREAM_DAILY_ARCHIVE))
+
+
+def test_a_missing_snapshot_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_snapshots(spark, str(tmp_path / "mistyped"))
 
 
 def test_a_day_is_announced_once_and_only_after_closing_time(spark, store, data, tmp_path):
