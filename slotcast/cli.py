@@ -2,24 +2,39 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.models import forest, sarima
 from slotcast.operators.target_day import History
 from slotcast.operators.watch_list import watched_pages
 from slotcast.operators.weather import day_ahead_outlook
 from slotcast.plans import (
+    backfilling,
     comparison,
+    pooling,
     prediction,
     processing,
     publishing,
     refreshing,
+    seasonal,
+    selection,
     training,
     workflow,
 )
 from slotcast.runtime import job_session
-from slotcast.settings import FULL_BUDGET, TARGET_DAY, TRAIN_DAYS, WARM_UP_UNTIL, Budget, TargetDay
+from slotcast.settings import (
+    FEATURES,
+    FORECAST_STEPS,
+    FULL_BUDGET,
+    TARGET_DAY,
+    TRAIN_DAYS,
+    WARM_UP_UNTIL,
+    Budget,
+    TargetDay,
+)
 from slotcast.sources import csv_files
 from slotcast.sources.inputs import read_table
 from slotcast.sources.warehouse import Warehouse
@@ -51,10 +66,14 @@ def _target(options: Options) -> TargetDay:
     return TargetDay(options.day, options.max_temp, options.avg_temp)
 
 
+def _budget(options: Options) -> Budget:
+    return Budget(options.trials, options.epochs, options.judged_by)
+
+
 def _models(store: Warehouse, options: Options) -> DataFrame:
-    if options.models == "preferred":
-        raise ValueError("only the command predict can use the preferred models")
-    return (store.models if options.models == "imported" else store.networks).read()
+    if options.models not in ("trained", "imported"):
+        raise ValueError(f"only the command predict can use the {options.models} models")
+    return store.models.read() if options.models == "imported" else store.current_networks()
 
 
 def _outlook(spark: SparkSession, options: Options) -> DataFrame:
@@ -68,28 +87,52 @@ def _features(store: Warehouse, options: Options) -> None:
 
 
 def _refresh(store: Warehouse, options: Options) -> None:
-    """Merge newer readings into the panel and update the feature months that they affect."""
+    """Merge newer readings into the panel and update the features that they affect."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
     refreshing.refresh_features(store, *inputs, options.warm_up_until)
 
 
+def _fill_from_archive(store: Warehouse, _: Options) -> DataFrame:
+    """Fill the panel's slots that the downloads missed from the monitor's archive."""
+    archive = Monitor(store.spark, f"{store.root}/monitor").archive
+    return backfilling.fill_from_archive(store, archive.read())
+
+
 def _export(store: Warehouse, _: Options) -> DataFrame:
     """Write the feature table as CSV."""
     return processing.feature_periods(processing.export_features(store, store.read_features()))
 
 
 def _train(store: Warehouse, options: Options) -> DataFrame:
-    """Tune, save and score a network for each ride, or one for all rides."""
-    budget = Budget(options.trials, options.epochs, options.judged_by)
-    if options.pooled:
-        features = store.read_features()
-        return training.train_pooled_network(store, features, budget, options.train_days)
-    return training.train_networks(store, budget, options.train_days)
+    """Tune, save and score a network for each ride."""
+    return training.train_networks(
+        store, _budget(options), options.train_days, feature_names=options.features
+    )
+
+
+def _train_pooled(store: Warehouse, options: Options) -> DataFrame:
+    """Tune, save and score one network for all rides."""
+    features = store.features_before(options.before)
+    return pooling.train_pooled_network(store, features, _budget(options), options.train_days)
 
 
 def _compare(store: Warehouse, options: Options) -> DataFrame:
     """Compare linear, ridge and forest regressors."""
-    return (comparison.compare_by_slot if options.by_slot else comparison.compare_by_ride)(store)
+    compare = comparison.compare_by_slot if options.by_slot else comparison.compare_by_ride
+    usual = forest.SLOT_FOREST if options.by_slot else forest.RIDE_FOREST
+    trees = replace(usual, max_depth=options.max_depth, min_leaf=options.min_leaf or usual.min_leaf)
+    return compare(store, trees, options.features, options.before)
+
+
+def _train_all(store: Warehouse, options: Options) -> DataFrame:
+    """Run compare and train on the same features, and write one scorecard of both."""
+    budget = _budget(options)
+    return selection.train_on_features(store, options.features, budget, options.train_days)
+
+
+def _sarima(store: Warehouse, options: Options) -> DataFrame:
+    """Fit a seasonal ARIMA model to each ride's stored waits, and forecast its next slots."""
+    return seasonal.forecast_from_store(store, options.season, options.steps)
 
 
 def _import_models(store: Warehouse, options: Options) -> None:
@@ -100,14 +143,23 @@ def _import_models(store: Warehouse, options: Options) -> None:
 def _predict(store: Warehouse, options: Options) -> DataFrame:
     """Forecast one day, and store the series behind its charts."""
     target = _target(options)
+    if options.models == "slots":
+        return prediction.predict_day_by_slot(store, target)
     if options.models == "preferred":
         predictions = prediction.predict_day_with_preferred(store, target)
+    elif options.models == "pooled":
+        predictions = prediction.predict_day_with_pooled(store, target)
     else:
         predictions = prediction.predict_day(store, _models(store, options), target)
     prediction.save_charts(store, predictions, target.day)
     return predictions.select("ride", "ts", "prediction", "actual")
 
 
+def _export_day(store: Warehouse, options: Options) -> None:
+    """Forecast one day, and write its features and predictions as dated CSV outputs."""
+    prediction.export_day(store, _models(store, options), _target(options), options.output)
+
+
 def _predict_ahead(store: Warehouse, options: Options) -> DataFrame:
     """Forecast the days after the feature table's last, with weather from the bulletins."""
     inputs = _models(store, options), _outlook(store.spark, options)
@@ -136,9 +188,8 @@ def _score(store: Warehouse, _: Options) -> DataFrame:
 def _workflow(store: Warehouse, options: Options) -> DataFrame:
     """Build the features, train the networks and forecast a day, resuming after a stop."""
     inputs = _lines(store.spark, options), _weather(store.spark, options)
-    budget = Budget(options.trials, options.epochs, options.judged_by)
     return workflow.run_workflow(
-        store, *inputs, _target(options), budget, options.train_days, options.run_name
+        store, *inputs, _target(options), _budget(options), options.train_days, not options.afresh
     )
 
 
@@ -184,7 +235,14 @@ _OPTIONS = {
     "saves": {"required": True, "help": "the Parquet table of saved models"},
     "issued": {"required": True, "help": "the Parquet table of issued forecasts"},
     "bulletins": {"required": True, "help": "the Parquet table of weather forecasts"},
+    "output": {"required": True, "help": "the folder for the CSV outputs"},
     "days": {"type": int, "default": 7},
+    "season": {"type": int, "default": sarima.SEASON, "help": "in slots; a day has 143"},
+    "steps": {"type": int, "default": FORECAST_STEPS},
+    "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "FEATURE"},
+    "before": {"type": date.fromisoformat, "help": "use only earlier days, to forecast this one"},
+    "max-depth": {"type": int, "help": "cut the trees at this depth; by default they have none"},
+    "min-leaf": {"type": int, "help": "the fewest rows in a leaf"},
     "warm-up-until": {"type": date.fromisoformat, "default": WARM_UP_UNTIL},
     "train-days": {"type": int, "default": TRAIN_DAYS},
     "trials": {"type": int, "default": FULL_BUDGET.trials},
@@ -194,14 +252,13 @@ _OPTIONS = {
     "max-temp": {"type": float, "default": TARGET_DAY.max_temp},
     "avg-temp": {"type": float, "default": TARGET_DAY.avg_temp},
     "models": {
-        "choices": ["trained", "preferred", "imported"],
+        "choices": ["trained", "pooled", "preferred", "slots", "imported"],
         "default": "trained",
-        "help": "use the models left by train, by compare or by import-models",
+        "help": "those left by train, train-pooled, compare, compare --by-slot or import-models",
     },
-    "run-name": {"default": "run", "help": "a run resumes an earlier one of the same name"},
+    "afresh": {"action": "store_true", "help": "do not resume a stopped run"},
     "channel": {"default": DEFAULT_CHANNEL},
     "every": {"help": "keep running, with a micro-batch this often, such as '5 minutes'"},
-    "pooled": {"action": "store_true", "help": "train one network for all rides"},
     "by-slot": {"action": "store_true", "help": "fit each time of day on its own"},
     "more-to-come": {"action": "store_true", "help": "do not close the last day when input ends"},
 }
@@ -210,16 +267,21 @@ _DAY = ("day", "max-temp", "avg-temp")
 _COMMANDS = {
     "features": (_features, "readings", "weather", "warm-up-until"),
     "refresh": (_refresh, "readings", "weather", "warm-up-until"),
+    "fill-from-archive": (_fill_from_archive,),
     "export": (_export,),
-    "train": (_train, *_BUDGET, "pooled"),
-    "compare": (_compare, "by-slot"),
+    "train": (_train, *_BUDGET, "features"),
+    "train-pooled": (_train_pooled, *_BUDGET, "before"),
+    "compare": (_compare, "by-slot", "features", "before", "max-depth", "min-leaf"),
+    "train-all": (_train_all, *_BUDGET, "features"),
+    "sarima": (_sarima, "season", "steps"),
     "import-models": (_import_models, "saves"),
     "predict": (_predict, *_DAY, "models"),
+    "export-day": (_export_day, *_DAY, "models", "output"),
     "predict-ahead": (_predict_ahead, "bulletins", "days", "models"),
     "backtest": (_backtest, "bulletins", "models"),
     "publish": (_publish, "issued"),
     "score": (_score,),
-    "workflow": (_workflow, "readings", "weather", *_DAY, *_BUDGET, "run-name"),
+    "workflow": (_workflow, "readings", "weather", *_DAY, *_BUDGET, "afresh"),
     "monitor": (_monitor, "snapshots", "watch-list", "channel", "every", "more-to-come"),
     "live-views": (_live_views, "snapshots", "watch-list", "every"),
     "follow-downloads": (_follow_downloads, "landing", "every"),

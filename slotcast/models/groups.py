@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotcast.runtime import LONG_TASKS_PER_CORE, spread, task_count
-from slotcast.settings import FEATURES
 
 Rows = pa.Table | pa.RecordBatch
 Record = dict[str, Any]
@@ -38,9 +37,10 @@ def vector(rows: Rows, column: str) -> np.ndarray:
     return _whole(rows[column]).to_numpy(zero_copy_only=False)
 
 
-def matrix(rows: Rows, column: str = "features", width: int = len(FEATURES)) -> np.ndarray:
-    """A column of arrays of one ``width`` as a NumPy matrix."""
-    return _whole(rows[column]).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+def matrix(rows: Rows, column: str = "features", width: int | None = None) -> np.ndarray:
+    """A column of equally long arrays as a NumPy matrix: a row for each, or rows of ``width``."""
+    values = _whole(rows[column]).flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(-1, width or len(values) // max(rows.num_rows, 1) or 1)
 
 
 def records(rows: Rows) -> list[Record]:

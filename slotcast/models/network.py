@@ -90,7 +90,8 @@ def pack_training_rows(design: DataFrame) -> DataFrame:
 
 
 def _fit_plan(features: np.ndarray, waits: np.ndarray, plan: Record) -> Record:
-    inputs, shape, cut = _scaled(features, plan), network_shape(plan), int(len(waits) * TRAIN_SHARE)
+    inputs, shape = _scaled(features, plan), network_shape(plan, features.shape[1])
+    cut = int(len(waits) * TRAIN_SHARE)
     random = np.random.default_rng([SEED, plan["trial"]])
     weights, curve = perceptron.initial_weights(shape, random), []
     epochs = perceptron.train(inputs[:cut], waits[:cut], weights, shape, plan, random)

@@ -32,6 +32,8 @@ COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 _MOST_STEPS = 500
 # A step that lowers the sum of squares by less than this share ends the search.
 _SETTLED = 1e-7
+# A search that is still creeping at its last step has converged if no nudge gains this share.
+_CONVERGED = 1e-3
 _NUDGES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
 _SUMMARY = "n_obs bigint, naive_mse double, " + ", ".join(
     f"{name} double" for name in (*COEFFICIENTS, "sigma2")
@@ -104,6 +106,10 @@ class _Candidate:
                     return trial
         return self
 
+    def nudged(self) -> "_Candidate":
+        """The best of this candidate and those that differ slightly in one coefficient."""
+        return min([self, *map(self.moved, _NUDGES)], key=lambda tried: tried.sigma2)
+
     def summary(self) -> Record:
         named = dict(zip(COEFFICIENTS, self.coefficients, strict=True))
         naive_mse = self.z @ self.z / len(self.z)
@@ -117,9 +123,11 @@ def _fit(waits: np.ndarray, season: int) -> _Candidate:
         enough = best.sigma2 * (1 - _SETTLED)
         best = best.improved()
         if best.sigma2 >= enough:
-            best = min([best, *map(best.moved, _NUDGES)], key=lambda tried: tried.sigma2)
+            best = best.nudged()
         if best.sigma2 >= enough:
-            break
+            return best
+    if best.nudged().sigma2 < best.sigma2 * (1 - _CONVERGED):
+        raise ArithmeticError(f"a seasonal ARIMA fit did not converge in {_MOST_STEPS} steps")
     return best
 
 
@@ -145,6 +153,8 @@ def _per_series(
     results: str,
 ) -> DataFrame:
     """Fit each entity that has more than ``season`` slots, and add what ``describe`` finds."""
+    if season < 1:
+        raise ValueError("a season needs at least one slot")
 
     def fit(days: pa.Table) -> list[Record]:
         dates = vector(days, "date")
@@ -164,17 +174,29 @@ def fit_sarima(panel: DataFrame, season: int = SEASON, grid: Grid = PARK_GRID) -
     return _per_series(panel, season, grid, lambda *_: {}, "").drop("last_date")
 
 
-def forecast_sarima(
+def fit_with_forecasts(
     panel: DataFrame, steps: int = FORECAST_STEPS, season: int = SEASON, grid: Grid = PARK_GRID
 ) -> DataFrame:
-    """The mean forecast of each series for ``steps`` more rows, with its coefficients."""
+    """``fit_sarima`` with each series' ``last_date``, and its mean ``forecasts`` after that."""
 
     def ahead(waits: np.ndarray, fit: _Candidate) -> Record:
         return {"forecasts": _forecast(waits, fit, steps)}
 
-    fitted = _per_series(panel, season, grid, ahead, "forecasts array<double>")
+    return _per_series(panel, season, grid, ahead, "forecasts array<double>")
+
+
+def forecast_steps(fitted: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
+    """Unfold ``fit_with_forecasts`` into a row per ``step``, with its times and ``forecast``."""
     rows = fitted.select("*", F.posexplode("forecasts").alias("place", "forecast"))
-    return with_step_times(rows.withColumn("step", F.col("place") + 1), grid).select(
+    timed = with_step_times(rows.withColumn("step", F.col("place") + 1), grid)
+    return timed.drop("forecasts", "place")
+
+
+def forecast_sarima(
+    panel: DataFrame, steps: int = FORECAST_STEPS, season: int = SEASON, grid: Grid = PARK_GRID
+) -> DataFrame:
+    """The mean forecast of each series for ``steps`` more rows, with its coefficients."""
+    return forecast_steps(fit_with_forecasts(panel, steps, season, grid), grid).select(
         grid.entity, "step", "ts", "open_ts", *COEFFICIENTS, "forecast"
     )
 

@@ -1,6 +1,8 @@
 """Comparing linear, ridge and forest regressors on an ordered split of the feature table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import minute_of_day
 from slotcast.models import forest, linear
 from slotcast.models.groups import lane_count
-from slotcast.operators.features import design_matrix
+from slotcast.operators.features import check_feature_names, design_matrix, saved_feature_names
 from slotcast.operators.scorecards import preferred_models, scorecard, slot_averaged_scorecard
 from slotcast.operators.splits import Extent, held_out_rows, split_by_fraction, training_rows
 from slotcast.runtime import side_by_side
+from slotcast.settings import FEATURES
 from slotcast.sources.warehouse import Warehouse
 
 BY_RIDE = ("ride",)
@@ -21,10 +24,15 @@ BY_SLOT = ("ride", "minute_of_day")
 LINEAR, RIDGE, FOREST = "Linear Regression", "Ridge Regression", "Random Forest Regressor"
 
 
-def ordered_design(features: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
-    """Split each group's rows four to one in time order, then drop the incomplete ones."""
+def ordered_split(features: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+    """Split each group's rows four to one in time order."""
     timed = features.withColumn("minute_of_day", minute_of_day(F.col("ts")))
-    return design_matrix(split_by_fraction(timed, extent, per_slot="minute_of_day" in by))
+    return split_by_fraction(timed, extent, per_slot="minute_of_day" in by)
+
+
+def ordered_design(features: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+    """The complete rows of the ``ordered_split``."""
+    return design_matrix(ordered_split(features, extent, by))
 
 
 def train_linear(
@@ -38,6 +46,14 @@ def train_linear(
     )
 
 
+def _grow_forests(
+    train: DataFrame, extent: Extent, by: Sequence[str], settings: forest.ForestSettings
+) -> DataFrame:
+    n_groups = extent.entities * (extent.grid.slots if "minute_of_day" in by else 1)
+    lanes = lane_count(train.sparkSession, n_groups, settings.trees // forest.TREES_PER_LANE)
+    return forest.fit_forests(train, by, settings, lanes)
+
+
 def train_forests(
     store: Warehouse,
     name: str,
@@ -48,62 +64,117 @@ def train_forests(
 ) -> DataFrame:
     """Grow and save a forest per group; return its predictions for the test rows."""
     design = ordered_design(features, extent, by)
-    n_groups = extent.entities * (extent.grid.slots if "minute_of_day" in by else 1)
-    lanes = lane_count(store.spark, n_groups, settings.trees // forest.TREES_PER_LANE)
-    grown = forest.fit_forests(training_rows(design), by, settings, lanes)
+    grown = _grow_forests(training_rows(design), extent, by, settings)
     return forest.predict_forests(held_out_rows(design), store.save(f"models/{name}", grown), by)
 
 
-def _family_predictions(
-    store: Warehouse, name: str, by: Sequence[str], settings: forest.ForestSettings
-) -> DataFrame:
-    """Fit and save all three families; return their predictions for the test rows."""
-    features = store.read_features()
-    extent = Extent.of(features)
-    design = ordered_design(features, extent, by)
-    family = F.when(F.col("penalty") == 0, LINEAR).otherwise(RIDGE)
-    fitted = linear.fit_linear(training_rows(design), by, [0.0, linear.RIDGE_PENALTY])
-    models, of_forests = side_by_side(
-        store.spark,
-        lambda: store.save(f"models/{name}/linear", fitted.withColumn("model", family)),
-        lambda: train_forests(store, f"{name}/forest", features, extent, by, settings),
-    )
-    of_forests = of_forests.withColumn("model", F.lit(FOREST))
-    of_models = linear.predict_linear(held_out_rows(design), models, by)
-    return of_forests.unionByName(of_models.select(of_forests.columns))
+@dataclass(frozen=True)
+class Families:
+    """The saved linear, ridge and forest regressors of each group, each with its feature list."""
+
+    store: Warehouse
+    by: tuple[str, ...]
+
+    @property
+    def name(self) -> str:
+        """The name of the models' folder and of their scorecard."""
+        return "comparison_by_slot" if self.by == BY_SLOT else "comparison_by_ride"
+
+    def load(self, table: str) -> DataFrame:
+        """The saved ``linear`` models of both penalties, the ``forest`` or the ``preferred``."""
+        return self.store.load(f"models/{self.name}/{table}")
+
+    def fit(
+        self,
+        settings: forest.ForestSettings,
+        feature_names: Sequence[str] = FEATURES,
+        before: date | None = None,
+    ) -> DataFrame:
+        """Fit and save every group that has complete training and test rows; return the test rows.
+
+        With ``before``, nothing from that day on is trained or tested on.
+        """
+        names, features = check_feature_names(feature_names), self.store.features_before(before)
+        extent = Extent.of(features)
+        split = ordered_split(features, extent, self.by)
+        design = design_matrix(split, names)
+        train, tested = training_rows(design), held_out_rows(design).select(*self.by).distinct()
+
+        def save(table: str, models: DataFrame) -> None:
+            listed = models.withColumn("feature_names", F.lit(list(names)))
+            kept = listed.join(tested, list(self.by), "left_semi")
+            self.store.save(f"models/{self.name}/{table}", kept)
+
+        family = F.when(F.col("penalty") == 0, LINEAR).otherwise(RIDGE)
+        fitted = linear.fit_linear(train, self.by, [0.0, linear.RIDGE_PENALTY])
+        side_by_side(
+            self.store.spark,
+            lambda: save("linear", fitted.withColumn("model", family)),
+            lambda: save("forest", _grow_forests(train, extent, self.by, settings)),
+        )
+        return held_out_rows(split)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Pair each complete feature row, as ``actual``, with each reloaded model of its group."""
+        models, forests = self.load("linear"), self.load("forest")
+        names = saved_feature_names(models)
+        models = models.drop("feature_names")
+        of_models = linear.predict_linear(design_matrix(rows, names), models, self.by, len(names))
+        design = design_matrix(rows, saved_feature_names(forests))
+        of_forests = forest.predict_forests(design, forests.drop("feature_names"), self.by)
+        of_forests = of_forests.withColumn("model", F.lit(FOREST))
+        return of_forests.unionByName(of_models.select(of_forests.columns))
 
 
 def compare_by_ride(
-    store: Warehouse, settings: forest.ForestSettings = forest.RIDE_FOREST
+    store: Warehouse,
+    settings: forest.ForestSettings = forest.RIDE_FOREST,
+    feature_names: Sequence[str] = FEATURES,
+    before: date | None = None,
 ) -> DataFrame:
     """Fit the three families for each ride, note the best, and write and return the scorecard."""
-    pairs = _family_predictions(store, "comparison_by_ride", BY_RIDE, settings)
+    families = Families(store, BY_RIDE)
+    pairs = families.predict(families.fit(settings, feature_names, before))
     scores = scorecard(pairs, ["ride", "model", "n_train"], "baseline_mse")
-    saved = store.save_scorecard("comparison_by_ride", scores.withColumnRenamed("n", "n_test"))
+    saved = store.save_scorecard(families.name, scores.withColumnRenamed("n", "n_test"))
     best = preferred_models(saved.withColumnRenamed("n_test", "n"))
-    store.save("models/comparison_by_ride/preferred", best)
+    store.save(f"models/{families.name}/preferred", best)
     return saved
 
 
-def predict_preferred(store: Warehouse, rows: DataFrame) -> DataFrame:
-    """Add to feature rows the ``model`` that ``compare_by_ride`` found best, and its prediction."""
-    preferred, models, forests = (
-        store.load(f"models/comparison_by_ride/{name}")
-        for name in ("preferred", "linear", "forest")
-    )
-    labelled = rows.join(preferred.select("ride", "model"), "ride", "left")
-    design = design_matrix(labelled)
-    of_models = linear.predict_linear(design, models, ["ride", "model"])
-    of_forests = forest.predict_forests(design.where(F.col("model") == FOREST), forests, BY_RIDE)
-    columns = ["ride", "ts", "prediction"]
-    predictions = of_models.select(columns).union(of_forests.select(columns))
-    return labelled.join(predictions, ["ride", "ts"], "left")
-
-
 def compare_by_slot(
-    store: Warehouse, settings: forest.ForestSettings = forest.SLOT_FOREST
+    store: Warehouse,
+    settings: forest.ForestSettings = forest.SLOT_FOREST,
+    feature_names: Sequence[str] = FEATURES,
+    before: date | None = None,
 ) -> DataFrame:
     """Fit the three families for each ride and time of day, and average their scorecards."""
-    pairs = _family_predictions(store, "comparison_by_slot", BY_SLOT, settings)
+    families = Families(store, BY_SLOT)
+    pairs = families.predict(families.fit(settings, feature_names, before))
     scores = slot_averaged_scorecard(pairs, ["ride", "model"], "baseline_mse")
-    return store.save_scorecard("comparison_by_slot", scores)
+    return store.save_scorecard(families.name, scores)
+
+
+def predict_preferred(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add to feature rows the ``model`` that ``compare_by_ride`` found best, and its prediction."""
+    families = Families(store, BY_RIDE)
+    labelled = rows.join(families.load("preferred").select("ride", "model"), "ride", "left")
+    keys = ["ride", "ts", "model"]
+    return labelled.join(families.predict(rows).select(*keys, "prediction"), keys, "left")
+
+
+def predict_by_slot(store: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add to feature rows the three predictions of their own slot's models, and its ``n_train``.
+
+    A slot without models has ``n_train`` 0. There, and where a feature is null, all three are null.
+    """
+    families = Families(store, BY_SLOT)
+    columns = {"linear_prediction": LINEAR, "ridge_prediction": RIDGE, "forest_prediction": FOREST}
+    each = [
+        F.max(F.when(F.col("model") == family, F.col("prediction"))).alias(name)
+        for name, family in columns.items()
+    ]
+    predictions = families.predict(rows).groupBy("ride", "ts").agg(*each)
+    sizes = families.load("linear").where(F.col("model") == LINEAR).select(*BY_SLOT, "n_train")
+    sized = rows.join(sizes, list(BY_SLOT), "left").fillna({"n_train": 0})
+    return sized.join(predictions, ["ride", "ts"], "left")

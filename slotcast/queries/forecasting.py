@@ -1,14 +1,18 @@
 """Queries that keep the model store and forecast with it or from the series alone."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.models import registry, sarima
+from slotcast.models import forest, registry, sarima
 from slotcast.operators import horizon, target_day, weather
-from slotcast.plans import comparison, prediction, publishing, workflow
+from slotcast.plans import comparison, pooling, prediction, publishing, seasonal, workflow
 from slotcast.queries.dataset import Dataset
 from slotcast.runtime import materialize, side_by_side
-from slotcast.settings import FEATURES, QUICK_BUDGET, TARGET_DAY, Budget, TargetDay
+from slotcast.settings import FEATURES, FULL_BUDGET, PARK_GRID, TARGET_DAY, Budget, TargetDay
+from slotcast.sources.warehouse import Warehouse
 
 
 def _current_models(data: Dataset) -> DataFrame:
@@ -39,7 +43,7 @@ def scaffold_target_day(
     spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
 ) -> DataFrame:
     """The rows of the day to forecast, copied from the latest day before it."""
-    return target_day.scaffold(Dataset(spark, data_dir).history(), target.day)
+    return target_day.scaffold(Dataset(spark, data_dir).recent_history(target.day), target.day)
 
 
 def target_day_features(
@@ -47,23 +51,39 @@ def target_day_features(
 ) -> DataFrame:
     """Store and return the model inputs of a day, from earlier days and its expected weather."""
     data = Dataset(spark, data_dir)
-    table = data.store.day_features
-    table.replace_partitions(target_day.day_inputs(data.history(), target.day, target))
+    table, history = data.store.day_features, data.recent_history(target.day)
+    table.replace_partitions(target_day.day_inputs(history, target.day, target))
     return table.read([target.day]).drop("date")
 
 
-def _predicted_day(data: Dataset, target: TargetDay) -> DataFrame:
+def _store_with_models(data: Dataset) -> Warehouse:
     store, saves = data.store, data.table("ride_models")
     side_by_side(data.spark, data.store_features, lambda: publishing.store_models(store, saves))
+    return store
+
+
+def _predicted_day(data: Dataset, target: TargetDay) -> DataFrame:
+    store = _store_with_models(data)
     return prediction.predict_day(store, store.models.read(), target)
 
 
+def _beside_actuals(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col("actual").isNotNull()).drop("date")
+
+
 def predict_target_day(
     spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
 ) -> DataFrame:
     """Forecast a day from the stored features and models, beside the waits that it really had."""
-    predictions = _predicted_day(Dataset(spark, data_dir), target)
-    return predictions.where(F.col("actual").isNotNull()).drop("date")
+    return _beside_actuals(_predicted_day(Dataset(spark, data_dir), target))
+
+
+def export_day_forecast_csv(
+    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
+) -> DataFrame:
+    """Hand a day's features and predictions over as two dated CSV outputs, and read them back."""
+    store = _store_with_models(Dataset(spark, data_dir))
+    return prediction.export_day(store, store.models.read(), target, f"{store.root}/exports")
 
 
 def target_day_chart_series(
@@ -77,17 +97,38 @@ def target_day_chart_series(
 def predict_with_preferred_models(
     spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
 ) -> DataFrame:
-    """Compare three regressors for each ride, then forecast a day with each ride's best."""
+    """Compare three regressors per ride on earlier days, and forecast a day with the best."""
     store = Dataset(spark, data_dir).store_features()
-    comparison.compare_by_ride(store)
+    comparison.compare_by_ride(store, before=target.day)
     return prediction.predict_day_with_preferred(store, target)
 
 
+def predict_with_slot_models(
+    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
+) -> DataFrame:
+    """Forecast each slot of a day by three regressors that know only that slot's earlier days."""
+    store = Dataset(spark, data_dir).store_features()
+    comparison.Families(store, comparison.BY_SLOT).fit(forest.SLOT_FOREST, before=target.day)
+    return _beside_actuals(prediction.predict_day_by_slot(store, target))
+
+
+def predict_with_pooled_network(
+    spark: SparkSession,
+    data_dir: str,
+    target: TargetDay = TARGET_DAY,
+    budget: Budget = FULL_BUDGET,
+) -> DataFrame:
+    """Train one network for all rides on earlier days, reload it, and forecast a day with it."""
+    store = Dataset(spark, data_dir).store_features()
+    pooling.train_pooled_network(store, store.features_before(target.day), budget)
+    return _beside_actuals(prediction.predict_day_with_pooled(store, target))
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's waits from the newest history, the latest weather bulletin and saved models."""
     data = Dataset(spark, data_dir)
-    models = _current_models(data)
-    return prediction.predict_next_day(data.store, data.history(), models, data.outlook()).select(
+    history, models = data.recent_history(), _current_models(data)
+    return prediction.predict_next_day(data.store, history, models, data.outlook()).select(
         "ride", "ts", "is_closed", *weather.TEMPERATURES, "model_id", "prediction"
     )
 
@@ -95,7 +136,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next seven days' waits, each day's predictions serving as history for the next."""
     data = Dataset(spark, data_dir)
-    return prediction.predict_days_ahead(data.history(), _current_models(data), data.outlook())
+    history, models = data.recent_history(), _current_models(data)
+    return prediction.predict_days_ahead(history, models, data.outlook())
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +166,20 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima.forecast_sarima(Dataset(spark, data_dir).panel())
 
 
+def sarima_forecast_from_store(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] = (sarima.SEASON, PARK_GRID.slots)
+) -> DataFrame:
+    """Seasonal ARIMA fits and forecasts from the stored feature table, for each season length."""
+    store = Dataset(spark, data_dir).store_features()
+    jobs = (partial(seasonal.forecast_from_store, store, season) for season in set(seasons))
+    return reduce(DataFrame.union, side_by_side(spark, *jobs))
+
+
 def readings_to_forecast_workflow(
     spark: SparkSession,
     data_dir: str,
     target: TargetDay = TARGET_DAY,
-    budget: Budget = QUICK_BUDGET,
+    budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
     """Build the features, train the networks and forecast a past day with them, in one run."""
     data = Dataset(spark, data_dir)

@@ -1,5 +1,7 @@
 """Queries that split and scale the feature table, and fit, tune and compare models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from slotcast.models import forest, linear, network, sarima
 from slotcast.operators import scaling, splits
 from slotcast.operators.features import design_matrix, is_complete
 from slotcast.operators.splits import Extent
-from slotcast.plans import comparison, training
+from slotcast.plans import comparison, pooling, selection, training
 from slotcast.plans.comparison import BY_RIDE, BY_SLOT
 from slotcast.queries.dataset import Dataset
-from slotcast.settings import QUICK_BUDGET, Budget
+from slotcast.settings import FULL_BUDGET, Budget
 
 
 def _dated_design(data: Dataset, features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +85,7 @@ def fit_pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     design = scaling.pooled_design(data.reusable_features())
     terms = linear.fit_pooled_ridge(splits.training_rows(design.rows), design.rides)
-    return training.save_pooled_model(data.store, "pooled_ridge", terms, design)
+    return pooling.save_pooled_model(data.store, "pooled_ridge", terms, design)
 
 
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def _default_networks(data: Dataset, budget: Budget) -> tuple[DataFrame, DataFra
 
 
 def fit_network_by_ride(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Train and save an untuned network for each ride, and predict the ride's later waits."""
     design, saved = _default_networks(Dataset(spark, data_dir), budget)
@@ -137,7 +139,7 @@ def fit_network_by_ride(
 
 
 def network_learning_curves(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Each untuned network's validation error after every epoch, to judge how many are needed."""
     _, saved = _default_networks(Dataset(spark, data_dir), budget)
@@ -145,7 +147,7 @@ def network_learning_curves(
 
 
 def search_network_settings(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Try several network settings for each ride, and record every trial's errors."""
     data = Dataset(spark, data_dir)
@@ -158,18 +160,18 @@ def search_network_settings(
 
 
 def train_ride_networks(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Tune, save and score one network per ride, starting from the stored feature table."""
     return training.train_networks(Dataset(spark, data_dir).store_features(), budget)
 
 
 def train_pooled_network(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Tune, save and score one network for all rides, with an indicator input for each."""
     data = Dataset(spark, data_dir)
-    return training.train_pooled_network(data.store, data.reusable_features(), budget)
+    return pooling.train_pooled_network(data.store, data.reusable_features(), budget)
 
 
 def compare_models_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +184,17 @@ def compare_models_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_by_slot(Dataset(spark, data_dir).store_features())
 
 
+def train_on_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    feature_names: Sequence[str] = selection.WITHOUT_CLOSED_FLAG,
+    budget: Budget = FULL_BUDGET,
+) -> DataFrame:
+    """Each ride's four models on chosen inputs; by default without the flag that leaks the wait."""
+    store = Dataset(spark, data_dir).store_features()
+    return selection.train_on_features(store, feature_names, budget)
+
+
 def fit_sarima_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal ARIMA coefficients of each ride's wait series."""
     return sarima.fit_sarima(Dataset(spark, data_dir).panel())

@@ -113,5 +113,3 @@ PARK_GRID = Grid()
 LIVE_HOURS = LiveHours()
 TARGET_DAY = TargetDay()
 FULL_BUDGET = Budget()
-# Enough for a first look at the data; the ready-made queries use it unless told otherwise.
-QUICK_BUDGET = Budget(trials=2, epochs=2)

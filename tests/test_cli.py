@@ -35,6 +35,15 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     assert (at_ten.max_temp, at_ten.lag_1d, at_ten.lag_28d, at_ten.avg_7d) == (55, 5, 10, 20)
     assert at_ten.prediction is not None and at_ten.actual is None
 
+    run("export-day", "--models", "imported", "--day", "2025-02-10", "--output", tmp_path / "out")
+    assert len(list((tmp_path / "out").glob("*_20250210.csv/_SUCCESS"))) == 2
+    run("sarima", "--season", 143, "--steps", 3)
+    assert store.load("sarima/forecasts/season=143").count() == 3
+    run("compare", "--features", "lag_7d", "--max-depth", 2, "--before", "2025-02-10")
+    run("predict", "--models", "preferred", "--day", "2025-02-10")
+    [chart] = spark.read.parquet(f"{store.root}/charts").where("date = '2025-02-10'").collect()
+    assert chart.predictions == pytest.approx(chart.actuals, abs=1e-9)
+
 
 def test_jobs_on_a_kept_store_agree_with_the_queries(spark, store, awkward_tables):
     def run(command: str, *arguments: str, **tables: str) -> None:

@@ -1,8 +1,11 @@
 """Jobs that measure their input before they start also cope with there being none."""
 
+from functools import partial
+
 import pytest
 
 from slotcast.queries import evaluation, forecasting, ingest, live, panel, training
+from slotcast.settings import Budget
 from slotcast.sources.inputs import SCHEMAS
 from tests.awkward_park import write_rows
 
@@ -14,11 +17,15 @@ from tests.awkward_park import write_rows
         panel.refresh_feature_table,
         training.split_by_fraction,
         training.fit_pooled_ridge,
-        training.train_pooled_network,
+        partial(forecasting.predict_with_pooled_network, budget=Budget(trials=2, epochs=1)),
+        training.train_on_chosen_features,
+        forecasting.export_day_forecast_csv,
         forecasting.forecast_week_ahead,
         forecasting.readings_to_forecast_workflow,
         evaluation.forecast_scorecard,
+        evaluation.latest_day_baselines,
         live.monitor_live_waits,
+        live.fill_panel_from_live_archive,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, query):

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 from tests.test_linear_models import ordered_fit
 
 
-def exhaustive_tree(inputs, waits, rows, depth: int) -> np.ndarray:
+def exhaustive_tree(inputs, waits, rows, depth: int, min_leaf: int) -> np.ndarray:
     """The fitted value of each of ``rows``, trying every split of every feature."""
 
     def squared_error(some) -> float:
@@ -20,25 +20,30 @@ def exhaustive_tree(inputs, waits, rows, depth: int) -> np.ndarray:
 
     fitted = np.full(len(rows), waits[rows].mean())
     sides = [column <= value for column in inputs[rows].T for value in np.unique(column)[:-1]]
+    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= min_leaf]
     if depth and sides:
         left = min(sides, key=lambda side: squared_error(rows[side]) + squared_error(rows[~side]))
         for side in (left, ~left):
-            fitted[side] = exhaustive_tree(inputs, waits, rows[side], depth - 1)
+            fitted[side] = exhaustive_tree(inputs, waits, rows[side], depth - 1, min_leaf)
     return fitted
 
 
-@pytest.mark.parametrize("depth", [0, 1, 4])
-def test_a_tree_equals_an_exhaustive_search_on_its_bootstrap_sample(depth):
-    random = np.random.default_rng(depth)
+@pytest.mark.parametrize(("depth", "min_leaf"), [(0, 1), (1, 1), (4, 1), (None, 1), (None, 7)])
+def test_a_tree_equals_an_exhaustive_search_on_its_bootstrap_sample(depth, min_leaf):
+    random = np.random.default_rng(depth or 0)
     inputs = np.column_stack([random.integers(0, 9, (300, 3)), np.ones(300)])
     waits = inputs[:, 0] * inputs[:, 1] + random.normal(size=300)
-    settings = forest.ForestSettings(trees=1, max_depth=depth)
+    settings = forest.ForestSettings(trees=1, max_depth=depth, min_leaf=min_leaf)
     [tree] = forest.grow_batches(inputs, waits, settings, lane=0, lanes=1)
     sample = np.random.default_rng([settings.seed, 0]).integers(300, size=300)
-    expected = exhaustive_tree(inputs, waits, sample, depth)
+    expected = exhaustive_tree(inputs, waits, sample, 300 if depth is None else depth, min_leaf)
     np.testing.assert_allclose(forest.sum_of_trees(tree, inputs[sample]), expected, atol=1e-9)
 
 
+def test_trees_have_no_depth_limit_unless_asked():
+    assert forest.RIDE_FOREST.max_depth is forest.SLOT_FOREST.max_depth is None
+
+
 def test_a_single_row_gives_trees_that_repeat_it():
     [batch] = forest.grow_batches(np.ones((1, 3)), np.array([7.0]), forest.RIDE_FOREST, 0, 1)
     assert forest.sum_of_trees(batch, np.zeros((2, 3))).tolist() == [700, 700]

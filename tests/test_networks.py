@@ -1,6 +1,8 @@
 """Networks learn, their searches are sound and repeatable, and training can be resumed."""
 
+from inspect import isfunction, signature
 from itertools import islice, pairwise
+from shutil import copytree
 
 import numpy as np
 import pytest
@@ -9,15 +11,56 @@ from pyspark.sql import functions as F
 from slotcast.models import network, perceptron, pooled_network
 from slotcast.plans import training as jobs
 from slotcast.plans import workflow
-from slotcast.queries import training
+from slotcast.queries import forecasting, training
 from slotcast.queries.dataset import Dataset
+from slotcast.queries.forecasting_sql import TARGET_DAY_FEATURES
 from slotcast.settings import FEATURES, Budget
 from slotcast.sources.warehouse import Warehouse
 from tests.awkward_park import LOOP
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 from tests.interrupting import Stopped, stop_at
 
-TINY = Budget(trials=2, epochs=1)
+TINY, SMALL = Budget(trials=2, epochs=1), Budget(trials=2, epochs=2)
+
+
+def saved_network_applied(saved, rows) -> np.ndarray:
+    spread = np.subtract(saved.scale_max, saved.scale_min)
+    inputs = (rows[saved.feature_names].to_numpy() - saved.scale_min) / np.where(spread, spread, 1)
+    return perceptron.forward(inputs, np.array(saved.weights), saved.shape)
+
+
+def test_every_query_trains_on_the_full_budget_unless_told_otherwise():
+    queries = [*vars(training).values(), *vars(forecasting).values()]
+    parameters = [signature(query).parameters for query in queries if isfunction(query)]
+    defaults = [each["budget"].default for each in parameters if {"spark", "budget"} <= set(each)]
+    assert defaults == [Budget(trials=30, epochs=50)] * 8
+
+
+def test_dropout_silences_its_share_of_units_and_rescales_the_rest():
+    rows, settings = np.zeros((4000, 3)), {"dropout": 0.3, "batch_size": 50}
+    batches = perceptron._batches(rows, rows, [3, 8, 8, 1], settings, np.random.default_rng(0))
+    masks = np.concatenate([masks for *_, masks in batches], axis=1)
+    assert masks.shape == (2, 4000, 8) and np.unique(masks) == pytest.approx([0, 1 / 0.7])
+    np.testing.assert_allclose((masks == 0).mean(axis=1), 0.3, atol=0.03)
+
+
+def test_the_gradient_passes_through_the_dropout_masks():
+    random, shape = np.random.default_rng(0), [3, 4, 4, 1]
+    inputs, targets = random.normal(size=(8, 3)), random.normal(size=(8, 1))
+    masks, weights = random.choice([0.0, 2.0], (2, 8, 4)), random.normal(size=41)
+
+    def loss(weights: np.ndarray) -> float:
+        *hidden, (last, bias) = perceptron._layers(weights, shape)
+        signal = inputs
+        for (matrix, biases), mask in zip(hidden, masks, strict=True):
+            signal = np.maximum(signal @ matrix + biases, 0) * mask
+        return np.mean((signal @ last + bias - targets) ** 2)
+
+    gradient = np.zeros_like(weights)
+    layers, slopes = (perceptron._layers(each, shape) for each in (weights, gradient))
+    perceptron._backpropagate(layers, slopes, inputs, targets, masks)
+    expected = [(loss(weights + by) - loss(weights - by)) / 2e-6 for by in 1e-6 * np.eye(41)]
+    np.testing.assert_allclose(gradient, expected, atol=1e-5)
 
 
 def test_training_takes_adam_steps_along_the_true_gradient():
@@ -52,7 +95,7 @@ def test_proposals_differ_and_cover_their_ranges(spark):
 
 
 def test_untuned_networks_beat_the_mean(spark, supplied_tables):
-    rows = training.fit_network_by_ride(spark, supplied_tables).toPandas()
+    rows = training.fit_network_by_ride(spark, supplied_tables, SMALL).toPandas()
     assert np.isfinite(rows.prediction).all() and not rows.duplicated(["ride", "ts"]).any()
     errors = {name: ((rows[name] - rows.actual) ** 2).sum() for name in ("prediction", "baseline")}
     assert errors["prediction"] < 0.8 * errors["baseline"]
@@ -60,7 +103,7 @@ def test_untuned_networks_beat_the_mean(spark, supplied_tables):
 
 @pytest.mark.parametrize("query", [training.train_ride_networks, training.train_pooled_network])
 def test_tuned_networks_beat_the_mean(spark, supplied_tables, query):
-    scores = query(spark, supplied_tables).toPandas()
+    scores = query(spark, supplied_tables, SMALL).toPandas()
     assert len(scores) and scores.ride.is_unique and scores.notna().all(axis=None)
     assert scores.mse.sum() < 0.8 * scores.baseline_mse.sum()
 
@@ -83,12 +126,35 @@ def test_the_saved_network_has_the_settings_and_error_of_the_best_trial(
     for saved in trained[0].networks.read().collect():
         assert all(saved[name] == best[name][saved.ride] for name in network.SETTINGS)
         assert saved.shape == [14, *[saved.units] * saved.layers, 1]
-        rows, spread = test[test.ride == saved.ride], np.subtract(saved.scale_max, saved.scale_min)
-        inputs = (rows[list(FEATURES)].to_numpy() - saved.scale_min) / np.where(spread, spread, 1)
-        misses = perceptron.forward(inputs, np.array(saved.weights), saved.shape) - rows.wait
+        rows = test[test.ride == saved.ride]
+        misses = saved_network_applied(saved, rows) - rows.wait
         assert misses.abs().mean() == pytest.approx(best.test_mae[saved.ride])
 
 
+def test_the_workflow_predicts_with_the_saved_weights(awkward_tables, trained):
+    store, forecast = trained[0], trained[1].to_pandas().sort_values("ts")
+    inputs = run_sql(awkward_tables, TARGET_DAY_FEATURES).to_pandas().sort_values("ts")
+    for saved in store.networks.read().collect():
+        expected = saved_network_applied(saved, inputs[inputs.ride == saved.ride])
+        np.testing.assert_allclose(forecast[forecast.ride == saved.ride].prediction, expected)
+
+
+def test_a_finished_workflow_is_never_mistaken_for_a_later_one(
+    spark, store, awkward_tables, trained
+):
+    lines, weather = map(Dataset(spark, awkward_tables).table, ["wait_readings", "daily_weather"])
+    first = trained[1]
+    copytree(trained[0].root, store.root)
+    longer = workflow.run_workflow(store, lines, weather, budget=SMALL).toArrow()
+    assert set(longer["epochs"].to_pylist()) == {2}
+    assert_rows(workflow.run_workflow(store, lines, weather, budget=TINY), first, slack=0)
+
+    doubled = lines.withColumn("wait_time", 2 * lines.wait_time)
+    rerun = workflow.run_workflow(store, doubled, weather, budget=TINY).toPandas()
+    assert rerun.actual.sum() == 2 * first.to_pandas().actual.sum()
+    assert rerun.prediction.sum() != pytest.approx(first.to_pandas().prediction.sum())
+
+
 def test_a_stopped_workflow_resumes_at_its_first_unfinished_stage(
     spark, store, awkward_tables, trained, monkeypatch
 ):
@@ -145,6 +211,17 @@ def test_the_pooled_network_learns_each_ride_from_its_indicator_across_shards(sp
     assert ((scored.prediction - scored.wait) ** 2).mean() < 0.1 * scored.wait.var()
 
 
+def test_copies_of_a_network_are_averaged_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(pooled_network, "_CHUNKS_HELD", 2)
+    weights = np.random.default_rng(0).normal(size=(6, 10_000))
+    copies = [(0, place % 2, place + 1, each.tolist()) for place, each in enumerate(weights)]
+    schema = "trial int, part int, rows bigint, weights array<double>"
+    averages = pooled_network.average_copies(spark.createDataFrame(copies, schema).coalesce(2))
+    for part, row in enumerate(sorted(averages.collect())):
+        expected = np.average(weights[part::2], axis=0, weights=range(part + 1, 7, 2))
+        np.testing.assert_allclose(row.averaged, expected, atol=1e-6)
+
+
 def test_learning_curves_have_a_point_for_every_epoch(spark, awkward_tables):
     curves = training.network_learning_curves(spark, awkward_tables, Budget(epochs=3)).toPandas()
     for _, curve in curves.groupby("ride"):

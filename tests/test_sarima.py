@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from slotcast.models import sarima
+from slotcast.plans.seasonal import forecast_from_store
 from slotcast.queries import forecasting, panel_sql, training
 from slotcast.settings import Grid
 from tests.awkward_park import LOOP, OWL
@@ -102,3 +103,52 @@ def test_planted_coefficients_are_recovered_within_their_standard_errors(spark):
     assert fit.log_likelihood == pytest.approx(np.log(density).sum())
     assert 10 - 2 * fit.log_likelihood == fit.aic < fit.hqic < fit.bic
     assert min(fit.ljung_box_p, fit.jarque_bera_p, fit.heteroskedasticity_p) > 0.01
+
+
+def diagnosis(residuals: np.ndarray) -> dict:
+    """With all coefficients 0, the residuals are the series itself."""
+    return sarima._diagnose(residuals, sarima._Candidate.of(residuals, 12, np.zeros(4)))
+
+
+@pytest.mark.parametrize(
+    ("test", "spoil"),
+    [
+        ("ljung_box", lambda noise: noise + 0.3 * np.roll(noise, 1)),
+        ("jarque_bera", lambda noise: noise + 0.15 * noise**2),
+        ("heteroskedasticity", lambda noise: noise * np.linspace(1, 1.3, len(noise))),
+    ],
+)
+def test_each_residual_test_rejects_its_own_fault_and_no_other(test, spoil):
+    found = diagnosis(spoil(np.random.default_rng(3).normal(size=6000)))
+    tests = ("ljung_box", "jarque_bera", "heteroskedasticity")
+    assert [name for name in tests if found[f"{name}_p"] < 1e-4] == [test]
+
+
+def test_residual_statistics_worked_by_hand():
+    found = diagnosis(np.array([1.0, 1, 1, 1, 1, 7]))
+    skew, kurtosis, lag_one = 20 / 5**1.5, 105 / 25, -1 / 30
+    assert (found["skew"], found["kurtosis"]) == pytest.approx((skew, kurtosis))
+    assert found["jarque_bera"] == pytest.approx(skew**2 + (kurtosis - 3) ** 2 / 4)
+    assert found["ljung_box"] == pytest.approx(6 * 8 * lag_one**2 / 5)
+    assert found["heteroskedasticity"] == pytest.approx(50 / 2)
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(monkeypatch):
+    monkeypatch.setattr(sarima, "_MOST_STEPS", 1)
+    shocks = np.random.default_rng(3).normal(0, 2, 600).tolist()
+    with pytest.raises(ArithmeticError, match="converge"):
+        sarima._fit(np.array(run_equation([0.0] * 12, PLANTED, 12, shocks)[1]), 12)
+
+
+def test_stored_waits_are_forecast_and_kept_by_season(store, stored_features, expected_features):
+    store.features.overwrite(stored_features)
+    forecast_from_store(store, season=144, steps=2)
+    forecast_from_store(store, season=143, steps=5)
+    rows = forecast_from_store(store, season=143).toPandas().sort_values("step")
+    waits = expected_features[expected_features.ride == LOOP].wait.tolist()
+    loop = rows[rows.ride == LOOP]
+    residuals, expected = run_equation(waits, coefficients_of(loop.iloc[0]), 143, [0.0] * 288)
+    np.testing.assert_allclose(loop.forecast, expected, atol=1e-8)
+    np.testing.assert_allclose(loop.sigma2, np.mean(np.square(residuals)))
+    kept = store.spark.read.parquet(f"{store.root}/sarima/forecasts").groupBy("season").count()
+    assert dict(kept.collect()) == {143: 4 * 288, 144: 4 * 2}
