@@ -17,8 +17,9 @@ CHROME_WORDS = frozenset(
 )
 # These mark the top of the site outside an article, and the headline within one.
 HEADER_WORDS = frozenset("head header".split())
-# Words in classes and ids that suggest the article itself.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words in the classes and ids of the article's container, and of a region around it.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+REGION_WORDS = frozenset("content main".split())
 
 # Phrases that are typical of notices.
 _NOTICE = re.compile(
@@ -28,7 +29,9 @@ _NOTICE = re.compile(
 _NOTICE_CHARS = 300
 _LANDMARK_TAGS = CHROME_TAGS | {"article", "header", "main"}
 _GROUPING_TAGS = _LANDMARK_TAGS | {"body", "center", "div", "section", "td"}
-_ARTICLE, _MAIN, _SUGGESTED = 3, 2, 1
+# Claims to hold the article, the most exact first, and the share of the prose that each must cover.
+_ARTICLE_TAG, _ARTICLE_NAME, _MAIN_TAG, _REGION_NAME = 4, 3, 2, 1
+_NEEDED_SHARE = {_ARTICLE_TAG: 0.25, _ARTICLE_NAME: 0.6, _MAIN_TAG: 0.25, _REGION_NAME: 0.4}
 
 
 class _Ancestry(NamedTuple):
@@ -56,9 +59,8 @@ def block_features(
     headline = next((place for place, block in enumerate(blocks) if block.tag == "h1"), -1)
     prefix = "marked " if claim else "plain "
     rows = []
-    for place, block in enumerate(blocks):
+    for place, (block, zone) in enumerate(zip(blocks, _zones(blocks, ancestry, claim))):
         above, text = ancestry[block.element], block.text
-        zone = "chrome" if above.chrome else "content" if above.claim >= claim else "outside"
         names = [
             f"zone={zone}",
             f"tag={_seen_as(block.tag, landmarks)}",
@@ -101,24 +103,28 @@ def _ancestries(
         if not names and tag not in BLOCK_TAGS:
             found[element] = above
             continue
-        claim = _claim(tag, names)
-        header = (tag == "header" or bool(names & HEADER_WORDS)) and not (above.claim or claim)
+        claim = max(above.claim, _claim(tag, names))
+        header = (tag == "header" or bool(names & HEADER_WORDS)) and claim <= _REGION_NAME
         chrome = header or tag in CHROME_TAGS or bool(names & CHROME_WORDS)
         found[element] = _Ancestry(
             above.tags | {tag} if tag in BLOCK_TAGS else above.tags,
             names or above.names,
             above.chrome or (chrome and element not in wrappers),
-            max(above.claim, claim),
+            claim,
             element if element.tag in _GROUPING_TAGS else above.group,
         )
     return found
 
 
 def _claim(tag: str, names: frozenset[str]) -> int:
-    """How firmly an element claims to hold the article."""
+    """How exactly an element claims to hold the article."""
     if tag == "article":
-        return _ARTICLE
-    return _MAIN if tag == "main" else _SUGGESTED if names & CONTENT_WORDS else 0
+        return _ARTICLE_TAG
+    if tag not in _GROUPING_TAGS:
+        return 0
+    if names & ARTICLE_WORDS:
+        return _ARTICLE_NAME
+    return _MAIN_TAG if tag == "main" else _REGION_NAME if names & REGION_WORDS else 0
 
 
 def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
@@ -138,18 +144,35 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
 
 
 def _article_claim(blocks: list[Block], ancestry: dict[Element, _Ancestry]) -> int:
-    """The firmest claim that covers the headline or a quarter of the prose; 0 if there is none."""
-    prose, headline = [0.0] * (_ARTICLE + 1), 0
+    """The most exact claim that covers enough of the prose; 0 if there is none.
+
+    A tag that holds the headline is believed however little it covers.
+    """
+    prose, headline = [0.0] * (_ARTICLE_TAG + 1), 0
     for block in blocks:
         if not (above := ancestry[block.element]).chrome:
             prose[above.claim] += _prose(block)
             headline = max(headline, above.claim * (block.tag == "h1"))
-    for claim in (_ARTICLE, _MAIN, _SUGGESTED):
-        if 4 * sum(prose[claim:]) > sum(prose) or headline >= claim > _SUGGESTED:
+    for claim, share in _NEEDED_SHARE.items():
+        believed = headline == claim and claim in (_ARTICLE_TAG, _MAIN_TAG)
+        if believed or sum(prose[claim:]) > share * sum(prose):
             return claim
     return 0
 
 
+def _zones(blocks: list[Block], ancestry: dict[Element, _Ancestry], claim: int) -> list[str]:
+    """Where each block lies. A headline just above the article's container belongs to it."""
+    zones = [
+        "chrome" if above.chrome else "content" if above.claim >= claim else "outside"
+        for above in (ancestry[block.element] for block in blocks)
+    ]
+    first = zones.index("content") if "content" in zones else 0
+    is_headed = first and blocks[first - 1].tag == "h1" and blocks[first].tag != "h1"
+    if is_headed and zones[first - 1] == "outside":
+        zones[first - 1] = "content"
+    return zones
+
+
 def _in_core(
     blocks: list[Block], elements: list[Element], ancestry: dict[Element, _Ancestry]
 ) -> dict[Element, bool]:

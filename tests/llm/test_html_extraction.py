@@ -28,6 +28,18 @@ LAYOUTS = {
         "<p><a href=/next>Read more</a></p></div><div class=sidebar><p>{x}</p></div></div>"
         "<div id=comments><p>{x}</p></div><p hidden>{x}</p>"
     ),
+    "headline above the container": (
+        "<div class=main-wrap><header><p>{x}</p></header><h1 class=post-title>{0}</h1>"
+        "<div class=entry><p class=article-lead>{1}</p><p>{2}</p><pre>{3}</pre></div>"
+        "<div><p>{x}</p></div></div>"
+    ),
+    "meaningless names": (
+        "<div class=q1>{links}</div><div class=zz>We use cookies. {x}</div><div class=k7>"
+        "<div class=b2><h1>{0}</h1><p>{1}</p><ol><li>{2}</li></ol><p>{3}</p></div>"
+        "<div class=c9><h3>More</h3><p>{x}</p>{links}</div></div>"
+        "<div class=u4><div><b>someone</b><p>{x}</p></div><div><b>other</b><p>{x}</p></div></div>"
+    ),
+    "bare": "<h1>{0}</h1>{1}<p>{2}<p>{3}",
     "anonymous divs": (
         "<div>{links}</div><div><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div>"
         "<div>&copy; 2020 Somebody</div>"
