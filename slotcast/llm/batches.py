@@ -54,6 +54,7 @@ def append_columns(
     schema: str,
     start_task: Callable[[], Kernel],
     keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Return the columns ``keep`` of every row (by default all), then those of ``schema``.
 
@@ -73,7 +74,7 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = start_task()
-        for piece in slices(batches, f"_{read[0]}"):
+        for piece in slices(batches, f"_{read[0]}", slice_bytes):
             values = kernel(*(piece.column(f"_{place}") for place in read))
             carried = [piece.column(f"_{place}") for place in kept]
             yield pa.record_batch([*carried, *map(pa.array, values, types)], names=result.names)

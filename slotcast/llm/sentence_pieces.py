@@ -8,7 +8,6 @@ linear time, and gives the ids of the sentencepiece library, which here only rea
 """
 
 import codecs
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,7 +21,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from slotcast.llm.batches import append_columns
+from slotcast.llm.batches import append_columns, utf8
 
 # The sign that stands for a space within pieces.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -30,6 +29,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 MEMO_ENTRIES = 500_000
 
 _MEMO_WORD_CHARS = 64
+# Python looks only at a slice's distinct words, which are a small share of so large a one.
+_SLICE_BYTES = 8 << 20
 _PROBE = "  Tokenising\tinternationalisation:  ﬁve ＷＩＤＥ 1234 \N{TEST TUBE}\n "
 _BYTE_BY_BYTE = "sentencepiece-replace"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -72,6 +73,15 @@ class Vocabulary:
         return Encoder(self, marks=False).encode(pa.array(probes)).tolist() == model.encode(probes)
 
 
+def _parted_byte_pairs(vocabulary: Vocabulary) -> np.ndarray:
+    """Which pairs of bytes occur in no piece or character. Text encodes separately either side."""
+    parted = np.ones((256, 256), bool)
+    parted[:, 0x80:0xC0] = False
+    for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
+        parted[pair] = False
+    return parted.ravel()
+
+
 class _Memo(dict):
     """A bounded cache whose hits cost a plain lookup."""
 
@@ -105,21 +115,32 @@ class Encoder:
         self._shorter = _Memo(self._longest_proper_prefix)
         self._compatible = _Memo(lambda pair: self._merge("".join(pair)) == [*filter(None, pair)])
         self._words = _Memo(self._encode_word)
-        # If no piece reaches across a line break or the start of a word, words encode separately.
-        word = re.compile(r" *[^ \n]+| +|\n")
-        separable = all(map(word.fullmatch, vocabulary.ids))
-        self._split = word.findall if separable else lambda text: [text]
+        self._parted = _parted_byte_pairs(vocabulary)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null is empty."""
-        (begin, end), lookup = self._marks, self._words.__getitem__
-        rows = []
-        for text in texts.to_pylist():
-            words = self._split(" " + text.replace(SPACE_MARK, " ")) if text else ()
-            rows.append(begin + b"".join(map(lookup, words)) + end)
+        words, first_words = self._split(texts)
+        words = words.dictionary_encode()
+        known = map(self._words.__getitem__, words.dictionary.to_pylist())
+        _, ends, packed = pa.array(list(known), pa.large_binary()).take(words.indices).buffers()
+        bounds = pairwise(np.frombuffer(ends, np.int64, len(words) + 1)[first_words].tolist())
+        (begin, end), packed = self._marks, memoryview(packed)
+        rows = [b"".join([begin, packed[start:stop], end]) for start, stop in bounds]
         offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<i4"))
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut the texts wherever no piece can span; return these *words* and each text's first."""
+        spaced = [text and b" " + text.replace(SPACE_MARK.encode(), b" ") for text in utf8(texts)]
+        data, text_bounds = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+        values, is_bound = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = self._parted[values[:-1].astype(np.uint16) << 8 | values[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = map(pa.py_buffer, (bounds, data))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+        return words, np.searchsorted(bounds, text_bounds)
+
     def _encode_word(self, word: str) -> bytes:
         packed, spell = self._packed, self._packed_bytes.__getitem__
         return b"".join(
@@ -219,7 +240,8 @@ def with_piece_ids(
 
         return encode
 
-    return append_columns(docs, [text], "ids array<int>, n_tokens long", start_task, keep)
+    schema = "ids array<int>, n_tokens long"
+    return append_columns(docs, [text], schema, start_task, keep, _SLICE_BYTES)
 
 
 def with_decoded_text(
@@ -255,4 +277,5 @@ def with_round_trip(
 
         return round_trip
 
-    return append_columns(docs, [text], "packed_ids binary, decoded string", start_task, keep)
+    schema = "packed_ids binary, decoded string"
+    return append_columns(docs, [text], schema, start_task, keep, _SLICE_BYTES)
