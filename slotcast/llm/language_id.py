@@ -5,6 +5,7 @@ n-grams. A machine that sees only two related languages spends all its weight on
 apart, instead of on what sets both off from the rest.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -24,7 +25,7 @@ UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
 # A machine is 128 KB, so this keeps the model within 128 MB.
 MAX_MACHINES = 1024
-# ISO 639-1 codes by family. Languages that are not listed form one family of their own.
+# ISO 639-1 codes by family. A language that is not listed is placed by its n-grams.
 FAMILIES = {
     "baltic": "lt lv",
     "celtic": "br cy ga gd",
@@ -50,6 +51,8 @@ _CHUNK_CHARS = 1 << 20
 _EXCERPT_WORDS = (2, 8)
 # How fast confidence grows with the margin: a text on the margin itself gets 0.99.
 _SHARPNESS = 5.0
+# Languages whose mean feature vectors have at least this cosine count as related.
+_KINSHIP = 0.75
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -104,11 +107,7 @@ class LanguageModel:
         sample = balanced_sample(given, "lang", "key", max_examples)
         sample = store(sample.where(F.col("text").rlike(r"\p{L}")))
 
-        family_of = {code: family for family, codes in families.items() for code in codes.split()}
-        members: dict[str, list[str]] = {}
-        for (code,) in sorted(sample.select("lang").distinct().collect()):
-            base = code.lower().replace("_", "-").partition("-")[0]
-            members.setdefault(family_of.get(code, family_of.get(base, "other")), []).append(code)
+        members = _family_members(sample, families)
         names = sorted(members)
         fields = [[members[name] for name in names]]
         fields += [[[code] for code in members[name]] for name in names]
@@ -184,6 +183,37 @@ def train_svm(
     return weights
 
 
+def _family_members(sample: DataFrame, families: Mapping[str, str]) -> dict[str, list[str]]:
+    """The sample's languages by family. An unlisted one joins its closest kin, or founds one."""
+    listed = {code: family for family, codes in families.items() for code in codes.split()}
+    codes, family_of = sorted(row.lang for row in sample.select("lang").distinct().collect()), {}
+    for code in codes:
+        if family := listed.get(code) or listed.get(re.split("[-_]", code.lower())[0]):
+            family_of[code] = family
+    unlisted = [code for code in codes if code not in family_of]
+    profiles = _profiles(sample) if unlisted else {}
+    for code in unlisted:
+        kin = [(profiles[code] @ profiles[other], family) for other, family in family_of.items()]
+        family_of[code] = max([(_KINSHIP, f"like {code}"), *kin])[1]
+    members: dict[str, list[str]] = {}
+    for code in codes:
+        members.setdefault(family_of[code], []).append(code)
+    return members
+
+
+def _profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The direction of each language's mean feature vector."""
+
+    def average(examples: pa.Table) -> pa.Table:
+        total = np.zeros(1 << _FEATURE_BITS)
+        for places, values in map(_vector, _words(examples["text"])):
+            total[places] += values
+        return pa.table({"lang": examples["lang"][:1], "mean": [total / np.linalg.norm(total)]})
+
+    means = sample.groupBy("lang").applyInArrow(average, "lang string, mean array<double>")
+    return {code.as_py(): mean.values.to_numpy() for code, mean in zip(*means.toArrow().columns)}
+
+
 def _train_tournaments(
     sample: DataFrame, fields: list[list[list[str]]], cost: float
 ) -> list[np.ndarray]:

@@ -22,6 +22,7 @@ LANGUAGES = {
     "nb-NO": [*NORTH, "øye"],
     "es": [*SOUTH, "ción"],
     "pt": [*SOUTH, "ção"],
+    "dialect": [*SOUTH, "zzio"],
     "unlisted": "да не мы вы".split(),
 }
 LABELLED = "doc_id long, text string, lang string"
@@ -57,11 +58,11 @@ def test_a_circle_of_wins_goes_to_the_narrowest_loss():
 
 def test_languages_meet_only_within_their_family(model):
     assert {name: list(each.classes) for name, each in model.languages.items()} == {
+        "like unlisted": ["unlisted"],
         "north germanic": ["da", "nb-NO", "sv"],
-        "other": ["unlisted"],
-        "romance": ["es", "pt"],
+        "romance": ["dialect", "es", "pt"],
     }
-    assert [each.weights.shape[1] for each in model.languages.values()] == [3, 0, 1]
+    assert [each.weights.shape[1] for each in model.languages.values()] == [0, 3, 3]
 
 
 def test_close_languages_are_told_apart(spark, model):
