@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import finite_or_null
 from slotcast.functions.times import parse_timestamp, round_to_slot
+from slotcast.runtime import materialize
 from slotcast.settings import PARK_GRID, Grid
 
 # Lines that agree in these columns are one reading, whichever file they came from.
@@ -33,6 +34,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("reason").isNotNull()).drop("read_at", "wait")
 
 
+def mark_rejects(lines: DataFrame) -> DataFrame:
+    """``check_lines``, with each unusable line and its reason also in the struct ``rejected``."""
+    checked = check_lines(lines)
+    as_it_came = F.struct(*checked.drop("read_at", "wait").columns)
+    return checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), as_it_came))
+
+
 def with_slot(readings: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Add ``ts``: the slot nearest to ``read_at``, which may lie in the next day."""
     return readings.withColumn("ts", round_to_slot(F.col("read_at"), grid.step))
@@ -52,6 +60,14 @@ def distinct_readings(lines: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     return with_slot(usable_readings(lines).select(*IDENTITY).distinct(), grid).select(*READING)
 
 
+def sift_lines(lines: DataFrame, grid: Grid = PARK_GRID) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the ``distinct_readings`` and each rejected line with its count ``n_lines``."""
+    alike = mark_rejects(lines).groupBy(*IDENTITY, "rejected")
+    counted, usable = materialize(alike.agg(F.count("*").alias("n_lines"))), F.isnull("rejected")
+    readings = with_slot(counted.where(usable), grid).select(*READING)
+    return readings, counted.where(~usable).select("rejected.*", "n_lines")
+
+
 def collapse_slots(readings: DataFrame, *also_by: str) -> DataFrame:
     """The largest and smallest wait of each ride and slot; a null wait counts as closed."""
     wait = F.coalesce("wait", F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators import panel
 from slotcast.operators.features import feature_days, feature_rows, is_complete
-from slotcast.operators.readings import check_lines
+from slotcast.operators.readings import mark_rejects
 from slotcast.operators.weather import daily_weather, rejected_weather
 from slotcast.runtime import LONG_TASKS_PER_CORE, materialize, side_by_side, task_count
 from slotcast.settings import WARM_UP_UNTIL
@@ -35,10 +35,7 @@ def arranged_features(days: DataFrame, layout: Layout) -> DataFrame:
 def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """In one pass, the panel blocks of the usable lines, and each rejected line with its count."""
     require_columns(lines, LINE_COLUMNS, "the readings")
-    checked = check_lines(lines)
-    as_it_came = F.struct(*checked.drop("read_at", "wait").columns)
-    marked = checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), as_it_came))
-    blocks = materialize(panel.to_blocks(marked, apart_by=["rejected"]))
+    blocks = materialize(panel.to_blocks(mark_rejects(lines), apart_by=["rejected"]))
     usable = F.col("rejected").isNull()
     rejected = blocks.where(~usable).select("rejected.*", "n_lines")
     return blocks.where(usable).drop("rejected", "n_lines"), rejected

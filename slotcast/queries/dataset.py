@@ -5,13 +5,16 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.operators import features, panel, readings, weather
 from slotcast.operators.scorecards import current_forecasts, forecast_rows
+from slotcast.operators.splits import Extent
 from slotcast.operators.target_day import History
 from slotcast.operators.watch_list import watched_pages
 from slotcast.plans.processing import build_features
-from slotcast.runtime import checkpoint, scratch_folder
+from slotcast.runtime import checkpoint, materialize, scratch_folder
+from slotcast.settings import WARM_UP_UNTIL
 from slotcast.sources.csv_files import unpack_downloads
 from slotcast.sources.inputs import read_input
 from slotcast.sources.warehouse import Warehouse
@@ -57,6 +60,15 @@ class Dataset:
         """The rows of the feature table, computed on the fly."""
         return features.feature_rows(features.feature_days(self.panel(), self.weather()))
 
+    def measured_features(self) -> tuple[DataFrame, Extent]:
+        """The same rows with their extent, which the readings and the weather tell beforehand."""
+        blocks, daily = materialize(panel.to_blocks(self.readings())), self.weather()
+        *span, rides = blocks.agg(F.min("date"), F.max("date"), F.count_distinct("ride")).first()
+        covered = F.col("date").between(*span) & (F.col("date") > WARM_UP_UNTIL)
+        extent = Extent(panel.distinct_dates(daily.where(covered)), rides)
+        days = panel.close_gaps(panel.fill_calendar(panel.observed_days(blocks), span))
+        return features.feature_rows(features.feature_days(days, daily)), extent
+
     def reusable_features(self) -> DataFrame:
         """The same rows for several passes: their days are written down, and unfolded in each."""
         days = features.feature_days(self.panel(), self.weather())

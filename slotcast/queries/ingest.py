@@ -15,16 +15,17 @@ READING_ORDER = ("read_at", "wait", "park")
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct usable reading with its five-minute slot; the rest goes into quarantine."""
     data = Dataset(spark, data_dir)
-    data.store.quarantine("readings", readings.rejected_lines(data.table("wait_readings")))
-    return data.distinct_readings()
+    distinct, rejected = readings.sift_lines(data.table("wait_readings"))
+    data.store.quarantine("readings", rejected)
+    return distinct
 
 
 def ingest_download_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings in a folder of CSV downloads, whatever each file's column order."""
     data = Dataset(spark, data_dir)
-    lines = materialize(csv_files.read_downloads(spark, data.landing_folder()))
-    data.store.quarantine("downloads", readings.rejected_lines(lines))
-    return readings.distinct_readings(lines)
+    distinct, rejected = readings.sift_lines(csv_files.read_downloads(spark, data.landing_folder()))
+    data.store.quarantine("downloads", rejected)
+    return distinct
 
 
 def audit_download_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,24 +15,24 @@ from slotcast.queries.dataset import Dataset
 from slotcast.settings import FULL_BUDGET, Budget
 
 
-def _dated_design(data: Dataset, features: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _dated_design(
+    data: Dataset, features: DataFrame, extent: Extent | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The complete rows split by date, and each ride's saved scaler."""
-    design = design_matrix(splits.split_by_date(features, Extent.of(features)))
+    design = design_matrix(splits.split_by_date(features, extent or Extent.of(features)))
     return design, data.store.save("models/scalers", scaling.fit_scalers(design, BY_RIDE))
 
 
 def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each ride's first 588 days for training and the rest for testing."""
-    features = Dataset(spark, data_dir).features()
-    return splits.split_by_date(features, Extent.of(features)).select(
+    return splits.split_by_date(*Dataset(spark, data_dir).measured_features()).select(
         "ride", "ts", "train_until", splits.split_label(), is_complete().alias("complete")
     )
 
 
 def split_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each ride's rows in time order, and mark the first four fifths for training."""
-    features = Dataset(spark, data_dir).features()
-    extent = Extent.of(features)
+    features, extent = Dataset(spark, data_dir).measured_features()
     return splits.with_positions(splits.split_by_fraction(features, extent), extent).select(
         "ride", "ts", "position", splits.split_label(), is_complete().alias("complete")
     )
@@ -41,7 +41,7 @@ def split_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_minmax_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the bounds of each ride's features from its training rows."""
     data = Dataset(spark, data_dir)
-    _, scalers = _dated_design(data, data.features())
+    _, scalers = _dated_design(data, *data.measured_features())
     return scaling.scaler_rows(scalers, BY_RIDE)
 
 

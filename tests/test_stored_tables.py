@@ -135,7 +135,8 @@ def test_cleaning_readings_and_weather_quarantines_what_it_drops(spark, store, d
     monkeypatch.setattr(Dataset, "store", store)
     ingest.clean_readings(spark, data.data_dir)
     ingest.load_weather(spark, data.data_dir)
-    assert reasons(spark, f"{store.root}/quarantine/readings") == {"bad_ride": 7, "bad_time": 30}
+    rejected = store.load("quarantine/readings").groupBy("reason").sum("n_lines")
+    assert dict(rejected.collect()) == {"bad_ride": 7, "bad_time": 30}
     assert reasons(spark, f"{store.root}/quarantine/weather") == {"bad_date": 5, "conflict": 2}
 
 
