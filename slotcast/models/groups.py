@@ -149,6 +149,7 @@ def fit_groups_as_planned(
     by: Sequence[str],
     fit: Callable[[pa.Table, list[Record]], Iterable[Record]],
     results: str,
+    tasks_per_core: int = LONG_TASKS_PER_CORE,
 ) -> DataFrame:
     """Like ``fit_groups``, but ``fit`` also gets the group's rows of ``plans``: what to fit."""
     schema = _keyed_schema(rows, by, results)
@@ -163,7 +164,7 @@ def fit_groups_as_planned(
 
     # Both sides may stem from one table; ``toDF`` makes their key columns distinct for Spark.
     left, right = (
-        spread(side.toDF(*side.columns), *by, per_core=LONG_TASKS_PER_CORE).groupBy(*by)
+        spread(side.toDF(*side.columns), *by, per_core=tasks_per_core).groupBy(*by)
         for side in (rows, plans)
     )
     return left.cogroup(right).applyInArrow(run, schema)

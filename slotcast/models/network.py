@@ -35,6 +35,9 @@ BATCH_SIZES = (32, 64, 128)
 
 SETTINGS = tuple(DEFAULT_SETTINGS)
 
+# A fit takes minutes, so there are tasks enough that two of few rides rarely hash into the same.
+_TASKS_PER_CORE = 16
+
 _FITTED = (
     "validation_mae double, learning_curve array<double>, shape array<int>, weights array<double>"
 )
@@ -120,6 +123,7 @@ def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1
         ["ride", "lane"],
         fit,
         f"{plans.drop('ride').schema.toNullable().toDDL()}, {_FITTED}",
+        _TASKS_PER_CORE,
     ).drop("lane")
 
 
