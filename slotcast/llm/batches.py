@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,14 +15,27 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Kernel = Callable[..., Sequence]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless their size has been chosen.
+
+    A batch exists three times outside the executor's heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], text: int | str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes or list items in ``text``."""
+    # Workers are reused, and their allocators hold on to what an earlier, different task needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         column = batch.column(text)
         measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
@@ -54,7 +67,6 @@ def append_columns(
     schema: str,
     start_task: Callable[[], Kernel],
     keep: Sequence[str] | None = None,
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Return the columns ``keep`` of every row (by default all), then those of ``schema``.
 
@@ -62,6 +74,7 @@ def append_columns(
     ``inputs``, the first being the text, and returns one sequence of values per new column. Columns
     travel by position, so any name is safe; one that a new column's name repeats is replaced.
     """
+    bound_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     names = [name.lower() for name in rows.columns]
@@ -74,7 +87,7 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = start_task()
-        for piece in slices(batches, f"_{read[0]}", slice_bytes):
+        for piece in slices(batches, f"_{read[0]}"):
             values = kernel(*(piece.column(f"_{place}") for place in read))
             carried = [piece.column(f"_{place}") for place in kept]
             yield pa.record_batch([*carried, *map(pa.array, values, types)], names=result.names)

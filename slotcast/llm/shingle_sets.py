@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from slotcast.llm.batches import run_bounds, slices
+from slotcast.llm.batches import bound_batches, run_bounds, slices
 from slotcast.llm.scratch import store
 from slotcast.llm.words import NON_SPACE, HashSet, Words, mix
 from slotcast.runtime import task_count
@@ -73,6 +73,7 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     - ``segments``: the shared shingles in each of the ``OVERLAP_FRAGMENTS``.
     """
     spark = texts.sparkSession
+    bound_batches(spark)
     frequent, postings = _frequent_shingles(texts, width)
     parts = max(task_count(spark), math.ceil(postings / POSTINGS_PER_TASK))
     parcels = from_arrow_schema(_PARCELS)
