@@ -1,5 +1,6 @@
 """What the classifiers share: a bounded sample to learn from, and a smooth minimiser."""
 
+import math
 from collections import deque
 from collections.abc import Callable
 
@@ -11,6 +12,8 @@ MAX_CLASSES = 1000
 _DRAWS = 1 << 40
 # Thinning leaves this many times a class's quota, so that chance hardly ever leaves too few.
 _SURPLUS = 1.2
+# A quota is filled in lanes of about this many rows, so that no task gathers a whole class.
+_LANE_ROWS = 64
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
@@ -26,15 +29,13 @@ def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> Dat
     if not sizes:
         return labelled
     quota = max(max_rows // len(sizes), 1)
-    shares = [min((_SURPLUS * quota + 20) / size, 1) for _, size in sizes]
-    cutoffs = F.map_from_arrays(
-        F.lit([value for value, _ in sizes]), F.lit([float(share * _DRAWS) for share in shares])
-    )
-    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
-    place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *rows.columns))
-    thinned = labelled.where(draw < cutoffs[F.col(label)])
-    ranked = thinned.select(F.struct("*").alias("row"), place.alias("place"))
-    return ranked.where(F.col("place") <= quota).select("row.*")
+    size = F.map_from_arrays(*(F.lit(list(values)) for values in zip(*sizes)))[F.col(label)]
+    draw, lanes = F.pmod(F.xxhash64(key), F.lit(_DRAWS)), math.ceil(quota / _LANE_ROWS)
+    thinned = labelled.where(draw / _DRAWS * size < _SURPLUS * quota + 20)
+    in_lane = Window.partitionBy(label, draw % lanes).orderBy(draw, *rows.columns)
+    place = (F.row_number().over(in_lane) - 1) * lanes + draw % lanes
+    drawn = thinned.select(F.struct("*"), (place < quota) | (size <= quota)).toDF("row", "kept")
+    return drawn.where("kept").select("row.*")
 
 
 def minimize(
