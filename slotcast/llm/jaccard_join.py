@@ -21,11 +21,11 @@ from slotcast.llm.batches import unused_name
 from slotcast.llm.components import connected_components, relabel
 from slotcast.llm.scratch import store
 from slotcast.llm.shingle_sets import PARITY_WORDS, shingle_sets
-from slotcast.runtime import sized_for_join
+from slotcast.runtime import sized_for_join, spread, task_count
 
 # Sets that share a rare shingle are compared in groups of about this many.
 SETS_PER_SALT = 2000
-# What an id or a pair of them takes in a broadcast hash table, at most.
+# What an id with its salt takes in a broadcast hash table, at most.
 _KEY_BYTES = 80
 
 
@@ -178,18 +178,23 @@ class JaccardJoin:
         return differing * (below + above) <= (F.col("a.size") + F.col("b.size")) * (below - above)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Count each pair's overlap fragment by fragment, sum it, and store those that link."""
+        """Count each pair's overlap fragment by fragment, sum it, and store those that link.
+
+        Each end of a pair is salted by the other, so the pairs of a hub are spread over all tasks.
+        """
         above, below = self.threshold.as_integer_ratio()
-        pairs = store(pairs)
+        tasks = F.lit(task_count(pairs.sparkSession))
+        salts = {f"salt_{end}": F.pmod(F.xxhash64(other), tasks) for end, other in ("ab", "ba")}
+        pairs = store(pairs.withColumns(salts))
 
-        def segments_of(end: str, wanted: DataFrame) -> DataFrame:
-            sets = self.sets.select(F.col("id").alias(end), "segments")
+        def segments_of(end: str) -> DataFrame:
+            wanted = sized_for_join(pairs.select(end, f"salt_{end}").distinct(), _KEY_BYTES)
+            sets = self.sets.select(F.col("id").alias(end), "segments").join(wanted, end)
             segments = F.posexplode("segments").alias("fragment", f"of_{end}")
-            joined = sets.join(sized_for_join(wanted, _KEY_BYTES), end)
-            return joined.select(*wanted.columns, segments)
+            return sets.select(*wanted.columns, segments).hint("merge")
 
-        seconds = segments_of("b", pairs.select("b").distinct()).hint("merge")
-        both = segments_of("a", pairs).join(seconds, ["b", "fragment"])
+        halves = spread(pairs, "a", "salt_a").join(segments_of("a"), ["a", "salt_a"])
+        both = halves.join(segments_of("b"), ["b", "salt_b", "fragment"])
         partial = F.size(F.array_intersect("of_a", "of_b"))
         summed = both.groupBy("a", "b", "sizes").agg(F.sum(partial).alias("overlap"))
         scored = summed.select("a", "b", "overlap", (summed.sizes - summed.overlap).alias("union"))
