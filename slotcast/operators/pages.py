@@ -8,6 +8,7 @@ from slotcast.functions.markup import item_texts
 from slotcast.functions.names import url_ride
 from slotcast.functions.numbers import parse_number, plain_decimal
 from slotcast.functions.waits import is_short
+from slotcast.runtime import look_up
 from slotcast.settings import LIVE_HOURS, NO_NUMBER, LiveHours
 
 # Where a ride page shows the current wait and then the day's average.
@@ -92,7 +93,7 @@ def live_readings(polls: DataFrame, hours: LiveHours = LIVE_HOURS) -> DataFrame:
 
 def with_thresholds(readings: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each page's ``threshold``, null if it is not watched, and ``is_short``."""
-    joined = readings.join(pages.select("url", "threshold"), "url", "left")
+    joined = look_up(readings, pages.select("url", "threshold"), "url", "left")
     return joined.withColumn("is_short", is_short(F.col("wait"), F.col("threshold")))
 
 

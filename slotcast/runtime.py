@@ -2,12 +2,14 @@
 
 import os
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Literal
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.sources import files
 
@@ -18,6 +20,10 @@ LONG_TASKS_PER_CORE = 4
 # So many narrow rows, or as many bytes of wider ones, keep a broadcast within 40 MB.
 BROADCAST_ROWS = 100_000
 NARROW_ROW_BYTES = 400
+# A shuffled join cuts the most frequent keys into shares of about this many rows. Any key beyond
+# these is joined whole, and holds less than a hundred-thousandth of the rows.
+ROWS_PER_SALT = 20_000
+MAX_SALTED_KEYS = 100_000
 
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": False,
@@ -114,6 +120,43 @@ def sized_for_join(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFr
     return rows.hint("broadcast" if is_small else "merge")
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    row_bytes: int = NARROW_ROW_BYTES,
+) -> DataFrame:
+    """Join ``table`` to ``rows``, of which a single ``key`` may hold a large share.
+
+    The table is measured, at ``row_bytes`` a row besides its texts, and broadcast if it is small.
+    Beyond that, the rows of each frequent key are salted and its entry is repeated for every salt,
+    so no task gathers such a key, with or without adaptive execution. The salt comes from a row's
+    partition, which also parts rows that are equal. Both sides may be read twice.
+    """
+    if _measure(table, row_bytes) <= BROADCAST_ROWS * NARROW_ROW_BYTES:
+        return rows.join(table.hint("broadcast"), key, how)
+    salt, salts = (f"{name}_{uuid.uuid4().hex}" for name in ("salt", "salts"))
+    shares = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias(salts))
+    frequent = shares.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(MAX_SALTED_KEYS)
+    frequent = materialize(frequent).withColumnRenamed(key, salt).hint("broadcast")
+    count = F.coalesce(salts, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(frequent, F.col(key).eqNullSafe(F.col(salt)), "left")
+        return marked.withColumn(salt, value).drop(salts)
+
+    parted = salted(rows, F.spark_partition_id() % count)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return parted.join(repeated.hint("merge"), [key, salt], how).drop(salt)
+
+
+def _measure(table: DataFrame, row_bytes: int) -> int:
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    count, *sizes = table.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
+    return count * row_bytes + sum(size or 0 for size in sizes)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from slotcast import runtime
 from slotcast.queries.dataset import Dataset
 from slotcast.queries.panel_sql import BUILD_FEATURE_TABLE
 from slotcast.runtime import local_session
@@ -46,6 +47,21 @@ def stored_features(spark, awkward_tables):
     return Dataset(spark, awkward_tables).store_features().read_features()
 
 
+@pytest.fixture
+def salted_joins(monkeypatch) -> None:
+    """Joins behave as on large tables: none is small enough to broadcast, and few rows are many."""
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runtime, "ROWS_PER_SALT", 2)
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Spark neither merges small partitions nor splits large ones."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
