@@ -12,7 +12,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     Later steps read the table, so a lost executor costs them nothing of this one, and the disks
     hold one step's shuffle files at a time instead of waiting for a garbage collection. An
-    aggregate is also stored before it is joined back: only then can Spark split a hot key's rows.
+    aggregate is also stored before it is joined back, so that its size can be checked first.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)

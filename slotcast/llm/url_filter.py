@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import unused_name
 from slotcast.llm.scratch import store
+from slotcast.runtime import look_up
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
 PUBLIC_SUFFIXES = (
@@ -127,7 +128,7 @@ class Reputation:
         named = hosts.select("host", _server(F.col("host")).alias("name"))
         for level in _LEVELS:
             posterior = F.struct("alpha", "beta").alias(f"of_{level}")
-            named = named.join(self.tables[level].select("name", posterior), "name", "left")
+            named = look_up(named, self.tables[level].select("name", posterior), "name", "left")
             named = named.withColumn("name", _parent(level, F.col("name"), self.suffixes))
         inherited = F.coalesce(_mean(named.of_domain), _mean(named.of_suffix), F.lit(self.rate))
         strength = self.strengths["host"]
@@ -155,13 +156,11 @@ def judge_urls(
     rows stay repeated, and input columns with the new names are replaced. Rules become one
     expression, which suits a hand-kept policy of up to some hundreds.
     """
-    found, rated = unused_name(pages, "found"), unused_name(pages, "rated")
-    parts = F.struct(url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    located = pages.withColumn(found, parts)
-    host, path = F.col(found).host, F.col(found).path
+    site, rest, rated = (unused_name(pages, stem) for stem in ("site", "rest", "rated"))
+    located = pages.withColumns({site: url_host(F.col(url)), rest: url_path(F.col(url))})
+    host, path = F.col(site), F.col(rest)
     hosts = reputation.of_hosts(located.select(host.alias("host")).distinct(), confidence)
-    # Stored, the hosts are broadcast only if they are few; else Spark splits a hot host's rows.
-    ratings = store(hosts).select(F.struct("*").alias(rated))
+    ratings = store(hosts).select("host", F.struct("bad_rate", "lower_bound")).toDF(site, rated)
     rule = _longest_rule(host, path, rules)
     by_reputation = F.when(F.col(rated).lower_bound > max_bad_rate, "block").otherwise("allow")
     added = {
@@ -172,8 +171,8 @@ def judge_urls(
         "bad_rate": F.col(rated).bad_rate,
         "lower_bound": F.col(rated).lower_bound,
     }
-    joined = located.join(ratings, host == F.col(rated).host, "left")
-    return joined.drop(*added).withColumns(added).drop(found, rated)
+    joined = look_up(located, ratings, site, "left")
+    return joined.drop(*added).withColumns(added).drop(site, rest, rated)
 
 
 def with_beta_quantile(shapes: DataFrame, probability: float, name: str) -> DataFrame:
@@ -263,7 +262,7 @@ def _shrink(counts: DataFrame, parents: DataFrame, strength: float) -> DataFrame
     n, k, weight = F.col("n"), F.col("k"), _discount(strength)
     centre = (F.col("alpha") - weight * k) / (F.col("alpha") + F.col("beta") - weight * n)
     centre = F.least(F.greatest(centre, F.lit(1e-9)), F.lit(1 - 1e-9))
-    return counts.join(parents.withColumnRenamed("name", "parent"), "parent").select(
+    return look_up(counts, parents.withColumnRenamed("name", "parent"), "parent").select(
         "name",
         (strength * centre + k).alias("alpha"),
         (strength * (1 - centre) + n - k).alias("beta"),

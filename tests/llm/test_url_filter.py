@@ -70,6 +70,13 @@ def test_hosts_are_shrunk_towards_their_domain(spark, reputation):
     assert all(0 <= row.lower_bound < row.bad_rate < 1 for row in rows)
 
 
+def test_salted_joins_give_the_same_verdicts(spark, reputation, request):
+    urls = ["https://rotten.fine.co.uk/", "https://new.junk.co.uk/", None] * 20 + ["x://a.org/b"]
+    broadcast = judged(spark, reputation, urls)
+    request.getfixturevalue("salted_joins")
+    assert judged(spark, reputation, urls) == broadcast
+
+
 def test_a_posterior_is_its_prior_plus_its_pages(reputation):
     strength = reputation.strengths["host"]
     [host] = reputation.tables["host"].where("name = 'rotten.fine.co.uk'").collect()
@@ -106,7 +113,7 @@ def test_spam_and_noise_are_bad_outcomes(spark):
 def test_repeated_rows_clashing_names_and_empty_tables(spark):
     nothing = spark.createDataFrame([], OUTCOMES)
     blank = Reputation.fit(nothing)
-    names = ["url", "found", "rated", "name", "Host", "verdict"]
+    names = ["url", "site", "rated", "name", "Host", "verdict"]
     pages = spark.createDataFrame([("http://a.org/x", 1, 2, 3, 4, 5)] * 2, names)
     rows = judge_urls(pages, blank).drop("lower_bound").collect()
     assert rows == [("http://a.org/x", 1, 2, 3, "a.org", "/x", None, "allow", 0.5)] * 2
