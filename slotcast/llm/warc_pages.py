@@ -14,11 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import slices
+from slotcast.llm.batches import bound_batches, slices
 from slotcast.llm.scratch import store
 from slotcast.llm.warc_reader import list_archives
-from slotcast.llm.warc_records import serialize
-from slotcast.runtime import sized_for_join
+from slotcast.llm.warc_records import MAX_RECORD_BYTES, serialize
+from slotcast.runtime import look_up
 from slotcast.sources import files
 
 # A smaller payload takes no more room than the reference to it would.
@@ -47,6 +47,7 @@ def write_warc(
     ``folder`` must hold no archives yet.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
     target = files.make_folder(spark, folder)
     if list_archives(spark, folder).inputFiles():
         raise FileExistsError(f"{folder} already holds archives")
@@ -59,7 +60,7 @@ def write_warc(
 
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=target, date=date, compress=compress)
-    written = rows.join(sized_for_join(copied), "digest", "left").mapInArrow(write, "file string")
+    written = look_up(rows, copied, "digest", "left").mapInArrow(write, "file string")
     written.write.format("noop").mode("overwrite").save()
 
 
@@ -69,7 +70,7 @@ def archived_pages(records: DataFrame, **of_payload: Column) -> DataFrame:
     The columns are ``page_id``, ``url``, ``record_type``, the ``refers_to`` page of a revisit, and
     the named expressions of the full ``payload`` (by default the payload itself). They are computed
     before the join, so that only their values are shuffled. A revisit whose response is absent gets
-    nulls. Spark splits the revisits of a much-copied page over several tasks.
+    nulls. The revisits of a much-copied page are salted, and responses are never broadcast.
     """
     of_payload = of_payload or {"payload": F.col("payload")}
     fields = F.col("fields")
@@ -84,7 +85,8 @@ def archived_pages(records: DataFrame, **of_payload: Column) -> DataFrame:
     responses, revisits = described.where(is_response), described.where(~is_response)
     visited = responses.join(revisits.select("holder").distinct(), "holder").groupBy("holder")
     originals = visited.agg(F.min("page_id").alias("refers_to"), F.min("content").alias("content"))
-    resolved = revisits.drop("content").join(store(originals), "holder", "left")
+    bare = revisits.drop("content")
+    resolved = look_up(bare, store(originals), "holder", "left", MAX_RECORD_BYTES)
     pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.select("page_id", "url", "record_type", "refers_to", "content.*")
 

@@ -70,6 +70,18 @@ def test_odd_pages_come_back_with_revisits_resolved(spark, tmp_path, compress):
         write_warc(pages, str(tmp_path))
 
 
+def test_a_much_copied_page_is_written_by_several_tasks(
+    spark, tmp_path, salted_joins, fixed_partitions
+):
+    html = F.lit(made_up_text(0, 100)).alias("html")
+    pages = spark.range(200, numPartitions=8).select("id", F.lit("u"), html)
+    write_warc(pages.toDF("page_id", "url", "html"), str(tmp_path))
+    assert len(list(tmp_path.glob("*.warc.gz"))) > 2
+    found = archived_pages(read_warc(spark, str(tmp_path))).orderBy("page_id").collect()
+    assert [row.refers_to for row in found] == [None] + [0] * 199
+    assert {row.payload for row in found} == {made_up_text(0, 100).encode()}
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), str(tmp_path))
     assert archived_pages(read_warc(spark, str(tmp_path))).collect() == []
