@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import append_columns, places_in_runs, run_bounds, slices, utf8
+from slotcast.llm.batches import (
+    append_columns,
+    bound_batches,
+    places_in_runs,
+    run_bounds,
+    slices,
+    utf8,
+)
 from slotcast.llm.words import GOLDEN, hash_spans, mix
 
 # Half the published window and popularity, since web documents are far shorter than disk files.
@@ -66,6 +73,7 @@ class Digester:
             seen = np.flatnonzero(counts[:_UNRANKED])
             yield pa.record_batch({"score": seen, "n": counts[seen]})
 
+        bound_batches(docs.sparkSession)
         partial = docs.select(text).mapInArrow(count, "score long, n long")
         frequency = np.zeros(TOP_SCORE + 1, np.int64)
         for score, windows in partial.groupBy("score").agg(F.sum("n")).collect():
