@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.scratch import store
+from slotcast.runtime import look_up
+
+# What a row of a few numbers takes in a broadcast hash table, at most.
+ENTRY_BYTES = 128
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In a pass every node merges into the node of least hash within two links (Łącki, Mirrokni and
     Włodarczyk, 2018). A star or clique of any size takes one pass, a path a logarithmic number.
-    Minima are combined on the map side, so a hub's neighbours never gather in one task. ``links``
-    is read several times and should be a stored table.
+    Minima are combined on the map side and joins are salted, so a hub's neighbours never gather in
+    one task. ``links`` is read several times and should be a stored table.
     """
     passes = []
     for seed in count():
@@ -36,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` by their components; an id without one stays."""
     renamed = labels.select(F.col("id").alias(column), F.col("component").alias("relabelled"))
-    joined = rows.join(renamed, column, "left")
+    joined = look_up(rows, renamed, column, "left", ENTRY_BYTES)
     return joined.withColumn(column, F.coalesce("relabelled", column)).select(*rows.columns)
 
 
@@ -47,5 +51,6 @@ def _least_within_two_links(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
         for end in ("id", "other")
     ]
-    nearest = arcs.groupBy("other").agg(F.min(F.least(*drawn)).alias("least"))
-    return arcs.join(nearest, "other").groupBy("id").agg(F.min("least")["node"].alias("component"))
+    nearest = store(arcs.groupBy("other").agg(F.min(F.least(*drawn)).alias("least")))
+    offered = look_up(arcs, nearest, "other", row_bytes=ENTRY_BYTES)
+    return offered.groupBy("id").agg(F.min("least")["node"].alias("component"))

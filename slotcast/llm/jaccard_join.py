@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.batches import unused_name
-from slotcast.llm.components import connected_components, relabel
+from slotcast.llm.components import ENTRY_BYTES, connected_components, relabel
 from slotcast.llm.scratch import store
 from slotcast.llm.shingle_sets import PARITY_WORDS, shingle_sets
-from slotcast.runtime import sized_for_join, spread, task_count
+from slotcast.runtime import look_up, sized_for_join, spread, task_count
 
 # Sets that share a rare shingle are compared in groups of about this many.
 SETS_PER_SALT = 2000
@@ -61,7 +61,7 @@ class JaccardJoin:
         sets = shingle_sets(texts.dropna(), width, exact)
         described = sets.where(F.col("digest").isNotNull())
         originals = store(described.groupBy("digest").agg(F.min("id").alias("original")))
-        copies = store(described.join(originals, "digest").select("id", "size", "original"))
+        copies = store(_joined(described, originals, "digest").select("id", "size", "original"))
         loners = sets.where(F.col("digest").isNull()).selectExpr("id", "size", "id AS original")
         return cls(texts.select("id"), described, copies, loners, exact)
 
@@ -87,7 +87,7 @@ class JaccardJoin:
         members = self.copies.withColumnRenamed("original", "component")
         members = store(relabel(relabel(members, "component", first), "component", second))
         names = store(members.groupBy("component").agg(F.min("id").alias("name")))
-        named = members.join(names, "component").select("id", "size", "name").union(self.loners)
+        named = _joined(members, names, "component").select("id", "size", "name").union(self.loners)
         return self.ids.join(named, "id", "left").select(
             F.col("id").alias("doc_id"),
             F.coalesce("size", F.lit(0)).alias("n_shingles"),
@@ -108,10 +108,10 @@ class JaccardJoin:
         sizes = store(self.members.groupBy("original").agg(F.count("*").alias("n")))
         links = self.links()
         arcs = links.select("a", "b").union(links.select("b", "a")).toDF("own", "original")
-        counted = arcs.join(sizes, "original").select("own", "n")
+        counted = _joined(arcs, sizes, "original").select("own", "n")
         counted = counted.union(sizes.select("original", F.col("n") - 1)).toDF("original", "n")
         totals = store(counted.groupBy("original").agg(F.sum("n").alias("n")))
-        return self.ids.join(self.members.join(totals, "original"), "id", "left").select(
+        return self.ids.join(_joined(self.members, totals, "original"), "id", "left").select(
             F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_links")
         )
 
@@ -134,7 +134,7 @@ class JaccardJoin:
         leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("n"))
         leaders = store(leaders.where(F.col("n") > 1))
         followers = postings.select("shingle", F.struct("id", "size", "reach").alias("a"))
-        paired = followers.join(leaders, "shingle")
+        paired = _joined(followers, leaders, "shingle")
         return _distinct_pairs(paired.where(_within_reach() & (F.col("a.id") != F.col("b.id"))))
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ class JaccardJoin:
             F.max("reach").alias("most_reach"),
         )
         hopeful = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        mixed = postings.join(store(shingles.where("components > 1")), "shingle").where(hopeful)
+        mixed = _joined(postings, store(shingles.where("components > 1")), "shingle").where(hopeful)
         mixed = store(mixed.join(self.sets.select("id", "unshared", "parity"), "id"))
 
         entry = F.struct("id", "size", "reach", "component", "largest", "unshared", "parity")
@@ -228,6 +228,11 @@ def drop_near_duplicates(
     return untouched.union(chosen.select(f"{listed}.*"))
 
 
+def _joined(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Each row with the stored ``summary`` of its group, however large the group is."""
+    return look_up(rows, summary, key, row_bytes=ENTRY_BYTES)
+
+
 def _within_reach() -> Column:
     return (F.col("a.size") <= F.col("b.reach")) & (F.col("b.size") <= F.col("a.reach"))
 
