@@ -7,11 +7,15 @@ rest. Most documents turn out to have too many shingles of their own to resemble
 
 The most frequent shingles would overload their fragments. A first scan finds them; they are ranked
 from a bounded broadcast table and dealt out by document instead.
+
+Postings travel in compressed parcels, one for each receiver. With very many fragments a parcel
+would hold next to nothing, so neighbouring fragments then share one, which a relay deals out.
 """
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -19,8 +23,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,6 +41,10 @@ PARITY_WORDS = 8
 POSTINGS_PER_TASK = 1_000_000
 # The broadcast table of frequent shingles has at most this many entries, of 16 bytes each.
 MAX_FREQUENT = 500_000
+# Up to this many fragments are addressed directly, and each has a task of its own.
+MAX_DIRECT_FRAGMENTS = 8192
+# Beyond that, a task takes up to so many fragments, one after the other.
+FRAGMENTS_PER_TASK = 128
 
 _HASH_BITS = 56
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
@@ -59,6 +67,51 @@ _SETS = pa.schema(
 )
 
 Postings = tuple[np.ndarray, np.ndarray]
+Address = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Routes:
+    """How postings reach one of ``parts`` receivers, ``span`` of which share a first parcel."""
+
+    frequent: Broadcast
+    parts: int
+    span: int
+    tasks: int
+
+    @classmethod
+    def of(cls, frequent: Broadcast, postings: int, least_tasks: int) -> "_Routes":
+        parts = max(least_tasks, math.ceil(postings / POSTINGS_PER_TASK))
+        if parts <= MAX_DIRECT_FRAGMENTS:
+            return cls(frequent, parts, 1, parts)
+        tasks = max(least_tasks, MAX_DIRECT_FRAGMENTS, math.ceil(parts / FRAGMENTS_PER_TASK))
+        return cls(frequent, parts, math.isqrt(parts), tasks)
+
+    def to_fragment(self, ids: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        """The fragment of each posting's shingle, or for a frequent one that of its document."""
+        targets = _range_of(shingles, self.parts)
+        hot, _ = HashSet(self.frequent.value[0]).find(shingles)
+        targets[hot] = self.to_document(ids[hot], shingles[hot])
+        return targets
+
+    def to_document(self, ids: np.ndarray, _: np.ndarray) -> np.ndarray:
+        """Where each posting's document is put together."""
+        return _range_of(mix(ids.view(np.uint64)) & _HASH_MASK, self.parts)
+
+    def send(self, address: Address, ids: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+        """Pack postings. The relay follows from the partition, so a retry chooses the same one."""
+        targets = address(ids, shingles)
+        if self.span > 1:
+            relay = TaskContext.get().partitionId() % self.span
+            targets = targets.astype(np.int32) // self.span * self.span + relay
+        return _parcels(targets, ids, shingles)
+
+    def deliver(self, address: Address, parcels: DataFrame) -> GroupedData:
+        """The postings that were sent by ``address``, grouped by their receiver."""
+        if self.span > 1:
+            arrived = parcels.repartitionById(self.tasks, "target").sortWithinPartitions("target")
+            parcels = arrived.mapInArrow(partial(_relay, address=address), parcels.schema)
+        return parcels.repartitionById(self.tasks, "target").groupBy("target")
 
 
 def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -74,22 +127,23 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     """
     spark = texts.sparkSession
     bound_batches(spark)
-    frequent, postings = _frequent_shingles(texts, width)
-    parts = max(task_count(spark), math.ceil(postings / POSTINGS_PER_TASK))
+    routes = _Routes.of(*_frequent_shingles(texts, width), task_count(spark))
     parcels = from_arrow_schema(_PARCELS)
 
-    def delivered(rows: DataFrame):
-        return rows.repartitionById(parts, "target").groupBy("target")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(_postings(batches, width)):
+            yield routes.send(routes.to_fragment, *block)
 
     def count(fragment: pa.Table) -> pa.Table:
-        return _count_fragment(fragment, frequent, parts)
+        stamped = _count_fragment(fragment, routes.frequent)
+        return pa.Table.from_batches([routes.send(routes.to_document, *stamped)])
 
     def assemble(answers: pa.Table) -> pa.Table:
         return _assemble_sets(answers, threshold)
 
-    cut = texts.mapInArrow(partial(_cut, width=width, frequent=frequent, parts=parts), parcels)
-    counted = delivered(cut).applyInArrow(count, parcels)
-    return store(delivered(counted).applyInArrow(assemble, from_arrow_schema(_SETS)))
+    fragments = routes.deliver(routes.to_fragment, texts.mapInArrow(cut, parcels))
+    documents = routes.deliver(routes.to_document, fragments.applyInArrow(count, parcels))
+    return store(documents.applyInArrow(assemble, from_arrow_schema(_SETS)))
 
 
 def _shingles(texts: pa.Array, width: int) -> Postings:
@@ -104,12 +158,17 @@ def _shingles(texts: pa.Array, width: int) -> Postings:
     return np.concatenate([words.owners[firsts], short]), hashes & _HASH_MASK
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Postings]:
-    """A partition's postings, about ``POSTINGS_PER_TASK`` at a time."""
-    ids, shingles, held = [], [], 0
+def _postings(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Postings]:
     for piece in slices(batches, "text"):
         rows, hashes = _shingles(piece.column("text"), width)
-        ids.append(piece.column("id").to_numpy()[rows])
+        yield piece.column("id").to_numpy()[rows], hashes
+
+
+def _blocks(pieces: Iterable[Postings]) -> Iterator[Postings]:
+    """A partition's postings, about ``POSTINGS_PER_TASK`` at a time."""
+    ids, shingles, held = [], [], 0
+    for owners, hashes in pieces:
+        ids.append(owners)
         shingles.append(hashes)
         held += len(hashes)
         if held >= POSTINGS_PER_TASK:
@@ -123,7 +182,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[Broadcast, int]:
     """Broadcast the shingles that crowd some block, with their counts; count all postings too."""
 
     def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shingles in _blocks(batches, width):
+        for _, shingles in _blocks(_postings(batches, width)):
             shingles.sort()
             bounds = run_bounds(shingles)
             counts = np.diff(bounds)
@@ -140,21 +199,16 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[Broadcast, int]:
     return texts.sparkSession.sparkContext.broadcast(frequent), postings
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], width: int, frequent: Broadcast, parts: int
-) -> Iterator[pa.RecordBatch]:
-    """Address each posting to the fragment of its shingle, or a frequent one by its document."""
-    crowding = HashSet(frequent.value[0])
-    for ids, shingles in _blocks(batches, width):
-        targets = _range_of(shingles, parts)
-        hot, _ = crowding.find(shingles)
-        targets[hot] = _home_of(ids[hot], parts)
-        yield _parcels(targets, ids, shingles)
+def _relay(batches: Iterator[pa.RecordBatch], address: Address) -> Iterator[pa.RecordBatch]:
+    """Repack shared parcels into one for each receiver."""
+    parcels = (packed for batch in batches for packed in batch["postings"].to_pylist())
+    for block in _blocks(_unpack([packed]) for packed in parcels):
+        yield _parcels(address(*block), *block)
 
 
-def _count_fragment(fragment: pa.Table, frequent: Broadcast, parts: int) -> pa.Table:
-    """Stamp each distinct posting with its shingle's frequency and send it to its document."""
-    ids, shingles = _unpack(fragment)
+def _count_fragment(fragment: pa.Table, frequent: Broadcast) -> Postings:
+    """The distinct postings, each stamped with its shingle's frequency."""
+    ids, shingles = _unpack(fragment["postings"].to_pylist())
     order = np.lexsort((ids, shingles))
     ids, shingles = ids[order], shingles[order]
     distinct = np.append(True, (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1]))
@@ -171,12 +225,11 @@ def _count_fragment(fragment: pa.Table, frequent: Broadcast, parts: int) -> pa.T
     # In this order the unshared postings compress to almost nothing.
     alone = shingles == _UNSHARED
     ids = np.concatenate([np.sort(ids[alone]), ids[~alone]])
-    shingles = np.concatenate([shingles[alone], shingles[~alone]])
-    return pa.Table.from_batches([_parcels(_home_of(ids, parts), ids, shingles)])
+    return ids, np.concatenate([shingles[alone], shingles[~alone]])
 
 
 def _assemble_sets(answers: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, shingles = _unpack(answers)
+    ids, shingles = _unpack(answers["postings"].to_pylist())
     order = np.argsort(ids, kind="stable")
     ids, shingles = ids[order], shingles[order]
     rows = []
@@ -210,10 +263,6 @@ def _range_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return scaled.astype(np.min_scalar_type(parts))
 
 
-def _home_of(ids: np.ndarray, parts: int) -> np.ndarray:
-    return _range_of(mix(ids.view(np.uint64)) & _HASH_MASK, parts)
-
-
 def _parcels(targets: np.ndarray, ids: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
     """One row of postings per target. Bytes of equal rank lie together, which compresses well."""
     order = np.argsort(targets, kind="stable")
@@ -224,8 +273,8 @@ def _parcels(targets: np.ndarray, ids: np.ndarray, shingles: np.ndarray) -> pa.R
     return pa.record_batch([targets[order[bounds[:-1]]].astype(np.int32), packed], schema=_PARCELS)
 
 
-def _unpack(parcels: pa.Table) -> Postings:
+def _unpack(parcels: list[bytes]) -> Postings:
     expand = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(expand(packed), np.uint8) for packed in parcels["postings"].to_pylist())
+    planes = (np.frombuffer(expand(packed), np.uint8) for packed in parcels)
     postings = np.concatenate([np.ascontiguousarray(p.reshape(16, -1).T) for p in planes])
     return postings.view(np.int64)[:, 0].copy(), postings.view(np.uint64)[:, 1].copy()

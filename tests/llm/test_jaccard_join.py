@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm import jaccard_join, queries, queries_sql
+from slotcast.llm import jaccard_join, queries, queries_sql, shingle_sets
 from slotcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.comparing import assert_rows
 from tests.llm.corpora import by_id, made_up_text, made_up_words, numbered, run_sql
@@ -35,11 +35,8 @@ def shingles(text: str | None, width: int) -> frozenset:
     return frozenset(tuple(words[start : start + width]) for start in starts)
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8"), (1, "0.5")])
-def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard_join, "SETS_PER_SALT", 4)
-    texts = families()
-    sets = [shingles(text, width) for text in texts]
+def compare_all_pairs(sets: list[frozenset], threshold: str) -> tuple[list[tuple], list[tuple]]:
+    """The links, and each document with its size and component."""
     links = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)
@@ -49,9 +46,17 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshol
     for a, b, *_ in links:
         low, high = sorted((component[a], component[b]))
         component = [low if own == high else own for own in component]
+    return links, list(zip(range(len(sets)), map(len, sets), component))
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8"), (1, "0.5")])
+def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(jaccard_join, "SETS_PER_SALT", 4)
+    texts = families()
+    sets = [shingles(text, width) for text in texts]
+    links, expected = compare_all_pairs(sets, threshold)
 
     join = JaccardJoin.of(numbered(spark, texts), width, float(threshold))
-    expected = list(zip(range(len(sets)), map(len, sets), component))
     assert sorted(join.components().collect()) == expected
     originals = {sets.index(each) for each in sets}
     assert sorted(join.links().collect()) == [link for link in links if {*link[:2]} <= originals]
@@ -59,6 +64,27 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshol
     assert by_id(join.link_counts(), "n_links") == degrees
 
 
+def test_salted_joins_give_the_same_components(spark, salted_joins):
+    texts = families()[:60] * 3
+    _, expected = compare_all_pairs([shingles(text, 3) for text in texts], "0.9")
+    assert sorted(JaccardJoin.of(numbered(spark, texts), 3, 0.9).components().collect()) == expected
+
+
+def test_relayed_postings_give_the_same_sets(spark, monkeypatch):
+    texts = numbered(spark, families()).toDF("id", "text").dropna()
+    direct = shingle_sets.shingle_sets(texts, 3, Fraction("0.9")).orderBy("id").collect()
+    monkeypatch.setattr(shingle_sets, "POSTINGS_PER_TASK", 200)
+    monkeypatch.setattr(shingle_sets, "MAX_DIRECT_FRAGMENTS", 5)
+    assert shingle_sets.shingle_sets(texts, 3, Fraction("0.9")).orderBy("id").collect() == direct
+
+
+@pytest.mark.parametrize("postings", [10**power for power in range(6, 14)])
+def test_parcels_stay_well_filled_at_any_size(postings):
+    routes = shingle_sets._Routes.of(None, postings, 16)
+    receivers = max(routes.parts / routes.span, routes.span)
+    assert shingle_sets.POSTINGS_PER_TASK / receivers > 100 and routes.tasks < 100_000
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(map(str, range(*ends))) for ends in ((0, 12), (0, 11), (50, 61), (50, 60))]
     components = JaccardJoin.of(numbered(spark, texts), 3, 0.9).components()
