@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.batches import Kernel, append_columns, unused_name, utf8
 from slotcast.llm.scratch import store
 from slotcast.llm.words import ALPHANUMERIC, HashSet, Words
+from slotcast.runtime import NARROW_ROW_BYTES, look_up
 
 WINDOW_WORDS = 10
 # A benchmark with more text is cut into shards of about this size, each taking a scan of its own.
@@ -29,6 +30,8 @@ WINDOW_WORDS = 10
 SHARD_BYTES = 16 << 20
 
 _HITS = "spans array<array<long>>, items array<string>"
+# In memory, hits take at most this many times the length of their JSON.
+_BYTES_PER_JSON_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -130,12 +133,20 @@ def _scan(
     if not earlier:
         return append_columns(docs, [text], schema, _searching(index, report), keep)
     known = unused_name(docs, "known")
-    hits = _hits_by_text(docs.select(text), earlier, benchmark.width)
-    hits = hits.select(F.struct("*").alias(known))
-    docs = docs.join(hits, F.sha2(F.col(text), 256) == F.col(known).digest, "left")
+    docs = _with_hits(docs, text, _hits_by_text(docs.select(text), earlier, benchmark.width), known)
     return append_columns(docs, [text, known], schema, _searching(index, report), keep).drop(known)
 
 
+def _with_hits(docs: DataFrame, text: str, hits: DataFrame, name: str) -> DataFrame:
+    """Add each text's stored hits as the struct ``name``, however many copies the text has."""
+    digest = unused_name(docs, "digest")
+    hits = hits.select("digest", F.struct("spans", "items")).toDF(digest, name)
+    spelled = hits.agg(F.ceil(F.avg(F.octet_length(F.to_json(name))))).first()[0] or 0
+    row_bytes = NARROW_ROW_BYTES + _BYTES_PER_JSON_BYTE * spelled
+    keyed = docs.withColumn(digest, F.sha2(F.col(text), 256))
+    return look_up(keyed, hits, digest, "left", row_bytes).drop(digest)
+
+
 def _hits_by_text(texts: DataFrame, shards: list[DataFrame], width: int) -> DataFrame:
     """The ``spans`` and ``items`` of every text with a hit, under the text's ``digest``."""
 

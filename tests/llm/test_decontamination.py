@@ -71,6 +71,15 @@ def test_hits_equal_a_plain_search(spark, items, shard_bytes):
     assert [row[1:] for row in rows] == list(map(plain_search, TEXTS))
 
 
+def test_copies_get_the_hits_of_all_shards_through_a_salted_join(spark, items, salted_joins):
+    texts = TEXTS[:8] * 5
+    docs = numbered(spark, texts).withColumn("digest", F.lit("own"))
+    found = with_contamination(docs, Benchmark(items, shard_bytes=150))
+    assert found.columns[:3] == docs.columns
+    rows = sorted(found.select("doc_id", "n_words", "n_hit", "items").collect())
+    assert [row[1:] for row in rows] == list(map(plain_search, texts))
+
+
 def test_documents_or_spans_are_removed(spark, items):
     docs = numbered(spark, TEXTS[:8]).withColumns({"clean": F.lit(1), "cut": F.lit(2)})
     assert sorted(drop_contaminated(docs, Benchmark(items)).collect()) == docs.collect()[:4]
