@@ -9,7 +9,9 @@ from slotcast.llm.decontamination import Benchmark, with_contamination
 from slotcast.llm.html_extraction import train_extractor, with_main_text
 from slotcast.llm.jaccard_join import JaccardJoin
 from slotcast.llm.language_id import LanguageModel, with_language
+from slotcast.llm.lexical_search import search
 from slotcast.llm.sentence_pieces import Vocabulary, with_round_trip
+from slotcast.llm.source_mixing import Recipe, cycled_weights, with_quotas
 from slotcast.llm.token_counts import ByteVocabulary, count_section_tokens
 from slotcast.llm.toxicity import SEVERITY_STEPS, SeverityModel, with_severity
 from slotcast.llm.url_filter import Reputation, Rule, judge_urls, looks_bad
@@ -28,10 +30,11 @@ SITE_POLICY = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+TRAINING_MIX = Recipe(cycled_weights([3, 1, 2]), share=1.5, max_epochs=2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -123,3 +126,16 @@ def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles reach a Jaccard similarity of 0.9."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return JaccardJoin.of(docs, width=3, threshold=0.9).components()
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, by BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, items, k=20)
+
+
+def source_mix_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the ``TRAINING_MIX`` takes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    quotas = with_quotas(docs, TRAINING_MIX, keep=["doc_id", "source"])
+    return quotas.select("doc_id", "size", "source_size", "target", "taken", "source", "offset")

@@ -75,3 +75,26 @@ reached(doc_id, other) AS (
 SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH words AS (SELECT doc_id, unnest({_WORDS}) AS term FROM documents),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM words GROUP BY ALL),
+corpus AS (SELECT count(*) AS n_docs, sum(n)::BIGINT AS n_terms FROM lengths),
+norms AS (SELECT doc_id, 75 + 25 * n * n_docs // n_terms AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs
+),
+asked AS (
+    SELECT item_id, unnest({_WORDS}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -1,8 +1,11 @@
 """Intermediate tables of jobs with many steps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from slotcast.runtime import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from slotcast.runtime import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -14,10 +17,25 @@ def store(rows: DataFrame) -> DataFrame:
     hold one step's shuffle files at a time instead of waiting for a garbage collection. An
     aggregate is also stored before it is joined back, so that its size can be checked first.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    return store_in_turn([rows])
+
+
+def store_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """``store`` one or more parts as one table, writing each before the next is asked for."""
+    path = None
+    for rows in parts:
+        spark = rows.sparkSession
+        path = path or scratch_folder(spark, "table")
+        with _releasing_shuffles(spark):
+            rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
