@@ -17,7 +17,7 @@ def error_metrics(*names: str) -> list[Column]:
 
     ``mape`` sets the group's mean absolute error, rounded to two decimals, against each actual
     and counts closed slots as no error. ``mape_standard`` is the textbook figure.
-    ``baseline_mse`` is the error of predicting the column ``baseline`` instead.
+    ``baseline_mae`` and ``baseline_mse`` are the errors of predicting the column ``baseline`` instead.
     """
     actual = F.col("actual")
     error = F.col("prediction") - actual
@@ -33,6 +33,7 @@ def error_metrics(*names: str) -> list[Column]:
         "mape": mape,
         "mape_acc": 100 - mape,
         "mape_standard": 100 * F.avg(F.abs(F.try_divide(error, actual))),
+        "baseline_mae": F.avg(F.abs(F.col("baseline") - actual)),
         "baseline_mse": F.avg((F.col("baseline") - actual) ** 2),
     }
     for name, minutes in ACCURACIES.items():

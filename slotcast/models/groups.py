@@ -115,13 +115,15 @@ def unpack(packed: Rows) -> pa.Table:
     return pa.concat_tables(stream.read_all() for stream in streams).combine_chunks()
 
 
-def lane_count(spark: SparkSession, groups: int, pieces: int) -> int:
+def lane_count(
+    spark: SparkSession, groups: int, pieces: int, tasks_per_core: int = LONG_TASKS_PER_CORE
+) -> int:
     """Over how many tasks to deal the ``pieces`` of each group's work, such as its trials.
 
     Every lane gets its own copy of the group's rows, so there are only as many as it takes to
     keep the cores busy. With many groups that is one.
     """
-    return max(1, min(pieces, math.ceil(task_count(spark, LONG_TASKS_PER_CORE) / max(groups, 1))))
+    return max(1, min(pieces, math.ceil(task_count(spark, tasks_per_core) / max(groups, 1))))
 
 
 def in_lanes(rows: DataFrame, lanes: int) -> DataFrame:
@@ -150,8 +152,12 @@ def fit_groups_as_planned(
     fit: Callable[[pa.Table, list[Record]], Iterable[Record]],
     results: str,
     tasks_per_core: int = LONG_TASKS_PER_CORE,
+    numbered_tasks: int | None = None,
 ) -> DataFrame:
-    """Like ``fit_groups``, but ``fit`` also gets the group's rows of ``plans``: what to fit."""
+    """Like ``fit_groups``, but ``fit`` also gets the group's rows of ``plans``: what to fit.
+
+    With ``numbered_tasks``, the last of ``by`` names each group's task, and lower ones start first.
+    """
     schema = _keyed_schema(rows, by, results)
     arrow_schema = to_arrow_schema(schema)
 
@@ -162,11 +168,13 @@ def fit_groups_as_planned(
         fitted = fit(group, records(planned))
         return pa.Table.from_pylist([{**key, **record} for record in fitted], arrow_schema)
 
+    def deal(side: DataFrame) -> DataFrame:
+        if numbered_tasks:
+            return side.repartitionById(numbered_tasks, by[-1])
+        return spread(side, *by, per_core=tasks_per_core)
+
     # Both sides may stem from one table; ``toDF`` makes their key columns distinct for Spark.
-    left, right = (
-        spread(side.toDF(*side.columns), *by, per_core=tasks_per_core).groupBy(*by)
-        for side in (rows, plans)
-    )
+    left, right = (deal(side.toDF(*side.columns)).groupBy(*by) for side in (rows, plans))
     return left.cogroup(right).applyInArrow(run, schema)
 
 

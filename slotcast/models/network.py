@@ -1,23 +1,22 @@
-"""One neural network per ride: fitting, searching its settings, and predicting.
+"""One neural network per ride: proposing its settings, fitting, and predicting.
 
 What to fit is a table of *plans*: one row per ride and trial, with the ride's scaler and the
 trial's settings. A fitted network is its plan plus ``shape`` and ``weights``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import finite_or_null
 from slotcast.models import groups, perceptron
 from slotcast.models.groups import Record
-from slotcast.operators.splits import held_out_rows, training_rows
-from slotcast.runtime import checkpoint, materialize
-from slotcast.settings import FEATURES, SEED, TRAIN_SHARE, Budget
+from slotcast.operators.splits import training_rows
+from slotcast.settings import FEATURES, SEED, TRAIN_SHARE
 
 # The settings of an untuned network, and the ranges that a search draws from.
 DEFAULT_SETTINGS = {
@@ -34,9 +33,13 @@ LEARNING_RATE_RANGE = (0.0001, 0.01)
 BATCH_SIZES = (32, 64, 128)
 
 SETTINGS = tuple(DEFAULT_SETTINGS)
+# A search tries each choice of layers, units and batch size at so many learning rates.
+TRIALS_PER_SHAPE = 3
 
 # A fit takes minutes, so there are tasks enough that two of few rides rarely hash into the same.
-_TASKS_PER_CORE = 16
+TASKS_PER_CORE = 16
+# Few enough rows for a layer's output to stay in the processor's cache.
+_SCORED_AT_ONCE = 1024
 
 _FITTED = (
     "validation_mae double, learning_curve array<double>, shape array<int>, weights array<double>"
@@ -52,27 +55,30 @@ def default_plans(scalers: DataFrame) -> DataFrame:
 def propose_trials(subjects: DataFrame, by: Sequence[str], trials: int) -> DataFrame:
     """Give every row ``trials`` settings by random search (Bergstra and Bengio, 2012).
 
-    The draws are hashes of the key, so they are the same in every run and independent of each
-    other, and all trials can run at once. Each trial takes its learning rate from its own stretch
-    of the range, so that even a short search covers all of it.
+    The draws are hashes of the key, so they are the same in every run, and all trials can run at
+    once. They are stratified, so that even a short search covers the ranges: each trial takes its
+    learning rate from its own stretch, and the shapes take the depths, widths and batch sizes in
+    turn from a random start. Every shape meets a slow, a middling and a fast rate.
     """
 
-    def draw(name: str) -> Column:
-        return F.pmod(F.xxhash64(*by, "trial", F.lit(name), F.lit(SEED)), F.lit(2**30)) / 2**30
+    def draw(name: str, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*by, *keys, F.lit(name), F.lit(SEED)), F.lit(2**30)) / 2**30
 
-    def choice(name: str, options: Sequence[int]) -> Column:
-        return F.lit(list(options))[(draw(name) * len(options)).cast("int")]
+    def in_turn(name: str, options: Sequence[int], turn: Column) -> Column:
+        start = F.floor(draw(name) * len(options))
+        return F.lit(list(options))[((start + turn) % len(options)).cast("int")]
 
     (least, most), (slowest, fastest) = DROPOUT_RANGE, LEARNING_RATE_RANGE
-    along_range = (F.col("trial") + draw("learning_rate")) / trials
+    along_range = (F.col("trial") + draw("learning_rate", "trial")) / trials
+    shape = F.col("trial") % math.ceil(trials / TRIALS_PER_SHAPE)
     numbered = subjects.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
     return numbered.withColumns(
         {
-            "layers": choice("layers", LAYERS),
-            "units": choice("units", UNITS),
-            "dropout": least + (most - least) * draw("dropout"),
+            "layers": in_turn("layers", LAYERS, shape),
+            "units": in_turn("units", UNITS, shape),
+            "dropout": least + (most - least) * draw("dropout", "trial"),
             "learning_rate": slowest * F.pow(F.lit(fastest / slowest), along_range),
-            "batch_size": choice("batch_size", BATCH_SIZES),
+            "batch_size": in_turn("batch_size", BATCH_SIZES, shape + F.floor(shape / len(UNITS))),
         }
     )
 
@@ -87,44 +93,80 @@ def _scaled(inputs: np.ndarray, scaler: Record) -> np.ndarray:
     return (inputs - low) / np.where(high == low, 1.0, high - low)
 
 
-def pack_training_rows(design: DataFrame) -> DataFrame:
-    """The rows that ``fit_networks`` takes. The split by date allows a ride 84,084 at most."""
-    return groups.pack(training_rows(design).select("ride", "ts", "features", "wait"), ["ride"])
+def pack_rides(design: DataFrame) -> DataFrame:
+    """The rows that ``RideRows`` takes. The split by date lets 84,084 of a ride train at most."""
+    return groups.pack(design.select("ride", "ts", "trains", "features", "wait"), ["ride"])
 
 
-def _fit_plan(features: np.ndarray, waits: np.ndarray, plan: Record) -> Record:
-    inputs, shape = _scaled(features, plan), network_shape(plan, features.shape[1])
-    cut = int(len(waits) * TRAIN_SHARE)
-    random = np.random.default_rng([SEED, plan["trial"]])
-    weights, curve = perceptron.initial_weights(shape, random), []
-    epochs = perceptron.train(inputs[:cut], waits[:cut], weights, shape, plan, random)
-    for weights in islice(epochs, plan["epochs"]):
-        error = np.abs(perceptron.forward(inputs[cut:], weights, shape) - waits[cut:]).mean()
-        curve.append(error if np.isfinite(error) else None)
+class RideRows:
+    """A ride's scaled rows within a task: those that update weights, validate, and test.
+
+    The last fifth of the training rows by ``ts`` is held out for validation.
+    """
+
+    def __init__(self, packed: pa.Table, scaler: Record) -> None:
+        rows = groups.unpack(packed).sort_by([("trains", "descending"), ("ts", "ascending")])
+        self.inputs, self.waits = _scaled(groups.matrix(rows), scaler), groups.vector(rows, "wait")
+        n_train = int(groups.vector(rows, "trains").sum())
+        self.n_fit, self.n_test = int(n_train * TRAIN_SHARE), rows.num_rows - n_train
+        self.validation, self.test = slice(self.n_fit, n_train), slice(n_train, None)
+
+    def shape(self, plan: Record) -> list[int]:
+        """The layer widths of a plan's network for these rows."""
+        return network_shape(plan, self.inputs.shape[1])
+
+    def train(self, plans: Sequence[Record], epochs: range) -> Iterator[np.ndarray]:
+        """Run plans of one shape as a stack, and yield their states after each of ``epochs``.
+
+        Unless those start at 0, the plans go on from their stored ``state``. Chance depends only on
+        the trial and the epoch, so a fit that was interrupted equals one that was not.
+        """
+        shape = self.shape(plans[0])
+        states = [
+            perceptron.read_state(plan["state"])
+            if epochs.start
+            else perceptron.initial_state(shape, np.random.default_rng([SEED, 0, plan["trial"]]))
+            for plan in plans
+        ]
+        stack = perceptron.Stack(shape, plans, states)
+        inputs, waits = self.inputs[: self.n_fit].astype(np.float32), self.waits[: self.n_fit]
+        for epoch in epochs:
+            stack.run_epoch(inputs, waits, epoch, np.random.default_rng([SEED, 1, epoch]))
+            yield stack.states
+
+    def mae(self, rows: slice, weights: np.ndarray, plan: Record) -> float | None:
+        """The mean absolute error on some rows, in the weights' precision; None unless finite."""
+        inputs, shape = self.inputs[rows].astype(weights.dtype), self.shape(plan)
+        if not len(inputs):
+            return None
+        pieces = np.array_split(inputs, math.ceil(len(inputs) / _SCORED_AT_ONCE))
+        outputs = np.concatenate([perceptron.forward(piece, weights, shape) for piece in pieces])
+        error = np.abs(outputs - self.waits[rows]).mean()
+        return error if np.isfinite(error) else None
+
+
+def _fit_plan(rows: RideRows, plan: Record) -> Record:
+    curve = []
+    for [state] in rows.train([plan], range(plan["epochs"])):
+        curve.append(rows.mae(rows.validation, state[:, 0].copy(), plan))
+    shape, weights = rows.shape(plan), state[:, 0].astype(np.float64)
     return dict(validation_mae=curve[-1], learning_curve=curve, shape=shape, weights=weights)
 
 
-def fit_networks(train: DataFrame, plans: DataFrame, epochs: int, lanes: int = 1) -> DataFrame:
-    """Fit every plan on its ride's packed rows, with a ride's trials dealt over ``lanes`` tasks.
+def fit_networks(design: DataFrame, plans: DataFrame, epochs: int) -> DataFrame:
+    """Fit every plan on its ride's training rows.
 
-    The last fifth of the rows by ``ts`` updates no weight. The mean absolute error on it is kept
-    for every epoch as ``learning_curve``, and for the last as ``validation_mae``.
+    The mean absolute error on the validation rows is kept for every epoch as ``learning_curve``,
+    and for the last as ``validation_mae``.
     """
     plans = plans.withColumn("epochs", F.lit(epochs))
 
     def fit(packed: pa.Table, planned: list[Record]) -> list[Record]:
-        rows = groups.unpack(packed).sort_by("ts")
-        features, waits = groups.matrix(rows), groups.vector(rows, "wait")
-        return [plan | _fit_plan(features, waits, plan) for plan in planned]
+        return [plan | _fit_plan(RideRows(packed, plan), plan) for plan in planned]
 
-    return groups.fit_groups_as_planned(
-        groups.in_lanes(train, lanes),
-        plans.withColumn("lane", F.pmod("trial", F.lit(lanes))),
-        ["ride", "lane"],
-        fit,
-        f"{plans.drop('ride').schema.toNullable().toDDL()}, {_FITTED}",
-        _TASKS_PER_CORE,
-    ).drop("lane")
+    results = f"{plans.drop('ride').schema.toNullable().toDDL()}, {_FITTED}"
+    train = pack_rides(training_rows(design))
+    return groups.fit_groups_as_planned(train, plans, ["ride"], fit, results, TASKS_PER_CORE)
 
 
 def learning_curves(networks: DataFrame) -> DataFrame:
@@ -166,25 +208,3 @@ def trial_errors(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def best_first(error: str = "test_mae") -> list[Column]:
     """The order in which trials win."""
     return [F.col(error).asc_nulls_last(), F.col("trial").asc()]
-
-
-def search_settings(
-    train: DataFrame, test: DataFrame, scalers: DataFrame, budget: Budget
-) -> DataFrame:
-    """Fit ``budget.trials`` settings for each ride of ``scalers``, and judge them on ``test``."""
-    lanes = groups.lane_count(train.sparkSession, scalers.count(), budget.trials)
-    plans = propose_trials(scalers, ["ride"], budget.trials)
-    networks = materialize(fit_networks(train, plans, budget.epochs, lanes))
-    tags = ["trial", *SETTINGS, "epochs", "validation_mae"]
-    scored = predict_networks(test.select("ride", "features", "wait"), networks, tags)
-    trials = trial_errors(scored.where(F.col("trial").isNotNull()), ["ride", *tags])
-    ranking = Window.partitionBy("ride").orderBy(*best_first(budget.judged_by))
-    return trials.withColumn("is_best", F.row_number().over(ranking) == 1)
-
-
-def tune_networks(design: DataFrame, scalers: DataFrame, budget: Budget) -> DataFrame:
-    """Search each ride's settings, then fit its network with all five of the winning ones."""
-    train = checkpoint(pack_training_rows(design))
-    trials = search_settings(train, held_out_rows(design), scalers, budget)
-    winners = trials.where("is_best").select("ride", "trial", *SETTINGS)
-    return fit_networks(train, scalers.join(winners, "ride"), budget.epochs)

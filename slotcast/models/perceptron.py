@@ -1,141 +1,166 @@
 """The arithmetic of a dense ReLU network, for use inside tasks. MLlib has no such regressor.
 
 All weights lie in one vector, layer after layer. A layer of m inputs and n outputs holds its
-m x n weights, input by input, and then its n biases.
+m x n weights, input by input, and then its n biases. A network's *state* has a row for each weight
+with Adam's two moments beside it, which is all that it takes to go on training.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import count, pairwise
+import math
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 # The decay rates and epsilon of Adam (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 # The moments of a dead unit are zeroed before they decay into slow, subnormal numbers.
-_STEPS_PER_FLUSH, _NEGLIGIBLE = 100, 1e-30
-# Dropout masks are drawn for this many mini-batches at a time.
-_BATCHES_PER_DRAW = 32
+_STEPS_PER_FLUSH, _NEGLIGIBLE = 100, 1e-25
+# So many single-precision numbers fill a cache line.
+_LINE = 16
 
 
-def _layers(weights: np.ndarray, shape: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and biases, as views into ``weights``."""
-    layers, start = [], 0
+def _blocks(weights: np.ndarray, shape: Sequence[int]) -> list[np.ndarray]:
+    """Each layer's matrix with its biases as the last row, as views into one or more vectors."""
+    blocks, start = [], 0
     for inputs, outputs in pairwise(shape):
-        block = weights[start : start + (inputs + 1) * outputs].reshape(inputs + 1, outputs)
-        layers.append((block[:-1], block[-1]))
-        start += block.size
-    return layers
+        end = start + (inputs + 1) * outputs
+        blocks.append(weights[..., start:end].reshape(*weights.shape[:-1], inputs + 1, outputs))
+        start = end
+    return blocks
 
 
 def forward(inputs: np.ndarray, weights: np.ndarray, shape: Sequence[int]) -> np.ndarray:
     """The output for each row of ``inputs``. With no hidden layer this is a linear model."""
-    *hidden, (last_matrix, last_bias) = _layers(weights, shape)
-    for matrix, biases in hidden:
-        inputs = inputs @ matrix
-        inputs += biases
+    *hidden, last = _blocks(weights, shape)
+    for block in hidden:
+        inputs = inputs @ block[:-1]
+        inputs += block[-1]
         np.maximum(inputs, 0, out=inputs)
-    return (inputs @ last_matrix + last_bias)[:, 0]
+    return (inputs @ last[:-1] + last[-1])[:, 0]
 
 
-def initial_weights(shape: Sequence[int], random: np.random.Generator) -> np.ndarray:
-    """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010), and zero biases."""
+def initial_state(shape: Sequence[int], random: np.random.Generator) -> np.ndarray:
+    """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010), and zeros besides."""
     weights = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in pairwise(shape)))
-    for matrix, _ in _layers(weights, shape):
-        limit = np.sqrt(6 / sum(matrix.shape))
-        matrix[:] = random.uniform(-limit, limit, matrix.shape)
-    return weights
-
-
-def _backpropagate(
-    layers: list, slopes: list, inputs: np.ndarray, targets: np.ndarray, masks: np.ndarray
-) -> None:
-    """Write the gradient of one batch's mean squared error into ``slopes``."""
-    signals, gates = [inputs], []
-    for (matrix, biases), mask in zip(layers, masks, strict=False):
-        signal = signals[-1].dot(matrix)
-        signal += biases
-        gates.append(mask * (signal > 0))
-        signal *= gates[-1]
-        signals.append(signal)
-    matrix, bias = layers[-1]
-    error = (signals[-1].dot(matrix) + bias - targets) * (2 / len(targets))
-    for depth in range(len(layers) - 1, -1, -1):
-        matrix_slope, bias_slope = slopes[depth]
-        signals[depth].T.dot(error, out=matrix_slope)
-        np.add.reduce(error, axis=0, out=bias_slope)
-        if depth:
-            error = error.dot(layers[depth][0].T)
-            error *= gates[depth - 1]
-
-
-def _adam_step(
-    weights: np.ndarray,
-    gradient: np.ndarray,
-    mean: np.ndarray,
-    square: np.ndarray,
-    step: int,
-    rate: float,
-) -> None:
-    """Update in place, using up ``gradient``.
-
-    The moments are kept as plain decayed sums; their normalisation goes into the step size.
+    for block in _blocks(weights, shape):
+        limit = np.sqrt(6 / sum(block[:-1].shape))
+        block[:-1] = random.uniform(-limit, limit, block[:-1].shape)
+    return np.pad(weights[:, None], ((0, 0), (0, 2))).astype(np.float32)
+
+
+def read_state(stored: bytes) -> np.ndarray:
+    """A state from its bytes."""
+    return np.frombuffer(stored, np.float32).reshape(-1, 3)
+
+
+def _zeros(*shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, which about doubles the speed of vector instructions."""
+    memory = np.zeros(math.prod(shape) + _LINE, np.float32)
+    start = -memory.ctypes.data // memory.itemsize % _LINE
+    return memory[start : start + math.prod(shape)].reshape(shape)
+
+
+class _Backpropagation:
+    """The buffers for mini-batches of one size, by hidden layer, network, unit and row.
+
+    Every layer has one more unit that is always 1, so that biases need no steps of their own.
     """
-    mean_norm = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**step)
-    root_norm = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**step)) ** 0.5
-    mean *= _MEAN_DECAY
-    mean += gradient
-    gradient *= gradient
-    square *= _SQUARE_DECAY
-    square += gradient
-    np.sqrt(square, out=gradient)
-    gradient += _EPSILON / root_norm
-    np.divide(mean, gradient, out=gradient)
-    gradient *= rate * mean_norm / root_norm
-    weights -= gradient
-    if step % _STEPS_PER_FLUSH == 0:
-        for moment in (mean, square):
-            moment[np.abs(moment) < _NEGLIGIBLE] = 0
-
-
-def _batches(
-    inputs: np.ndarray,
-    targets: np.ndarray,
-    shape: Sequence[int],
-    settings: Mapping,
-    random: np.random.Generator,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """One epoch of shuffled mini-batches, each with a dropout mask for every hidden layer."""
-    size, dropout = settings["batch_size"], settings["dropout"]
-    order = random.permutation(len(targets))
-    for first in range(0, len(order), size * _BATCHES_PER_DRAW):
-        rows = order[first : first + size * _BATCHES_PER_DRAW]
-        dice = random.integers(2**16, size=(len(shape) - 2, len(rows), shape[1]), dtype=np.uint16)
-        masks = (dice >= round(dropout * 2**16)) * np.float32(1 / (1 - dropout))
-        some_inputs, some_targets = inputs[rows], targets[rows]
-        for start in range(0, len(rows), size):
-            batch = slice(start, start + size)
-            yield some_inputs[batch], some_targets[batch], masks[:, batch]
-
-
-def train(
-    inputs: np.ndarray,
-    targets: np.ndarray,
-    weights: np.ndarray,
-    shape: Sequence[int],
-    settings: Mapping,
-    random: np.random.Generator,
-) -> Iterator[np.ndarray]:
-    """Lower the mean squared error with Adam, and yield the weights after every epoch.
-
-    ``settings`` gives ``dropout``, ``learning_rate`` and ``batch_size``. The hidden layers must
-    be equally wide.
+
+    def __init__(self, blocks: list, slopes: list, dropouts: np.ndarray, rows: int) -> None:
+        networks, units, _ = blocks[-1].shape
+        size = len(blocks) - 1, networks, units, rows
+        self.signals, self.masks, self._gates, self._scales = (_zeros(*size) for _ in range(4))
+        self._flags, self._odds = np.zeros(size, bool), np.zeros(size, np.uint16)
+        self.signals[:, :, -1] = self._scales[:, :, -1] = 1
+        self._scales[:, :, :-1] = 1 / (1 - dropouts[:, None, None])
+        self._odds[:, :, :-1] = np.rint(dropouts[:, None, None] * 2**16)
+        self._blocks, self._slopes, self._errors = blocks, slopes, _zeros(2, *size[1:])
+
+    def draw_masks(self, random: np.random.Generator) -> None:
+        """Drop units out. All networks read the same dice, so none depends on its company."""
+        layers, _, units, rows = self.masks.shape
+        count = layers * units * rows
+        dice = random.bit_generator.random_raw(count // 4 + 1).view(np.uint16)[:count]
+        np.greater_equal(dice.reshape(layers, 1, units, rows), self._odds, out=self._flags)
+        np.copyto(self.masks, self._flags)
+        self.masks *= self._scales
+
+    def run(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        """Write the gradient of the mean squared error into the slopes. Inputs end in a 1."""
+        signal = inputs.T
+        for block, output, mask in zip(self._blocks, self.signals, self.masks, strict=False):
+            np.matmul(block.mT, signal, out=output[:, :-1])
+            output *= mask
+            signal = np.maximum(output, 0, out=output)
+        np.greater(self.signals, 0, out=self._flags)
+        np.copyto(self._gates, self._flags)
+        self._gates *= self.masks
+
+        error = (self._blocks[-1].mT @ signal - targets) * (2 / len(targets))
+        carry_back = np.multiply
+        for depth in range(len(self.signals), 0, -1):
+            np.matmul(self.signals[depth - 1], error.mT, out=self._slopes[depth])
+            earlier = self._errors[depth % 2]
+            error = carry_back(self._blocks[depth][:, :-1], error, out=earlier[:, :-1])
+            earlier *= self._gates[depth - 1]
+            carry_back = np.matmul
+        np.matmul(inputs.T, error.mT, out=self._slopes[0])
+
+
+class Stack:
+    """Networks of one shape and batch size that learn from the same rows, as one array.
+
+    A small network spends its time on calls rather than on arithmetic, and a stack shares those.
+    Each member has its own ``dropout`` and ``learning_rate`` in ``settings``, and ends exactly as
+    it would alone. The hidden layers must be equally wide.
     """
-    inputs, targets = inputs.astype(np.float32), targets.astype(np.float32)[:, None]
-    weights = weights.astype(np.float32)
-    gradient, mean, square = np.zeros((3, len(weights)), np.float32)
-    layers, slopes, steps = _layers(weights, shape), _layers(gradient, shape), count(1)
-    while True:
-        for batch in _batches(inputs, targets, shape, settings, random):
-            _backpropagate(layers, slopes, *batch)
-            _adam_step(weights, gradient, mean, square, next(steps), settings["learning_rate"])
-        yield weights.astype(np.float64)
+
+    def __init__(
+        self, shape: Sequence[int], settings: Sequence[Mapping], states: Sequence[np.ndarray]
+    ) -> None:
+        self._shape, self._size, self._batch_size = shape, len(states[0]), settings[0]["batch_size"]
+        self._dropouts = np.array([each["dropout"] for each in settings])
+        self._rates = np.array([[each["learning_rate"]] for each in settings], np.float32)
+        self._memory = _zeros(4, len(states), math.ceil(self._size / _LINE) * _LINE)
+        self.states[:] = states
+
+    @property
+    def states(self) -> np.ndarray:
+        """The state of each member, as a view."""
+        return self._memory[:3, :, : self._size].transpose(1, 2, 0)
+
+    def run_epoch(
+        self, inputs: np.ndarray, targets: np.ndarray, epoch: int, random: np.random.Generator
+    ) -> None:
+        """One pass of Adam over shuffled mini-batches, after ``epoch`` earlier ones."""
+        order, size = random.permutation(len(targets)), self._batch_size
+        shuffled = np.ones((len(order), inputs.shape[1] + 1), np.float32)
+        shuffled[:, :-1], targets = inputs.take(order, axis=0), targets[order].astype(np.float32)
+        layers = [_blocks(self._memory[part], self._shape) for part in (0, 3)]
+        starts, batch = range(0, len(order), size), None
+        for step, start in enumerate(starts, epoch * len(starts) + 1):
+            rows = min(size, len(order) - start)
+            if not batch or rows < size:
+                batch = _Backpropagation(*layers, self._dropouts, rows)
+            batch.draw_masks(random)
+            batch.run(shuffled[start : start + size], targets[start : start + size])
+            self._adam_step(step)
+
+    def _adam_step(self, step: int) -> None:
+        """The moments are kept as plain decayed sums; their normalisation goes into the rate."""
+        weights, mean, square, gradient = self._memory
+        mean_norm = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**step)
+        root_norm = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**step)) ** 0.5
+        mean *= _MEAN_DECAY
+        mean += gradient
+        gradient *= gradient
+        square *= _SQUARE_DECAY
+        square += gradient
+        np.sqrt(square, out=gradient)
+        gradient += _EPSILON / root_norm
+        np.divide(mean, gradient, out=gradient)
+        gradient *= self._rates * (mean_norm / root_norm)
+        weights -= gradient
+        if step % _STEPS_PER_FLUSH == 0:
+            for moment in (mean, square):
+                moment *= np.abs(moment) >= _NEGLIGIBLE

@@ -1,6 +1,7 @@
 """Comparing linear, ridge and forest regressors on an ordered split of the feature table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +20,8 @@ from slotcast.sources.warehouse import Warehouse
 
 BY_RIDE = ("ride",)
 BY_SLOT = ("ride", "minute_of_day")
+# The names of the models' folders and of their scorecards.
+COMPARISONS = {BY_RIDE: "comparison_by_ride", BY_SLOT: "comparison_by_slot"}
 
 # The names of the three families in the scorecards.
 LINEAR, RIDGE, FOREST = "Linear Regression", "Ridge Regression", "Random Forest Regressor"
@@ -40,7 +43,7 @@ def train_linear(
 ) -> DataFrame:
     """Fit and save a linear model per group; return the models with their test errors."""
     design = ordered_design(features, Extent.of(features), by)
-    models = store.save(f"models/{name}", linear.fit_linear(training_rows(design), by, [penalty]))
+    models = store.save_models(name, models=linear.fit_linear(training_rows(design), by, [penalty]))
     return linear.with_test_errors(models, held_out_rows(design), by).select(
         *by, "n_train", "n_test", "intercept", "coefficients", "mae", "rmse"
     )
@@ -65,50 +68,55 @@ def train_forests(
     """Grow and save a forest per group; return its predictions for the test rows."""
     design = ordered_design(features, extent, by)
     grown = _grow_forests(training_rows(design), extent, by, settings)
-    return forest.predict_forests(held_out_rows(design), store.save(f"models/{name}", grown), by)
+    return forest.predict_forests(held_out_rows(design), store.save_models(name, trees=grown), by)
 
 
 @dataclass(frozen=True)
 class Families:
-    """The saved linear, ridge and forest regressors of each group, each with its feature list."""
+    """One saved version of each group's linear, ridge and forest regressors."""
 
-    store: Warehouse
+    saved: Warehouse
     by: tuple[str, ...]
 
-    @property
-    def name(self) -> str:
-        """The name of the models' folder and of their scorecard."""
-        return "comparison_by_slot" if self.by == BY_SLOT else "comparison_by_ride"
+    @classmethod
+    def current(cls, store: Warehouse, by: tuple[str, ...]) -> "Families":
+        """The models of the last comparison that ran to its end."""
+        return cls(store.current_models(COMPARISONS[by]), by)
+
+    @classmethod
+    @contextmanager
+    def new(cls, store: Warehouse, by: tuple[str, ...]) -> Iterator["Families"]:
+        """An empty version to ``fit``, which becomes current when the block ends."""
+        with store.new_models(COMPARISONS[by]) as version:
+            yield cls(version, by)
 
     def load(self, table: str) -> DataFrame:
         """The saved ``linear`` models of both penalties, the ``forest`` or the ``preferred``."""
-        return self.store.load(f"models/{self.name}/{table}")
+        return self.saved.load(table)
 
     def fit(
         self,
+        features: DataFrame,
         settings: forest.ForestSettings,
         feature_names: Sequence[str] = FEATURES,
-        before: date | None = None,
     ) -> DataFrame:
         """Fit and save every group that has complete training and test rows; return the test rows.
 
-        With ``before``, nothing from that day on is trained or tested on.
+        Each model is saved with its list of features.
         """
-        names, features = check_feature_names(feature_names), self.store.features_before(before)
-        extent = Extent.of(features)
+        names, extent = check_feature_names(feature_names), Extent.of(features)
         split = ordered_split(features, extent, self.by)
         design = design_matrix(split, names)
         train, tested = training_rows(design), held_out_rows(design).select(*self.by).distinct()
 
         def save(table: str, models: DataFrame) -> None:
             listed = models.withColumn("feature_names", F.lit(list(names)))
-            kept = listed.join(tested, list(self.by), "left_semi")
-            self.store.save(f"models/{self.name}/{table}", kept)
+            self.saved.save(table, listed.join(tested, list(self.by), "left_semi"))
 
         family = F.when(F.col("penalty") == 0, LINEAR).otherwise(RIDGE)
         fitted = linear.fit_linear(train, self.by, [0.0, linear.RIDGE_PENALTY])
         side_by_side(
-            self.store.spark,
+            self.saved.spark,
             lambda: save("linear", fitted.withColumn("model", family)),
             lambda: save("forest", _grow_forests(train, extent, self.by, settings)),
         )
@@ -132,14 +140,17 @@ def compare_by_ride(
     feature_names: Sequence[str] = FEATURES,
     before: date | None = None,
 ) -> DataFrame:
-    """Fit the three families for each ride, note the best, and write and return the scorecard."""
-    families = Families(store, BY_RIDE)
-    pairs = families.predict(families.fit(settings, feature_names, before))
-    scores = scorecard(pairs, ["ride", "model", "n_train"], "baseline_mse")
-    saved = store.save_scorecard(families.name, scores.withColumnRenamed("n", "n_test"))
-    best = preferred_models(saved.withColumnRenamed("n_test", "n"))
-    store.save(f"models/{families.name}/preferred", best)
-    return saved
+    """Fit the three families for each ride, note the best, and write and return the scorecard.
+
+    With ``before``, nothing from that day on is trained or tested on.
+    """
+    names = check_feature_names(feature_names)
+    with Families.new(store, BY_RIDE) as families:
+        pairs = families.predict(families.fit(store.features_before(before), settings, names))
+        scores = scorecard(pairs, ["ride", "model", "n_train"], "baseline_mse")
+        scores = families.saved.save("scores", scores)
+        families.saved.save("preferred", preferred_models(scores))
+    return store.save_scorecard(COMPARISONS[BY_RIDE], scores.withColumnRenamed("n", "n_test"))
 
 
 def compare_by_slot(
@@ -149,15 +160,15 @@ def compare_by_slot(
     before: date | None = None,
 ) -> DataFrame:
     """Fit the three families for each ride and time of day, and average their scorecards."""
-    families = Families(store, BY_SLOT)
-    pairs = families.predict(families.fit(settings, feature_names, before))
-    scores = slot_averaged_scorecard(pairs, ["ride", "model"], "baseline_mse")
-    return store.save_scorecard(families.name, scores)
+    with Families.new(store, BY_SLOT) as families:
+        test = families.fit(store.features_before(before), settings, feature_names)
+    scores = slot_averaged_scorecard(families.predict(test), ["ride", "model"], "baseline_mse")
+    return store.save_scorecard(COMPARISONS[BY_SLOT], scores)
 
 
 def predict_preferred(store: Warehouse, rows: DataFrame) -> DataFrame:
     """Add to feature rows the ``model`` that ``compare_by_ride`` found best, and its prediction."""
-    families = Families(store, BY_RIDE)
+    families = Families.current(store, BY_RIDE)
     labelled = rows.join(families.load("preferred").select("ride", "model"), "ride", "left")
     keys = ["ride", "ts", "model"]
     return labelled.join(families.predict(rows).select(*keys, "prediction"), keys, "left")
@@ -168,7 +179,7 @@ def predict_by_slot(store: Warehouse, rows: DataFrame) -> DataFrame:
 
     A slot without models has ``n_train`` 0. There, and where a feature is null, all three are null.
     """
-    families = Families(store, BY_SLOT)
+    families = Families.current(store, BY_SLOT)
     columns = {"linear_prediction": LINEAR, "ridge_prediction": RIDGE, "forest_prediction": FOREST}
     each = [
         F.max(F.when(F.col("model") == family, F.col("prediction"))).alias(name)

@@ -39,8 +39,9 @@ def _months(dates: Iterable[date]) -> set[date]:
 def panel_extent(store: Warehouse) -> tuple[DataFrame, Span]:
     """The stored panel's rides and span. As it is dense, its first and last month tell both.
 
-    Any merge that was stopped is finished first.
+    Any split of buckets or merge that was stopped is finished first.
     """
+    store.finish_split()
     if not store.panel.is_complete():
         raise FileNotFoundError(f"no finished panel at {store.panel.path}")
     _apply_recorded_merges(store)
@@ -109,16 +110,17 @@ def merge_once(store: Warehouse, name: str, changed_days: Callable[[], DataFrame
 def merge_downloads(store: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert newly downloaded ``lines`` into the stored panel; return the days that changed.
 
-    The same files again change nothing, and return the same record.
+    The same files again change nothing, and return the same record. New rides split buckets.
     """
-    extent, (blocks, rejected) = side_by_side(
+    (known, span), (blocks, rejected) = side_by_side(
         store.spark, lambda: panel_extent(store), lambda: scan_lines(lines)
     )
-    arrived = materialize(panel.observed_days(blocks))
+    known, arrived = materialize(known), materialize(panel.observed_days(blocks))
+    store.size_for(known.union(arrived.select("ride")))
     name = fingerprint(arrived)
     changed, _ = side_by_side(
         store.spark,
-        lambda: merge_once(store, name, lambda: _changed_days(store, arrived, *extent)),
+        lambda: merge_once(store, name, lambda: _changed_days(store, arrived, known, span)),
         lambda: store.quarantine(f"downloads/merge={name}", rejected),
     )
     return changed

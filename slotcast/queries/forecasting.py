@@ -108,7 +108,8 @@ def predict_with_slot_models(
 ) -> DataFrame:
     """Forecast each slot of a day by three regressors that know only that slot's earlier days."""
     store = Dataset(spark, data_dir).store_features()
-    comparison.Families(store, comparison.BY_SLOT).fit(forest.SLOT_FOREST, before=target.day)
+    with comparison.Families.new(store, comparison.BY_SLOT) as families:
+        families.fit(store.features_before(target.day), forest.SLOT_FOREST)
     return _beside_actuals(prediction.predict_day_by_slot(store, target))
 
 

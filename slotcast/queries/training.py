@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.models import forest, linear, network, sarima
+from slotcast.models import forest, linear, network, sarima, study
 from slotcast.operators import scaling, splits
 from slotcast.operators.features import design_matrix, is_complete
 from slotcast.operators.splits import Extent
 from slotcast.plans import comparison, pooling, selection, training
 from slotcast.plans.comparison import BY_RIDE, BY_SLOT
 from slotcast.queries.dataset import Dataset
+from slotcast.runtime import materialize
 from slotcast.settings import FULL_BUDGET, Budget
 
 
@@ -20,7 +21,7 @@ def _dated_design(
 ) -> tuple[DataFrame, DataFrame]:
     """The complete rows split by date, and each ride's saved scaler."""
     design = design_matrix(splits.split_by_date(features, extent or Extent.of(features)))
-    return design, data.store.save("models/scalers", scaling.fit_scalers(design, BY_RIDE))
+    return design, data.store.save_models("scalers", scalers=scaling.fit_scalers(design, BY_RIDE))
 
 
 def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     design, scalers = _dated_design(data, data.reusable_features())
     tuned = linear.tune_ridge(splits.training_rows(design), scalers, BY_RIDE)
-    models = data.store.save("models/tuned_ridge", tuned)
+    models = data.store.save_models("tuned_ridge", models=tuned, scalers=scalers)
     for_raw_rows = linear.absorb_scalers(models, scalers, BY_RIDE)
     errors = linear.with_test_errors(for_raw_rows, splits.held_out_rows(design), BY_RIDE)
     return models.join(errors.select("ride", F.col("mae").alias("test_mae")), "ride").select(
@@ -121,9 +122,8 @@ def fit_forest_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 def _default_networks(data: Dataset, budget: Budget) -> tuple[DataFrame, DataFrame]:
     """The rows split by date, and each ride's saved untuned network."""
     design, scalers = _dated_design(data, data.reusable_features())
-    plans = network.default_plans(scalers)
-    fitted = network.fit_networks(network.pack_training_rows(design), plans, budget.epochs)
-    return design, data.store.save("models/default_networks", fitted)
+    fitted = network.fit_networks(design, network.default_plans(scalers), budget.epochs)
+    return design, data.store.save_models("default_networks", networks=fitted)
 
 
 def fit_network_by_ride(
@@ -151,9 +151,11 @@ def search_network_settings(
 ) -> DataFrame:
     """Try several network settings for each ride, and record every trial's errors."""
     data = Dataset(spark, data_dir)
-    design, scalers = _dated_design(data, data.reusable_features())
-    train, test = network.pack_training_rows(design), splits.held_out_rows(design)
-    return network.search_settings(train, test, scalers, budget).select(
+    features = data.reusable_features()
+    design = design_matrix(splits.split_by_date(features, Extent.of(features)))
+    rides = materialize(study.study_subjects(design))
+    data.store.size_for(rides)
+    return study.run_study(design, rides, budget, data.store.trials).select(
         "ride", "trial", *network.SETTINGS, "epochs",
         "n_test", "validation_mae", "test_mae", "is_best",
     )
@@ -166,6 +168,11 @@ def train_ride_networks(
     return training.train_networks(Dataset(spark, data_dir).store_features(), budget)
 
 
+def run_full_tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 30 trials of 50 epochs for every ride, with each winner refitted, saved and scored."""
+    return training.run_tuning_study(Dataset(spark, data_dir).store_features(), FULL_BUDGET)
+
+
 def train_pooled_network(
     spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:

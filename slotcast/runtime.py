@@ -3,8 +3,10 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, Literal
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,8 @@ NARROW_ROW_BYTES = 400
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 100_000
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
@@ -64,13 +68,24 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir(), "slotcast"))
+    context.setCheckpointDir(files.TemporaryFolder(spark, tempfile.gettempdir(), "slotcast").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder within the shared one. It is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """Make a new folder within the shared one, until the scope or else the application ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), purpose)
+    if scope := _SCOPE.get():
+        scope.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end the scratch folders made within, so that a long job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,7 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Reading the table back also tells the planner its true size, so a join broadcasts it while
     it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that. The table is
-    removed when the application ends.
+    removed like any ``scratch_folder``.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
@@ -86,6 +101,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply stages in order, each written down like ``materialize`` for the next to read.
+
+    A stage's input and scratch tables go once its result is written, so two results exist at most.
+    """
+    spark, held = rows.sparkSession, None
+    for stage in stages:
+        folder = files.TemporaryFolder(spark, shared_folder(spark), "stage")
+        with scratch_scope():
+            result = stage(rows)
+            result.write.parquet(folder.path, mode="append")
+        if held:
+            held.release()
+        rows, held = spark.read.schema(result.schema).parquet(folder.path), folder
+    if held and (scope := _SCOPE.get()):
+        scope.callback(held.release)
+    return rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows so large that Parquet would be slow and take much memory."""
     spark = rows.sparkSession
@@ -160,5 +194,6 @@ def _measure(table: DataFrame, row_bytes: int) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

@@ -73,10 +73,16 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a folder with a new name in ``parent``. It alone goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a new name in ``parent``. It alone goes, at the latest with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -74,6 +74,35 @@ def by_hash(key: str, buckets: int) -> Layout:
     return Layout("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Hash buckets that grow from ``first`` to ``count`` by linear hashing (Litwin, 1980).
+
+    Each added bucket takes half the keys of one older bucket, and all other keys stay put.
+    """
+
+    first: int
+    count: int
+
+    @property
+    def _modulus(self) -> int:
+        return self.first << (self.count // self.first).bit_length()
+
+    def layout(self, key: str) -> Layout:
+        """A folder for each bucket."""
+
+        def bucket() -> Column:
+            wide = F.pmod(F.xxhash64(key), F.lit(self._modulus))
+            return F.when(wide < self.count, wide).otherwise(wide - self._modulus // 2)
+
+        return Layout("bucket", bucket)
+
+    def split_to_reach(self, count: int) -> set[int]:
+        """The buckets that give up keys when there come to be ``count``."""
+        wide = (added % self._modulus for added in range(self.count, count))
+        return {each if each < self.count else each - self._modulus // 2 for each in wide}
+
+
 @dataclass(frozen=True)
 class Table:
     """Reads and writes one folder. Any Spark or CSV reader can read it without this class."""
@@ -116,7 +145,7 @@ class Table:
             paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
             cells = (each if isinstance(each, tuple) else (each,) for each in partitions)
-            paths = self._folders(self.path, self.layout, {tuple(map(str, c)) for c in cells})
+            paths = self._folders_of(cells)
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         options = {"basePath": self.path, **_READ_OPTIONS[self.format]}
@@ -152,6 +181,27 @@ class Table:
             self.replace_partitions(staged.read())
             staged.done("move")
 
+    def redistribute(self, cells: Iterable[tuple]) -> None:
+        """Bring the rows of some cells to where the layout now puts them. It can be repeated."""
+        self.finish_upsert()
+        cells, staged = list(cells), self._staged()
+        if folders := self._folders_of(cells):
+            staged.overwrite(self.read(cells))
+            self.finish_upsert()
+            # Replacing cells passes over one that all its rows have left.
+            for folder in set(folders) - set(self._folders_of(self.cells_of(staged.read()))):
+                replace(self, path=folder, layout=None).overwrite(self.read([]))
+
+    def partition(self, value: object) -> "Table":
+        """One outermost folder, as a table of its own."""
+        column, fields = self.layout.column, StructType.fromDDL(self.schema)
+        schema = StructType([field for field in fields if field.name != column]).toDDL()
+        path = f"{self.path}/{column}={value}"
+        return replace(self, path=path, schema=schema, layout=self.layout.inner)
+
+    def _folders_of(self, cells: Iterable[tuple]) -> list[str]:
+        return self._folders(self.path, self.layout, {tuple(map(str, cell)) for cell in cells})
+
     def _folders(self, parent: str, layout: Layout, cells: Iterable[tuple[str, ...]]) -> list[str]:
         """Those folders of ``cells`` that exist."""
         stored, found = set(files.partition_values(self.spark, parent, layout.column)), []

@@ -1,23 +1,27 @@
 """The stored tables of the batch jobs, all within one root folder."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.runtime import spread
+from slotcast.runtime import side_by_side, spread
 from slotcast.settings import FEATURES
 from slotcast.sources import files
 from slotcast.sources.inputs import require_columns
-from slotcast.sources.table import BY_DATE, BY_MONTH, BY_RIDE, Layout, Table, by_hash
+from slotcast.sources.table import BY_DATE, BY_MONTH, BY_RIDE, Buckets, Layout, Table, by_hash
 
 MODEL_BUCKETS = 16
 # A month of this many rides is about a million feature rows: the least that a refresh rewrites.
 RIDES_PER_BUCKET = 256
 MIN_RIDE_BUCKETS = 4
+TUNED_NETWORKS = "tuned_networks"
 
 _INPUTS = ", ".join(f"{name} {'int' if name.startswith('is_') else 'double'}" for name in FEATURES)
 _LAYERS = (
@@ -28,11 +32,16 @@ PANEL_SCHEMA = "ride string, date date, wait array<double>"
 _STORED_DAYS = f"{PANEL_SCHEMA}, live_wait array<double>"
 FEATURE_SCHEMA = f"ride string, ts timestamp_ntz, date date, wait double, {_INPUTS}"
 MODEL_SCHEMA = f"ride_label string, model_id bigint, model string, saved_at timestamp, {_LAYERS}"
+_SETTINGS = "layers int, units int, dropout double, learning_rate double, batch_size int"
 NETWORK_SCHEMA = (
-    "ride string, model_id bigint, trials int, epochs int, layers int, units int, dropout double, "
-    "learning_rate double, batch_size int, n_train bigint, baseline double, "
-    f"feature_names array<string>, {_LAYERS}"
+    f"ride string, model_id bigint, trials int, epochs int, {_SETTINGS}, n_train bigint, "
+    f"baseline double, feature_names array<string>, {_LAYERS}"
 )
+TRIAL_SCHEMA = (
+    f"ride string, rows_id bigint, trial int, {_SETTINGS}, epochs int, state binary, "
+    "n_fit bigint, n_test bigint, validation_mae double, test_mae double"
+)
+SLOT_SCHEMA = "ride string, ts timestamp_ntz, date date, wait double, n_files bigint, batch bigint"
 DAY_FEATURE_SCHEMA = f"ride string, ts timestamp_ntz, {_INPUTS}, date date"
 PREDICTION_SCHEMA = (
     f"ride string, ts timestamp_ntz, minute_of_day int, {_INPUTS}, model_id bigint, "
@@ -43,6 +52,15 @@ FORECAST_SCHEMA = (
     "issued_at timestamp, prediction double"
 )
 
+# The tables that lie in buckets of rides, with their schemas and whether they lie by month first.
+_RIDE_TABLES = {
+    "panel": (_STORED_DAYS, True),
+    "features": (FEATURE_SCHEMA, True),
+    "slots": (SLOT_SCHEMA, True),
+    "study/trials": (TRIAL_SCHEMA, False),
+    "study/networks": (NETWORK_SCHEMA, False),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -60,22 +78,61 @@ class Warehouse:
     @property
     def ride_buckets(self) -> int:
         """Into how many buckets the store divides its rides."""
-        return files.read_note(self.spark, f"{self.root}/_ride_buckets") or MIN_RIDE_BUCKETS
+        return self._bucket_counts("begun")[-1]
 
     def size_for(self, rides: DataFrame | int) -> None:
-        """Fix the buckets for a number of rides, or those of a table, unless they are fixed."""
-        note = f"{self.root}/_ride_buckets"
-        if files.read_note(self.spark, note):
-            return
+        """See that there are buckets enough for a number of rides, or for those of a table.
+
+        Buckets split as the store grows, and only those that split are rewritten. A split is
+        recorded before it starts, so one that was stopped is finished first.
+        """
+        self.finish_split()
         if isinstance(rides, DataFrame):
             [rides] = rides.agg(F.approx_count_distinct("ride")).first()
-        buckets = max(MIN_RIDE_BUCKETS, math.ceil(rides / RIDES_PER_BUCKET))
-        files.write_note(self.spark, note, buckets)
+        wanted = max(MIN_RIDE_BUCKETS, math.ceil(rides / RIDES_PER_BUCKET))
+        if not files.read_note(self.spark, f"{self.root}/_ride_buckets"):
+            self._fix_first_buckets(wanted)
+        if wanted > self.ride_buckets:
+            for name in _RIDE_TABLES:
+                self._ride_table(name, self.by_rides).finish_upsert()
+            files.touch(self.spark, f"{self.root}/_splits/begun={wanted}")
+            self.finish_split()
+
+    def finish_split(self) -> None:
+        """Move the rows of the buckets that are being split, if any are."""
+        begun, done = self._bucket_counts("begun"), self._bucket_counts("done")
+        if begun[-1] == done[-1]:
+            return
+        splitting = Buckets(begun[0], done[-1]).split_to_reach(begun[-1])
+        for name, (_, by_month) in _RIDE_TABLES.items():
+            table = self._ride_table(name, Buckets(begun[0], begun[-1]).layout("ride"))
+            cells = product(table.partitions(), splitting) if by_month else zip(splitting)
+            table.redistribute(cells)
+        files.touch(self.spark, f"{self.root}/_splits/done={begun[-1]}")
+
+    def _fix_first_buckets(self, wanted: int) -> None:
+        """A store that was written without being sized has the least number of buckets."""
+        in_use = any(files.exists(self.spark, f"{self.root}/{name}") for name in _RIDE_TABLES)
+        first = MIN_RIDE_BUCKETS if in_use else wanted
+        files.write_note(self.spark, f"{self.root}/_ride_buckets", first)
+
+    def _bucket_counts(self, state: str) -> list[int]:
+        """The first number of buckets, and that of each split that is ``begun`` or ``done``."""
+        first = files.read_note(self.spark, f"{self.root}/_ride_buckets") or MIN_RIDE_BUCKETS
+        later = files.partition_values(self.spark, f"{self.root}/_splits", state)
+        return [first, *sorted(map(int, later))]
+
+    def _ride_table(self, name: str, buckets: Layout) -> Table:
+        schema, by_month = _RIDE_TABLES[name]
+        return self.table(name, schema, BY_MONTH.then(buckets) if by_month else buckets)
 
     @property
     def by_rides(self) -> Layout:
         """A folder for each bucket of rides."""
-        return by_hash("ride", self.ride_buckets)
+        begun = self._bucket_counts("begun")
+        if len(begun) > 1 and begun[-1] != self._bucket_counts("done")[-1]:
+            raise RuntimeError(f"{self.root} is splitting buckets; run the job that began it again")
+        return Buckets(begun[0], begun[-1]).layout("ride")
 
     @property
     def by_month_and_rides(self) -> Layout:
@@ -88,7 +145,7 @@ class Warehouse:
 
         Slots without a reading are kept as null.
         """
-        return self.table("panel", _STORED_DAYS, self.by_month_and_rides)
+        return self._ride_table("panel", self.by_rides)
 
     def merge_record(self, name: str) -> Table:
         """The days that one batch of readings changed. Rebuilding the panel discards these."""
@@ -107,7 +164,12 @@ class Warehouse:
     @property
     def features(self) -> Table:
         """The feature table."""
-        return self.table("features", FEATURE_SCHEMA, self.by_month_and_rides)
+        return self._ride_table("features", self.by_rides)
+
+    @property
+    def download_slots(self) -> Table:
+        """The largest wait of each ride and slot in the downloads that have landed so far."""
+        return self._ride_table("slots", self.by_rides)
 
     @property
     def feature_export(self) -> Table:
@@ -126,18 +188,52 @@ class Warehouse:
         return self.table("quarantine/models", schema, Layout("reason"))
 
     @property
-    def networks(self) -> Table:
-        """Each ride's tuned network with its scaler."""
-        return self.table("models/tuned_networks", NETWORK_SCHEMA, self.by_rides)
+    def trials(self) -> Table:
+        """Each ride's trials of network settings, finished or not."""
+        return self._ride_table("study/trials", self.by_rides)
 
     @property
-    def trained_rides(self) -> Table:
-        """The rides of the last finished training, each with the id of its network."""
-        return self.table("models/trained_rides", "ride string, model_id bigint")
+    def networks(self) -> Table:
+        """Each ride's latest refitted network with its scaler, published or not."""
+        return self._ride_table("study/networks", self.by_rides)
 
     def current_networks(self) -> DataFrame:
-        """The networks of the last finished training, without any left by an earlier one."""
-        return self.networks.read().join(self.trained_rides.read(), ["ride", "model_id"], "semi")
+        """The networks of the last training that ran to its end; none before the first."""
+        try:
+            return self.current_models(TUNED_NETWORKS).load("networks")
+        except FileNotFoundError:
+            return self.networks.read([])
+
+    @contextmanager
+    def new_models(self, name: str) -> Iterator["Warehouse"]:
+        """A fresh folder for tables that belong together, such as a model and its scaler.
+
+        If the block runs to its end, one marker makes them the ``current_models``. Until then, and
+        after a stop, those are the whole earlier set. Earlier versions are left in place.
+        """
+        number = max(self._versions(name), default=0) + 1
+        folder = f"{self.root}/models/{name}/version={number}"
+        files.make_folder(self.spark, folder)
+        yield Warehouse(self.spark, folder)
+        files.touch(self.spark, f"{folder}/_WHOLE")
+
+    def current_models(self, name: str) -> "Warehouse":
+        """The newest whole version of a set of models."""
+        for number in sorted(self._versions(name), reverse=True):
+            folder = f"{self.root}/models/{name}/version={number}"
+            if files.exists(self.spark, f"{folder}/_WHOLE"):
+                return Warehouse(self.spark, folder)
+        raise FileNotFoundError(f"no finished models at {self.root}/models/{name}")
+
+    def save_models(self, name: str, **tables: DataFrame) -> DataFrame:
+        """Save tables as one new version, and return the first of them as read back."""
+        with self.new_models(name) as version:
+            saves = (partial(version.save, *table) for table in tables.items())
+            return side_by_side(self.spark, *saves)[0]
+
+    def _versions(self, name: str) -> list[int]:
+        found = files.partition_values(self.spark, f"{self.root}/models/{name}", "version")
+        return list(map(int, found))
 
     @property
     def day_features(self) -> Table:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import date_of
 from slotcast.operators.readings import check_lines, collapse_slots, with_slot
 from slotcast.runtime import side_by_side
+from slotcast.sources import files
 from slotcast.sources.csv_files import DOWNLOAD_COLUMNS, DOWNLOAD_NAMES, read_aligned
 from slotcast.sources.table import Layout, Table
 from slotcast.sources.warehouse import Warehouse
 from slotcast.streaming.sinks import RunningTable, file_stream, follow, hold_batch, summed
 
-_SLOTS = "ride string, ts timestamp_ntz, date date, wait double, n_files bigint, batch bigint"
 _REJECTED = "source_file string, line string, reason string, batch bigint"
 
 
@@ -25,12 +25,13 @@ class DownloadSlots:
     @property
     def slots(self) -> Table:
         """By month and bucket of rides, so that a file rewrites only the cells that it touches."""
-        return self.store.table("slots", _SLOTS, self.store.by_month_and_rides)
+        return self.store.download_slots
 
     def run(
         self, landing: str, files_per_batch: int | None = None, every: str | None = None
     ) -> None:
         """Take in every download in ``landing`` that has not been seen yet."""
+        self.store.finish_split()
         reader = file_stream(self.spark, files_per_batch)
         lines = read_aligned(reader, landing, DOWNLOAD_NAMES, DOWNLOAD_COLUMNS)
         follow(lines, self.folder, self._apply, every)
@@ -42,7 +43,7 @@ class DownloadSlots:
     def _apply(self, lines: DataFrame, batch: int) -> None:
         """A file lies wholly within one micro-batch, so the counts of files simply add up."""
         checked = hold_batch(self.spark, self.folder, "lines", check_lines(lines))
-        self.store.size_for(checked)
+        self.store.size_for(self._rides_so_far(checked))
         usable = F.col("reason").isNull()
         rejected = checked.where(~usable).withColumn("batch", F.lit(batch))
         per_file = collapse_slots(with_slot(checked.where(usable)), "source_file").withColumns(
@@ -55,3 +56,15 @@ class DownloadSlots:
             lambda: running.fold(per_file, batch),
             lambda: self.quarantine.replace_partitions(rejected),
         )
+
+    def _rides_so_far(self, lines: DataFrame) -> int:
+        """About how many rides all batches have named, from a sketch that a replay leaves as is."""
+        note, rides = f"{self.folder}/_ride_sketch", lines.select("ride")
+        sketch = F.hll_sketch_agg("ride")
+        if kept := files.read_note(self.spark, note):
+            sketch = F.hll_union(sketch, F.unbase64(F.lit(kept)))
+        else:
+            rides = rides.union(self.slots.read().select("ride"))
+        count, kept = rides.agg(F.hll_sketch_estimate(sketch), F.base64(sketch)).first()
+        files.write_note(self.spark, note, kept)
+        return count

@@ -1,14 +1,14 @@
 """Networks learn, their searches are sound and repeatable, and training can be resumed."""
 
 from inspect import isfunction, signature
-from itertools import islice, pairwise
+from itertools import pairwise
 from shutil import copytree
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.models import network, perceptron, pooled_network
+from slotcast.models import network, perceptron, pooled_network, study
 from slotcast.plans import training as jobs
 from slotcast.plans import workflow
 from slotcast.queries import forecasting, training
@@ -36,52 +36,78 @@ def test_every_query_trains_on_the_full_budget_unless_told_otherwise():
     assert defaults == [Budget(trials=30, epochs=50)] * 8
 
 
+def backpropagation(weights: np.ndarray, shape: list[int], dropout: float, rows: int):
+    """The buffers of one network, and the vector into which they write its gradient."""
+    memory = np.array([[weights], [weights]])
+    blocks, slopes = (perceptron._blocks(part, shape) for part in memory)
+    return perceptron._Backpropagation(blocks, slopes, np.array([dropout]), rows), memory[1, 0]
+
+
 def test_dropout_silences_its_share_of_units_and_rescales_the_rest():
-    rows, settings = np.zeros((4000, 3)), {"dropout": 0.3, "batch_size": 50}
-    batches = perceptron._batches(rows, rows, [3, 8, 8, 1], settings, np.random.default_rng(0))
-    masks = np.concatenate([masks for *_, masks in batches], axis=1)
-    assert masks.shape == (2, 4000, 8) and np.unique(masks) == pytest.approx([0, 1 / 0.7])
-    np.testing.assert_allclose((masks == 0).mean(axis=1), 0.3, atol=0.03)
+    batch, _ = backpropagation(np.zeros(113), [3, 8, 8, 1], 0.3, 4000)
+    batch.draw_masks(np.random.default_rng(0))
+    masks = batch.masks[:, 0, :-1]
+    assert masks.shape == (2, 8, 4000) and np.unique(masks) == pytest.approx([0, 1 / 0.7])
+    np.testing.assert_allclose((masks == 0).mean(axis=2), 0.3, atol=0.03)
+    assert (batch.masks[:, 0, -1] == 1).all()
 
 
-def test_the_gradient_passes_through_the_dropout_masks():
+def test_the_gradient_passes_through_the_dropout_masks(monkeypatch):
+    monkeypatch.setattr(perceptron, "_zeros", lambda *shape: np.zeros(shape, np.float64))
     random, shape = np.random.default_rng(0), [3, 4, 4, 1]
-    inputs, targets = random.normal(size=(8, 3)), random.normal(size=(8, 1))
-    masks, weights = random.choice([0.0, 2.0], (2, 8, 4)), random.normal(size=41)
+    inputs, targets, weights = (random.normal(size=size) for size in ((8, 3), 8, 41))
+    batch, gradient = backpropagation(weights, shape, 0.5, 8)
+    batch.draw_masks(random)
 
     def loss(weights: np.ndarray) -> float:
-        *hidden, (last, bias) = perceptron._layers(weights, shape)
+        *hidden, last = perceptron._blocks(weights, shape)
         signal = inputs
-        for (matrix, biases), mask in zip(hidden, masks, strict=True):
-            signal = np.maximum(signal @ matrix + biases, 0) * mask
-        return np.mean((signal @ last + bias - targets) ** 2)
+        for block, mask in zip(hidden, batch.masks[:, 0, :-1], strict=True):
+            signal = np.maximum(signal @ block[:-1] + block[-1], 0) * mask.T
+        return np.mean((signal @ last[:-1, 0] + last[-1] - targets) ** 2)
 
-    gradient = np.zeros_like(weights)
-    layers, slopes = (perceptron._layers(each, shape) for each in (weights, gradient))
-    perceptron._backpropagate(layers, slopes, inputs, targets, masks)
+    batch.run(np.column_stack([inputs, np.ones(8)]), targets)
     expected = [(loss(weights + by) - loss(weights - by)) / 2e-6 for by in 1e-6 * np.eye(41)]
     np.testing.assert_allclose(gradient, expected, atol=1e-5)
 
 
 def test_training_takes_adam_steps_along_the_true_gradient():
     random, shape = np.random.default_rng(0), [3, 4, 4, 1]
-    inputs, targets = random.normal(size=(8, 3)), random.normal(size=8)
-    start = random.normal(size=len(perceptron.initial_weights(shape, random)))
+    inputs, targets, start = (random.normal(size=size) for size in ((8, 3), 8, 41))
 
-    def loss(weights: np.ndarray) -> float:
-        return np.mean((perceptron.forward(inputs, weights, shape) - targets) ** 2)
+    def loss(weights: np.ndarray, rows: np.ndarray) -> float:
+        return np.mean((perceptron.forward(inputs[rows], weights, shape) - targets[rows]) ** 2)
 
+    orders = [np.random.default_rng(epoch).permutation(8) for epoch in range(5)]
     expected, mean, square = start, 0, 0
-    for step in range(1, 6):
+    for step, rows in enumerate((part for order in orders for part in np.split(order, [5])), 1):
         nudges = 1e-6 * np.eye(len(start))
-        slope = np.array([loss(expected + by) - loss(expected - by) for by in nudges]) / 2e-6
+        rises = [loss(expected + by, rows) - loss(expected - by, rows) for by in nudges]
+        slope = np.array(rises) / 2e-6
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         size = np.sqrt(square / (1 - 0.999**step)) + 1e-7
         expected = expected - 0.01 * mean / (1 - 0.9**step) / size
 
-    settings = {"dropout": 0.0, "learning_rate": 0.01, "batch_size": 8}
-    *_, trained = islice(perceptron.train(inputs, targets, start, shape, settings, random), 5)
-    np.testing.assert_allclose(trained, expected, atol=1e-4)
+    settings = {"dropout": 0.0, "learning_rate": 0.01, "batch_size": 5}
+    stack = perceptron.Stack(shape, [settings], [np.outer(start, [1, 0, 0])])
+    for epoch in range(5):
+        stack.run_epoch(inputs, targets, epoch, np.random.default_rng(epoch))
+    np.testing.assert_allclose(stack.states[0, :, 0], expected, atol=1e-4)
+
+
+def test_a_network_ends_in_a_stack_exactly_as_it_does_alone():
+    random, shape = np.random.default_rng(0), [14, 32, 32, 32, 1]
+    inputs, targets = random.random((4000, 14)), random.normal(20, 5, 4000)
+    members = [{"dropout": n / 8, "learning_rate": n / 500, "batch_size": 32} for n in (1, 2, 3)]
+    states = [perceptron.initial_state(shape, random) for _ in members]
+
+    def trained(some: slice) -> np.ndarray:
+        stack = perceptron.Stack(shape, members[some], states[some])
+        stack.run_epoch(inputs, targets, 0, np.random.default_rng(1))
+        return stack.states
+
+    alone = np.concatenate([trained(slice(place, place + 1)) for place in range(3)])
+    assert (trained(slice(3)) == alone).all() and not (alone == states).all()
 
 
 def test_proposals_differ_and_cover_their_ranges(spark):
@@ -171,16 +197,16 @@ def test_a_stopped_workflow_resumes_at_its_first_unfinished_stage(
 def test_training_skips_finished_rides_and_retrains_changed_ones(
     store, stored_features, trained, monkeypatch
 ):
-    tuned, tune = [], network.tune_networks
+    tuned, tune = [], study.tune_networks
 
-    def recording(design, rides, budget):
+    def recording(design, rides, *others):
         tuned.extend(row.ride for row in rides.collect())
-        return tune(design, rides, budget)
+        return tune(design, rides, *others)
 
-    monkeypatch.setattr(network, "tune_networks", recording)
+    monkeypatch.setattr(study, "tune_networks", recording)
     longer = F.col("wait") + (F.col("ride") == LOOP).cast("int")
     store.features.overwrite(stored_features.withColumn("wait", longer))
-    with stop_at(monkeypatch, network, "tune_networks", call=2), pytest.raises(Stopped):
+    with stop_at(monkeypatch, study, "tune_networks", call=2), pytest.raises(Stopped):
         jobs.train_networks(store, TINY, wave_size=1)
     jobs.train_networks(store, TINY)
     assert len(tuned) == len(set(tuned)) == 4
@@ -191,8 +217,8 @@ def test_training_skips_finished_rides_and_retrains_changed_ones(
     assert_rows(store.networks.read(), trained[0].networks.read().toArrow(), slack=0)
 
 
-def test_the_pooled_network_learns_each_ride_from_its_indicator_across_shards(spark):
-    rides = 40
+def planted_rides(spark, rides: int):
+    """Rows whose wait follows their ride and one feature, and a trial of a small network."""
     ride = F.col("id") % rides
     feature = F.col("id") % 7 / 7
     rows = spark.range(rides * 400).select(
@@ -203,23 +229,43 @@ def test_the_pooled_network_learns_each_ride_from_its_indicator_across_shards(sp
     )
     settings = {**network.DEFAULT_SETTINGS, "trial": 0, "layers": 2, "units": 32, "dropout": 0.1}
     trial = spark.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()])
+    return rows, trial
+
+
+def test_the_pooled_network_learns_each_ride_from_its_indicator_across_shards(spark):
+    rows, trial = planted_rides(spark, 40)
     sharding = pooled_network.Sharding(cohorts=2, slices=2)
     shards = pooled_network.pack_shards(rows, sharding)
     weights = pooled_network.fit_pooled_networks(shards, trial, sharding, epochs=4)
     scored = pooled_network.predict_pooled(rows, weights, sharding).toPandas()
-    assert len(scored) == rides * 400
+    assert len(scored) == 40 * 400
     assert ((scored.prediction - scored.wait) ** 2).mean() < 0.1 * scored.wait.var()
 
 
+def test_one_shard_of_the_pooled_network_equals_an_unbroken_fit(spark):
+    (rows, trial), sharding = planted_rides(spark, 3), pooled_network.Sharding(1, 1)
+    shards = pooled_network.pack_shards(rows, sharding)
+    parts = pooled_network.fit_pooled_networks(shards, trial, sharding, epochs=3).collect()
+
+    settings, table = trial.first().asDict(), rows.toPandas()
+    inputs = np.hstack([np.eye(32)[table.ride_index], np.stack(table.features)])
+    shared = perceptron.initial_state([14, 32, 32, 1], np.random.default_rng([42, 0]))
+    stack = perceptron.Stack([46, 32, 32, 1], [settings], [np.pad(shared, ((32 * 32, 0), (0, 0)))])
+    for epoch in range(3):
+        stack.run_epoch(inputs, table.wait.values, epoch, np.random.default_rng([42, 1, epoch, 0]))
+    weights = {row.part: row.weights for row in parts}
+    assert weights[0] + weights[pooled_network.SHARED_PART] == stack.states[0, :, 0].tolist()
+
+
 def test_copies_of_a_network_are_averaged_by_their_rows(spark, monkeypatch):
-    monkeypatch.setattr(pooled_network, "_CHUNKS_HELD", 2)
-    weights = np.random.default_rng(0).normal(size=(6, 10_000))
-    copies = [(0, place % 2, place + 1, each.tolist()) for place, each in enumerate(weights)]
-    schema = "trial int, part int, rows bigint, weights array<double>"
-    averages = pooled_network.average_copies(spark.createDataFrame(copies, schema).coalesce(2))
-    for part, row in enumerate(sorted(averages.collect())):
-        expected = np.average(weights[part::2], axis=0, weights=range(part + 1, 7, 2))
-        np.testing.assert_allclose(row.averaged, expected, atol=1e-6)
+    monkeypatch.setattr(pooled_network, "COPIES_PER_MERGE", 4)
+    states = np.random.default_rng(0).normal(size=(6, 10_000, 3)).astype(np.float32)
+    copies = [(0, place % 2, place, place + 1, each.tobytes()) for place, each in enumerate(states)]
+    schema = "trial int, part int, number bigint, rows bigint, state binary"
+    averages = pooled_network.average_copies(spark.createDataFrame(copies, schema).coalesce(2), 6)
+    for part, row in zip(range(2), sorted(averages.collect()), strict=True):
+        expected = np.average(states[part::2], axis=0, weights=range(part + 1, 7, 2))
+        np.testing.assert_allclose(perceptron.read_state(row.averaged), expected, atol=1e-6)
 
 
 def test_learning_curves_have_a_point_for_every_epoch(spark, awkward_tables):

@@ -13,10 +13,12 @@ from slotcast.plans import comparison, pooling, prediction, selection
 from slotcast.plans.publishing import store_models
 from slotcast.queries.forecasting_sql import TARGET_DAY_FEATURES
 from slotcast.settings import FEATURES, TARGET_DAY, TargetDay
+from slotcast.sources import files
 from slotcast.sources.inputs import read_input
 from slotcast.sources.warehouse import Warehouse
 from tests.awkward_park import LOOP, OWL
 from tests.comparing import assert_rows, run_sql
+from tests.interrupting import Stopped, stop_at
 from tests.test_linear_models import ordered_fit, solve
 from tests.test_networks import TINY, saved_network_applied
 
@@ -70,17 +72,52 @@ def test_the_pooled_forecast_reports_the_rides_it_does_not_know(pooled):
 )
 def test_a_damaged_pooled_network_is_refused(store, pooled, table, kept):
     copytree(f"{pooled[0].root}/models", f"{store.root}/models")
-    name = f"models/pooled_network/{table}"
-    store.save(name, pooled[0].load(name).where(kept))
+    whole, damaged = (each.current_models("pooled_network") for each in (pooled[0], store))
+    damaged.save(table, whole.load(table).where(kept))
     with pytest.raises(ValueError, match="saved|scaler"):
         pooling.PooledNetwork.load(store)
 
 
+def test_a_stop_at_any_point_of_a_save_leaves_the_whole_old_set_or_the_new(
+    spark, store, monkeypatch
+):
+    def save(value: int) -> None:
+        rows = spark.range(value, value + 1)
+        store.save_models("pair", model=rows, scaler=rows)
+
+    def loaded() -> list[int]:
+        return [store.current_models("pair").load(name).first().id for name in ("model", "scaler")]
+
+    with pytest.raises(FileNotFoundError):
+        loaded()
+    save(1)
+    stops = [(Warehouse, "save", 1), (Warehouse, "save", 2), (files, "touch", 1)]
+    for stop in stops:
+        with stop_at(monkeypatch, *stop), pytest.raises(Stopped):
+            save(2)
+        assert loaded() == [1, 1]
+    with stop_at(monkeypatch, files, "touch", after_it=True), pytest.raises(Stopped):
+        save(3)
+    assert loaded() == [3, 3]
+
+
+def test_a_stopped_comparison_leaves_the_earlier_models_and_their_winners(
+    store, stored_features, monkeypatch
+):
+    store.features.overwrite(stored_features.where(F.col("ride") == LOOP))
+    comparison.compare_by_ride(store, FEW_TREES)
+    before = prediction.predict_day_with_preferred(store).toArrow()
+    with stop_at(monkeypatch, comparison, "preferred_models"), pytest.raises(Stopped):
+        comparison.compare_by_ride(store, FEW_TREES, ["day_sin"])
+    assert_rows(prediction.predict_day_with_preferred(store), before)
+
+
 def test_each_slot_is_forecast_by_its_own_models_from_earlier_days(
     store, stored_features, expected_features, day_inputs
 ):
     store.features.overwrite(with_another_future(stored_features).where(F.col("ride") == LOOP))
-    comparison.Families(store, comparison.BY_SLOT).fit(FEW_TREES, before=TARGET_DAY.day)
+    with comparison.Families.new(store, comparison.BY_SLOT) as families:
+        families.fit(store.features_before(TARGET_DAY.day), FEW_TREES)
     store.features.overwrite(stored_features)
     rows = prediction.predict_day_by_slot(store).toPandas().set_index(["ride", "ts"])
 
