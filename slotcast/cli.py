@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.models import forest, sarima
+from slotcast.models.pooled_forest import POOLED_FOREST
+from slotcast.operators.panel import close_gaps, with_live_waits
+from slotcast.operators.scorecards import scorecard
 from slotcast.operators.target_day import History
 from slotcast.operators.watch_list import watched_pages
 from slotcast.operators.weather import day_ahead_outlook
@@ -40,7 +43,7 @@ from slotcast.sources.inputs import read_table
 from slotcast.sources.warehouse import Warehouse
 from slotcast.streaming import views
 from slotcast.streaming.downloads import DownloadSlots
-from slotcast.streaming.monitor import DEFAULT_CHANNEL, Monitor
+from slotcast.streaming.monitor import DEFAULT_CHANNEL, Monitor, wall_clock
 from slotcast.streaming.polls import read_snapshots
 
 Options = argparse.Namespace
@@ -110,12 +113,28 @@ def _train(store: Warehouse, options: Options) -> DataFrame:
     )
 
 
+def _study(store: Warehouse, options: Options) -> DataFrame:
+    """Like train, and report the settings and errors of every trial."""
+    budget = _budget(options)
+    trials = training.run_tuning_study(store, budget, options.train_days, options.features)
+    return store.save_scorecard("trials", trials)
+
+
 def _train_pooled(store: Warehouse, options: Options) -> DataFrame:
     """Tune, save and score one network for all rides."""
     features = store.features_before(options.before)
     return pooling.train_pooled_network(store, features, _budget(options), options.train_days)
 
 
+def _train_forest(store: Warehouse, options: Options) -> DataFrame:
+    """Grow, save and score one random forest for all rides."""
+    chosen = {"max_depth": options.max_depth, "min_leaf": options.min_leaf}
+    trees = replace(POOLED_FOREST, **{name: n for name, n in chosen.items() if n is not None})
+    features = store.features_before(options.before)
+    pairs = pooling.train_pooled_forest(store, features, trees, options.train_days)
+    return store.save_scorecard(pooling.FOREST_OF_ALL, scorecard(pairs, ["ride"], "baseline_mse"))
+
+
 def _compare(store: Warehouse, options: Options) -> DataFrame:
     """Compare linear, ridge and forest regressors."""
     compare = comparison.compare_by_slot if options.by_slot else comparison.compare_by_ride
@@ -135,6 +154,14 @@ def _sarima(store: Warehouse, options: Options) -> DataFrame:
     return seasonal.forecast_from_store(store, options.season, options.steps)
 
 
+def _sarima_orders(store: Warehouse, options: Options) -> DataFrame:
+    """Fit each ride's panel under several seasonal ARIMA orders, and mark the best."""
+    if not store.panel.is_complete():
+        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
+    panel = close_gaps(with_live_waits(store.panel.read()))
+    return seasonal.choose_orders(store, panel, options.orders, options.steps)
+
+
 def _import_models(store: Warehouse, options: Options) -> None:
     """Validate models that were trained elsewhere and store the newest of each ride label."""
     publishing.store_models(store, read_table(store.spark, options.saves, "ride_models"))
@@ -149,6 +176,8 @@ def _predict(store: Warehouse, options: Options) -> DataFrame:
         predictions = prediction.predict_day_with_preferred(store, target)
     elif options.models == "pooled":
         predictions = prediction.predict_day_with_pooled(store, target)
+    elif options.models == "forest":
+        predictions = prediction.predict_day_with_forest(store, target)
     else:
         predictions = prediction.predict_day(store, _models(store, options), target)
     prediction.save_charts(store, predictions, target.day)
@@ -196,10 +225,11 @@ def _workflow(store: Warehouse, options: Options) -> DataFrame:
 def _monitor(store: Warehouse, options: Options) -> DataFrame:
     """Archive live readings, and write short-queue alerts and day-close notices to the outbox."""
     spark = store.spark
-    monitor = Monitor(spark, f"{store.root}/monitor", options.channel)
+    monitor = Monitor(spark, f"{store.root}/monitor", options.channel, day_folder=options.day_files)
     watch_list = read_table(spark, options.watch_list, "watch_list")
     snapshots = read_snapshots(spark, options.snapshots)
-    monitor.run(snapshots, watch_list, options.every, input_ends=not options.more_to_come)
+    clock = wall_clock if options.close_by_clock else None
+    monitor.run(snapshots, watch_list, options.every, not options.more_to_come, clock)
     return monitor.outbox()
 
 
@@ -238,6 +268,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder for the CSV outputs"},
     "days": {"type": int, "default": 7},
     "season": {"type": int, "default": sarima.SEASON, "help": "in slots; a day has 143"},
+    "orders": {"nargs": "+", "default": seasonal.CANDIDATES, "help": "each as '(p,d,q)(P,D,Q,s)'"},
     "steps": {"type": int, "default": FORECAST_STEPS},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "FEATURE"},
     "before": {"type": date.fromisoformat, "help": "use only earlier days, to forecast this one"},
@@ -252,28 +283,34 @@ _OPTIONS = {
     "max-temp": {"type": float, "default": TARGET_DAY.max_temp},
     "avg-temp": {"type": float, "default": TARGET_DAY.avg_temp},
     "models": {
-        "choices": ["trained", "pooled", "preferred", "slots", "imported"],
+        "choices": ["trained", "pooled", "forest", "preferred", "slots", "imported"],
         "default": "trained",
-        "help": "those left by train, train-pooled, compare, compare --by-slot or import-models",
+        "help": "from train, train-pooled, train-forest, compare (--by-slot) or import-models",
     },
     "afresh": {"action": "store_true", "help": "do not resume a stopped run"},
     "channel": {"default": DEFAULT_CHANNEL},
     "every": {"help": "keep running, with a micro-batch this often, such as '5 minutes'"},
     "by-slot": {"action": "store_true", "help": "fit each time of day on its own"},
+    "day-files": {"help": "a folder that gets one CSV file for each closed day"},
+    "close-by-clock": {"action": "store_true", "help": "close a day even if no later poll comes"},
     "more-to-come": {"action": "store_true", "help": "do not close the last day when input ends"},
 }
 _BUDGET = ("trials", "epochs", "judged-by", "train-days")
 _DAY = ("day", "max-temp", "avg-temp")
+_CLOSING = ("more-to-come", "day-files", "close-by-clock")
 _COMMANDS = {
     "features": (_features, "readings", "weather", "warm-up-until"),
     "refresh": (_refresh, "readings", "weather", "warm-up-until"),
     "fill-from-archive": (_fill_from_archive,),
     "export": (_export,),
     "train": (_train, *_BUDGET, "features"),
+    "study": (_study, *_BUDGET, "features"),
     "train-pooled": (_train_pooled, *_BUDGET, "before"),
+    "train-forest": (_train_forest, "train-days", "before", "max-depth", "min-leaf"),
     "compare": (_compare, "by-slot", "features", "before", "max-depth", "min-leaf"),
     "train-all": (_train_all, *_BUDGET, "features"),
     "sarima": (_sarima, "season", "steps"),
+    "sarima-orders": (_sarima_orders, "orders", "steps"),
     "import-models": (_import_models, "saves"),
     "predict": (_predict, *_DAY, "models"),
     "export-day": (_export_day, *_DAY, "models", "output"),
@@ -282,7 +319,7 @@ _COMMANDS = {
     "publish": (_publish, "issued"),
     "score": (_score,),
     "workflow": (_workflow, "readings", "weather", *_DAY, *_BUDGET, "afresh"),
-    "monitor": (_monitor, "snapshots", "watch-list", "channel", "every", "more-to-come"),
+    "monitor": (_monitor, "snapshots", "watch-list", "channel", "every", *_CLOSING),
     "live-views": (_live_views, "snapshots", "watch-list", "every"),
     "follow-downloads": (_follow_downloads, "landing", "every"),
 }

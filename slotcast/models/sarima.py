@@ -1,25 +1,28 @@
-"""Seasonal ARIMA (1,0,1)(1,1,1,s) for each ride, by conditional sum of squares (Box and Jenkins).
+"""Seasonal ARIMA (p,d,q)(P,D,Q,s) for each ride, by conditional sum of squares (Box and Jenkins).
 
-A ride's waits in time order, nights skipped, form one series. With z its differences over s rows
-and B shifting one row back, the residuals e follow
+A ride's waits in time order, nights skipped, form one series. With B shifting one row back, z is
+that series after (1 - B)^d (1 - B^s)^D, and the residuals e follow
 
-    (1 - ar B)(1 - seasonal_ar B^s) z = (1 + ma B)(1 + seasonal_ma B^s) e
+    (1 - ar(B)) (1 - seasonal_ar(B^s)) z = (1 + ma(B)) (1 + seasonal_ma(B^s)) e
 
-with z and e taken as 0 before the first z. Each residual depends on all earlier ones, so a series
-is fitted in one task. It arrives there as day vectors: 0.4 MB a year, whatever the ride.
+Each of the four is a polynomial c1 x + c2 x^2 + ... of its order, and z and e are 0 before the
+first z. Each residual depends on all earlier ones, so a series is fitted in one task. It arrives
+there as day vectors: 0.4 MB a year, whatever the ride.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import date_of
-from slotcast.models.groups import Record, fit_groups, matrix, vector
+from slotcast.models.groups import Record, fit_groups, in_lanes, lane_count, matrix, vector
 from slotcast.operators.horizon import seasonal_naive, with_step_times
 from slotcast.operators.panel import date_span
 from slotcast.operators.scorecards import pair_with_actuals, scorecard
@@ -34,10 +37,61 @@ _MOST_STEPS = 500
 _SETTLED = 1e-7
 # A search that is still creeping at its last step has converged if no nudge gains this share.
 _CONVERGED = 1e-3
-_NUDGES = 0.01 * np.vstack([np.eye(4), -np.eye(4)])
-_SUMMARY = "n_obs bigint, naive_mse double, " + ", ".join(
-    f"{name} double" for name in (*COEFFICIENTS, "sigma2")
-)
+_NUDGE = 0.01
+
+
+@dataclass(frozen=True)
+class Orders:
+    """The degrees of a model's polynomials, how often it differences, and its season in rows."""
+
+    p: int = 1
+    d: int = 0
+    q: int = 1
+    seasonal_p: int = 1
+    seasonal_d: int = 1
+    seasonal_q: int = 1
+    season: int = SEASON
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 0 or self.season < 1:
+            raise ValueError("orders cannot be negative, and a season needs at least one slot")
+
+    def __str__(self) -> str:
+        return "({},{},{})({},{},{},{})".format(*astuple(self))
+
+    @classmethod
+    def parse(cls, text: str) -> "Orders":
+        """Read orders written like ``(1,0,1)(1,1,1,144)``."""
+        pattern = r"\((\d+),(\d+),(\d+)\)\((\d+),(\d+),(\d+),(\d+)\)"
+        if not (found := re.fullmatch(pattern, "".join(text.split()))):
+            raise ValueError(f"{text!r} is not of the form (p,d,q)(P,D,Q,s)")
+        return cls(*map(int, found.groups()))
+
+    @property
+    def degrees(self) -> tuple[int, int, int, int]:
+        """How many of each of the ``COEFFICIENTS`` the model has."""
+        return self.p, self.q, self.seasonal_p, self.seasonal_q
+
+    @property
+    def names(self) -> list[str]:
+        """A column name for each coefficient: ``ar``, ``ar_2`` and so on."""
+        return [
+            kind if lag == 1 else f"{kind}_{lag}"
+            for kind, degree in zip(COEFFICIENTS, self.degrees, strict=True)
+            for lag in range(1, degree + 1)
+        ]
+
+    @property
+    def differences(self) -> list[int]:
+        """The lag of each differencing. A series loses as many rows as these add up to."""
+        return [1] * self.d + [self.season] * self.seasonal_d
+
+    def split(self, coefficients: np.ndarray) -> list[np.ndarray]:
+        """The coefficients by kind, lowest lag first."""
+        return np.split(coefficients, np.cumsum(self.degrees[:-1]))
+
+
+DEFAULT_ORDERS = Orders()
 
 
 def _shift(series: np.ndarray, lag: int) -> np.ndarray:
@@ -46,18 +100,34 @@ def _shift(series: np.ndarray, lag: int) -> np.ndarray:
     return shifted
 
 
-def _multiply(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
-    """Apply 1 + c B^lag."""
-    return series + coefficient * _shift(series, lag)
+def _multiply(series: np.ndarray, coefficients: np.ndarray, lag: int) -> np.ndarray:
+    """Apply 1 + c1 B^lag + c2 B^2lag + ..."""
+    result = series.copy()
+    for power, coefficient in enumerate(coefficients, 1):
+        result[power * lag :] += coefficient * series[: -power * lag]
+    return result
 
 
-def _divide(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
-    """Undo 1 + c B^lag in a few whole-array steps, as 1 / (1 - x) = (1 + x)(1 + x^2)(1 + x^4)..."""
-    result, factor = series.copy(), -np.float64(coefficient)
-    while lag < len(result) and abs(factor) > 1e-17:
-        result[lag:] += factor * result[:-lag]
-        factor, lag = factor * factor, 2 * lag
-    return result
+def _divide(series: np.ndarray, coefficients: np.ndarray, lag: int) -> np.ndarray:
+    """Undo ``_multiply`` in a few whole-array steps.
+
+    1 / f(x) = f(-x) / (f(x) f(-x)), and that denominator is a polynomial of the same degree in
+    x^2. So each step doubles the lag, until nothing is left to divide by.
+    """
+    signs = (-1.0) ** np.arange(1, len(coefficients) + 1)
+    while lag < len(series) and np.abs(coefficients).max(initial=0) > 1e-17:
+        series = _multiply(series, signs * coefficients, lag)
+        coefficients = np.convolve([1, *coefficients], [1, *signs * coefficients])[2::2]
+        lag *= 2
+    return series
+
+
+def _expand(*factors: tuple[Sequence[float], int]) -> tuple[np.ndarray, np.ndarray]:
+    """The lags and coefficients, but for the leading 1, of a product of such polynomials."""
+    spaced = (np.kron([1.0, *coefficients], np.eye(1, lag)[0]) for coefficients, lag in factors)
+    product = reduce(np.convolve, spaced, np.ones(1))
+    lags = np.flatnonzero(product)[1:]
+    return lags, product[lags]
 
 
 @dataclass(frozen=True)
@@ -65,35 +135,40 @@ class _Candidate:
     """A set of coefficients applied to one differenced series."""
 
     z: np.ndarray
-    season: int
+    orders: Orders
     coefficients: np.ndarray
     smoothed: np.ndarray
     residuals: np.ndarray
     sigma2: float
 
     @classmethod
-    def of(cls, z: np.ndarray, season: int, coefficients: np.ndarray) -> "_Candidate":
-        ar, ma, seasonal_ar, seasonal_ma = coefficients
+    def of(cls, z: np.ndarray, orders: Orders, coefficients: np.ndarray) -> "_Candidate":
+        ar, ma, seasonal_ar, seasonal_ma = orders.split(coefficients)
         with np.errstate(over="ignore", invalid="ignore"):
-            smoothed = _divide(_divide(z, ma, 1), seasonal_ma, season)
-            residuals = _multiply(_multiply(smoothed, -ar, 1), -seasonal_ar, season)
+            smoothed = _divide(_divide(z, ma, 1), seasonal_ma, orders.season)
+            residuals = _multiply(_multiply(smoothed, -ar, 1), -seasonal_ar, orders.season)
             sigma2 = np.nan_to_num(residuals @ residuals / len(z), nan=np.inf, posinf=np.inf)
-        return cls(z, season, coefficients, smoothed, residuals, float(sigma2))
+        return cls(z, orders, coefficients, smoothed, residuals, float(sigma2))
 
     def moved(self, step: np.ndarray) -> "_Candidate":
-        return self.of(self.z, self.season, self.coefficients + step)
+        return self.of(self.z, self.orders, self.coefficients + step)
 
     def jacobian(self) -> np.ndarray:
         """How each residual changes with each coefficient."""
-        ar, ma, seasonal_ar, seasonal_ma = self.coefficients
-        return -np.array(
-            [
-                _shift(_multiply(self.smoothed, -seasonal_ar, self.season), 1),
-                _shift(_divide(self.residuals, ma, 1), 1),
-                _shift(_multiply(self.smoothed, -ar, 1), self.season),
-                _shift(_divide(self.residuals, seasonal_ma, self.season), self.season),
-            ]
+        ar, ma, seasonal_ar, seasonal_ma = self.orders.split(self.coefficients)
+        season = self.orders.season
+        kinds = (
+            (_multiply(self.smoothed, -seasonal_ar, season), 1),
+            (_divide(self.residuals, ma, 1), 1),
+            (_multiply(self.smoothed, -ar, 1), season),
+            (_divide(self.residuals, seasonal_ma, season), season),
         )
+        rows = [
+            _shift(series, power * lag)
+            for (series, lag), degree in zip(kinds, self.orders.degrees, strict=True)
+            for power in range(1, degree + 1)
+        ]
+        return -np.reshape(rows, (len(rows), len(self.z)))
 
     def improved(self) -> "_Candidate":
         """A Gauss-Newton step, damped until it lowers the sum of squares (Marquardt, 1963)."""
@@ -101,24 +176,27 @@ class _Candidate:
         curvature, slope = jacobian @ jacobian.T, jacobian @ self.residuals
         if 0 < curvature.trace() < np.inf:
             for damping in curvature.trace() * np.logspace(-7, 1, 5):
-                trial = self.moved(-np.linalg.solve(curvature + damping * np.eye(4), slope))
+                damped = curvature + damping * np.eye(len(slope))
+                trial = self.moved(-np.linalg.solve(damped, slope))
                 if trial.sigma2 < self.sigma2:
                     return trial
         return self
 
     def nudged(self) -> "_Candidate":
         """The best of this candidate and those that differ slightly in one coefficient."""
-        return min([self, *map(self.moved, _NUDGES)], key=lambda tried: tried.sigma2)
+        nudges = _NUDGE * np.eye(len(self.coefficients))
+        return min([self, *map(self.moved, [*nudges, *-nudges])], key=lambda tried: tried.sigma2)
 
     def summary(self) -> Record:
-        named = dict(zip(COEFFICIENTS, self.coefficients, strict=True))
+        named = dict(zip(self.orders.names, self.coefficients, strict=True))
         naive_mse = self.z @ self.z / len(self.z)
         return {"n_obs": len(self.z), "naive_mse": naive_mse, **named, "sigma2": self.sigma2}
 
 
-def _fit(waits: np.ndarray, season: int) -> _Candidate:
-    """Descend from the seasonal naive model until neither a step nor a nudge helps."""
-    best = _Candidate.of(waits[season:] - waits[:-season], season, np.zeros(4))
+def _fit(waits: np.ndarray, orders: Orders) -> _Candidate:
+    """Descend from coefficients of 0 until neither a step nor a nudge helps."""
+    z = reduce(lambda series, lag: series[lag:] - series[:-lag], orders.differences, waits)
+    best = _Candidate.of(z, orders, np.zeros(sum(orders.degrees)))
     for _ in range(_MOST_STEPS):
         enough = best.sigma2 * (1 - _SETTLED)
         best = best.improved()
@@ -133,56 +211,103 @@ def _fit(waits: np.ndarray, season: int) -> _Candidate:
 
 def _forecast(waits: np.ndarray, fit: _Candidate, steps: int) -> np.ndarray:
     """Continue the equation with all future residuals 0, and undo the differencing."""
-    ar, ma, seasonal_ar, seasonal_ma = fit.coefficients
-    lags = np.array([1, fit.season, fit.season + 1])
-    on_z = np.array([ar, seasonal_ar, -ar * seasonal_ar])
-    on_residuals = np.array([ma, seasonal_ma, ma * seasonal_ma])
-    padding = (fit.season + 1, steps)
+    ar, ma, seasonal_ar, seasonal_ma = fit.orders.split(fit.coefficients)
+    z_lags, on_z = _expand((-ar, 1), (-seasonal_ar, fit.orders.season))
+    residual_lags, on_residuals = _expand((ma, 1), (seasonal_ma, fit.orders.season))
+    level_lags, on_level = _expand(*(([-1.0], lag) for lag in fit.orders.differences))
+    padding = (max([0, *z_lags, *residual_lags]), steps)
     z, residuals, level = (np.pad(series, padding) for series in (fit.z, fit.residuals, waits))
     for at in range(-steps, 0):
-        z[at] = on_z @ z[at - lags] + on_residuals @ residuals[at - lags]
-        level[at] = z[at] + level[at - fit.season]
-    return level[-steps:]
+        z[at] = on_residuals @ residuals[at - residual_lags] - on_z @ z[at - z_lags]
+        level[at] = z[at] - on_level @ level[at - level_lags]
+    return level[len(level) - steps :]
+
+
+def _series(days: pa.Table, grid: Grid) -> tuple[np.ndarray, Record]:
+    """An entity's values in time order, and its ``last_date``."""
+    dates = vector(days, "date")
+    values = matrix(days, grid.value, grid.slots)[np.argsort(dates)].ravel()
+    return values, {"last_date": dates.max().item()}
 
 
 def _per_series(
     panel: DataFrame,
-    season: int,
+    orders: Orders,
     grid: Grid,
     describe: Callable[[np.ndarray, _Candidate], Record],
-    results: str,
+    results: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit each entity that has more than ``season`` slots, and add what ``describe`` finds."""
-    if season < 1:
-        raise ValueError("a season needs at least one slot")
-
-    def fit(days: pa.Table) -> list[Record]:
-        dates = vector(days, "date")
-        waits = matrix(days, grid.value, grid.slots)[np.argsort(dates)].ravel()
-        if len(waits) <= season:
-            return []
-        fitted = _fit(waits, season)
-        return [{"last_date": dates.max().item(), **fitted.summary(), **describe(waits, fitted)}]
+    """Fit each entity that has slots left after differencing, and add what ``describe`` finds."""
+
+    def fit(days: pa.Table) -> Iterator[Record]:
+        waits, end = _series(days, grid)
+        if len(waits) > sum(orders.differences):
+            fitted = _fit(waits, orders)
+            yield end | fitted.summary() | describe(waits, fitted)
 
     days = spread(panel.select(grid.entity, "date", grid.value), grid.entity)
-    schema = ", ".join(filter(None, ["last_date date", _SUMMARY, results]))
+    numbers = (f"{name} double" for name in ("naive_mse", *orders.names, "sigma2"))
+    schema = ", ".join(["last_date date", "n_obs bigint", *numbers, *results])
     return fit_groups(days, [grid.entity], fit, schema)
 
 
-def fit_sarima(panel: DataFrame, season: int = SEASON, grid: Grid = PARK_GRID) -> DataFrame:
-    """Each series' coefficients and mean squared residual, beside that of repeating a season."""
-    return _per_series(panel, season, grid, lambda *_: {}, "").drop("last_date")
+def fit_sarima(
+    panel: DataFrame, orders: Orders = DEFAULT_ORDERS, grid: Grid = PARK_GRID
+) -> DataFrame:
+    """Each series' coefficients and mean squared residual, beside the mean square of z."""
+    return _per_series(panel, orders, grid, lambda *_: {}).drop("last_date")
 
 
 def fit_with_forecasts(
-    panel: DataFrame, steps: int = FORECAST_STEPS, season: int = SEASON, grid: Grid = PARK_GRID
+    panel: DataFrame,
+    steps: int = FORECAST_STEPS,
+    orders: Orders = DEFAULT_ORDERS,
+    grid: Grid = PARK_GRID,
 ) -> DataFrame:
     """``fit_sarima`` with each series' ``last_date``, and its mean ``forecasts`` after that."""
 
     def ahead(waits: np.ndarray, fit: _Candidate) -> Record:
         return {"forecasts": _forecast(waits, fit, steps)}
 
-    return _per_series(panel, season, grid, ahead, "forecasts array<double>")
+    return _per_series(panel, orders, grid, ahead, ["forecasts array<double>"])
+
+
+def fit_candidates(
+    panel: DataFrame,
+    candidates: Sequence[Orders],
+    n_series: int,
+    steps: int = FORECAST_STEPS,
+    grid: Grid = PARK_GRID,
+) -> DataFrame:
+    """Like ``fit_with_forecasts``, with a row for each of some ``orders`` that a series supports.
+
+    Each kind of coefficient is an array, lowest lag first. The series are shuffled once, unless
+    ``n_series`` is so low that the candidates are better dealt over the cores.
+    """
+    lanes = lane_count(panel.sparkSession, n_series, len(candidates))
+
+    def fit(days: pa.Table) -> Iterator[Record]:
+        waits, end = _series(days, grid)
+        for orders in candidates[days["lane"][0].as_py() :: lanes]:
+            if len(waits) > sum(orders.differences):
+                fitted = _fit(waits, orders)
+                by_kind = dict(zip(COEFFICIENTS, orders.split(fitted.coefficients), strict=True))
+                ahead = {"orders": str(orders), "forecasts": _forecast(waits, fitted, steps)}
+                yield end | fitted.summary() | by_kind | ahead
+
+    arrays = ", ".join(f"{name} array<double>" for name in (*COEFFICIENTS, "forecasts"))
+    figures = "orders string, last_date date, n_obs bigint, naive_mse double, sigma2 double"
+    by, days = [grid.entity, "lane"], in_lanes(panel.select(grid.entity, "date", grid.value), lanes)
+    return fit_groups(spread(days, *by), by, fit, f"{figures}, {arrays}").drop("lane")
+
+
+def mark_best(fits: DataFrame, candidates: Sequence[Orders], grid: Grid = PARK_GRID) -> DataFrame:
+    """Add ``is_best``: Akaike's criterion per observation decides, and then the order listed."""
+    coefficients = sum(map(F.size, COEFFICIENTS))
+    criterion = F.col("sigma2") * F.exp(2 * coefficients / F.col("n_obs"))
+    listed = F.array_position(F.lit(list(map(str, candidates))), F.col("orders"))
+    ranking = Window.partitionBy(grid.entity).orderBy(criterion, listed)
+    return fits.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def forecast_steps(fitted: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
@@ -193,22 +318,25 @@ def forecast_steps(fitted: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
 
 
 def forecast_sarima(
-    panel: DataFrame, steps: int = FORECAST_STEPS, season: int = SEASON, grid: Grid = PARK_GRID
+    panel: DataFrame,
+    steps: int = FORECAST_STEPS,
+    orders: Orders = DEFAULT_ORDERS,
+    grid: Grid = PARK_GRID,
 ) -> DataFrame:
     """The mean forecast of each series for ``steps`` more rows, with its coefficients."""
-    return forecast_steps(fit_with_forecasts(panel, steps, season, grid), grid).select(
-        grid.entity, "step", "ts", "open_ts", *COEFFICIENTS, "forecast"
+    return forecast_steps(fit_with_forecasts(panel, steps, orders, grid), grid).select(
+        grid.entity, "step", "ts", "open_ts", *orders.names, "forecast"
     )
 
 
 def holdout_scores(
-    panel: DataFrame, days: int = 2, season: int = SEASON, grid: Grid = PARK_GRID
+    panel: DataFrame, days: int = 2, orders: Orders = DEFAULT_ORDERS, grid: Grid = PARK_GRID
 ) -> DataFrame:
     """Score the model, and repeating the last day, on the panel's last ``days`` kept unseen."""
     known = panel.where(F.col("date") <= F.date_sub(F.lit(date_span(panel)[1]).cast("date"), days))
     steps = days * grid.slots
     rivals = {
-        "sarima": forecast_sarima(known, steps, season, grid).withColumn("ts", F.col("open_ts")),
+        "sarima": forecast_sarima(known, steps, orders, grid).withColumn("ts", F.col("open_ts")),
         "seasonal_naive": seasonal_naive(known, steps, grid),
     }
     prediction = F.col("forecast").alias("prediction")
@@ -245,30 +373,33 @@ def _diagnose(_: np.ndarray, fit: _Candidate) -> Record:
             "skew": skew,
             "kurtosis": kurtosis,
         }
-        if np.isfinite(curvature).all() and np.linalg.matrix_rank(curvature) == len(COEFFICIENTS):
+        names, is_finite = fit.orders.names, np.isfinite(curvature).all()
+        if names and is_finite and np.linalg.matrix_rank(curvature) == len(names):
             errors = np.sqrt(fit.sigma2 * np.linalg.inv(curvature).diagonal())
-            for name, value, error in zip(COEFFICIENTS, fit.coefficients, errors, strict=True):
+            for name, value, error in zip(names, fit.coefficients, errors, strict=True):
                 found |= {f"{name}_se": error, f"{name}_p": _two_sided_p(value / error)}
     return {name: value for name, value in found.items() if np.isfinite(value)}
 
 
-def sarima_statistics(panel: DataFrame, season: int = SEASON, grid: Grid = PARK_GRID) -> DataFrame:
+def sarima_statistics(
+    panel: DataFrame, orders: Orders = DEFAULT_ORDERS, grid: Grid = PARK_GRID
+) -> DataFrame:
     """``fit_sarima`` with its in-sample summary.
 
     The log-likelihood is Gaussian and conditional on the zero start; the information criteria
-    count the four coefficients and the variance. Ljung-Box tests the residuals at lag 1,
+    count the coefficients and the variance. Ljung-Box tests the residuals at lag 1,
     Jarque-Bera tests their normality, and ``heteroskedasticity`` is the ratio of the squared
     residuals in the last and first third. All p-values are large-sample ones.
     """
     tests = ("ljung_box", "jarque_bera", "heteroskedasticity")
     names = [
-        *(f"{name}_{kind}" for name in COEFFICIENTS for kind in ("se", "p")),
+        *(f"{name}_{kind}" for name in orders.names for kind in ("se", "p")),
         *(name for test in tests for name in (test, f"{test}_p")),
         "skew",
         "kurtosis",
     ]
-    results = ", ".join(f"{name} double" for name in names)
-    n, parameters = F.col("n_obs"), len(COEFFICIENTS) + 1
+    results = [f"{name} double" for name in names]
+    n, parameters = F.col("n_obs"), len(orders.names) + 1
     log_likelihood = -n / 2 * (F.log(2 * math.pi * F.col("sigma2")) + 1)
     criteria = {
         "log_likelihood": log_likelihood,
@@ -276,5 +407,5 @@ def sarima_statistics(panel: DataFrame, season: int = SEASON, grid: Grid = PARK_
         "bic": parameters * F.log(n) - 2 * log_likelihood,
         "hqic": 2 * parameters * F.log(F.log(n)) - 2 * log_likelihood,
     }
-    fitted = _per_series(panel, season, grid, _diagnose, results)
+    fitted = _per_series(panel, orders, grid, _diagnose, results)
     return fitted.drop("last_date").withColumns(criteria)

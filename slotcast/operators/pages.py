@@ -91,16 +91,19 @@ def live_readings(polls: DataFrame, hours: LiveHours = LIVE_HOURS) -> DataFrame:
     return polls.where(is_live).withColumn("ts", times.floor_to_slot(local_ts, hours.step))
 
 
-def with_thresholds(readings: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add each page's ``threshold``, null if it is not watched, and ``is_short``."""
-    joined = look_up(readings, pages.select("url", "threshold"), "url", "left")
+def with_thresholds(readings: DataFrame, pages: DataFrame, few: bool | None = None) -> DataFrame:
+    """Add each page's ``threshold``, null if it is not watched, and ``is_short``.
+
+    ``few`` tells whether the pages fit a broadcast, if that is known.
+    """
+    joined = look_up(readings, pages.select("url", "threshold"), "url", "left", is_small=few)
     return joined.withColumn("is_short", is_short(F.col("wait"), F.col("threshold")))
 
 
-def threshold_alerts(readings: DataFrame, pages: DataFrame) -> DataFrame:
+def threshold_alerts(readings: DataFrame, pages: DataFrame, few: bool | None = None) -> DataFrame:
     """Every reading that shows a short queue, with the ``text`` of its alert."""
     text = F.format_string(ALERT_TEXT, F.coalesce("ride", F.lit("")), plain_decimal(F.col("wait")))
-    return with_thresholds(readings, pages).where("is_short").withColumn("text", text)
+    return with_thresholds(readings, pages, few).where("is_short").withColumn("text", text)
 
 
 def close_notices(dates: DataFrame, hours: LiveHours = LIVE_HOURS) -> DataFrame:

@@ -1,13 +1,26 @@
-"""Seasonal ARIMA forecasts from the stored feature table, kept apart by season length."""
+"""Stored seasonal ARIMA fits and forecasts: by season length, or for a choice of orders."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.models import sarima
+from slotcast.models.sarima import Orders
 from slotcast.operators.panel import to_days
+from slotcast.runtime import materialize, side_by_side
 from slotcast.settings import FORECAST_STEPS
 from slotcast.sources.warehouse import Warehouse
 
+# The default model, two with a season of one day, and repeating the last day.
+CANDIDATES = (
+    "(1,0,1)(1,1,1,144)",
+    "(2,0,1)(2,1,0,143)",
+    "(0,1,2)(0,1,1,143)",
+    "(0,0,0)(0,1,0,143)",
+)
+
 _FIT = ("n_obs", "naive_mse", *sarima.COEFFICIENTS, "sigma2")
 
 
@@ -19,9 +32,40 @@ def forecast_from_store(
     Nights and missing dates are skipped, so a season of 143 slots is one day. A ride with no more
     rows than the season gets no fit. Earlier results of that season are replaced, others stay.
     """
-    fitted = sarima.fit_with_forecasts(to_days(store.read_features()), steps, season)
+    fitted = sarima.fit_with_forecasts(to_days(store.read_features()), steps, Orders(season=season))
     fits = store.save(f"sarima/fits/season={season}", fitted)
     columns = ["step", "ts", "open_ts", *_FIT, "forecast"]
     rows = sarima.forecast_steps(fits).select("ride", *columns)
     saved = store.save(f"sarima/forecasts/season={season}", rows)
     return saved.select("ride", F.lit(season).alias("season"), *columns)
+
+
+def choose_orders(
+    store: Warehouse,
+    panel: DataFrame,
+    candidates: Sequence[str] = CANDIDATES,
+    steps: int = FORECAST_STEPS,
+) -> DataFrame:
+    """Fit and forecast each ride of a dense panel under each of some orders; mark its best fit.
+
+    Fits and forecasts are stored under their orders, replacing those and leaving any others. A ride
+    gets no row for orders whose differencing uses its whole series up.
+    """
+    listed = list(dict.fromkeys(map(Orders.parse, candidates)))
+    if not listed:
+        raise ValueError("name at least one set of orders")
+    panel = materialize(panel)
+    [n_rides] = panel.agg(F.approx_count_distinct("ride")).first()
+    fitted = materialize(sarima.fit_candidates(panel, listed, n_rides, steps))
+
+    def save(orders: Orders) -> DataFrame:
+        own = fitted.where(F.col("orders") == str(orders)).drop("orders")
+        fits = store.save(f"sarima_orders/fits/orders={orders}", own)
+        rows = sarima.forecast_steps(fits).select("ride", "step", "ts", "open_ts", "forecast")
+        store.save(f"sarima_orders/forecasts/orders={orders}", rows)
+        return fits.withColumn("orders", F.lit(str(orders)))
+
+    saved = side_by_side(store.spark, *(partial(save, orders) for orders in listed))
+    marked = sarima.mark_best(reduce(DataFrame.union, saved), listed)
+    store.save("sarima_orders/best", marked.where("is_best").select("ride", "orders"))
+    return marked.select("ride", "orders", *_FIT, "is_best", F.col("forecasts").alias("forecast"))

@@ -125,6 +125,15 @@ def predict_with_pooled_network(
     return _beside_actuals(prediction.predict_day_with_pooled(store, target))
 
 
+def predict_with_pooled_forest(
+    spark: SparkSession, data_dir: str, target: TargetDay = TARGET_DAY
+) -> DataFrame:
+    """Grow one forest for all rides on earlier days, reload it, and forecast a day with it."""
+    store = Dataset(spark, data_dir).store_features()
+    pooling.train_pooled_forest(store, store.features_before(target.day))
+    return _beside_actuals(prediction.predict_day_with_forest(store, target))
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's waits from the newest history, the latest weather bulletin and saved models."""
     data = Dataset(spark, data_dir)
@@ -176,6 +185,14 @@ def sarima_forecast_from_store(
     return reduce(DataFrame.union, side_by_side(spark, *jobs))
 
 
+def choose_sarima_orders(
+    spark: SparkSession, data_dir: str, candidates: Sequence[str] = seasonal.CANDIDATES
+) -> DataFrame:
+    """Each ride's seasonal ARIMA fit and forecast under several orders, with the best marked."""
+    data = Dataset(spark, data_dir)
+    return seasonal.choose_orders(data.store, data.panel(), candidates)
+
+
 def readings_to_forecast_workflow(
     spark: SparkSession,
     data_dir: str,

@@ -1,8 +1,10 @@
 """Queries over the fetched ride pages and the landing folder, most of them run as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.operators import pages
+from slotcast.operators.weather import join_daily
 from slotcast.plans.backfilling import fill_from_archive
 from slotcast.plans.processing import build_panel
 from slotcast.plans.publishing import publish_forecasts
@@ -11,7 +13,7 @@ from slotcast.runtime import side_by_side
 from slotcast.sources.inputs import table_path
 from slotcast.streaming import views
 from slotcast.streaming.downloads import DownloadSlots
-from slotcast.streaming.monitor import Monitor
+from slotcast.streaming.monitor import Monitor, wall_clock
 from slotcast.streaming.polls import read_snapshots
 
 
@@ -74,6 +76,16 @@ def stream_day_close_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.select("date", "closed_at", "text")
 
 
+def close_monitored_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand each day over as one CSV file; return the records as read back, with their notice."""
+    data = Dataset(spark, data_dir)
+    monitor = Monitor(spark, data.store.root, day_folder=f"{data.store.root}/days")
+    monitor.run(_snapshots(data), clock=wall_clock)
+    notices = monitor.notices.read().select("date", F.col("text").alias("notice"))
+    records = monitor.day_files.read().withColumnRenamed("Wait_time", "wait")
+    return join_daily(records, notices, "left").select(*records.columns, "notice")
+
+
 def stream_slot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One live reading per page and five-minute slot, despite retries and late arrivals."""
     data = Dataset(spark, data_dir)

@@ -151,3 +151,10 @@ WHERE prediction IS NOT NULL GROUP BY url, ride, model, date"""
 STREAM_DOWNLOAD_SLOTS = f"""
 SELECT ride, ts, max(coalesce(wait, 0)) AS wait, count(DISTINCT source_file) AS n_files
 FROM ({DOWNLOAD_LINES}) WHERE usable GROUP BY ride, ts"""
+
+CLOSE_MONITORED_DAYS = f"""
+SELECT 'wait_time_' || date || '.csv' AS file_name, nullif(ride, '') AS ride, date,
+    strftime(ts, '%H:%M:%S') AS time, wait, daily_average,
+    'saved wait time file for ' || date AS notice
+FROM ({STREAM_DAILY_ARCHIVE})
+"""

@@ -181,6 +181,12 @@ def train_pooled_network(
     return pooling.train_pooled_network(data.store, data.reusable_features(), budget)
 
 
+def train_pooled_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow and save one random forest on all rides together, and predict their later waits."""
+    store = Dataset(spark, data_dir).store_features()
+    return pooling.train_pooled_forest(store, store.read_features())
+
+
 def compare_models_by_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of a linear, a ridge and a forest regressor for each ride."""
     return comparison.compare_by_ride(Dataset(spark, data_dir).store_features())

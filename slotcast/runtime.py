@@ -160,15 +160,17 @@ def look_up(
     key: str,
     how: Literal["inner", "left"] = "inner",
     row_bytes: int = NARROW_ROW_BYTES,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows``, of which a single ``key`` may hold a large share.
 
     The table is measured, at ``row_bytes`` a row besides its texts, and broadcast if it is small.
     Beyond that, the rows of each frequent key are salted and its entry is repeated for every salt,
     so no task gathers such a key, with or without adaptive execution. The salt comes from a row's
-    partition, which also parts rows that are equal. Both sides may be read twice.
+    partition, which also parts rows that are equal. Both sides may be read twice. Whoever joins one
+    table often can ask ``fits_broadcast`` once, and pass its answer as ``is_small``.
     """
-    if _measure(table, row_bytes) <= BROADCAST_ROWS * NARROW_ROW_BYTES:
+    if fits_broadcast(table, row_bytes) if is_small is None else is_small:
         return rows.join(table.hint("broadcast"), key, how)
     salt, salts = (f"{name}_{uuid.uuid4().hex}" for name in ("salt", "salts"))
     shares = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias(salts))
@@ -185,10 +187,11 @@ def look_up(
     return parted.join(repeated.hint("merge"), [key, salt], how).drop(salt)
 
 
-def _measure(table: DataFrame, row_bytes: int) -> int:
+def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether a table is small enough to broadcast, at ``row_bytes`` a row besides its texts."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     count, *sizes = table.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
-    return count * row_bytes + sum(size or 0 for size in sizes)
+    return count * row_bytes + sum(filter(None, sizes)) <= BROADCAST_ROWS * NARROW_ROW_BYTES
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

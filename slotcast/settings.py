@@ -1,8 +1,9 @@
 """The defaults of the forecasting problem: slots, opening hours, features, splits and budgets."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import Literal
+from zoneinfo import ZoneInfo
 
 MINUTES_PER_DAY = 1440
 
@@ -82,6 +83,10 @@ class LiveHours:
         first, last = self.opens // self.step + 1, (self.closes - 1) // self.step
         return Grid(step=self.step, first_minute=first * self.step, last_minute=last * self.step)
 
+    def last_closed_day(self, now: datetime) -> date:
+        """The latest local date whose closing time an instant has reached."""
+        return (now.astimezone(ZoneInfo(self.zone)) - timedelta(minutes=self.closes)).date()
+
 
 @dataclass(frozen=True)
 class TargetDay:

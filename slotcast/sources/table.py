@@ -24,10 +24,10 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_EXACT_TIMES}, "json": _EXACT_TIMES}
+WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_EXACT_TIMES}, "json": _EXACT_TIMES}
 # With a null marker that never occurs, an empty field reads as null but "" stays empty text.
 # Not enforcing the schema makes Spark refuse a file whose header differs from it.
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "parquet": {},
     "csv": {
         **_CSV,
@@ -148,7 +148,7 @@ class Table:
             paths = self._folders_of(cells)
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        options = {"basePath": self.path, **_READ_OPTIONS[self.format]}
+        options = {"basePath": self.path, **READ_OPTIONS[self.format]}
         return self.spark.read.load(paths, self.format, self.schema, **options).select(self.columns)
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
@@ -220,5 +220,5 @@ class Table:
             rows, folders = rows.withColumns(self.layout.values()), list(self.layout.values())
             if not arranged:
                 rows = rows.hint("rebalance", *folders)
-        options = {"partitionOverwriteMode": overwrite_mode, **_WRITE_OPTIONS[self.format]}
+        options = {"partitionOverwriteMode": overwrite_mode, **WRITE_OPTIONS[self.format]}
         rows.write.save(self.path, self.format, "overwrite", folders, **options)

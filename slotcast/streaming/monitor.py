@@ -1,6 +1,7 @@
 """The live monitor: a daily archive of readings, short-queue alerts and day-close notices."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from slotcast.operators import pages
 from slotcast.operators.watch_list import watched_pages
-from slotcast.runtime import side_by_side
+from slotcast.runtime import fits_broadcast, side_by_side
 from slotcast.settings import LIVE_HOURS, LiveHours
+from slotcast.sources import files
 from slotcast.sources.inputs import SCHEMAS, require_columns
 from slotcast.sources.table import BY_DATE, Table
 from slotcast.sources.warehouse import Warehouse
+from slotcast.streaming.day_files import DayFiles
 from slotcast.streaming.polls import READING_SCHEMA, PollBatch, follow_polls
 from slotcast.streaming.sinks import Journal
 
@@ -27,11 +30,20 @@ _ALERT = (
 _SET_ASIDE = "snapshot_id bigint, url string, polled_at timestamp, date date, outcome string"
 
 
+def wall_clock() -> datetime:
+    """The present instant."""
+    return datetime.now(UTC)
+
+
 class Monitor:
     """Keeps its archive, outbox and checkpoint in one folder, and resumes from them after a stop.
 
     The outbox holds one JSON record per message, with its channel and text and the figures behind
     it. Delivering the messages is left to whoever reads it.
+
+    When a day closes, its readings go into one file in ``day_folder``, if that is given. Then the
+    day is announced, and its many small folders in the archive are merged. A late reading repeats
+    this for its own day, but for the notice.
     """
 
     def __init__(
@@ -40,6 +52,7 @@ class Monitor:
         folder: str,
         channel: str = DEFAULT_CHANNEL,
         hours: LiveHours = LIVE_HOURS,
+        day_folder: str | None = None,
     ) -> None:
         if not channel:
             raise ValueError("messages need a channel")
@@ -50,6 +63,9 @@ class Monitor:
         self.notices = Table(
             spark, f"{folder}/outbox/notices", f"{_MESSAGE}, closed_at timestamp", BY_DATE, "json"
         )
+        self.day_files = None
+        if day_folder:
+            self.day_files = DayFiles(spark, files.make_folder(spark, day_folder))
 
     def run(
         self,
@@ -57,26 +73,43 @@ class Monitor:
         watch_list: DataFrame | None = None,
         every: str | None = None,
         input_ends: bool = True,
+        clock: Callable[[], datetime] | None = None,
     ) -> None:
         """Follow the stream of snapshots; without a watch list, nothing alerts.
 
-        By default the run ends when the input does, and that closes the last day. Pass
-        ``input_ends=False`` if more polls of that day will come in a later run.
+        A day closes with the first poll after its closing time, or when the ``clock``, if there
+        is one, passes that time. By default the run ends when the input does, and that closes the
+        last day too. Pass ``input_ends=False`` if more polls of that day will come in a later run.
         """
         watched = None if watch_list is None else self._load_watch_list(watch_list)
+        few = watched is not None and fits_broadcast(watched.select("url", "threshold"))
+        unsettled = {*self.archive.dates(), *self.set_aside.dates()}
+        closed_until = max(map(date.fromisoformat, self.notices.partitions()), default=date.min)
+
+        def close(until: date) -> None:
+            nonlocal closed_until
+            closed_until = max(closed_until, until)
+            if due := sorted(day for day in unsettled if day <= closed_until):
+                self._close(due)
+                unsettled.difference_update(due)
+
+        def close_by_clock() -> None:
+            close(self.hours.last_closed_day(clock()) if clock else date.min)
 
         def consume(batch: PollBatch) -> None:
             failed = batch.polls.where(~F.col("outcome").isin(*pages.READABLE))
             outputs = [(self.archive, batch.readings), (self.set_aside, failed)]
             if watched is not None:
-                alerts = pages.threshold_alerts(batch.readings, watched)
+                alerts = pages.threshold_alerts(batch.readings, watched, few)
                 outputs.append((self.alerts, self._addressed(alerts, "alert", "snapshot_id")))
             side_by_side(self.spark, *[partial(batch.record, *output) for output in outputs])
-            self._announce(batch.closed_until)
+            unsettled.update(batch.dates)
+            close(batch.closed_until)
 
-        follow_polls(snapshots, self.folder, consume, self.hours, every)
+        follow_polls(snapshots, self.folder, consume, self.hours, every, close_by_clock)
         if input_ends and not every:
-            self._announce(date.max)
+            close(date.max)
+        close_by_clock()
 
     def outbox(self) -> DataFrame:
         """All messages so far."""
@@ -98,12 +131,28 @@ class Monitor:
             {"message_key": message_key, "kind": F.lit(kind), "channel": F.lit(self.channel)}
         )
 
-    def _announce(self, closed_until: date) -> None:
-        """Write the notice of every closed day that is in the archive and has none yet."""
+    def _close(self, days: list[date]) -> None:
+        """Each step passes over what it has already done, so a stopped closing can be repeated."""
+        archived = sorted(set(days) & set(self.archive.dates()))
+        if self.day_files:
+            self._hand_over(archived)
+        self._announce(archived)
+        for journal in (self.archive, self.set_aside):
+            journal.compact(days)
+
+    def _hand_over(self, days: list[date]) -> None:
+        """Write the file of each day that has gained readings since its file was last written."""
+        notes = {day: f"{self.folder}/_handed_over/{day}" for day in days}
+        states = {day: [self.day_files.folder, self.archive.last_batch(day)] for day in days}
+        if due := [day for day in days if files.read_note(self.spark, notes[day]) != states[day]]:
+            self.day_files.write(self.archive.read(due), due)
+        for day in due:
+            files.write_note(self.spark, notes[day], states[day])
+
+    def _announce(self, days: list[date]) -> None:
+        """Write the notice of each day that has none yet."""
         announced = set(self.notices.partitions())
-        due = [day for day in self.archive.dates() if day <= closed_until]
-        due = [day for day in due if day.isoformat() not in announced]
-        if due:
+        if due := [day for day in days if day.isoformat() not in announced]:
             dates = self.spark.tvf.explode(F.lit(due)).toDF("date")
             notices = self._addressed(pages.close_notices(dates, self.hours), "notice", "date")
             self.notices.replace_partitions(notices, arranged=True)

@@ -52,6 +52,7 @@ def follow_polls(
     consume: Callable[[PollBatch], object],
     hours: LiveHours = LIVE_HOURS,
     every: str | None = None,
+    tick: Callable[[], object] = lambda: None,
 ) -> None:
     """Parse each page of the stream once and pass every micro-batch to ``consume``."""
     spark = snapshots.sparkSession
@@ -66,4 +67,4 @@ def follow_polls(
             readings = pages.live_readings(polls, hours)
             consume(PollBatch(number, polls, readings, dates, (first_id, last_id), closed_until))
 
-    follow(pages.read_polls(snapshots, hours), folder, apply, every)
+    follow(pages.read_polls(snapshots, hours), folder, apply, every, tick)

@@ -5,20 +5,22 @@ state in Spark. Each micro-batch is applied to stored tables, reading only the p
 touches, in such a way that applying it a second time after a stop changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from slotcast.runtime import side_by_side
+from slotcast.runtime import scratch_scope, side_by_side
 from slotcast.sources.table import BY_DATE, Layout, Table
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
+# How often a running stream looks up from waiting for input.
+TICK_SECONDS = 1
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -34,16 +36,26 @@ def follow(
     folder: str,
     apply: Callable[[DataFrame, int], None],
     every: str | None = None,
+    tick: Callable[[], object] = lambda: None,
 ) -> None:
     """Call ``apply`` for each micro-batch: until the input runs dry, or ``every`` so often.
 
-    The stream's checkpoint lies in ``folder``, beside the tables whose batch numbers it issues.
+    Spark runs no batch without input, so ``tick`` is called between batches, whether or not any
+    come. The checkpoint lies in ``folder``, beside the tables whose batch numbers it issues.
     """
+    turn = Lock()
+
+    def apply_in_turn(rows: DataFrame, number: int) -> None:
+        with turn, scratch_scope():
+            apply(rows, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
-    query = writer.trigger(**trigger).foreachBatch(apply).start()
+    query = writer.trigger(**trigger).foreachBatch(apply_in_turn).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(TICK_SECONDS):
+            with turn, scratch_scope():
+                tick()
     finally:
         query.stop()
 
@@ -61,6 +73,9 @@ class Journal:
     Every micro-batch writes its own subfolder of a date, so a replay overwrites its first attempt.
     Copies of a row have the same date, so only a batch's own dates and range of keys are searched.
     Text files cannot skip by range, so a journal in CSV or JSON keeps its keys in Parquet too.
+
+    Compaction merges a date's subfolders up to batch n into one numbered -n - 1. That comes before
+    every real batch, so a replay finds its rows already there.
     """
 
     def __init__(
@@ -72,29 +87,63 @@ class Journal:
         if format != "parquet":
             narrow = f"{key} bigint, date date, batch bigint"
             self.keys = Table(spark, f"{path}_keys", narrow, layout)
+        self._merged = Table(spark, f"{path}/_compaction/rows", self.table.schema, BY_DATE)
 
     def record(
         self, rows: DataFrame, batch: int, dates: Sequence[date], keys: tuple[int, int]
     ) -> DataFrame:
         """Append and return the new ones of ``rows``, which lie within ``dates`` and ``keys``."""
+        self._finish_compaction()
         could_be_copy = (F.col("batch") < batch) & F.col(self.key).between(*keys)
         earlier = self.keys.read(dates).where(could_be_copy).select(self.key)
+        numbered = rows.withColumn("batch", F.lit(batch)).select(self.table.columns)
+        new = numbered.distinct().join(earlier, self.key, "left_anti")
+        writes = [lambda: self.table.replace_partitions(new)]
+        if self.keys is not self.table:
+            # A key that is listed twice does no harm, so the keys are not searched for copies.
+            writes.append(lambda: self.keys.replace_partitions(numbered))
+        side_by_side(rows.sparkSession, *writes)
+        return self.table.read([(day, batch) for day in dates]).drop("batch")
 
-        def append(table: Table) -> None:
-            numbered = rows.withColumn("batch", F.lit(batch)).select(table.columns)
-            table.replace_partitions(numbered.distinct().join(earlier, self.key, "left_anti"))
+    def compact(self, dates: Iterable[date]) -> None:
+        """Merge the subfolders of each of these dates that has several.
 
-        tables = {self.table, self.keys}
-        side_by_side(rows.sparkSession, *(partial(append, table) for table in tables))
-        return self.table.read([(day, batch) for day in dates]).drop("batch")
+        The rows are written aside first. Until they have been moved in, which the next write sees
+        to after a stop, readers take those dates from there.
+        """
+        self._finish_compaction()
+        if crowded := [day for day in dates if len(self.table.partition(day).partitions()) > 1]:
+            numbers = F.lit([~self.last_batch(day) for day in crowded]).cast("array<bigint>")
+            number = F.map_from_arrays(F.lit(crowded), numbers)[F.col("date")]
+            self._merged.overwrite(self.table.read(crowded).withColumn("batch", number))
+            self._finish_compaction()
+
+    def last_batch(self, day: date) -> int:
+        """The latest micro-batch that has added rows to a date."""
+        self._finish_compaction()
+        return max(max(n, ~n) for n in map(int, self.table.partition(day).partitions()))
 
     def dates(self) -> list[date]:
         """The dates that have rows."""
-        return [date.fromisoformat(value) for value in self.table.partitions()]
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.table.read().drop("batch")
+        return sorted(map(date.fromisoformat, {*self.table.partitions(), *self._moving()}))
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some dates."""
+        if not (moving := self._moving()):
+            return self.table.read(dates).drop("batch")
+        wanted = set(map(str, self.dates() if dates is None else dates))
+        settled = self.table.read(wanted - moving)
+        return settled.union(self._merged.read(wanted & moving)).drop("batch")
+
+    def _moving(self) -> set[str]:
+        return set(self._merged.partitions()) if self._merged.awaits("move") else set()
+
+    def _finish_compaction(self) -> None:
+        if moving := self._moving():
+            for day in sorted(moving):
+                for table in dict.fromkeys([self.table, self.keys]):
+                    table.partition(day).overwrite(self._merged.read([day]))
+            self._merged.done("move")
 
 
 @dataclass(frozen=True)

@@ -199,9 +199,14 @@ def maintain_views(
     spark = snapshots.sparkSession
     schema = f"{READING_SCHEMA}, polled_at timestamp"
     seen = Journal(spark, f"{folder}/readings", schema, "snapshot_id")
+    unsettled = set(seen.dates())
 
     def consume(batch: PollBatch) -> None:
         fresh = batch.record(seen, batch.readings)
         side_by_side(spark, *[partial(view.update, fresh, batch) for view in views])
+        unsettled.update(batch.dates)
+        closed = {day for day in unsettled if day <= batch.closed_until}
+        seen.compact(closed)
+        unsettled.difference_update(closed)
 
     follow_polls(snapshots, folder, consume, hours, every)

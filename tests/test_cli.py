@@ -39,13 +39,20 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     assert len(list((tmp_path / "out").glob("*_20250210.csv/_SUCCESS"))) == 2
     run("sarima", "--season", 143, "--steps", 3)
     assert store.load("sarima/forecasts/season=143").count() == 3
+    run("sarima-orders", "--orders", "(0,0,0)(0,1,0,143)", "(0,0,0)(0,1,0,1001)")
+    assert store.load("sarima_orders/best").collect() == [("Alpha: Loop", "(0,0,0)(0,1,0,1001)")]
+    run("study", "--trials", 2, "--epochs", 1, "--train-days", 5)
+    assert store.trials.read().count() == 2
+    run("train-forest", "--max-depth", 1, "--min-leaf", 1, "--train-days", 5)
+    run("predict", "--models", "forest", "--day", "2025-02-10")
+    assert spark.read.parquet(f"{store.root}/pooled_forest_predictions").dropna().count() == 143
     run("compare", "--features", "lag_7d", "--max-depth", 2, "--before", "2025-02-10")
     run("predict", "--models", "preferred", "--day", "2025-02-10")
     [chart] = spark.read.parquet(f"{store.root}/charts").where("date = '2025-02-10'").collect()
     assert chart.predictions == pytest.approx(chart.actuals, abs=1e-9)
 
 
-def test_jobs_on_a_kept_store_agree_with_the_queries(spark, store, awkward_tables):
+def test_jobs_on_a_kept_store_agree_with_the_queries(spark, store, tmp_path, awkward_tables):
     def run(command: str, *arguments: str, **tables: str) -> None:
         paths = [f"--{flag}={table_path(awkward_tables, name)}" for flag, name in tables.items()]
         main([command, "--store", store.root, *arguments, *paths])
@@ -73,7 +80,8 @@ def test_jobs_on_a_kept_store_agree_with_the_queries(spark, store, awkward_table
     assert_rows(ahead, next_day.select(ahead.columns).toArrow())
 
     live = {"snapshots": "page_snapshots", "watch-list": "watch_list"}
-    run("monitor", **live)
+    run("monitor", "--more-to-come", "--close-by-clock", f"--day-files={tmp_path}/days", **live)
+    assert (tmp_path / "days" / "wait_time_2025-04-22.csv").is_file()
     outbox = Monitor(spark, f"{store.root}/monitor").outbox()
     assert_rows(outbox, run_sql(awkward_tables, live_sql.MONITOR_LIVE_WAITS))
 

@@ -19,12 +19,16 @@ from tests.awkward_park import write_rows
         training.fit_pooled_ridge,
         partial(forecasting.predict_with_pooled_network, budget=Budget(trials=2, epochs=1)),
         training.train_on_chosen_features,
+        training.run_full_tuning_study,
+        training.train_pooled_forest,
+        forecasting.choose_sarima_orders,
         forecasting.export_day_forecast_csv,
         forecasting.forecast_week_ahead,
         forecasting.readings_to_forecast_workflow,
         evaluation.forecast_scorecard,
         evaluation.latest_day_baselines,
         live.monitor_live_waits,
+        live.close_monitored_days,
         live.fill_panel_from_live_archive,
     ],
 )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from slotcast.models import sarima
+from slotcast.models.sarima import Orders
 from slotcast.plans.seasonal import forecast_from_store
 from slotcast.queries import forecasting, panel_sql, training
 from slotcast.settings import Grid
@@ -14,6 +15,7 @@ from tests.comparing import run_sql
 
 PLANTED = (0.6, 0.3, -0.2, -0.5)
 TWELVE_SLOTS = Grid(first_minute=600, last_minute=655)
+DAILY = Orders(season=12)
 
 
 def predictable_part(z: list, e: list, coefficients, season: int) -> float:
@@ -75,8 +77,9 @@ def test_the_hold_out_is_forecast_without_being_seen(spark):
     waits = np.random.default_rng(5).normal(20, 3, (30, 12))
     rows = [("A", date(2020, 1, day + 1), waits[day].tolist()) for day in range(30)]
     panel = spark.createDataFrame(rows, "ride string, date date, wait array<double>")
-    scores = {row.model: row for row in sarima.holdout_scores(panel, 2, 12, TWELVE_SLOTS).collect()}
-    fit = sarima.fit_sarima(panel.where("day(date) <= 28"), 12, TWELVE_SLOTS).first()
+    scored = sarima.holdout_scores(panel, 2, DAILY, TWELVE_SLOTS)
+    scores = {row.model: row for row in scored.collect()}
+    fit = sarima.fit_sarima(panel.where("day(date) <= 28"), DAILY, TWELVE_SLOTS).first()
     _, forecast = run_equation(waits[:28].ravel().tolist(), coefficients_of(fit), 12, [0.0] * 24)
     assert scores["sarima"].mae == pytest.approx(np.abs(forecast - waits[28:].ravel()).mean())
     assert scores["seasonal_naive"].mae == pytest.approx(np.abs(waits[27] - waits[28:]).mean())
@@ -92,7 +95,7 @@ def test_planted_coefficients_are_recovered_within_their_standard_errors(spark):
     ]
     days += [("flat", day, [5.0] * 12) for _, day, _ in days[:3]] + [("too short", *days[1][1:])]
     panel = spark.createDataFrame(days[::-1], "ride string, date date, wait array<double>")
-    flat, fit = sarima.sarima_statistics(panel, 12, TWELVE_SLOTS).orderBy("ride").collect()
+    flat, fit = sarima.sarima_statistics(panel, DAILY, TWELVE_SLOTS).orderBy("ride").collect()
 
     assert (flat.sigma2, flat.log_likelihood, flat.ar_se, flat.ljung_box) == (0, None, None, None)
     for name, planted in zip(sarima.COEFFICIENTS, PLANTED, strict=True):
@@ -107,7 +110,7 @@ def test_planted_coefficients_are_recovered_within_their_standard_errors(spark):
 
 def diagnosis(residuals: np.ndarray) -> dict:
     """With all coefficients 0, the residuals are the series itself."""
-    return sarima._diagnose(residuals, sarima._Candidate.of(residuals, 12, np.zeros(4)))
+    return sarima._diagnose(residuals, sarima._Candidate.of(residuals, DAILY, np.zeros(4)))
 
 
 @pytest.mark.parametrize(
@@ -137,7 +140,7 @@ def test_a_fit_that_runs_out_of_steps_is_an_error(monkeypatch):
     monkeypatch.setattr(sarima, "_MOST_STEPS", 1)
     shocks = np.random.default_rng(3).normal(0, 2, 600).tolist()
     with pytest.raises(ArithmeticError, match="converge"):
-        sarima._fit(np.array(run_equation([0.0] * 12, PLANTED, 12, shocks)[1]), 12)
+        sarima._fit(np.array(run_equation([0.0] * 12, PLANTED, 12, shocks)[1]), DAILY)
 
 
 def test_stored_waits_are_forecast_and_kept_by_season(store, stored_features, expected_features):
