@@ -5,8 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar, copy_context
+from contextlib import contextmanager
 from typing import Any, Literal
 
 from pyspark import inheritable_thread_target
@@ -27,7 +26,8 @@ NARROW_ROW_BYTES = 400
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 100_000
 
-_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# The local property of a thread that names the folder of its ``scratch_scope``.
+_SCOPE = "slotcast.scratch.scope"
 
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": False,
@@ -72,20 +72,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return files.TemporaryFolder(spark, scope, purpose, until_exit=False)
+    return files.TemporaryFolder(spark, shared_folder(spark), purpose)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder within the shared one, until the scope or else the application ends."""
-    folder = files.TemporaryFolder(spark, shared_folder(spark), purpose)
-    if scope := _SCOPE.get():
-        scope.callback(folder.release)
-    return folder.path
+    return _temporary_folder(spark, purpose).path
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove at the end the scratch folders made within, so that a long job piles none up."""
-    with ExitStack() as scope:
-        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+    context, folder = spark.sparkContext, _temporary_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
         yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -108,15 +116,13 @@ def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]
     """
     spark, held = rows.sparkSession, None
     for stage in stages:
-        folder = files.TemporaryFolder(spark, shared_folder(spark), "stage")
-        with scratch_scope():
+        folder = _temporary_folder(spark, "stage")
+        with scratch_scope(spark):
             result = stage(rows)
             result.write.parquet(folder.path, mode="append")
         if held:
             held.release()
         rows, held = spark.read.schema(result.schema).parquet(folder.path), folder
-    if held and (scope := _SCOPE.get()):
-        scope.callback(held.release)
     return rows
 
 
@@ -197,6 +203,5 @@ def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        targets = [inheritable_thread_target(spark)(action) for action in actions]
-        running = [pool.submit(copy_context().run, target) for target in targets]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

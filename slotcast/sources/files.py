@@ -74,13 +74,16 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 class TemporaryFolder:
-    """A folder with a new name in ``parent``. It alone goes, at the latest with the application."""
+    """A folder with a new name in ``parent``. It alone goes, when released or else on exit."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+    def __init__(
+        self, spark: SparkSession, parent: str, purpose: str, until_exit: bool = True
+    ) -> None:
         self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if until_exit:
+            self._system.deleteOnExit(self._location)
 
     def release(self) -> None:
         """Remove the folder now."""

@@ -46,7 +46,7 @@ class DayFiles:
         ride = F.nullif("ride", F.lit(""))
         records = readings.select("date", ride, "date", time, "wait", "daily_average")
         ordered = records.toDF("day", *columns).orderBy("day", "time", "ride", *columns[-2:])
-        with scratch_scope():
+        with scratch_scope(self.spark):
             pieces = files.make_folder(self.spark, scratch_folder(self.spark, "day-pieces"))
             writer = ordered.write.options(**WRITE_OPTIONS["csv"]).partitionBy("day")
             writer.csv(pieces, mode="append", header=False, compression="none")

@@ -46,7 +46,7 @@ def follow(
     turn = Lock()
 
     def apply_in_turn(rows: DataFrame, number: int) -> None:
-        with turn, scratch_scope():
+        with turn, scratch_scope(stream.sparkSession):
             apply(rows, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,7 +54,7 @@ def follow(
     query = writer.trigger(**trigger).foreachBatch(apply_in_turn).start()
     try:
         while not query.awaitTermination(TICK_SECONDS):
-            with turn, scratch_scope():
+            with turn:
                 tick()
     finally:
         query.stop()
