@@ -157,7 +157,10 @@ class Queries:
 
 @dataclass(frozen=True)
 class AngularIndex:
-    """Stored rows of ``id``, ``label``, ``vector``, ``norm``, ``cell`` and ``angles``."""
+    """Stored rows of ``id``, ``label``, ``vector``, ``norm``, ``cell`` and ``angles``.
+
+    The ``references`` are broadcast as plain fields, which executors can read without this package.
+    """
 
     rows: DataFrame
     references: Broadcast
@@ -188,14 +191,15 @@ class AngularIndex:
         width = max(width or 0, 1)
 
         spark = embeddings.sparkSession
-        shared = spark.sparkContext.broadcast(_fit_references(whole, count, width, sample_values))
+        fields = vars(_fit_references(whole, count, width, sample_values))
+        sent = spark.sparkContext.broadcast(fields)
         schema = "norm double, cell int, angles array<float>"
-        located = append_columns(whole, ["vector"], schema, lambda: shared.value.locate)
+        located = append_columns(whole, ["vector"], schema, lambda: References(**sent.value).locate)
         # The id ends the order, so that the copies of one vector spread over many partitions.
         order = "cell", F.round(F.log2(F.col("norm") + 1)), F.col("angles")[0], "id"
         parts = max(task_count(spark, 1), math.ceil(count * width / _VALUES_PER_PARTITION))
         ranged = located.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-        return cls(store(ranged), shared)
+        return cls(store(ranged), sent)
 
 
 def _fit_references(rows: DataFrame, count: int, width: int, sample_values: int) -> References:

@@ -94,7 +94,7 @@ def mine_hard_negatives(
     bound_batches(index.rows.sparkSession)
     anchors = store(index.rows.where(is_anchor).select("id", "label", "vector").distinct())
     per_window = 16 * TILE_ROWS + 64 * mining.negatives
-    per_anchor = 24 * index.references.value.width + mining.positives * per_window
+    per_anchor = 24 * References(**index.references.value).width + mining.positives * per_window
     blocks = max(1, math.ceil(anchors.count() * per_anchor / block_bytes))
     block = F.pmod(F.xxhash64(*anchors.columns), F.lit(blocks))
     return store_in_turn(
@@ -126,10 +126,11 @@ def _mine_block(index: AngularIndex, anchors: pa.Table, mining: Mining) -> DataF
 
 def _best_rows(index: AngularIndex, windows: Windows) -> DataFrame:
     """One pass over the index: the best rows of every window, with their ``rank``."""
-    references, shared = index.references, index.rows.sparkSession.sparkContext.broadcast(windows)
+    fields, sought = index.references, index.rows.sparkSession.sparkContext.broadcast(vars(windows))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield search_tiles(tiles(batches, references.value.width), shared.value, references.value)
+        references = References(**fields.value)
+        yield search_tiles(tiles(batches, references.width), Windows(**sought.value), references)
 
     rank = F.row_number().over(Window.partitionBy("window").orderBy(F.desc("score"), "id"))
     found = index.rows.mapInArrow(scan, from_arrow_schema(_FOUND))
