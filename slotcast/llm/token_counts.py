@@ -10,12 +10,14 @@ import base64
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +33,10 @@ Section = tuple[str | None, int, int]
 _COUNTS = "section string, start long, end long, n_tokens double, n_crossing long, doc_tokens long"
 _SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*")
 _LINE_END = re.compile(r"\n\s*")
-# The pattern's look-ahead overflows the regex engine's stack on far longer runs of white space,
-# so such a run is encoded in pieces.
-_BLANK_PIECE = 100_000
-_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{_BLANK_PIECE},}}")
+# The pattern's look-ahead overflows the encoder's stack on very long runs of white space. In a
+# text with such a run, the pattern's long pieces are found beforehand, and each is merged whole.
+_LONG_PIECE = 10_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{_LONG_PIECE}}}")
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,8 @@ def count_section_tokens(
 
 class _TokenLocator:
     def __init__(self, vocabulary: ByteVocabulary) -> None:
-        self._encoding = tiktoken.Encoding(
-            "sections",
-            pat_str=vocabulary.pattern,
-            mergeable_ranks=vocabulary.ranks,
-            special_tokens={},
-        )
+        self._vocabulary = vocabulary
+        self._encoding = self._splitting_by(vocabulary.pattern)
         self._sizes = np.zeros(self._encoding.n_vocab, np.int64)
         self._sizes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
 
@@ -124,13 +122,24 @@ class _TokenLocator:
         begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return begun[ends - sizes] - 1, begun[ends - 1]
 
+    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
+        ranks = self._vocabulary.ranks
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._splitting_by("(?s).+")
+
     def _encode(self, text: str) -> np.ndarray:
-        runs = _LONG_BLANK.finditer(text) if len(text) > _BLANK_PIECE else ()
-        cuts = [cut for run in runs for cut in range(*run.span(), _BLANK_PIECE)[1:]]
-        pieces = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return np.concatenate(
-            [self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces]
-        )
+        parts, done = [], 0
+        if len(text) >= _LONG_PIECE and _LONG_BLANK.search(text):
+            for piece in regex.finditer(self._vocabulary.pattern, text):
+                if len(piece[0]) >= _LONG_PIECE:
+                    before, done = text[done : piece.start()], piece.end()
+                    parts += [(self._encoding, before), (self._unsplit, piece[0])]
+        parts.append((self._encoding, text[done:]))
+        tokens = [encoding.encode_to_numpy(part, disallowed_special=()) for encoding, part in parts]
+        return np.concatenate(tokens)
 
 
 def _tile(sections: Sequence[Section], length: int) -> list[Section]:

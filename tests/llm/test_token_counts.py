@@ -72,6 +72,13 @@ def test_sections_of_the_supplied_documents_add_up(spark, corpus_tables, documen
     assert rows.n_crossing.any() and set(rows.section) == {"lead", "paragraph"}
 
 
+@pytest.mark.parametrize("blank", ["\n", "\xa0", " \n\n\t\xa0\xa0\r\n", "\x1c"])
+@pytest.mark.parametrize("after", ["b", " b", ""])
+def test_long_white_space_is_encoded_as_the_library_does(blank, after):
+    text = "a " + blank * (30_001 // len(blank)) + "x" + blank * (150_001 // len(blank)) + after
+    assert LOCATE._encode(text).tolist() == LIBRARY.encode_ordinary(text)
+
+
 def test_odd_rows_and_very_long_texts(spark):
     texts = [None, "", "<|endoftext|>", "<|endoftext|>", made_up_text(0, 200_000), " " * 2_000_000]
     docs = numbered(spark, texts).withColumns({"counts": F.lit(1), "n_tokens": F.lit("?")})
