@@ -39,8 +39,9 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, one archive per partition.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
-    a response and the others revisit it. Only digests are shuffled to find them. A null page is
-    empty, a null URL is ``about:blank``, and spaces and control characters in URLs are escaped. A
+    a response and the others revisit it. Only digests are shuffled to find them, and the pages too
+    only if the copied digests are too many to broadcast. A null page is empty and a null URL is
+    ``about:blank``. URLs may have any length; their spaces and control characters are escaped. A
     page without id is always a response; a repeated row is written as often as it occurs.
 
     A file gets its name only when it is complete, so a retried task leaves no half or second copy.

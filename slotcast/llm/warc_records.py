@@ -11,9 +11,8 @@ import pyarrow as pa
 PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
-MAX_HEADER_BYTES = 1 << 20
-# A larger record is taken for damage, so that a forged length or a zip bomb cannot fill a task.
-MAX_RECORD_BYTES = 1 << 30
+# No Spark row is larger. The writer refuses such a record, and the reader takes it for damage.
+MAX_RECORD_BYTES = 1 << 31
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -48,6 +47,8 @@ def serialize(fields: Mapping[str, object], block: bytes, compress: bool) -> byt
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     raw = b"".join([header, _BLANK_LINE, block, _BLANK_LINE])
+    if len(raw) > MAX_RECORD_BYTES:
+        raise ValueError(f"a record of {len(raw)} bytes could not be read back")
     return zlib.compress(raw, level=1, wbits=_GZIP_FORMAT) if compress else raw
 
 
@@ -89,9 +90,9 @@ class ArchiveRange:
             raw, successor = self._inflate(offset)
             whole = _declared_size(raw) == len(raw) and raw.endswith(_BLANK_LINE)
             return successor if whole else None
-        head = self._read(offset, _STEP)
-        if _VERSION.match(head) and _BLANK_LINE not in head:
-            head = self._read(offset, MAX_HEADER_BYTES)
+        head, most = self._read(offset, _STEP), min(self._size - offset, MAX_RECORD_BYTES)
+        while _VERSION.match(head) and _BLANK_LINE not in head and len(head) < most:
+            head = self._read(offset, 2 * len(head))
         size = _declared_size(head)
         return offset + size if size and self._read(offset + size - 4, 4) == _BLANK_LINE else None
 
@@ -113,7 +114,7 @@ class ArchiveRange:
 
 def _declared_size(head: bytes) -> int | None:
     """The size of the record that begins with ``head``, going by its header."""
-    header_end = head.find(_BLANK_LINE, 0, MAX_HEADER_BYTES) if _VERSION.match(head) else -1
+    header_end = head.find(_BLANK_LINE) if _VERSION.match(head) else -1
     length = _LENGTH.search(head, 0, header_end + 2)
     if not length or int(length[1]) > MAX_RECORD_BYTES:
         return None

@@ -70,6 +70,14 @@ def test_odd_pages_come_back_with_revisits_resolved(spark, tmp_path, compress):
         write_warc(pages, str(tmp_path))
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_very_long_url_comes_back_with_the_pages_around_it(spark, tmp_path, compress):
+    rows = [(1, "u", "a"), (2, "https://a.example/" + "x" * 2_200_000, "b"), (3, "u", "c")]
+    write_warc(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path), compress=compress)
+    found = archived_pages(read_warc(spark, str(tmp_path), range_bytes=1 << 20)).collect()
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in found) == rows
+
+
 def test_a_much_copied_page_is_written_by_several_tasks(
     spark, tmp_path, salted_joins, fixed_partitions
 ):
