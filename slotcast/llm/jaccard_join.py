@@ -1,9 +1,10 @@
-"""An exact Jaccard self-join of word shingle sets by vertical partitioning (Rong et al., 2017).
+"""A Jaccard self-join of word shingle sets by vertical partitioning (Rong et al., 2017).
 
 The global order of shingles is cut into fragments, and so is every set. A pair's overlap is counted
 in each fragment separately and summed; no task sees two whole documents. Only pairs that share one
 of their rarest shingles are counted, and only if their sizes and parities leave a link possible.
-These filters lose no link.
+Under a crowded shingle they must share several. These filters lose no link, so the join is exact
+but for collisions of the shingles' 56-bit hashes.
 
 Two documents link if the Jaccard similarity of their sets reaches the threshold. Words are runs of
 anything but ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is one
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import unused_name
 from slotcast.llm.components import ENTRY_BYTES, connected_components, relabel
+from slotcast.llm.crowded_shingles import reach, thin_out
 from slotcast.llm.scratch import store
 from slotcast.llm.shingle_sets import PARITY_WORDS, shingle_sets
 from slotcast.runtime import look_up, sized_for_join, spread, task_count
@@ -120,12 +122,11 @@ class JaccardJoin:
 
         ``reach`` is the size of the largest set it can link with, if they share no rarer shingle.
         """
-        above, below = self.threshold.as_integer_ratio()
         originals = self.sets.join(self.copies.where("id = original"), "id", "semi")
         listed = originals.select("*", F.posexplode("rarest").alias("place", "shingle"))
         left = F.col("size") - F.col("unshared") - F.col("place")
-        reach = F.call_function("div", left * (above + below), F.lit(above)) - F.col("size")
-        return store(listed.select("shingle", "id", "size", reach.alias("reach")))
+        longest = reach(left, self.threshold).alias("reach")
+        return store(listed.select("shingle", "id", "size", longest))
 
     def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
         """Each set with the most typical set under each of its shingles."""
@@ -141,20 +142,12 @@ class JaccardJoin:
         """All possible links between sets under one shingle that lie in different components.
 
         A shingle's largest component is only ever the second of a pair, so it never meets itself.
-        That side is salted, so a crowded shingle is spread over many tasks.
+        That side is salted, so a key that stays crowded is spread over many tasks.
         """
-        groups = postings.groupBy("shingle", "component").agg(
-            F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
-        )
-        shingles = groups.groupBy("shingle").agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("n", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("n") / SETS_PER_SALT).alias("salts"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-        )
+        postings, shingles = thin_out(postings, self.sets, self.threshold)
+        shingles = shingles.withColumn("salts", F.ceil(F.col("members") / SETS_PER_SALT))
         hopeful = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        mixed = _joined(postings, store(shingles.where("components > 1")), "shingle").where(hopeful)
+        mixed = _joined(postings, shingles.drop("members", "outsiders"), "shingle").where(hopeful)
         mixed = store(mixed.join(self.sets.select("id", "unshared", "parity"), "id"))
 
         entry = F.struct("id", "size", "reach", "component", "largest", "unshared", "parity")

@@ -49,6 +49,8 @@ FRAGMENTS_PER_TASK = 128
 _HASH_BITS = 56
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 _FREQUENT_IN_BLOCK = 16
+# One posting in so many is probed, and a shingle that so many probes hit is frequent in total.
+_POSTINGS_PER_PROBE, _FREQUENT_IN_PROBES = 4096, 8
 # Frequencies are kept in the byte above the hash, as this many levels for each doubling.
 _LEVELS_PER_DOUBLING = 3
 _UNSHARED = np.uint64(0)
@@ -179,20 +181,30 @@ def _blocks(pieces: Iterable[Postings]) -> Iterator[Postings]:
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> tuple[Broadcast, int]:
-    """Broadcast the shingles that crowd some block, with their counts; count all postings too."""
+    """Broadcast the frequent shingles with their counts, and count all postings too.
+
+    One that crowds no block but recurs in very many is found by probes. Missing one only makes a
+    fragment larger, and changes no result.
+    """
 
     def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shingles in _blocks(_postings(batches, width)):
             shingles.sort()
             bounds = run_bounds(shingles)
             counts = np.diff(bounds)
-            often = counts >= _FREQUENT_IN_BLOCK
-            found, times = shingles[bounds[:-1][often]].view(np.int64), counts[often]
+            listed = counts >= _FREQUENT_IN_BLOCK
+            first = int(shingles.sum()) % _POSTINGS_PER_PROBE
+            probes = np.arange(first, len(shingles), _POSTINGS_PER_PROBE)
+            listed[np.searchsorted(bounds, probes, side="right") - 1] = True
+            found, times = shingles[bounds[:-1][listed]].view(np.int64), counts[listed]
             yield pa.record_batch({"n": [len(shingles)], "found": [found], "times": [times]})
 
     blocks = store(texts.mapInArrow(crowded, "n long, found array<long>, times array<long>"))
     summed = blocks.select(F.inline(F.arrays_zip("found", "times"))).groupBy("found")
-    top = summed.agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "found")
+    crowds = F.col("times") >= _FREQUENT_IN_BLOCK
+    counted, hits = F.sum(F.when(crowds, F.col("times")).otherwise(0)), F.count_if(~crowds)
+    total = counted + F.when(hits >= _FREQUENT_IN_PROBES, hits * _POSTINGS_PER_PROBE).otherwise(0)
+    top = summed.agg(total.alias("times")).where("times > 0").orderBy(F.desc("times"), "found")
     table = top.limit(MAX_FREQUENT).toArrow().sort_by("found")
     frequent = table["found"].to_numpy().view(np.uint64), table["times"].to_numpy()
     postings = blocks.agg(F.sum("n")).first()[0] or 0

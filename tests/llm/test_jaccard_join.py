@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm import jaccard_join, queries, queries_sql, shingle_sets
+from slotcast.llm import crowded_shingles, jaccard_join, queries, queries_sql, shingle_sets
 from slotcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.comparing import assert_rows
 from tests.llm.corpora import by_id, made_up_text, made_up_words, numbered, run_sql
@@ -78,6 +78,13 @@ def test_relayed_postings_give_the_same_sets(spark, monkeypatch):
     assert shingle_sets.shingle_sets(texts, 3, Fraction("0.9")).orderBy("id").collect() == direct
 
 
+def test_a_shingle_that_crowds_no_block_is_found_by_its_total(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "_POSTINGS_PER_PROBE", 8)
+    texts = spark.range(200, numPartitions=20).selectExpr("id", "concat('same ', id) AS text")
+    frequent, postings = shingle_sets._frequent_shingles(texts, 1)
+    assert postings == 400 and frequent.value[1].tolist() == [160]
+
+
 @pytest.mark.parametrize("postings", [10**power for power in range(6, 14)])
 def test_parcels_stay_well_filled_at_any_size(postings):
     routes = shingle_sets._Routes.of(None, postings, 16)
@@ -105,6 +112,38 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) <= 3000
 
 
+def from_a_template(count: int, values: int) -> list[str]:
+    """Texts of a hundred words that differ in eight places."""
+    draw, words, texts = random.Random(1), [f"w{place}" for place in range(100)], []
+    for _ in range(count):
+        words[6::12] = (f"v{draw.randrange(values)}" for _ in range(8))
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_longer_keys_lose_no_link(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(crowded_shingles, "CROWD", 5)
+    monkeypatch.setattr(crowded_shingles, "PAIRS_PER_POSTING", 2)
+    uneven = [text + " x" * (n % 3) for n, text in enumerate(from_a_template(700, 4))]
+    texts = families() + uneven
+    sets = [shingles(text, width) for text in texts]
+    originals = {sets.index(each) for each in sets}
+    expected = [link for link in compare_all_pairs(sets, threshold)[0] if {*link[:2]} <= originals]
+    join = JaccardJoin.of(numbered(spark, texts), width, float(threshold))
+    assert sorted(join.links().collect()) == expected
+
+
+def test_the_pairs_tried_among_templated_texts_grow_in_proportion(spark):
+    def pairs_tried(count: int) -> int:
+        join = JaccardJoin.of(numbered(spark, from_a_template(count, 10)), 3, 0.9)
+        postings = join._postings().withColumn("component", F.col("id"))
+        _, keys = crowded_shingles.thin_out(postings, join.sets, join.threshold)
+        return keys.selectExpr("sum(members * outsiders)").first()[0]
+
+    assert pairs_tried(20_000) < 5 * pairs_tried(5_000)
+
+
 def test_one_row_of_each_group_stays_whatever_its_columns(spark):
     long, other = made_up_text(0, 100_000), made_up_text(1, 100_000)
     rows = [(5, long), (2, long + " and more"), (9, long[:200_000] + other), (None, long)]
