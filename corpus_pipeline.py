@@ -3,18 +3,20 @@
 Every stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and but for
 the last returns the columns that it was given, extra ones included. Texts of any length are read
 whole, and an empty table stays empty. The stages hand over through Parquet in the shared folder, so
-a lost executor repeats no earlier one.
+a lost executor repeats no earlier one. Each such table goes once the next has been written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.llm.decontamination import Benchmark, drop_contaminated
 from slotcast.llm.jaccard_join import drop_near_duplicates
 from slotcast.llm.language_id import LanguageModel, drop_unidentified
 from slotcast.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_file
-from slotcast.llm.scratch import store
 from slotcast.llm.sentence_pieces import Vocabulary, with_piece_ids
 from slotcast.llm.toxicity import SEVERITY_STEPS, SeverityModel, drop_toxic
+from slotcast.runtime import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids`` and ``n_tokens``. A null or empty text has only the begin and end ids."""
+    """Add or replace ``ids`` and ``n_tokens``. A null or empty text has only begin and end ids."""
     return with_piece_ids(docs, Vocabulary.load(tokenizer_file(PIECE_MODEL)))
 
 
@@ -58,6 +60,4 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder of tables."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return in_stages(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])

@@ -13,8 +13,6 @@ from slotcast.llm.fitting import minimize
 Observations = Sequence[Sequence[str]]
 Chain = tuple[Observations, Sequence[bool]]
 
-# Training steps through all chains together, so longer ones are cut into pieces of this length.
-_PIECE_LENGTH = 128
 _MIN_FEATURE_COUNT = 3
 
 
@@ -43,26 +41,24 @@ class ChainCrf:
             labels.append(origin[labels[-1]])
         return labels[::-1]
 
-    def trained(self, chains: Sequence[Chain], penalty: float) -> "ChainCrf":
-        """The field of greatest conditional likelihood under a Gaussian prior around this one."""
-        pieces = [
-            (rows[start : start + _PIECE_LENGTH], labels[start : start + _PIECE_LENGTH])
-            for rows, labels in chains
-            for start in range(0, len(rows), _PIECE_LENGTH)
-        ]
-        if not pieces:
-            return self
-        counts = Counter(name for rows, _ in pieces for row in rows for name in row)
-        names = sorted({*self.weights, *(n for n in counts if counts[n] >= _MIN_FEATURE_COUNT)})
-        prior = np.append([self.weights.get(name, 0.0) for name in names], self.transitions)
-        loss = NegativeLogLikelihood(pieces, names)
+    @classmethod
+    def fit(cls, chains: Sequence[Chain], penalty: float) -> "ChainCrf":
+        """The field of greatest conditional likelihood under a Gaussian prior around zero.
+
+        Chains of any length are taken whole. Without any, all weights stay zero.
+        """
+        if not (chains := [chain for chain in chains if len(chain[1])]):
+            return cls({}, [[0.0, 0.0], [0.0, 0.0]])
+        counts = Counter(name for rows, _ in chains for row in rows for name in row)
+        names = sorted(name for name in counts if counts[name] >= _MIN_FEATURE_COUNT)
+        loss = NegativeLogLikelihood(chains, names)
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            (value, gradient), away = loss(parameters), parameters - prior
-            return value + penalty * (away @ away) / 2, gradient + penalty * away
+            value, gradient = loss(parameters)
+            return value + penalty * (parameters @ parameters) / 2, gradient + penalty * parameters
 
-        best = minimize(objective, prior, tolerance=1e-5)
-        return ChainCrf(dict(zip(names, best[:-4].tolist())), best[-4:].reshape(2, 2).tolist())
+        best = minimize(objective, np.zeros(len(names) + 4), steps=1000, tolerance=1e-5)
+        return cls(dict(zip(names, best[:-4].tolist())), best[-4:].reshape(2, 2).tolist())
 
 
 class NegativeLogLikelihood:
@@ -80,7 +76,8 @@ class NegativeLogLikelihood:
         self._labels = np.concatenate([labels for _, labels in chains]).astype(np.int64)
         self._lengths = np.array([len(labels) for _, labels in chains])
         places = places_in_runs(self._lengths)
-        self._steps = [np.flatnonzero(places == step) for step in range(1, self._lengths.max())]
+        by_place = np.argsort(places, kind="stable")
+        self._steps = np.split(by_place, np.cumsum(np.bincount(places)))[1:-1]
         self._later = np.flatnonzero(places)
         moves = 2 * self._labels[self._later - 1] + self._labels[self._later]
         self._moves = np.bincount(moves, minlength=4)

@@ -1,6 +1,7 @@
 """What the classifiers share: a bounded sample to learn from, and a smooth minimiser."""
 
 import math
+import warnings
 from collections import deque
 from collections.abc import Callable
 
@@ -9,29 +10,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 1000
-_DRAWS = 1 << 40
+_DRAWS = 1 << 60
 # Thinning leaves this many times a class's quota, so that chance hardly ever leaves too few.
 _SURPLUS = 1.2
 # A quota is filled in lanes of about this many rows, so that no task gathers a whole class.
 _LANE_ROWS = 64
 
 
-def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` labelled rows, with an equal quota (one at least) for every label.
+class NotConverged(RuntimeWarning):
+    """A fit was ended while it could still have improved."""
 
-    Rows are drawn by the hash of ``key``, so the sample does not depend on the partitioning. Each
-    class is thinned where it lies, and only about its quota is shuffled, however large it is.
+
+def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct labelled rows, with an equal quota (one at least) per label.
+
+    Rows are drawn by the hash of all their columns. So the sample does not depend on the
+    partitioning, a repeated row counts once, and null or repeated ids do no harm. Each class is
+    thinned where it lies, and only about its quota is shuffled, however large it is.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    sizes = labelled.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
+    sizes = labelled.groupBy(label).agg(F.count_distinct(draw)).limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
     if not sizes:
         return labelled
     quota = max(max_rows // len(sizes), 1)
     size = F.map_from_arrays(*(F.lit(list(values)) for values in zip(*sizes)))[F.col(label)]
-    draw, lanes = F.pmod(F.xxhash64(key), F.lit(_DRAWS)), math.ceil(quota / _LANE_ROWS)
-    thinned = labelled.where(draw / _DRAWS * size < _SURPLUS * quota + 20)
+    lanes = math.ceil(quota / _LANE_ROWS)
+    thinned = labelled.where(draw / _DRAWS * size < _SURPLUS * quota + 20).distinct()
     in_lane = Window.partitionBy(label, draw % lanes).orderBy(draw, *rows.columns)
     place = (F.row_number().over(in_lane) - 1) * lanes + draw % lanes
     drawn = thinned.select(F.struct("*"), (place < quota) | (size <= quota)).toDF("row", "kept")
@@ -46,7 +53,8 @@ def minimize(
 ) -> np.ndarray:
     """Limited-memory BFGS on an objective that returns its value and gradient.
 
-    It ends when a step gains less than ``tolerance`` of the value, or after ``steps``.
+    It ends when a step gains less than ``tolerance`` of the value. If it runs out of ``steps`` or
+    finds no way down before that, it warns with ``NotConverged`` and returns its best point.
     """
     point, (value, gradient) = start, objective(start)
     memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
@@ -64,7 +72,9 @@ def minimize(
         gain = value - next_value
         point, value, gradient = point + move, next_value, next_gradient
         if gain <= tolerance * max(abs(value), 1):
-            break
+            return point
+    slope = np.linalg.norm(gradient)
+    warnings.warn(f"the fit ended at {value:.6g} on a slope of {slope:.3g}", NotConverged, 2)
     return point
 
 

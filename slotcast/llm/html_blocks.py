@@ -35,15 +35,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop")
+# Classes that tell an element's topic or state, and not its part in the page.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:cat|category|has|is|no|tag|topic|with)[-_]\S*")
+_UNNAMED = frozenset(), frozenset(), False
 
 
 @dataclass(eq=False)
 class Element:
-    """An element with the words of its class, id and role, and the nearest block around it."""
+    """An element with the words of its class and role, those of its id, and the block around it."""
 
     tag: str
     names: frozenset[str]
+    ids: frozenset[str]
     parent: "Element | None"
     depth: int = 0
     hidden: bool = False
@@ -98,7 +102,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 class _Tree:
     def __init__(self) -> None:
-        self.current = Element("body", frozenset(), None)
+        self.current = Element("body", frozenset(), frozenset(), None)
         self.elements, self.blocks = [self.current], []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, Element]] = []
@@ -122,10 +126,10 @@ class _Tree:
         if tag in VOID_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
             return
         parent = self.current
-        names, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
+        *named, hidden = _read_attributes(attributes) if attributes else _UNNAMED
         hidden = hidden or parent.hidden or tag in UNREAD_TAGS
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        self.current = Element(tag, names, parent, parent.depth + 1, hidden, in_link, parent.block)
+        self.current = Element(tag, *named, parent, parent.depth + 1, hidden, in_link, parent.block)
         self.elements.append(self.current)
         self._open_tags[tag] += 1
 
@@ -149,13 +153,15 @@ class _Tree:
             self.blocks.append(Block(text, min(linked / len(text), 1), holder.block.tag, holder))
 
 
-def _read_attributes(source: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    words, hidden = [], False
+def _read_attributes(source: str) -> tuple[frozenset[str], frozenset[str], bool]:
+    """The words that name an element's part, those of its id, and whether it is hidden."""
+    names, ids, hidden = [], [], False
     for name, *values in _ATTRIBUTE.findall(source):
-        name = name.lower()
+        name, value = name.lower(), "".join(values)
         if name in _NAMING_ATTRIBUTES:
-            words += _NAME_WORD.findall("".join(values))
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search("".join(values))):
+            names += _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", value))
+        elif name == "id":
+            ids += _NAME_WORD.findall(value)
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
-    return frozenset(map(str.lower, words)), hidden
+    return frozenset(map(str.lower, names)), frozenset(map(str.lower, ids)), hidden

@@ -4,7 +4,9 @@ The field is trained on a bounded sample of labelled pages, and then decodes eve
 lies, without a shuffle.
 """
 
+import zlib
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,59 +16,46 @@ from slotcast.llm.batches import append_columns
 from slotcast.llm.chain_crf import Chain, ChainCrf
 from slotcast.llm.fitting import balanced_sample
 from slotcast.llm.html_blocks import leaf_blocks
-from slotcast.llm.html_features import block_features, labels_from_landmarks
-
-MAX_TRAINING_PAGES = 600
-# A page with more blocks is extracted like any other, but left out of the training sample.
-MAX_TRAINING_BLOCKS = 500
-
-# Common web conventions as log-odds. Training starts here and is pulled back towards here, which
-# keeps layouts readable that the sample lacks.
-CONVENTIONS = ChainCrf(
-    {
-        "marked zone=content": 6.0,
-        "marked zone=outside": -6.0,
-        "marked zone=chrome": -8.0,
-        "marked links=3": -11.0,
-        "plain zone=chrome": -14.0,
-        "plain core=True": 4.0,
-        "plain core=False": -2.0,
-        "plain links=3": -9.0,
-        "plain notice=True": -3.0,
-        "plain tag=h1": 4.0,
-    },
-    [[0.5, 0.0], [0.0, 0.5]],
-)
+from slotcast.llm.html_features import block_features
+from slotcast.llm.html_layouts import MARK, compose_page
+from slotcast.llm.scratch import store
+from slotcast.runtime import spread
+
+MAX_TRAINING_PAGES = 1500
 
 
 def train_extractor(
     pages: DataFrame,
     main_text: str | None = None,
-    key: str = "page_id",
     html: str = "html",
     max_pages: int = MAX_TRAINING_PAGES,
-    penalty: float = 2.0,
+    penalty: float = 0.5,
 ) -> ChainCrf:
-    """Fit the field on at most ``max_pages`` labelled pages, drawn by their ``key``.
+    """Fit the field from zero weights, on a sample of at most ``max_pages`` distinct whole pages.
 
-    ``main_text`` names a column with each page's true text, one block to a line. Without it, the
-    labels are the authors' own: pages that mark their article with ``<article>``, ``<main>`` or a
-    telling class. Each page is also shown with those marks masked, so that the field learns to do
-    without them. Null pages and labels are passed over; with no labelled page, the result is
-    ``CONVENTIONS``.
+    ``main_text`` names a column with each page's true text, one block to a line. Each page is then
+    also shown with its telling tags and names masked, so that the field learns to do without them.
+    Without that column, the sample's words are set into about ``max_pages`` composed layouts, whose
+    true text is known. Null pages and labels are passed over; with no page left, the field keeps
+    nothing.
     """
     truth = F.col(main_text) if main_text else F.lit(None).cast("string")
-    given = pages.select(key, html, truth, F.lit(0)).toDF("key", "html", "truth", "all")
+    given = pages.select(html, truth, F.lit(0)).toDF("html", "truth", "all")
     usable = given.dropna(subset=["html", "truth"] if main_text else ["html"])
-    sample = balanced_sample(usable, "all", "key", max_pages)
+    sample = store(balanced_sample(usable, "all", max_pages))
+    layouts = max(1, round(max_pages / max(sample.count(), 1)))
+
+    def chains_of(source: str, truth: str | None) -> list[Chain]:
+        return _composed_chains(source, layouts) if truth is None else _given_chains(source, truth)
 
     def observe(sources: pa.Array, truths: pa.Array) -> list[list[list[Chain]]]:
-        return [list(map(_labelled_chains, sources.to_pylist(), truths.to_pylist()))]
+        return [list(map(chains_of, sources.to_pylist(), truths.to_pylist()))]
 
     schema = "chains array<struct<features: array<array<string>>, labels: array<boolean>>>"
-    observed = append_columns(sample, ["html", "truth"], schema, lambda: observe, keep=[])
-    chains = observed.select(F.inline("chains")).toArrow().to_pydict()
-    return CONVENTIONS.trained(list(zip(chains["features"], chains["labels"])), penalty)
+    drawn = spread(sample.withColumn("draw", F.xxhash64("html", "truth")), "draw", per_core=1)
+    observed = append_columns(drawn, ["html", "truth"], schema, lambda: observe, keep=["draw"])
+    chains = observed.select("draw", F.inline("chains")).toArrow().sort_by("draw").to_pandas()
+    return ChainCrf.fit(list(zip(chains.features, chains.labels)), penalty)
 
 
 def with_main_text(
@@ -93,16 +82,19 @@ def _extract(html: str | None, field: ChainCrf) -> tuple[str, int, int]:
     return "\n".join(kept), len(blocks), len(kept)
 
 
-def _labelled_chains(html: str, truth: str | None) -> list[Chain]:
+def _given_chains(html: str, truth: str) -> list[Chain]:
     blocks, elements = leaf_blocks(html)
-    if len(blocks) > MAX_TRAINING_BLOCKS:
-        return []
-    features = block_features(blocks, elements)
-    if truth is None:
-        labels = labels_from_landmarks(features)
-    else:
-        lines = {" ".join(line.split()) for line in truth.split("\n")}
-        labels = [block.text in lines for block in blocks]
-    if not labels:
-        return []
-    return [(features, labels), (block_features(blocks, elements, landmarks=False), labels)]
+    lines = {" ".join(line.split()) for line in truth.split("\n")}
+    labels = [block.text in lines for block in blocks]
+    return [(block_features(blocks, elements, landmarks), labels) for landmarks in (True, False)]
+
+
+def _composed_chains(html: str, layouts: int) -> list[Chain]:
+    words = [word for block in leaf_blocks(html)[0] for word in block.text.split()]
+    seed, chains = zlib.crc32(html.encode()), []
+    for number in range(layouts):
+        blocks, elements = leaf_blocks(compose_page(f"{seed} {number}", words))
+        labels = [block.text.startswith(MARK) for block in blocks]
+        unmarked = [replace(block, text=block.text.removeprefix(MARK)) for block in blocks]
+        chains.append((block_features(unmarked, elements), labels))
+    return chains

@@ -10,10 +10,11 @@ from slotcast.llm.html_blocks import BLOCK_TAGS, HEADING_TAGS, Block, Element
 CHROME_TAGS = frozenset("aside dialog footer form menu nav search".split())
 CHROME_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs byline comment comments complementary consent contentinfo cookie cookies copyright
-    discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply responses search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply responses
+    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # These mark the top of the site outside an article, and the headline within one.
 HEADER_WORDS = frozenset("head header".split())
@@ -27,6 +28,11 @@ _NOTICE = re.compile(
     r"|sign in|sign up|sponsored|subscribe|terms of (?:use|service)"
 )
 _NOTICE_CHARS = 300
+# Headings under which readers' comments and teasers follow an article.
+_APPENDIX = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|replies|responses?)(?: \(\d+\)| to [\"“].*)?:?"
+    r"|leave a (?:comment|reply)|(?:more|related) (?:articles|posts|stories)|you may also like"
+)
 _LANDMARK_TAGS = CHROME_TAGS | {"article", "header", "main"}
 _GROUPING_TAGS = _LANDMARK_TAGS | {"body", "center", "div", "section", "td"}
 # Claims to hold the article, the most exact first, and the share of the prose that each must cover.
@@ -39,10 +45,16 @@ class _Ancestry(NamedTuple):
 
     tags: frozenset[str]
     names: frozenset[str]
-    chrome: bool
+    cues: frozenset[str]
+    articles: int
     claim: int
     group: Element
 
+    @property
+    def chrome(self) -> bool:
+        """Whether the text is left out when seeking the article's container."""
+        return "tag" in self.cues or "name" in self.cues or "id" in self.cues
+
 
 def block_features(
     blocks: list[Block], elements: list[Element], landmarks: bool = True
@@ -51,22 +63,25 @@ def block_features(
 
     Pages that mark their article and pages that do not have separate features, prefixed ``marked``
     and ``plain``: where markup is silent, the text must weigh more. Without ``landmarks`` the page
-    is seen as if it were built of anonymous divs.
+    is seen as if it were built of anonymous divs. No feature decides anything by itself.
     """
     ancestry = _ancestries(blocks, elements, landmarks)
     claim = _article_claim(blocks, ancestry)
     in_core = _in_core(blocks, elements, ancestry)
     headline = next((place for place, block in enumerate(blocks) if block.tag == "h1"), -1)
-    prefix = "marked " if claim else "plain "
+    prefix, appended = "marked " if claim else "plain ", _in_appendix(blocks, elements)
     rows = []
     for place, (block, zone) in enumerate(zip(blocks, _zones(blocks, ancestry, claim))):
         above, text = ancestry[block.element], block.text
+        kind = "headline" if block.tag == "h1" else block.tag in HEADING_TAGS
         names = [
             f"zone={zone}",
             f"tag={_seen_as(block.tag, landmarks)}",
             f"core={in_core[block.element]}",
             f"length={min(len(text).bit_length(), 10)}",
-            f"links={round(3 * block.link_share) if block.tag != 'h1' else 'headline'}",
+            f"links={round(3 * block.link_share)} heading={kind}",
+            f"articles={min(above.articles, 2)}",
+            f"appendix={appended[place]}",
             f"sentence={text[-1] in '.!?…。'}",
             f"before_headline={place < headline}",
             f"last={place == len(blocks) - 1}",
@@ -74,16 +89,10 @@ def block_features(
             *[f"within={name}" for name in above.tags],
             *[f"named={name}" for name in above.names],
         ]
-        rows.append([prefix + name for name in names])
+        rows.append([*[prefix + name for name in names], *[f"cue={cue}" for cue in above.cues]])
     return rows
 
 
-def labels_from_landmarks(features: list[list[str]]) -> list[bool] | None:
-    """Which blocks the author marked as article, bare links aside; None if the page marks none."""
-    labels = ["marked zone=content" in row and "marked links=3" not in row for row in features]
-    return labels if any(labels) else None
-
-
 def _seen_as(tag: str, landmarks: bool) -> str:
     return tag if landmarks or tag not in _LANDMARK_TAGS else "div"
 
@@ -95,27 +104,68 @@ def _prose(block: Block) -> float:
 def _ancestries(
     blocks: list[Block], elements: list[Element], landmarks: bool
 ) -> dict[Element, _Ancestry]:
-    wrappers = _wrappers(blocks, elements)
-    found = {elements[0]: _Ancestry(frozenset(), frozenset(), False, 0, elements[0])}
+    wrappers, openings, nothing = _wrappers(blocks, elements), _openings(blocks), frozenset()
+    found = {elements[0]: _Ancestry(nothing, nothing, nothing, 0, 0, elements[0])}
     for element in elements[1:]:
         above = found[element.parent]
-        tag, names = _seen_as(element.tag, landmarks), element.names if landmarks else frozenset()
+        tag = _seen_as(element.tag, landmarks)
+        names = element.names | element.ids if landmarks else nothing
         if not names and tag not in BLOCK_TAGS:
             found[element] = above
             continue
         claim = max(above.claim, _claim(tag, names))
-        header = (tag == "header" or bool(names & HEADER_WORDS)) and claim <= _REGION_NAME
-        chrome = header or tag in CHROME_TAGS or bool(names & CHROME_WORDS)
+        has_say = landmarks and element not in wrappers
         found[element] = _Ancestry(
             above.tags | {tag} if tag in BLOCK_TAGS else above.tags,
-            names or above.names,
-            above.chrome or (chrome and element not in wrappers),
+            names & element.names or above.names,
+            above.cues | _cues(element, claim, openings.get(element)) if has_say else above.cues,
+            above.articles + (tag == "article"),
             claim,
             element if element.tag in _GROUPING_TAGS else above.group,
         )
     return found
 
 
+def _cues(element: Element, claim: int, opening: Block | None) -> set[str]:
+    """What about an element hints that it is no part of the article."""
+    tag, cues = element.tag, set()
+    if tag in CHROME_TAGS or (tag == "header" and claim <= _REGION_NAME):
+        cues = {"tag", f"tag {tag}"}
+    if not (element.names or element.ids):
+        return cues
+    words = CHROME_WORDS | HEADER_WORDS if claim <= _REGION_NAME else CHROME_WORDS
+    # Headings and sections get ids from their titles, so that links can point at them.
+    is_titled = opening and opening.tag in HEADING_TAGS and claim
+    is_anchor = tag in HEADING_TAGS or tag == "section"
+    is_anchor = is_anchor or (is_titled and element.ids <= set(opening.text.lower().split()))
+    for kind, own in (("name", element.names), ("anchor" if is_anchor else "id", element.ids)):
+        cues.update(cue for word in own & words for cue in (kind, f"{kind} {word}"))
+    return cues
+
+
+def _openings(blocks: list[Block]) -> dict[Element, Block]:
+    """The first block within each element."""
+    openings = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in openings:
+            openings[element], element = block, element.parent
+    return openings
+
+
+def _in_appendix(blocks: list[Block], elements: list[Element]) -> list[bool]:
+    """Whether each block is a heading like "Comments", or follows one within the same parent."""
+    starts: dict[Element | None, int] = {}
+    for place, block in enumerate(blocks):
+        is_subheading = block.tag in HEADING_TAGS and block.tag != "h1"
+        if is_subheading and _APPENDIX.fullmatch(block.text.lower()):
+            starts.setdefault(block.element.block.parent, place)
+    never = len(blocks)
+    for element in elements if starts else ():
+        starts[element] = min(starts.get(element, never), starts.get(element.parent, never))
+    return [starts.get(block.element, never) <= place for place, block in enumerate(blocks)]
+
+
 def _claim(tag: str, names: frozenset[str]) -> int:
     """How exactly an element claims to hold the article."""
     if tag == "article":
@@ -128,7 +178,7 @@ def _claim(tag: str, names: frozenset[str]) -> int:
 
 
 def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """Elements around the article, which are no chrome even if named like ``has-sidebar``."""
+    """Elements around the article, which are no chrome even if named like ``sidebar-left``."""
     prose = dict.fromkeys(elements, 0.0)
     for block in blocks:
         if block.tag not in HEADING_TAGS:
@@ -140,7 +190,9 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
             with_main.update((element, element.parent))
         if element.tag == "h1" or element in with_headline:
             with_headline.add(element.parent)
-    return with_main | {e for e in with_headline if 2 * prose[e] > prose[elements[0]]}
+    first_article = [element for element in elements if element.tag == "article"][:1]
+    likely = with_headline.union(first_article)
+    return with_main | {each for each in likely if 2 * prose[each] > prose[elements[0]]}
 
 
 def _article_claim(blocks: list[Block], ancestry: dict[Element, _Ancestry]) -> int:

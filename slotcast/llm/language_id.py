@@ -3,11 +3,15 @@
 Both steps are tournaments of one-versus-one linear support vector machines over hashed character
 n-grams. A machine that sees only two related languages spends all its weight on what tells them
 apart, instead of on what sets both off from the rest.
+
+A tournament has a winner even for a language that it never saw. So the model also knows which
+n-grams its languages use at all, and how many strange ones a text of theirs may have.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -53,6 +57,10 @@ _EXCERPT_WORDS = (2, 8)
 _SHARPNESS = 5.0
 # Languages whose mean feature vectors have at least this cosine count as related.
 _KINSHIP = 0.75
+# One of the longest n-grams is known if so many examples have it. They hash into this many bits.
+_KNOWN_FROM, _KNOWN_BITS = 2, 22
+# A text is foreign if it is by this margin less familiar than all but this share of the examples.
+_FAMILIARITY_MARGIN, _STRANGEST = 0.15, 0.005
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -79,12 +87,52 @@ class Tournament:
         return self.classes[best], float(1 + np.tanh(_SHARPNESS * worst[best] / 2)) / 2
 
 
+@dataclass(frozen=True)
+class Familiarity:
+    """A bit for each n-gram that is ``known``, and the share of them that a text needs."""
+
+    known: np.ndarray
+    floor: float
+
+    @classmethod
+    def fit(cls, sample: DataFrame) -> "Familiarity":
+        """Calibrate the floor on every example in turn, as if that one had been held out."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            examples = np.zeros(1 << _KNOWN_BITS, np.int32)
+            for words in (words for batch in batches for words in _words(batch["text"])):
+                examples[np.concatenate(list(_longest_ngrams(words)))] += 1
+            yield pa.record_batch({"bin": np.flatnonzero(examples), "n": examples[examples > 0]})
+
+        counts = sample.select("text").mapInArrow(count, "bin long, n int").groupBy("bin").sum("n")
+        bins, found = (column.to_numpy() for column in counts.toArrow().columns)
+        examples = np.bincount(bins, found, 1 << _KNOWN_BITS)
+        without_one = cls(np.packbits(examples > _KNOWN_FROM, bitorder="little"), 0.0)
+
+        def measure(texts: pa.Array) -> list[list[float]]:
+            return [list(map(without_one.share, _words(texts)))]
+
+        shares = append_columns(sample, ["text"], "share double", lambda: measure, keep=[])
+        [strange] = shares.agg(F.percentile("share", _STRANGEST)).first()
+        known = np.packbits(examples >= _KNOWN_FROM, bitorder="little")
+        return cls(known, (strange or 0) - _FAMILIARITY_MARGIN)
+
+    def share(self, words: list[bytes]) -> float:
+        """How much of a text is known; all, if it is too short to tell."""
+        known = total = 0
+        for bins in _longest_ngrams(words):
+            known += np.count_nonzero(self.known.take(bins >> 3) >> (bins & 7) & 1)
+            total += len(bins)
+        return float(known / total) if total else 1.0
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tournament of the families, and that of the languages within each."""
+    """The tournament of the families, that of the languages within each, and their n-grams."""
 
     families: Tournament
     languages: Mapping[str, Tournament]
+    familiarity: Familiarity
 
     @classmethod
     def fit(
@@ -99,12 +147,12 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from at most ``max_examples`` documents, as many of each language.
 
-        ``key`` only draws the sample. Rows without a language, with ``und`` or without a letter
-        teach nothing. Each machine is trained in a task of its own.
+        ``key`` only helps draw the sample. Rows without a language, with ``und`` or without a
+        letter teach nothing. Each machine is trained in a task of its own.
         """
         given = docs.select(lang, key, text).toDF("lang", "key", "text")
         given = given.where(F.col("lang") != UNDETERMINED)
-        sample = balanced_sample(given, "lang", "key", max_examples)
+        sample = balanced_sample(given, "lang", max_examples)
         sample = store(sample.where(F.col("text").rlike(r"\p{L}")))
 
         members = _family_members(sample, families)
@@ -113,7 +161,7 @@ class LanguageModel:
         fields += [[[code] for code in members[name]] for name in names]
         top, *within = _train_tournaments(sample, fields, cost)
         languages = {name: Tournament(members[name], w) for name, w in zip(names, within)}
-        return cls(Tournament(names, top), languages)
+        return cls(Tournament(names, top), languages, Familiarity.fit(sample))
 
     def predict(self, texts: pa.Array) -> list[tuple[str, float, str | None]]:
         """The language, confidence and family of each text."""
@@ -151,13 +199,18 @@ def drop_unidentified(
 ) -> DataFrame:
     """The rows whose language is told with at least ``min_score``, with their columns as they are.
 
+    Noise and texts in languages that the model has not learned go too, by their unknown n-grams.
     A model that learned nothing has no grounds for doubt, and drops only texts without letters.
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
 
     def identified(texts: pa.Array) -> list[bool]:
-        return [bool(family) and score >= min_score for _, score, family in model.predict(texts)]
+        shares = map(model.familiarity.share, _words(texts))
+        return [
+            bool(family) and score >= min_score and share >= model.familiarity.floor
+            for (_, score, family), share in zip(model.predict(texts), shares)
+        ]
 
     return keep_where(docs, text, identified)
 
@@ -257,19 +310,26 @@ def _words(texts: pa.Array) -> Iterator[list[bytes]]:
     return (text.translate(ALPHABETIC).split() for text in utf8(fold_unicode(texts)))
 
 
-def _vector(words: list[bytes]) -> Vector:
-    """The places and values of a text's features: square roots of its n-grams' shares."""
+def _ngrams(words: list[bytes]) -> Iterator[list[np.ndarray]]:
+    """For each chunk of a text, the hashes of the n-grams that start in it, by their length."""
     spaced = b" ".join([b"", *words, b""]).decode()
-    counts = 0
     for start in range(0, len(spaced), _CHUNK_CHARS):
         chunk = spaced[start : start + _CHUNK_CHARS + _LONGEST_NGRAM - 1]
         points = np.frombuffer(chunk.encode("utf-32-le"), np.uint32)
         hashes = [points * _MULTIPLIER]
         for length in range(1, _LONGEST_NGRAM):
             hashes.append((hashes[-1][:-1] ^ points[length:]) * _MULTIPLIER)
-        bins = np.concatenate([each[:_CHUNK_CHARS] for each in hashes]) >> (32 - _FEATURE_BITS)
-        counted = np.bincount(bins, minlength=1 << _FEATURE_BITS)
-        counts = counts + counted if start else counted
+        yield [each[:_CHUNK_CHARS] for each in hashes]
+
+
+def _longest_ngrams(words: list[bytes]) -> Iterator[np.ndarray]:
+    return (hashes[-1] >> (32 - _KNOWN_BITS) for hashes in _ngrams(words))
+
+
+def _vector(words: list[bytes]) -> Vector:
+    """The places and values of a text's features: square roots of its n-grams' shares."""
+    bins = (np.concatenate(hashes) >> (32 - _FEATURE_BITS) for hashes in _ngrams(words))
+    counts = reduce(np.add, (np.bincount(each, minlength=1 << _FEATURE_BITS) for each in bins))
     places = np.flatnonzero(counts > 0)
     found = counts[places].astype(np.float32)
     return places.astype(np.uint16), np.sqrt(found / found.sum())

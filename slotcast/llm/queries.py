@@ -10,11 +10,12 @@ from slotcast.llm.html_extraction import train_extractor, with_main_text
 from slotcast.llm.jaccard_join import JaccardJoin
 from slotcast.llm.language_id import LanguageModel, with_language
 from slotcast.llm.lexical_search import search
+from slotcast.llm.page_outcomes import OutcomeModel, with_outcomes
 from slotcast.llm.sentence_pieces import Vocabulary, with_round_trip
 from slotcast.llm.source_mixing import Recipe, cycled_weights, with_quotas
 from slotcast.llm.token_counts import ByteVocabulary, count_section_tokens
 from slotcast.llm.toxicity import SEVERITY_STEPS, SeverityModel, with_severity
-from slotcast.llm.url_filter import Reputation, Rule, judge_urls, looks_bad
+from slotcast.llm.url_filter import Reputation, Rule, judge_urls
 from slotcast.llm.warc_pages import archived_pages, write_warc
 from slotcast.llm.warc_reader import read_warc
 from slotcast.runtime import scratch_folder
@@ -53,17 +54,23 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL by the site policy, or else by what its host has served."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    reputation = Reputation.fit(pages.select("url", looks_bad(F.col("html")).alias("bad")))
+    tables = "pages", "documents", "labels"
+    pages, docs, labels = (read_corpus_table(spark, data_dir, name) for name in tables)
+    rater = OutcomeModel.fit(docs, labels, is_bad=F.col("quality") == 0)
+    reputation = Reputation.fit(with_outcomes(pages, rater))
     return judge_urls(pages.select("page_id", "url"), reputation, SITE_POLICY).drop("url")
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected severity, from 0 (clean) over mild and moderate to 3 (severe)."""
+    """Every document's expected severity, on the scale of the labels' column ``severity``.
+
+    Labels without that column only flag texts as ``toxic``. The grades then run from 0 (clean) to
+    3, and above 1 tell no more than how many abusive words a text has.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
-    model = SeverityModel.fit(docs, labels, grade="toxic", steps=SEVERITY_STEPS)
-    return with_severity(docs, model, keep=["doc_id"])
+    grading = ("severity", ()) if "severity" in labels.columns else ("toxic", SEVERITY_STEPS)
+    return with_severity(docs, SeverityModel.fit(docs, labels, *grading), keep=["doc_id"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

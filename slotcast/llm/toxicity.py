@@ -24,7 +24,6 @@ from slotcast.llm.scratch import store
 from slotcast.llm.words import ALPHABETIC, GOLDEN, HashSet, Words, fold_unicode, hash_spans
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 50_000
 # A flagged text is mild, and moderate or severe from so many abusive words on.
 SEVERITY_STEPS = (4, 10)
 
@@ -91,7 +90,7 @@ class SeverityModel:
         given = labels.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade"))
         graded = given.where(F.col("grade") >= 0).groupBy("key").agg(F.max("grade").alias("grade"))
         present = store(graded.join(texts.select("key"), "key", "semi"))
-        chosen = F.broadcast(balanced_sample(present, "grade", "key", max_examples))
+        chosen = F.broadcast(balanced_sample(present, "grade", max_examples))
         sample = texts.dropna().join(chosen, "key").groupBy("key", "grade")
         sample = store(sample.agg(F.max("text").alias("text")))
 
@@ -202,7 +201,7 @@ def _count_terms(texts: pa.Array, known: np.ndarray) -> tuple[Features, np.ndarr
 
 
 def _abusive_terms(sample: DataFrame) -> np.ndarray:
-    """The sorted hashes of the terms that best tell toxic examples from clean ones."""
+    """The sorted hashes of all the terms that tell toxic examples from clean ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", _COUNTING_BYTES):
@@ -225,8 +224,8 @@ def _abusive_terms(sample: DataFrame) -> np.ndarray:
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     lifted = toxic / share >= _MIN_LIFT * clean / (1 - share)
-    best = counted.where(lifted & (evidence >= _MIN_EVIDENCE)).orderBy(F.desc(evidence), "term")
-    return np.sort(best.limit(MAX_TERMS).toArrow()["term"].to_numpy().view(np.uint64))
+    telling = counted.where(lifted & (evidence >= _MIN_EVIDENCE)).select("term")
+    return np.sort(telling.toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _collect_features(

@@ -23,8 +23,6 @@ PUBLIC_SUFFIXES = (
     "ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn "
     "com.mx com.tr com.tw edu.au github.io gov.au gov.uk net.au org.au org.uk"
 ).split()
-# Words that mark a page as gambling, pharmacy, adult or advertising spam.
-SPAM_WORDS = "ads adult bets betting casino jackpot pills porn spam viagra xxx".split()
 
 _LEVELS = ("host", "domain", "suffix")
 # The range of a prior's strength in pages, and its value where too few siblings tell it.
@@ -55,17 +53,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
-def looks_bad(html: Column) -> Column:
-    """A cheap outcome for pages that nobody has rated: spam words, or noise after word upon word.
-
-    It is null for a null page.
-    """
-    spam = rf"\b(?:{'|'.join(SPAM_WORDS)})\b"
-    noise = r"(?:[#$%*!;|] [^\s#$%*!&|]++ ?(?:[#$%*]{2}|!|&amp;&amp;&amp|(?=\|))){8}"
-    shown = F.lower(F.regexp_replace(html, r"<[^<>]*+>", " "))
-    return shown.rlike(spam) | html.rlike(noise)
-
-
 @dataclass(frozen=True)
 class Reputation:
     """Beta posteriors of the rate of bad pages.

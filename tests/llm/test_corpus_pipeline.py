@@ -1,5 +1,6 @@
 """Each stage removes what was planted for it and nothing else. The corpus is made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from slotcast.llm.queries import read_corpus_table
 from slotcast.llm.scratch import store
+from slotcast.runtime import shared_folder
 from tests.llm.corpora import by_id, made_up_text
 from tests.llm.test_sentence_pieces import library_ids
 
@@ -54,6 +56,21 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert by_id(encode(spark, docs, str(tmp_path)), "ids") == list(map(library_ids, texts))
 
 
+def test_a_run_keeps_rows_without_id_and_leaves_only_its_result(spark, tmp_path):
+    write_corpus(tmp_path)
+    given = pq.read_table(tmp_path / "documents.parquet").to_pylist()
+    nameless = [given[0] | {"doc_id": None, "text": prose(f"no id {n}")} for n in range(2)]
+    rows = [row | {"ids": "own", "n_tokens": -1} for row in given + nameless]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(set(shared.iterdir()) - before) == 1
+    assert Counter(row.doc_id for row in result) == Counter([*CLEAN, UNLABELLED, LONG, None, None])
+    assert all(row.ids == library_ids(row.text) and row.n_tokens > 0 for row in result)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     write_corpus(tmp_path, empty=True)
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import append_columns, slices
 from slotcast.llm.components import connected_components
-from slotcast.llm.fitting import balanced_sample, minimize
+from slotcast.llm.fitting import NotConverged, balanced_sample, minimize
 from slotcast.llm.words import NON_SPACE, Words
 
 
@@ -42,20 +42,31 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     label = F.when(F.col("id") < 7, "rare").when(F.col("id") % 50 > 0, "common")
     rows = spark.range(5000).withColumn("label", label)
     first, second = (
-        sorted(balanced_sample(each, "label", "id", 100).collect())
+        sorted(balanced_sample(each, "label", 100).collect())
         for each in (rows, rows.repartition(3))
     )
     assert first == second
     assert [row.label for row in first] == ["rare"] * 7 + ["common"] * 50
 
 
-def test_the_minimiser_follows_a_curved_valley():
+def test_null_ids_and_repeated_rows_do_not_shrink_a_sample(spark):
+    text = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).cast("string")
+    rows = spark.range(50_000).select(F.lit(None).cast("long"), text, F.lit(1).alias("label"))
+    sample = balanced_sample(rows.toDF("id", "text", "label"), "label", 4000).collect()
+    assert 3900 < len(set(sample)) == len(sample) <= 4000
+
+
+def test_the_minimiser_follows_a_curved_valley_and_tells_when_it_is_cut_short():
     def valley(point):
         x, y = point
         slope = [2 * (x - 1) - 400 * x * (y - x * x), 200 * (y - x * x)]
         return (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array(slope)
 
     assert minimize(valley, np.zeros(2), tolerance=1e-14) == pytest.approx([1, 1], abs=1e-4)
+    with pytest.warns(NotConverged):
+        minimize(valley, np.zeros(2), steps=3)
+    with pytest.warns(NotConverged):
+        minimize(lambda point: (point.sum(), -np.ones(2)), np.zeros(2))
 
 
 def test_long_paths_and_large_stars_become_components(spark):

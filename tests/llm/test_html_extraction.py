@@ -1,5 +1,6 @@
 """The random field is exact, and its extractor keeps articles only. All pages are made up."""
 
+from html.parser import HTMLParser
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.chain_crf import ChainCrf, NegativeLogLikelihood
 from slotcast.llm.html_blocks import leaf_blocks
-from slotcast.llm.html_extraction import CONVENTIONS, train_extractor, with_main_text
+from slotcast.llm.html_extraction import train_extractor, with_main_text
+from slotcast.llm.html_features import block_features
 from slotcast.llm.queries import page_main_texts, read_corpus_table
 from tests.llm.corpora import by_id, made_up_text
 
@@ -48,7 +50,29 @@ LAYOUTS = {
         "<table><tr><td>{links}<td><h1>{0}</h1><p>{1}<p>{2}<p>{3}"
         "<tr><td>Copyright Somebody. All rights reserved.</table>"
     ),
+    "topic in the class": (
+        "<h1>{0}</h1><article class='post tag-social-media'><p>{1}<p>{2}<p>{3}</article>"
+    ),
+    "category in the class": (
+        "<main><article class='post category-cookies'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>"
+    ),
+    "state in the class": "<article class='post comments-open'><h2>{0}</h2><p>{1}<p>{2}<p>{3}",
+    "section with an id": (
+        "<article><h1>{0}</h1><p>{1}<section id=discussion><h2>{2}</h2><p>{3}</section></article>"
+    ),
+    "headings with ids": (
+        "<article><h2 id=related-work>{0}</h2><p>{1}<h2 id=binary-search>{2}</h2><p>{3}</article>"
+    ),
+    "linked heading": "<article><h1>{0}</h1><p>{1}<h2><a href='#m'>{2}</a></h2><p>{3}</article>",
+    "comment list within": (
+        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<ol class=commentlist><li>{x}<li><p>{x}</ol>"
+    ),
+    "titled comments within": (
+        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}"
+        "<section><h2>Comments</h2><article>{x}</article><article><p>{x}</article></section>"
+    ),
 }
+UNTRAINED = ChainCrf.fit([], penalty=1)
 
 
 def page(number: int, layout: str) -> tuple[int, str, str]:
@@ -108,23 +132,41 @@ def test_layouts_that_training_never_saw(spark, field, layout):
     pages = [page(number, LAYOUTS[layout]) for number in range(20)]
     extracted = with_main_text(spark.createDataFrame(pages, PAGES), field)
     assert by_id(extracted, "text", "page_id") == [truth for *_, truth in pages]
+    assert not any(UNTRAINED.decode(block_features(*leaf_blocks(pages[0][1]))))
 
 
-def test_labelled_pages_overrule_the_conventions(spark):
+def test_labelled_pages_overrule_the_conventions(spark, field):
     contrary = "<article><p class=teaser>{x}</p></article><aside><h1>{0}</h1><p>{1}<p>{2}<p>{3}"
     pages = [page(number, contrary + "<p class=plug>{x}") for number in range(120)]
     labelled, held_out = (spark.createDataFrame(part, PAGES) for part in (pages[20:], pages[:20]))
     truths = [truth for *_, truth in pages[:20]]
-    assert by_id(with_main_text(held_out, CONVENTIONS), "text", "page_id") != truths
+    assert by_id(with_main_text(held_out, field), "text", "page_id") != truths
     trained = train_extractor(labelled, main_text="truth")
     assert by_id(with_main_text(held_out, trained), "text", "page_id") == truths
 
 
-def test_supplied_pages_give_the_blocks_of_their_article(spark, supplied_tables):
-    sources = by_id(read_corpus_table(spark, supplied_tables, "pages"), "html", "page_id")
-    articles = (html[html.index("<article>") : html.index("</article>")] for html in sources)
-    expected = ["\n".join(block.text for block in leaf_blocks(each)[0]) for each in articles]
-    assert by_id(page_main_texts(spark, supplied_tables), "text", "page_id") == expected
+class ArticleReader(HTMLParser):
+    """The paragraphs of a page's ``<article>``, by the standard library's parser."""
+
+    def read(self, html: str) -> str:
+        self.blocks = []
+        self.feed(html[html.index("<article>") : html.index("</article>")])
+        self.close()
+        return "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag: str, _: list) -> None:
+        if tag in ("article", "h1", "p"):
+            self.blocks.append("")
+        self.blocks[-1] += " " * (tag == "br")
+
+    def handle_data(self, text: str) -> None:
+        self.blocks[-1] += text
+
+
+def test_supplied_pages_give_the_blocks_of_their_article(spark, corpus_tables):
+    sources = by_id(read_corpus_table(spark, corpus_tables, "pages"), "html", "page_id")
+    expected = [ArticleReader().read(html) for html in sources]
+    assert by_id(page_main_texts(spark, corpus_tables), "text", "page_id") == expected
 
 
 def test_odd_rows_and_a_very_long_deep_page(spark, field):
@@ -133,7 +175,15 @@ def test_odd_rows_and_a_very_long_deep_page(spark, field):
     pages = spark.createDataFrame(rows, PAGES).withColumn("text", F.lit(1))
     expected = ["", "", "", *["Some words here.\n" * 20_000 + "The end."] * 2]
     assert by_id(with_main_text(pages, field), "text", "page_id") == expected
-    assert train_extractor(pages) == CONVENTIONS
+    assert by_id(with_main_text(pages, train_extractor(pages)), "text", "page_id") == expected
+
+
+def test_one_long_labelled_page_is_learned_from(spark):
+    lines = [f"Line {number}." for number in range(1200)]
+    html = "".join(f"<p class={'ab'[n % 7 < 3]}>{line}" for n, line in enumerate(lines))
+    truth = "\n".join(line for n, line in enumerate(lines) if n % 7 < 3)
+    pages = spark.createDataFrame([(0, html, truth)], PAGES)
+    assert with_main_text(pages, train_extractor(pages, "truth")).first().text == truth
 
 
 def test_an_empty_table(spark):

@@ -1,5 +1,7 @@
 """The machines are optimal, and the hierarchy tells close languages apart. These are made up."""
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ LANGUAGES = {
     "dialect": [*SOUTH, "zzio"],
     "unlisted": "да не мы вы".split(),
 }
+FOREIGN = [
+    "Aamulla järven rannalla oli hiljaista, ja kalastaja työnsi veneensä hitaasti veteen.",
+    "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej księgarni przy rynku.",
+    "Setiap pagi para pedagang membuka warung mereka di pinggir jalan yang ramai.",
+    "asdf qwer zxcv jkl poiuy mnbv hjkl wqxz fghj",
+]
 LABELLED = "doc_id long, text string, lang string"
 
 
@@ -75,6 +83,24 @@ def test_held_out_supplied_documents(spark, corpus_tables, documents):
     rows = document_languages(spark, corpus_tables).join(documents, "doc_id").toPandas()
     assert len(rows) == documents.count() and 0.1 < rows.held_out.mean() < 0.3
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98
+    assert list(rows.held_out) == [zlib.crc32(b"%d" % key) % 5 == 0 for key in rows.doc_id]
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    honest, results = labelled(range(100)), []
+    lying = [(n, text, code if zlib.crc32(b"%d" % n) % 5 else "xx") for n, text, code in honest]
+    for name, rows in (("honest", honest), ("lying", lying)):
+        spark.createDataFrame(rows, LABELLED).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(document_languages(spark, f"{tmp_path}/{name}").collect()))
+    assert honest != lying and results[0] == results[1]
+
+
+@pytest.mark.parametrize("learned", [["en", "de"], ["en", "de", "es", "fr"]])
+def test_unlearned_languages_and_noise_go_and_clean_documents_stay(spark, documents, learned):
+    known = documents.where(F.col("lang").isin(learned))
+    model, unseen = LanguageModel.fit(known.where("doc_id % 3 > 0")), known.where("doc_id % 3 = 0")
+    assert drop_unidentified(numbered(spark, FOREIGN), model).collect() == []
+    assert drop_unidentified(unseen, model).count() >= 0.99 * unseen.count()
 
 
 def test_chunks_do_not_change_a_long_text_s_features(monkeypatch):
@@ -92,7 +118,7 @@ def test_odd_rows_and_a_long_text_that_only_starts_in_another_language(spark, mo
     codes, scores = by_id(predicted, "lang_pred"), by_id(predicted, "score")
     assert codes[:3] + codes[4:] == ["und"] * 3 + ["sv"] * 2 and codes[3] in LANGUAGES
     assert scores[:3] == [0] * 3
-    assert sorted(drop_unidentified(docs, model, min_score=0.7).collect()) == docs.collect()[4:]
+    assert sorted(drop_unidentified(docs, model).collect()) == docs.collect()[4:]
 
 
 def test_tables_that_teach_nothing(spark):

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm.queries import read_corpus_table
+from slotcast.llm.queries import read_corpus_table, toxicity_grades
 from slotcast.llm.toxicity import (
     SEVERITY_STEPS,
     Features,
@@ -15,6 +16,7 @@ from slotcast.llm.toxicity import (
     fit_cumulative_link,
     with_severity,
 )
+from slotcast.llm.words import ALPHABETIC, Words
 from tests.llm.corpora import by_id, made_up_text, made_up_words, numbered
 
 INSULTS = [[], ["zork", "plugh"], ["xyzzy", "qwërp"]]
@@ -55,6 +57,27 @@ def test_unseen_texts_get_their_grades(spark, model):
     np.testing.assert_allclose(scored.severity, scored.grade, atol=0.15)
 
 
+def test_the_query_learns_given_grades_and_predicts_held_out_ones(spark, tmp_path):
+    docs = numbered(spark, list(map(graded_text, range(600))))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    grades = docs.where("doc_id < 450").selectExpr("doc_id", "doc_id % 3 AS severity", "0 AS toxic")
+    grades.write.parquet(f"{tmp_path}/labels.parquet")
+    held_out = toxicity_grades(spark, str(tmp_path)).where("doc_id >= 450").toPandas()
+    assert len(held_out) == 150
+    np.testing.assert_allclose(held_out.severity, held_out.doc_id % 3, atol=0.15)
+
+
+def test_expected_severity_equals_a_sum_over_the_grades(model):
+    vocabulary = [word for words in INSULTS for word in words]
+    places = np.searchsorted(model.terms, Words.of(pa.array(vocabulary), ALPHABETIC).hashes)
+    texts = [graded_text(number) for number in range(60) if number % 3]
+    for words, found in zip(map(str.split, texts), model.exceedance(pa.array(texts))):
+        uses = [8 * np.log1p(words.count(word) / 8) for word in vocabulary]
+        score = model.weights[places] @ uses + model.weights[-1] * len(words) ** 0.5 / 30
+        at_most = [0, *(1 / (1 + np.exp(score - cut)) for cut in model.thresholds), 1]
+        assert found.sum() == pytest.approx(np.diff(at_most) @ [0, 1, 2])
+
+
 def test_held_out_supplied_documents(spark, corpus_tables, documents):
     labels = read_corpus_table(spark, corpus_tables, "labels").withColumnRenamed("toxic", "flag")
     held_out = F.col("doc_id") % 3 == 0

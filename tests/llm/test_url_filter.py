@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm.queries import SITE_POLICY, url_verdicts
-from slotcast.llm.url_filter import Reputation, Rule, judge_urls, looks_bad, with_beta_quantile
+from slotcast.llm.page_outcomes import OutcomeModel, with_outcomes
+from slotcast.llm.queries import SITE_POLICY, read_corpus_table, url_verdicts
+from slotcast.llm.url_filter import Reputation, Rule, judge_urls, with_beta_quantile
+from tests.llm.corpora import by_id, made_up_text, numbered
 
 OUTCOMES = "url string, bad boolean"
 
@@ -103,11 +105,18 @@ def test_the_bound_is_close_to_the_true_quantile(spark):
         assert found == pytest.approx(np.quantile(drawn, 0.05), abs=0.01)
 
 
-def test_spam_and_noise_are_bad_outcomes(spark):
-    pages = ["<p>Best Casino</p>", "word%%% " * 9, "word | " * 10, "<p class=ads>Wow!! Good.", None]
-    rows = spark.createDataFrame([(page,) for page in pages], "html string")
-    outcomes = [bad for (bad,) in rows.select(looks_bad(F.col("html"))).collect()]
-    assert outcomes == [True, True, True, False, None]
+def test_outcomes_are_learned_from_rated_documents(spark, corpus_tables, documents):
+    labels, is_bad = read_corpus_table(spark, corpus_tables, "labels"), F.col("quality") == 0
+    model = OutcomeModel.fit(documents, labels.where("doc_id % 3 > 0"), is_bad)
+    held_out = documents.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    rates = with_outcomes(held_out, model, "text").toPandas().groupby("quality").bad.mean()
+    assert rates[0] > 0.7 and rates[1] < 0.03
+
+    texts = [None, "", "<script>" + "x$$$ " * 200_000, "<p>" + "x&amp;&amp;&amp; word### " * 50_000]
+    odd = numbered(spark, texts).withColumns({"bad": F.lit("?"), "shown": F.lit(0)})
+    assert by_id(with_outcomes(odd, model, "text"), "bad") == [None, False, False, True]
+    untaught = OutcomeModel.fit(documents, labels.limit(0), is_bad)
+    assert by_id(with_outcomes(odd, untaught, "text"), "bad") == [None] * 4
 
 
 def test_repeated_rows_clashing_names_and_empty_tables(spark):
@@ -120,10 +129,34 @@ def test_repeated_rows_clashing_names_and_empty_tables(spark):
     assert judge_urls(nothing, blank).collect() == []
 
 
-def test_the_query_runs_no_python_and_blocks_only_spam_by_reputation(spark, corpus_tables, capsys):
+def test_the_query_runs_no_python_and_follows_the_plain_rules(spark, corpus_tables, capsys):
     verdicts = url_verdicts(spark, corpus_tables)
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
-    rows = verdicts.toPandas()
-    assert rows.page_id.is_unique and rows.verdict.isin(["allow", "block"]).all()
-    assert rows[rows.rule.isna() & (rows.verdict == "block")].host.str.contains("-").all()
+    urls = by_id(read_corpus_table(spark, corpus_tables, "pages"), "url", "page_id")
+    for url, row in zip(urls, sorted(verdicts.collect()), strict=True):
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
+        on_host = [rule for rule in SITE_POLICY if f".{host.lower()}".endswith(f".{rule.host}")]
+        fitting = {r.host + r.path: r.verdict for r in on_host if path.startswith(r.path)}
+        rule = max(fitting, key=len, default=None)
+        verdict = fitting.get(rule, "block" if row.lower_bound > 0.5 else "allow")
+        assert (row.host, row.path, row.rule, row.verdict) == (host.lower(), path, rule, verdict)
+
+
+def test_the_query_blocks_hosts_by_what_they_serve_and_not_by_their_names(spark, tmp_path):
+    def text(number: int, is_junk: bool) -> str:
+        return made_up_text(number, 60).replace(" ", "$$$ " if is_junk else " ")
+
+    serves_junk = {f"h{n}.fine.org": n == 0 for n in range(8)} | {"casino.spam.org": False}
+    hosts = enumerate([*serves_junk] * 20)
+    pages = [(n, f"http://{host}/", f"<p>{host} {text(n, serves_junk[host])}") for n, host in hosts]
+    docs = numbered(spark, [text(number, number % 4 == 0) for number in range(100)])
+    tables = {
+        "pages": spark.createDataFrame(pages, ["page_id", "url", "html"]),
+        "documents": docs,
+        "labels": docs.selectExpr("doc_id", "int(doc_id % 4 > 0) AS quality"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    blocked = url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert [row.host for row in blocked.collect()] == ["h0.fine.org"] * 20
