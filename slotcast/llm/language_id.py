@@ -61,6 +61,8 @@ _KINSHIP = 0.75
 _KNOWN_FROM, _KNOWN_BITS = 2, 22
 # A text is foreign if it is by this margin less familiar than all but this share of the examples.
 _FAMILIARITY_MARGIN, _STRANGEST = 0.15, 0.005
+# Every text starts with so many known n-grams, so that one name or typo condemns no short one.
+_CREDIT_NGRAMS = 50
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -118,12 +120,12 @@ class Familiarity:
         return cls(known, (strange or 0) - _FAMILIARITY_MARGIN)
 
     def share(self, words: list[bytes]) -> float:
-        """How much of a text is known; all, if it is too short to tell."""
-        known = total = 0
+        """How much of a text is known. A short one has the benefit of the doubt."""
+        known = total = _CREDIT_NGRAMS
         for bins in _longest_ngrams(words):
             known += np.count_nonzero(self.known.take(bins >> 3) >> (bins & 7) & 1)
             total += len(bins)
-        return float(known / total) if total else 1.0
+        return float(known / total)
 
 
 @dataclass(frozen=True)

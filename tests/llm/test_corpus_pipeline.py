@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from slotcast.llm.queries import read_corpus_table
 from slotcast.llm.scratch import store
-from slotcast.runtime import shared_folder
+from slotcast.runtime import scratch_folder, scratch_scope
 from tests.llm.corpora import by_id, made_up_text
 from tests.llm.test_sentence_pieces import library_ids
 
@@ -63,10 +63,11 @@ def test_a_run_keeps_rows_without_id_and_leaves_only_its_result(spark, tmp_path)
     rows = [row | {"ids": "own", "n_tokens": -1} for row in given + nameless]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
 
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.iterdir())
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert len(set(shared.iterdir()) - before) == 1
+    with scratch_scope(spark):
+        own = Path(scratch_folder(spark, "own").removeprefix("file:"))
+        result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        assert len(set(own.parent.iterdir()) - {own}) == 1
+    assert not own.parent.exists()
     assert Counter(row.doc_id for row in result) == Counter([*CLEAN, UNLABELLED, LONG, None, None])
     assert all(row.ids == library_ids(row.text) and row.n_tokens > 0 for row in result)
 
