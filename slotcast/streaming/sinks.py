@@ -21,6 +21,8 @@ from slotcast.sources.table import BY_DATE, Layout, Table
 BYTES_PER_BATCH = 64 * 2**30
 # How often a running stream looks up from waiting for input.
 TICK_SECONDS = 1
+# Compaction leaves a date with so few subfolders alone, so that a late row does not rewrite it.
+FEW_FOLDERS = 4
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -106,13 +108,14 @@ class Journal:
         return self.table.read([(day, batch) for day in dates]).drop("batch")
 
     def compact(self, dates: Iterable[date]) -> None:
-        """Merge the subfolders of each of these dates that has several.
+        """Merge the subfolders of each of these dates that has more than a few.
 
         The rows are written aside first. Until they have been moved in, which the next write sees
         to after a stop, readers take those dates from there.
         """
         self._finish_compaction()
-        if crowded := [day for day in dates if len(self.table.partition(day).partitions()) > 1]:
+        folders = {day: len(self.keys.partition(day).partitions()) for day in dates}
+        if crowded := [day for day, count in folders.items() if count > FEW_FOLDERS]:
             numbers = F.lit([~self.last_batch(day) for day in crowded]).cast("array<bigint>")
             number = F.map_from_arrays(F.lit(crowded), numbers)[F.col("date")]
             self._merged.overwrite(self.table.read(crowded).withColumn("batch", number))

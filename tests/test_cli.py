@@ -41,9 +41,9 @@ def test_from_csv_files_to_a_forecast(spark, store, tmp_path, awkward_tables):
     assert store.load("sarima/forecasts/season=143").count() == 3
     run("sarima-orders", "--orders", "(0,0,0)(0,1,0,143)", "(0,0,0)(0,1,0,1001)")
     assert store.load("sarima_orders/best").collect() == [("Alpha: Loop", "(0,0,0)(0,1,0,1001)")]
-    run("study", "--trials", 2, "--epochs", 1, "--train-days", 5)
+    run("study", "--trials", 2, "--epochs", 1, "--train-days", 33)
     assert store.trials.read().count() == 2
-    run("train-forest", "--max-depth", 1, "--min-leaf", 1, "--train-days", 5)
+    run("train-forest", "--max-depth", 1, "--min-leaf", 1, "--train-days", 33)
     run("predict", "--models", "forest", "--day", "2025-02-10")
     assert spark.read.parquet(f"{store.root}/pooled_forest_predictions").dropna().count() == 143
     run("compare", "--features", "lag_7d", "--max-depth", 2, "--before", "2025-02-10")

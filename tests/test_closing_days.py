@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.queries import live_sql
 from slotcast.settings import LIVE_HOURS
 from slotcast.sources.table import Table
+from slotcast.streaming import sinks
 from slotcast.streaming.day_files import DayFiles
 from slotcast.streaming.monitor import Monitor
 from slotcast.streaming.polls import read_snapshots
@@ -98,6 +99,7 @@ def test_a_late_reading_joins_its_own_day_without_a_second_notice(spark, monitor
 def test_stops_at_every_step_of_closing_lose_and_double_nothing(
     spark, monitor, awkward_tables, tmp_path, monkeypatch
 ):
+    monkeypatch.setattr(sinks, "FEW_FOLDERS", 1)
     for number in range(3):
         rows = page_snapshots()[number::3]
         write_rows(tmp_path / "landing" / f"{number}.parquet", "page_snapshots", rows)
@@ -157,4 +159,7 @@ def test_a_day_of_micro_batches_is_merged_even_if_that_is_stopped(spark, tmp_pat
     assert journal.record(rows, 168, [DAY], (0, 200)).count() == 2
     journal.compact([DAY])
     assert held() == list(range(170)) and journal.last_batch(DAY) == 168
-    assert len(list(tmp_path.glob("journal*/date=*/batch=*/part-*"))) == 2
+    left = sorted(path.parent.name for path in tmp_path.glob("journal/date=*/*/part-*"))
+    assert left == ["batch=-168", "batch=168"]
+    # The replayed batch has listed its key once more.
+    assert len(list(tmp_path.glob("journal_keys/date=*/*/part-*"))) == 3
