@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from slotcast.llm import queries, source_mixing
 from slotcast.llm.source_mixing import (
     Recipe,
-    cycled_weights,
     listed_weights,
     mixed_texts,
     source_targets,
