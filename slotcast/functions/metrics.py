@@ -17,7 +17,7 @@ def error_metrics(*names: str) -> list[Column]:
 
     ``mape`` sets the group's mean absolute error, rounded to two decimals, against each actual
     and counts closed slots as no error. ``mape_standard`` is the textbook figure.
-    ``baseline_mae`` and ``baseline_mse`` are the errors of predicting the column ``baseline`` instead.
+    ``baseline_mae`` and ``baseline_mse`` are the errors of predicting the column ``baseline``.
     """
     actual = F.col("actual")
     error = F.col("prediction") - actual
