@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import finite_or_null
@@ -35,6 +35,8 @@ BATCH_SIZES = (32, 64, 128)
 SETTINGS = tuple(DEFAULT_SETTINGS)
 # A search tries each choice of layers, units and batch size at so many learning rates.
 TRIALS_PER_SHAPE = 3
+# A stack holds no more weights than this, so that it stays in the processor's cache.
+STACK_WEIGHTS = 70_000
 
 # A fit takes minutes, so there are tasks enough that two of few rides rarely hash into the same.
 TASKS_PER_CORE = 16
@@ -83,6 +85,23 @@ def propose_trials(subjects: DataFrame, by: Sequence[str], trials: int) -> DataF
     )
 
 
+def in_stacks(trials: DataFrame, by: Sequence[str], alike: Sequence[str] = ()) -> DataFrame:
+    """Gather each search's trials of one shape into stacks, numbered from the costliest.
+
+    The members of a ``stack`` also agree in the columns ``alike``.
+    """
+    shape, units = ["layers", "units", "batch_size", *alike], F.col("units")
+    weights = ((F.col("layers") - 1) * units + len(FEATURES)) * units
+    place = F.row_number().over(Window.partitionBy(*by, *shape).orderBy("trial")) - 1
+    part = F.floor(place / F.greatest(F.floor(STACK_WEIGHTS / weights), F.lit(1)))
+    members = F.count("*").over(Window.partitionBy(*by, *shape, "part"))
+    # A step of Adam costs about as much as 32 rows of a batch.
+    cost = members * weights * (1 + 32 / F.col("batch_size"))
+    costed = trials.withColumn("part", part).withColumn("cost", cost)
+    by_cost = Window.partitionBy(*by).orderBy(F.desc("cost"), *shape, "part")
+    return costed.withColumn("stack", F.dense_rank().over(by_cost) - 1)
+
+
 def network_shape(settings: Record, inputs: int = len(FEATURES)) -> list[int]:
     """The layer widths that a trial's settings ask for."""
     return [inputs, *[settings["units"]] * settings["layers"], 1]
