@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import bound_batches, slices
 from slotcast.llm.scratch import store
+from slotcast.llm.sieves import look_up_sparse
 from slotcast.llm.warc_reader import list_archives
 from slotcast.llm.warc_records import MAX_RECORD_BYTES, serialize
 from slotcast.runtime import look_up
@@ -39,10 +40,11 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, one archive per partition.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
-    a response and the others revisit it. Only digests are shuffled to find them, and the pages too
-    only if the copied digests are too many to broadcast. A null page is empty and a null URL is
-    ``about:blank``. URLs may have any length; their spaces and control characters are escaped. A
-    page without id is always a response; a repeated row is written as often as it occurs.
+    a response and the others revisit it. Only digests are shuffled to find them. If the copied
+    digests are too many to broadcast, the pages that may have one are shuffled too, and beyond some
+    twenty million all pages. A null page is empty and a null URL is ``about:blank``. URLs may have
+    any length; their spaces and control characters are escaped. A page without id is always a
+    response; a repeated row is written as often as it occurs.
 
     A file gets its name only when it is complete, so a retried task leaves no half or second copy.
     ``folder`` must hold no archives yet.
@@ -61,7 +63,7 @@ def write_warc(
 
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=target, date=date, compress=compress)
-    written = look_up(rows, copied, "digest", "left").mapInArrow(write, "file string")
+    written = look_up_sparse(rows, copied, "digest").mapInArrow(write, "file string")
     written.write.format("noop").mode("overwrite").save()
 
 
