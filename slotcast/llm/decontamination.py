@@ -5,6 +5,9 @@ punctuation do not hide a passage. A window is ``width`` consecutive words of a
 all of a shorter item. Documents are scanned where they lie, by hash; every hit is then verified
 word for word.
 
+A benchmark that is too large for one broadcast costs one more scan of the corpus, however large it
+is. That scan keeps the excerpts whose windows pass a sieve, and the shards are sought in those.
+
 A null or wordless text has no windows and no hits. Items may repeat, and several may share an id;
 an item with a null id makes hits but is not listed. Each document row is judged by itself.
 """
@@ -12,6 +15,7 @@ an item with a null id makes hits but is not listed. Each document row is judged
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +23,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import Kernel, append_columns, unused_name, utf8
-from slotcast.llm.scratch import store
+from slotcast.llm.batches import Kernel, append_columns, run_bounds, unused_name, utf8
+from slotcast.llm.scratch import store, store_in_turn
+from slotcast.llm.sieves import add_to_sieve, empty_sieve, look_up_sparse, passes_sieve
 from slotcast.llm.words import ALPHANUMERIC, HashSet, Words
-from slotcast.runtime import NARROW_ROW_BYTES, look_up
+from slotcast.runtime import NARROW_ROW_BYTES
 
 WINDOW_WORDS = 10
-# A benchmark with more text is cut into shards of about this size, each taking a scan of its own.
+# A benchmark with more text is cut into shards of about this size, which are broadcast in turn.
 # The broadcast index of a shard is some five times as large.
 SHARD_BYTES = 16 << 20
 
 _HITS = "spans array<array<long>>, items array<string>"
 # In memory, hits take at most this many times the length of their JSON.
 _BYTES_PER_JSON_BYTE = 8
+# Prose starts a window about every so many bytes.
+_BYTES_PER_WINDOW = 6
 
 
 @dataclass(frozen=True)
@@ -144,7 +151,7 @@ def _with_hits(docs: DataFrame, text: str, hits: DataFrame, name: str) -> DataFr
     spelled = hits.agg(F.ceil(F.avg(F.octet_length(F.to_json(name))))).first()[0] or 0
     row_bytes = NARROW_ROW_BYTES + _BYTES_PER_JSON_BYTE * spelled
     keyed = docs.withColumn(digest, F.sha2(F.col(text), 256))
-    return look_up(keyed, hits, digest, "left", row_bytes).drop(digest)
+    return look_up_sparse(keyed, hits, digest, row_bytes).drop(digest)
 
 
 def _hits_by_text(texts: DataFrame, shards: list[DataFrame], width: int) -> DataFrame:
@@ -153,30 +160,83 @@ def _hits_by_text(texts: DataFrame, shards: list[DataFrame], width: int) -> Data
     def report(_: pa.Array, __: Words, findings: list[_Finding]) -> list:
         return [[f.merged_spans() for f in findings], [sorted(f.items) for f in findings]]
 
-    gathered = None
-    for shard in shards:
-        index = _broadcast_index(shard, width)
-        found = append_columns(texts.toDF("text"), ["text"], _HITS, _searching(index, report))
-        found = found.select(F.sha2("text", 256).alias("digest"), "spans", "items")
-        found = store(found.where(F.size("spans") > 0).distinct())
-        gathered = found if gathered is None else gathered.union(found)
-        index.unpersist()
+    def search_excerpts() -> Iterator[DataFrame]:
+        placed = F.transform("spans", lambda span: F.transform(span, lambda n: n + F.col("first")))
+        for shard in shards:
+            index = _broadcast_index(shard, width)
+            search = _searching(index, report)
+            found = append_columns(excerpts, ["text"], _HITS, search, ["digest", "first"])
+            yield found.where(F.size("spans") > 0).select("digest", placed.alias("spans"), "items")
+            index.unpersist()
+
+    excerpts = _suspect_excerpts(texts.toDF("text"), shards, width)
+    gathered = store_in_turn(search_excerpts())
     lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items")]
     return store(gathered.groupBy("digest").agg(*lists))
 
 
+def _suspect_excerpts(texts: DataFrame, shards: list[DataFrame], width: int) -> DataFrame:
+    """Store the runs of words outside which no window of the shards can occur.
+
+    An excerpt has the ``digest`` of its document, the number of its ``first`` word there, and its
+    ``text``. The excerpts of a document do not overlap, and its copies share them.
+    """
+    size = sum(shard.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for shard in shards)
+    sieve, lengths = empty_sieve(size // _BYTES_PER_WINDOW), set()
+    for shard in shards:
+        words = Words.of(shard.select("text").toArrow()["text"], ALPHANUMERIC)
+        for length, _, hashes in _item_windows(words, width):
+            add_to_sieve(sieve, hashes)
+            lengths.add(length)
+    sent = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def cut(some: pa.Array) -> list:
+        excerpts = _passing_runs(Words.of(some, ALPHANUMERIC), sent.value, lengths)
+        suspects = zip(utf8(some), excerpts)
+        return [[sha256(text).hexdigest() if own else None for text, own in suspects], excerpts]
+
+    schema = "digest string, excerpts array<struct<first: long, text: string>>"
+    listed = append_columns(texts, ["text"], schema, lambda: cut, keep=[])
+    excerpts = store(listed.select("digest", F.inline("excerpts")).distinct())
+    sent.unpersist()
+    return excerpts
+
+
+def _passing_runs(words: Words, sieve: np.ndarray, lengths: set[int]) -> list[list[tuple]]:
+    """For each text, the first word and the spelling of each run of overlapping passed windows."""
+    reach = np.zeros(len(words.hashes), np.int64)
+    for length in sorted(lengths):
+        firsts, hashes = words.ngrams(length)
+        passed = firsts[passes_sieve(sieve, hashes)]
+        reach[passed] = passed + length
+    firsts = np.flatnonzero(reach)
+    ends = np.maximum.accumulate(reach[firsts])
+    runs = run_bounds(np.cumsum(firsts >= np.append(0, ends)[:-1]))
+    openings, found = np.cumsum(words.counts) - words.counts, [[] for _ in words.counts]
+    for first, end in zip(firsts[runs[:-1]].tolist(), ends[runs[1:] - 1].tolist()):
+        row = words.owners[first]
+        found[row].append((first - int(openings[row]), words.phrase(first, end - first).decode()))
+    return found
+
+
+def _item_windows(words: Words, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that the items' windows have, with those windows' first words and hashes."""
+    lengths = np.minimum(words.counts, width)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        firsts, hashes = words.ngrams(length)
+        own = lengths[words.owners[firsts]] == length
+        yield length, firsts[own], hashes[own]
+
+
 def _broadcast_index(shard: DataFrame, width: int) -> Broadcast:
     """For each window length, the sorted hashes with each window's item and its spelling."""
     items = shard.toArrow()
     words = Words.of(items["text"], ALPHANUMERIC)
     offsets = np.cumsum(np.append(0, words.ends - words.starts + 1))
-    lengths = np.minimum(words.counts, width)
     windows = {}
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        firsts, hashes = words.ngrams(length)
-        own = np.flatnonzero(lengths[words.owners[firsts]] == length)
-        own = own[np.argsort(hashes[own])]
-        firsts, hashes = firsts[own], hashes[own]
+    for length, firsts, hashes in _item_windows(words, width):
+        order = np.argsort(hashes)
+        firsts, hashes = firsts[order], hashes[order]
         places = offsets[firsts], offsets[firsts + length] - 1, words.owners[firsts]
         windows[length] = hashes, np.stack(places, axis=1).astype(np.uint32)
     spelled = b" ".join(words.data.split())

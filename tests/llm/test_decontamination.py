@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm import decontamination, queries, queries_sql, words
+from slotcast.llm import decontamination, queries, queries_sql, sieves, words
 from slotcast.llm.decontamination import (
     Benchmark,
     cut_contaminated_spans,
@@ -80,6 +80,28 @@ def test_copies_get_the_hits_of_all_shards_through_a_salted_join(spark, items, s
     assert [row[1:] for row in rows] == list(map(plain_search, texts))
 
 
+def test_shards_are_sought_only_in_excerpts_around_their_windows(spark):
+    passages = [made_up_text(f"item {number}", 40) for number in range(30)]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    texts = [f"{made_up_text(n, 2000)} {passages[n]} {made_up_text(-n, 2000)}" for n in (1, 2, 2)]
+    docs, shards = numbered(spark, texts).select("text"), Benchmark(items).shards()
+    excerpts = decontamination._suspect_excerpts(docs, shards, 10).collect()
+    spans = [(row.first, row.first + len(row.text.split())) for row in excerpts]
+    assert sum(start <= 2000 and end >= 2040 for start, end in spans) == 2
+    assert sum(end - start for start, end in spans) < 200
+
+
+def test_an_overfull_sieve_changes_no_hit(spark, items, monkeypatch):
+    monkeypatch.setattr(sieves, "MAX_ARRAY_WORDS", 1)
+    filler = [(100 + number, made_up_text(f"filler {number}", 30)) for number in range(8)]
+    more = items.union(spark.createDataFrame(filler, items.schema)).coalesce(1)
+    benchmark = Benchmark(more, shard_bytes=1500)
+    assert len(benchmark.shards()) > 1
+    found = with_contamination(numbered(spark, TEXTS[:8]), benchmark)
+    rows = sorted(found.select("doc_id", "n_words", "n_hit", "items").collect())
+    assert [row[1:] for row in rows] == list(map(plain_search, TEXTS[:8]))
+
+
 def test_documents_or_spans_are_removed(spark, items):
     docs = numbered(spark, TEXTS[:8]).withColumns({"clean": F.lit(1), "cut": F.lit(2)})
     assert sorted(drop_contaminated(docs, Benchmark(items)).collect()) == docs.collect()[:4]
