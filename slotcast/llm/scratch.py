@@ -1,11 +1,11 @@
 """Intermediate tables of jobs with many steps."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.runtime import scratch_folder
+from slotcast.runtime import in_stages, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,6 +31,14 @@ def store_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_in_stages(
+    rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """``store`` each stage's result for the next, and release it once that one is written."""
+    with _releasing_shuffles(rows.sparkSession):
+        return in_stages(rows, stages)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)

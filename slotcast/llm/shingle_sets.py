@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from slotcast.llm.batches import bound_batches, run_bounds, slices
-from slotcast.llm.scratch import store
+from slotcast.llm.scratch import store, store_in_stages
 from slotcast.llm.words import NON_SPACE, HashSet, Words, mix
 from slotcast.runtime import task_count
 
@@ -143,9 +143,18 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     def assemble(answers: pa.Table) -> pa.Table:
         return _assemble_sets(answers, threshold)
 
-    fragments = routes.deliver(routes.to_fragment, texts.mapInArrow(cut, parcels))
-    documents = routes.deliver(routes.to_document, fragments.applyInArrow(count, parcels))
-    return store(documents.applyInArrow(assemble, from_arrow_schema(_SETS)))
+    def counted(rows: DataFrame) -> DataFrame:
+        fragments = routes.deliver(routes.to_fragment, rows.mapInArrow(cut, parcels))
+        return fragments.applyInArrow(count, parcels)
+
+    def assembled(answers: DataFrame) -> DataFrame:
+        documents = routes.deliver(routes.to_document, answers)
+        return documents.applyInArrow(assemble, from_arrow_schema(_SETS))
+
+    if routes.span == 1:
+        return store(assembled(counted(texts)))
+    # Relays double the shuffles, so those of the way out are released before the way back.
+    return store_in_stages(texts, [counted, assembled])
 
 
 def _shingles(texts: pa.Array, width: int) -> Postings:
