@@ -90,6 +90,17 @@ def test_a_much_copied_page_is_written_by_several_tasks(
     assert {row.payload for row in found} == {made_up_text(0, 100).encode()}
 
 
+def test_unique_pages_are_written_beside_the_copies_that_were_shuffled(
+    spark, tmp_path, salted_joins
+):
+    texts = [made_up_text(number % 50, 60) for number in range(60)] + [None]
+    rows = [(number, "u", html) for number, html in enumerate(texts)]
+    write_warc(spark.createDataFrame(rows, PAGES).coalesce(2), str(tmp_path))
+    found = archived_pages(read_warc(spark, str(tmp_path))).orderBy("page_id").collect()
+    assert [row.refers_to for row in found] == [None] * 50 + [*range(10), None]
+    assert [row.payload.decode() for row in found] == [html or "" for html in texts]
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), str(tmp_path))
     assert archived_pages(read_warc(spark, str(tmp_path))).collect() == []
