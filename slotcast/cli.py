@@ -70,7 +70,7 @@ def _target(options: Options) -> TargetDay:
 
 
 def _budget(options: Options) -> Budget:
-    return Budget(options.trials, options.epochs, options.judged_by)
+    return Budget(options.trials, options.epochs, options.judged_by, options.halving)
 
 
 def _models(store: Warehouse, options: Options) -> DataFrame:
@@ -279,6 +279,7 @@ _OPTIONS = {
     "trials": {"type": int, "default": FULL_BUDGET.trials},
     "epochs": {"type": int, "default": FULL_BUDGET.epochs},
     "judged-by": {"choices": ["test_mae", "validation_mae"], "default": FULL_BUDGET.judged_by},
+    "halving": {"type": int, "default": 1, "help": "of so many trials of a ride, let one go on"},
     "day": {"type": date.fromisoformat, "required": True, "help": "the day to forecast"},
     "max-temp": {"type": float, "default": TARGET_DAY.max_temp},
     "avg-temp": {"type": float, "default": TARGET_DAY.avg_temp},
@@ -295,7 +296,7 @@ _OPTIONS = {
     "close-by-clock": {"action": "store_true", "help": "close a day even if no later poll comes"},
     "more-to-come": {"action": "store_true", "help": "do not close the last day when input ends"},
 }
-_BUDGET = ("trials", "epochs", "judged-by", "train-days")
+_BUDGET = ("trials", "epochs", "judged-by", "halving", "train-days")
 _DAY = ("day", "max-temp", "avg-temp")
 _CLOSING = ("more-to-come", "day-files", "close-by-clock")
 _COMMANDS = {

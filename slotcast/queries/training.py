@@ -13,7 +13,7 @@ from slotcast.plans import comparison, pooling, selection, training
 from slotcast.plans.comparison import BY_RIDE, BY_SLOT
 from slotcast.queries.dataset import Dataset
 from slotcast.runtime import materialize
-from slotcast.settings import FULL_BUDGET, Budget
+from slotcast.settings import FULL_BUDGET, HALVING_BUDGET, Budget
 
 
 def _dated_design(
@@ -173,6 +173,13 @@ def run_full_tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_tuning_study(Dataset(spark, data_dir).store_features(), FULL_BUDGET)
 
 
+def run_halving_study(
+    spark: SparkSession, data_dir: str, budget: Budget = HALVING_BUDGET
+) -> DataFrame:
+    """The same 30 trials in 210 epochs instead of 1,500, since only the leading ones go on."""
+    return training.run_tuning_study(Dataset(spark, data_dir).store_features(), budget)
+
+
 def train_pooled_network(
     spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """The defaults of the forecasting problem: slots, opening hours, features, splits and budgets."""
 
+import math
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import Literal
+from typing import Literal, NamedTuple
 from zoneinfo import ZoneInfo
 
 MINUTES_PER_DAY = 1440
@@ -97,24 +98,50 @@ class TargetDay:
     avg_temp: float = 37.0
 
 
+class Rung(NamedTuple):
+    """A step of a search: so many of the leading trials are brought to so many epochs."""
+
+    trials: int
+    epochs: int
+
+
 @dataclass(frozen=True)
 class Budget:
     """How many settings a network search tries, and how many passes each fit makes.
 
     By default the lowest error on the test rows wins, which flatters the scores that are then
     taken on those same rows. Judging by ``validation_mae`` leaves the test rows unseen.
+
+    By default every trial runs all epochs. With a ``halving`` of 3, say, only the leading third go
+    on at each rung, to three times the epochs (Jamieson and Talwalkar, 2016). That costs far less,
+    but can pass over a trial that starts slowly.
     """
 
     trials: int = 30
     epochs: int = 50
     judged_by: Literal["test_mae", "validation_mae"] = "test_mae"
+    halving: int = 1
 
     def __post_init__(self) -> None:
         if self.trials < 2 or self.epochs < 1:
             raise ValueError("a search needs at least two trials of at least one epoch")
+        if self.halving < 1:
+            raise ValueError("halving must be at least 1, which keeps every trial")
+
+    @property
+    def rungs(self) -> list[Rung]:
+        """The steps of the search. The first has all trials, and the last all epochs."""
+        shares = [1]
+        while shares[-1] < shares[-1] * self.halving <= min(self.trials, self.epochs):
+            shares.append(shares[-1] * self.halving)
+        return [
+            Rung(math.ceil(self.trials / fewer), math.ceil(self.epochs / shorter))
+            for fewer, shorter in zip(shares, reversed(shares), strict=True)
+        ]
 
 
 PARK_GRID = Grid()
 LIVE_HOURS = LiveHours()
 TARGET_DAY = TargetDay()
 FULL_BUDGET = Budget()
+HALVING_BUDGET = Budget(halving=3)

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.models import perceptron, study
+from slotcast.plans.pooling import train_pooled_network
 from slotcast.plans.training import run_tuning_study
-from slotcast.settings import FEATURES, Budget
+from slotcast.settings import FEATURES, FULL_BUDGET, HALVING_BUDGET, Budget
 from slotcast.sources.warehouse import Warehouse
 from tests.awkward_park import LOOP, TWIN
 from tests.comparing import assert_rows
 from tests.interrupting import Stopped, stop_at
 
 BUDGET = Budget(trials=6, epochs=3)
+HALVED = Budget(trials=6, epochs=3, halving=3)
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +95,42 @@ def test_a_ride_does_not_depend_on_the_others(store, stored_features, finished):
     store.features.overwrite(pair.withColumn("wait", other))
     own = run_tuning_study(store, BUDGET).where(F.col("ride") == LOOP)
     assert_rows(own, finished[1].to_pandas().query("ride == @LOOP"), slack=0)
+
+
+def test_rungs_lead_from_all_trials_to_all_epochs():
+    assert FULL_BUDGET.rungs == [(30, 50)]
+    assert HALVING_BUDGET.rungs == [(30, 2), (10, 6), (4, 17), (2, 50)]
+    assert Budget(trials=2, epochs=50, halving=3).rungs == [(2, 50)]
+    with pytest.raises(ValueError):
+        Budget(halving=0)
+
+
+def test_the_pooled_search_refuses_to_be_halved(store, stored_features):
+    with pytest.raises(ValueError, match="halved"):
+        train_pooled_network(store, stored_features, HALVED)
+
+
+def test_halving_promotes_the_leaders_through_a_stop_and_a_full_study_completes_it(
+    store, stored_features, finished, legs, monkeypatch
+):
+    monkeypatch.setattr(study, "LEG_EPOCHS", 1)
+    store.features.overwrite(stored_features)
+    with stop_at(monkeypatch, study, "_advance", 2), pytest.raises(Stopped):
+        run_tuning_study(store, HALVED)
+    first = store.trials.read().drop("state").toPandas().sort_values(["validation_mae", "trial"])
+    leaders = first.groupby("ride").head(2).set_index(["ride", "trial"]).index
+    with stop_at(monkeypatch, study, "_advance", 2), pytest.raises(Stopped):
+        run_tuning_study(store, HALVED)
+
+    trials = run_tuning_study(store, HALVED).toPandas().set_index(["ride", "trial"])
+    assert legs == [(0, 24, 1), (1, 8, 2), (2, 8, 3)]
+    finalists, in_full = trials.loc[leaders], finished[1].to_pandas().set_index(["ride", "trial"])
+    assert set(finalists.epochs) == {3} and set(trials.drop(leaders).epochs) == {1}
+    assert finalists.test_mae.to_dict() == in_full.test_mae[leaders].to_dict()
+    best = trials[trials.is_best].droplevel("trial")
+    assert best.test_mae.to_dict() == finalists.test_mae.groupby("ride").min().to_dict()
+    np.testing.assert_allclose(best.refit_mae, best.test_mae)
+
+    monkeypatch.setattr(study, "LEG_EPOCHS", 2)
+    assert_rows(run_tuning_study(store, BUDGET), finished[1], slack=0)
+    assert legs[3:] == [(1, 16, 3)]
