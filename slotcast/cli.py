@@ -40,7 +40,7 @@ from slotcast.settings import (
 )
 from slotcast.sources import csv_files
 from slotcast.sources.inputs import read_table
-from slotcast.sources.warehouse import Warehouse
+from slotcast.sources.warehouse import TUNED_NETWORKS, Warehouse
 from slotcast.streaming import views
 from slotcast.streaming.downloads import DownloadSlots
 from slotcast.streaming.monitor import DEFAULT_CHANNEL, Monitor, wall_clock
@@ -79,6 +79,12 @@ def _models(store: Warehouse, options: Options) -> DataFrame:
     return store.models.read() if options.models == "imported" else store.current_networks()
 
 
+def _panel(store: Warehouse) -> DataFrame:
+    if not store.panel.is_complete():
+        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
+    return close_gaps(with_live_waits(store.panel.read()))
+
+
 def _outlook(spark: SparkSession, options: Options) -> DataFrame:
     return day_ahead_outlook(read_table(spark, options.bulletins, "weather_forecasts"))
 
@@ -156,10 +162,17 @@ def _sarima(store: Warehouse, options: Options) -> DataFrame:
 
 def _sarima_orders(store: Warehouse, options: Options) -> DataFrame:
     """Fit each ride's panel under several seasonal ARIMA orders, and mark the best."""
-    if not store.panel.is_complete():
-        raise FileNotFoundError(f"no finished panel at {store.panel.path}")
-    panel = close_gaps(with_live_waits(store.panel.read()))
-    return seasonal.choose_orders(store, panel, options.orders, options.steps)
+    return seasonal.choose_orders(store, _panel(store), options.orders, options.steps)
+
+
+def _sarima_backtest(store: Warehouse, options: Options) -> DataFrame:
+    """Score seasonal ARIMA orders and their intervals by day-ahead forecasts of unseen days."""
+    return seasonal.backtest_orders(store, _panel(store), options.orders, options.level)
+
+
+def _roll_back(store: Warehouse, options: Options) -> None:
+    """Withdraw the current version of a set of models, so that forecasts use the one before."""
+    store.roll_back_models(options.name)
 
 
 def _import_models(store: Warehouse, options: Options) -> None:
@@ -270,6 +283,8 @@ _OPTIONS = {
     "season": {"type": int, "default": sarima.SEASON, "help": "in slots; a day has 143"},
     "orders": {"nargs": "+", "default": seasonal.CANDIDATES, "help": "each as '(p,d,q)(P,D,Q,s)'"},
     "steps": {"type": int, "default": FORECAST_STEPS},
+    "level": {"type": float, "default": sarima.LEVEL, "help": "of the prediction intervals"},
+    "name": {"default": TUNED_NETWORKS, "help": "a folder within the store's models"},
     "features": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "metavar": "FEATURE"},
     "before": {"type": date.fromisoformat, "help": "use only earlier days, to forecast this one"},
     "max-depth": {"type": int, "help": "cut the trees at this depth; by default they have none"},
@@ -312,6 +327,8 @@ _COMMANDS = {
     "train-all": (_train_all, *_BUDGET, "features"),
     "sarima": (_sarima, "season", "steps"),
     "sarima-orders": (_sarima_orders, "orders", "steps"),
+    "sarima-backtest": (_sarima_backtest, "orders", "level"),
+    "roll-back": (_roll_back, "name"),
     "import-models": (_import_models, "saves"),
     "predict": (_predict, *_DAY, "models"),
     "export-day": (_export_day, *_DAY, "models", "output"),

@@ -15,22 +15,26 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import date_of
+from slotcast.functions.times import at_minute, date_of
+from slotcast.functions.vectors import slot_minute
 from slotcast.models.groups import Record, fit_groups, in_lanes, lane_count, matrix, vector
 from slotcast.operators.horizon import seasonal_naive, with_step_times
 from slotcast.operators.panel import date_span
 from slotcast.operators.scorecards import pair_with_actuals, scorecard
 from slotcast.runtime import spread
-from slotcast.settings import FORECAST_STEPS, PARK_GRID, Grid
+from slotcast.settings import FORECAST_STEPS, PARK_GRID, TRAIN_SHARE, Grid
 
 SEASON = 144
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
+# The share of outcomes that a prediction interval should hold.
+LEVEL = 0.95
 
 _MOST_STEPS = 500
 # A step that lowers the sum of squares by less than this share ends the search.
@@ -193,10 +197,13 @@ class _Candidate:
         return {"n_obs": len(self.z), "naive_mse": naive_mse, **named, "sigma2": self.sigma2}
 
 
+def _difference(waits: np.ndarray, orders: Orders) -> np.ndarray:
+    return reduce(lambda series, lag: series[lag:] - series[:-lag], orders.differences, waits)
+
+
 def _fit(waits: np.ndarray, orders: Orders) -> _Candidate:
     """Descend from coefficients of 0 until neither a step nor a nudge helps."""
-    z = reduce(lambda series, lag: series[lag:] - series[:-lag], orders.differences, waits)
-    best = _Candidate.of(z, orders, np.zeros(sum(orders.degrees)))
+    best = _Candidate.of(_difference(waits, orders), orders, np.zeros(sum(orders.degrees)))
     for _ in range(_MOST_STEPS):
         enough = best.sigma2 * (1 - _SETTLED)
         best = best.improved()
@@ -223,6 +230,34 @@ def _forecast(waits: np.ndarray, fit: _Candidate, steps: int) -> np.ndarray:
     return level[len(level) - steps :]
 
 
+def _responses(fit: _Candidate, steps: int) -> np.ndarray:
+    """How far a residual of 1 moves the series, in its own row and in those that follow."""
+    ar, ma, seasonal_ar, seasonal_ma = fit.orders.split(fit.coefficients)
+    moved = _multiply(_multiply(np.eye(1, steps)[0], ma, 1), seasonal_ma, fit.orders.season)
+    moved = _divide(_divide(moved, -ar, 1), -seasonal_ar, fit.orders.season)
+    for lag in fit.orders.differences:
+        moved = _divide(moved, -np.ones(1), lag)
+    return moved
+
+
+def _standard_errors(fit: _Candidate, steps: int) -> np.ndarray:
+    """The spread of the forecast error at each step, taking the coefficients as known."""
+    return np.sqrt(fit.sigma2 * np.cumsum(_responses(fit, steps) ** 2))
+
+
+def _replay(waits: np.ndarray, fit: _Candidate, days: int, slots: int) -> np.ndarray:
+    """The forecast of each of the last ``days`` from the evening before, a row for each.
+
+    A forecast misses by the responses to the residuals since its origin. So one pass for the
+    residuals and one matrix product stand in for a run of ``_forecast`` from every evening.
+    """
+    whole = _Candidate.of(_difference(waits, fit.orders), fit.orders, fit.coefficients)
+    since = np.arange(slots) - np.arange(slots)[:, None]
+    effects = np.triu(_responses(fit, slots)[since])
+    misses = whole.residuals[-days * slots :].reshape(days, slots) @ effects
+    return waits[-days * slots :].reshape(days, slots) - misses
+
+
 def _series(days: pa.Table, grid: Grid) -> tuple[np.ndarray, Record]:
     """An entity's values in time order, and its ``last_date``."""
     dates = vector(days, "date")
@@ -272,33 +307,93 @@ def fit_with_forecasts(
     return _per_series(panel, orders, grid, ahead, ["forecasts array<double>"])
 
 
-def fit_candidates(
+def _per_candidate(
     panel: DataFrame,
     candidates: Sequence[Orders],
     n_series: int,
-    steps: int = FORECAST_STEPS,
-    grid: Grid = PARK_GRID,
+    grid: Grid,
+    attempt: Callable[[np.ndarray, Orders], Iterator[Record]],
+    results: str,
 ) -> DataFrame:
-    """Like ``fit_with_forecasts``, with a row for each of some ``orders`` that a series supports.
+    """The records of ``attempt`` for each series and ``orders``, with the series' ``last_date``.
 
-    Each kind of coefficient is an array, lowest lag first. The series are shuffled once, unless
-    ``n_series`` is so low that the candidates are better dealt over the cores.
+    The series are shuffled once, unless ``n_series`` is so low that the candidates are better
+    dealt over the cores.
     """
     lanes = lane_count(panel.sparkSession, n_series, len(candidates))
 
     def fit(days: pa.Table) -> Iterator[Record]:
         waits, end = _series(days, grid)
         for orders in candidates[days["lane"][0].as_py() :: lanes]:
-            if len(waits) > sum(orders.differences):
-                fitted = _fit(waits, orders)
-                by_kind = dict(zip(COEFFICIENTS, orders.split(fitted.coefficients), strict=True))
-                ahead = {"orders": str(orders), "forecasts": _forecast(waits, fitted, steps)}
-                yield end | fitted.summary() | by_kind | ahead
+            for record in attempt(waits, orders):
+                yield {"orders": str(orders)} | end | record
 
-    arrays = ", ".join(f"{name} array<double>" for name in (*COEFFICIENTS, "forecasts"))
-    figures = "orders string, last_date date, n_obs bigint, naive_mse double, sigma2 double"
     by, days = [grid.entity, "lane"], in_lanes(panel.select(grid.entity, "date", grid.value), lanes)
-    return fit_groups(spread(days, *by), by, fit, f"{figures}, {arrays}").drop("lane")
+    schema = f"orders string, last_date date, {results}"
+    return fit_groups(spread(days, *by), by, fit, schema).drop("lane")
+
+
+def fit_candidates(
+    panel: DataFrame,
+    candidates: Sequence[Orders],
+    n_series: int,
+    steps: int = FORECAST_STEPS,
+    grid: Grid = PARK_GRID,
+) -> DataFrame:
+    """Like ``fit_with_forecasts``, with a row for each of some ``orders`` that a series supports.
+
+    Each kind of coefficient is an array, lowest lag first.
+    """
+
+    def fit(waits: np.ndarray, orders: Orders) -> Iterator[Record]:
+        if len(waits) > sum(orders.differences):
+            fitted = _fit(waits, orders)
+            by_kind = dict(zip(COEFFICIENTS, orders.split(fitted.coefficients), strict=True))
+            yield fitted.summary() | by_kind | {"forecasts": _forecast(waits, fitted, steps)}
+
+    arrays = ", ".join(f"{name} array<double>" for name in (*COEFFICIENTS, "forecasts"))
+    results = f"n_obs bigint, naive_mse double, sigma2 double, {arrays}"
+    return _per_candidate(panel, candidates, n_series, grid, fit, results)
+
+
+def replay_candidates(
+    panel: DataFrame,
+    candidates: Sequence[Orders],
+    n_series: int,
+    train_share: float = TRAIN_SHARE,
+    grid: Grid = PARK_GRID,
+) -> DataFrame:
+    """Fit each of some ``orders`` to a series' earlier days, and forecast every later day.
+
+    Each day is forecast from all waits up to the evening before, with the coefficients unchanged.
+    There is a row for each slot, with its ``actual``, ``prediction`` and ``standard_error``. Orders
+    whose differencing uses the earlier days up give no rows.
+    """
+    if not 0 < train_share < 1:
+        raise ValueError("the share of days to fit on must lie between 0 and 1")
+
+    def replay(waits: np.ndarray, orders: Orders) -> Iterator[Record]:
+        days = waits.reshape(-1, grid.slots)
+        earlier, later = np.split(days, [int(len(days) * train_share)])
+        if earlier.size > sum(orders.differences):
+            fit = _fit(earlier.ravel(), orders)
+            yield {
+                "actual": later.ravel(),
+                "prediction": _replay(waits, fit, *later.shape).ravel(),
+                "standard_errors": _standard_errors(fit, grid.slots),
+            }
+
+    results = "actual array<double>, prediction array<double>, standard_errors array<double>"
+    series = _per_candidate(panel, candidates, n_series, grid, replay, results)
+    n_days = (F.size("actual") / grid.slots).cast("int")
+    slots = series.withColumn("first_date", F.date_sub("last_date", n_days - 1)).select(
+        grid.entity, "orders", "first_date", "standard_errors",
+        F.posexplode(F.arrays_zip("actual", "prediction")).alias("place", "pair"),
+    )
+    day, slot = (F.col("place") / grid.slots).cast("int"), F.col("place") % grid.slots
+    ts = at_minute(F.date_add("first_date", day), slot_minute(slot, grid)).alias("ts")
+    standard_error = F.col("standard_errors")[slot].alias("standard_error")
+    return slots.select(grid.entity, "orders", ts, "pair.*", standard_error)
 
 
 def mark_best(fits: DataFrame, candidates: Sequence[Orders], grid: Grid = PARK_GRID) -> DataFrame:
@@ -329,6 +424,34 @@ def forecast_sarima(
     )
 
 
+def with_bounds(rows: DataFrame, centre: str, level: float = LEVEL) -> DataFrame:
+    """Add the ``lower`` and ``upper`` end of the Gaussian interval of a ``standard_error``."""
+    if not 0 < level < 1:
+        raise ValueError("the level of an interval must lie between 0 and 1")
+    reach = NormalDist().inv_cdf((1 + level) / 2) * F.col("standard_error")
+    return rows.withColumns({"lower": F.col(centre) - reach, "upper": F.col(centre) + reach})
+
+
+def forecast_intervals(
+    panel: DataFrame,
+    steps: int = FORECAST_STEPS,
+    orders: Orders = DEFAULT_ORDERS,
+    level: float = LEVEL,
+    grid: Grid = PARK_GRID,
+) -> DataFrame:
+    """Each series' forecast with its standard error and prediction interval, none cut off at 0."""
+
+    def ahead(waits: np.ndarray, fit: _Candidate) -> Record:
+        return {"forecasts": _forecast(waits, fit, steps), "spreads": _standard_errors(fit, steps)}
+
+    results = ["forecasts array<double>", "spreads array<double>"]
+    rows = forecast_steps(_per_series(panel, orders, grid, ahead, results), grid).select(
+        grid.entity, "step", "ts", "open_ts", "forecast",
+        F.col("spreads")[F.col("step") - 1].alias("standard_error"),
+    )
+    return with_bounds(rows, "forecast", level)
+
+
 def holdout_scores(
     panel: DataFrame, days: int = 2, orders: Orders = DEFAULT_ORDERS, grid: Grid = PARK_GRID
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.metrics import error_metrics
 from slotcast.models import sarima
 from slotcast.models.sarima import Orders
 from slotcast.operators.panel import to_days
@@ -40,6 +41,12 @@ def forecast_from_store(
     return saved.select("ride", F.lit(season).alias("season"), *columns)
 
 
+def _parse_all(candidates: Sequence[str]) -> list[Orders]:
+    if not candidates:
+        raise ValueError("name at least one set of orders")
+    return list(dict.fromkeys(map(Orders.parse, candidates)))
+
+
 def choose_orders(
     store: Warehouse,
     panel: DataFrame,
@@ -51,10 +58,7 @@ def choose_orders(
     Fits and forecasts are stored under their orders, replacing those and leaving any others. A ride
     gets no row for orders whose differencing uses its whole series up.
     """
-    listed = list(dict.fromkeys(map(Orders.parse, candidates)))
-    if not listed:
-        raise ValueError("name at least one set of orders")
-    panel = materialize(panel)
+    listed, panel = _parse_all(candidates), materialize(panel)
     [n_rides] = panel.agg(F.approx_count_distinct("ride")).first()
     fitted = materialize(sarima.fit_candidates(panel, listed, n_rides, steps))
 
@@ -69,3 +73,29 @@ def choose_orders(
     marked = sarima.mark_best(reduce(DataFrame.union, saved), listed)
     store.save("sarima_orders/best", marked.where("is_best").select("ride", "orders"))
     return marked.select("ride", "orders", *_FIT, "is_best", F.col("forecasts").alias("forecast"))
+
+
+def backtest_orders(
+    store: Warehouse,
+    panel: DataFrame,
+    candidates: Sequence[str] = CANDIDATES,
+    level: float = sarima.LEVEL,
+) -> DataFrame:
+    """Score each ride's candidate orders by day-ahead forecasts of the last fifth of its days.
+
+    ``choose_orders`` judges one slot ahead and in sample, which says little about a whole day
+    ahead. Here the lowest ``mae`` ``is_best``, ties going to the orders listed first. ``coverage``
+    is the share of waits within the intervals of that ``level``, which are ``mean_width`` wide.
+    """
+    listed, panel = _parse_all(candidates), materialize(panel)
+    [n_rides] = panel.agg(F.approx_count_distinct("ride")).first()
+    slots = sarima.replay_candidates(panel, listed, n_rides)
+    lower, upper = F.col("lower"), F.col("upper")
+    scores = sarima.with_bounds(slots, "prediction", level).groupBy("ride", "orders").agg(
+        *error_metrics("n", "mae", "rmse", "bias"),
+        F.avg(F.col("actual").between(lower, upper).cast("double")).alias("coverage"),
+        F.avg(upper - lower).alias("mean_width"),
+    )
+    place = F.array_position(F.lit(list(map(str, listed))), F.col("orders"))
+    is_best = F.row_number().over(Window.partitionBy("ride").orderBy("mae", place)) == 1
+    return store.save_scorecard("sarima_backtest", scores.withColumn("is_best", is_best))

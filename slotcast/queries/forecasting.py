@@ -193,6 +193,21 @@ def choose_sarima_orders(
     return seasonal.choose_orders(data.store, data.panel(), candidates)
 
 
+def backtest_sarima_orders(
+    spark: SparkSession, data_dir: str, candidates: Sequence[str] = seasonal.CANDIDATES
+) -> DataFrame:
+    """How well each of several orders forecasts a ride's unseen days, one day ahead."""
+    data = Dataset(spark, data_dir)
+    return seasonal.backtest_orders(data.store, data.panel(), candidates)
+
+
+def sarima_forecast_intervals(
+    spark: SparkSession, data_dir: str, orders: sarima.Orders = sarima.DEFAULT_ORDERS
+) -> DataFrame:
+    """Each ride's next 288 steps under seasonal ARIMA, with 95 percent prediction intervals."""
+    return sarima.forecast_intervals(Dataset(spark, data_dir).panel(), orders=orders)
+
+
 def readings_to_forecast_workflow(
     spark: SparkSession,
     data_dir: str,

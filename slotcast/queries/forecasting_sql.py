@@ -69,3 +69,19 @@ SELECT ride, (row_number() OVER (PARTITION BY ride ORDER BY ts))::INT AS step, t
        wait AS forecast, history_mae
 FROM ahead JOIN (SELECT ride, avg(miss) AS history_mae FROM panel GROUP BY ride) USING (ride)
 QUALIFY step <= 288"""
+
+# The backtest of the orders (0,0,0)(0,1,0,143), which have no coefficient to fit. The factor is the
+# normal quantile of a 95 percent interval.
+SEASONAL_NAIVE_BACKTEST = f"""
+WITH panel AS (
+    SELECT ride, lag(wait, 143) OVER (PARTITION BY ride ORDER BY ts) - wait AS miss,
+           dense_rank() OVER (PARTITION BY ride ORDER BY ts::DATE)
+               <= floor(count(*) OVER (PARTITION BY ride) / 143 * 0.8::DOUBLE) AS trains
+    FROM ({DENSE_PANEL})
+), fits AS (
+    SELECT ride, 1.959963984540054 * sqrt(avg(miss * miss)) AS reach
+    FROM panel WHERE trains AND miss IS NOT NULL GROUP BY ride
+)
+SELECT ride, count(*) AS n, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
+       avg(miss) AS bias, avg((abs(miss) <= reach)::DOUBLE) AS coverage, 2 * reach AS mean_width
+FROM panel JOIN fits USING (ride) WHERE NOT trains GROUP BY ride, reach"""

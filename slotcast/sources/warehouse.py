@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import product
+from itertools import islice, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,19 +218,36 @@ class Warehouse:
         files.touch(self.spark, f"{folder}/_WHOLE")
 
     def current_models(self, name: str) -> "Warehouse":
-        """The newest whole version of a set of models."""
-        for number in sorted(self._versions(name), reverse=True):
-            folder = f"{self.root}/models/{name}/version={number}"
-            if files.exists(self.spark, f"{folder}/_WHOLE"):
-                return Warehouse(self.spark, folder)
+        """The newest whole version of a set of models that has not been rolled back."""
+        for version in self._usable_versions(name):
+            return version
         raise FileNotFoundError(f"no finished models at {self.root}/models/{name}")
 
+    def roll_back_models(self, name: str) -> "Warehouse":
+        """Withdraw the current version by one marker, and return the one that takes its place.
+
+        Nothing is removed. The only usable version cannot be withdrawn.
+        """
+        newest = list(islice(self._usable_versions(name), 2))
+        if len(newest) < 2:
+            raise FileNotFoundError(f"no earlier models at {self.root}/models/{name}")
+        files.touch(self.spark, f"{newest[0].root}/_WITHDRAWN")
+        return newest[1]
+
     def save_models(self, name: str, **tables: DataFrame) -> DataFrame:
         """Save tables as one new version, and return the first of them as read back."""
         with self.new_models(name) as version:
             saves = (partial(version.save, *table) for table in tables.items())
             return side_by_side(self.spark, *saves)[0]
 
+    def _usable_versions(self, name: str) -> Iterator["Warehouse"]:
+        """From the newest back."""
+        exists = partial(files.exists, self.spark)
+        for number in sorted(self._versions(name), reverse=True):
+            folder = f"{self.root}/models/{name}/version={number}"
+            if exists(f"{folder}/_WHOLE") and not exists(f"{folder}/_WITHDRAWN"):
+                yield Warehouse(self.spark, folder)
+
     def _versions(self, name: str) -> list[int]:
         found = files.partition_values(self.spark, f"{self.root}/models/{name}", "version")
         return list(map(int, found))
