@@ -20,8 +20,11 @@ from tests.awkward_park import write_rows
         partial(forecasting.predict_with_pooled_network, budget=Budget(trials=2, epochs=1)),
         training.train_on_chosen_features,
         training.run_full_tuning_study,
+        training.run_halving_study,
         training.train_pooled_forest,
         forecasting.choose_sarima_orders,
+        forecasting.backtest_sarima_orders,
+        forecasting.sarima_forecast_intervals,
         forecasting.export_day_forecast_csv,
         forecasting.forecast_week_ahead,
         forecasting.readings_to_forecast_workflow,
