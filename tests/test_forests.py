@@ -81,3 +81,16 @@ def test_comparison_scores_each_family(store, stored_features, expected_features
             assert scores.rmse[family, ride] == pytest.approx(rmse, abs=1e-6)
     forests = scores.loc[comparison.FOREST]
     assert forests.mse.sum() < (1 if by_slot else 0.8) * forests.baseline_mse.sum()
+
+
+def test_nodes_too_small_for_two_leaves_are_not_weighed(monkeypatch):
+    gains, smallest = forest.split_gains, []
+
+    def recording(left, total, min_leaf):
+        smallest.append(total.real.min())
+        return gains(left, total, min_leaf)
+
+    monkeypatch.setattr(forest, "split_gains", recording)
+    inputs = np.random.default_rng(0).normal(size=(300, 4))
+    list(forest.grow_batches(inputs, inputs.sum(axis=1), forest.SLOT_FOREST, 0, 1))
+    assert min(smallest) == 2 * forest.SLOT_FOREST.min_leaf
