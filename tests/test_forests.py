@@ -94,3 +94,18 @@ def test_nodes_too_small_for_two_leaves_are_not_weighed(monkeypatch):
     inputs = np.random.default_rng(0).normal(size=(300, 4))
     list(forest.grow_batches(inputs, inputs.sum(axis=1), forest.SLOT_FOREST, 0, 1))
     assert min(smallest) == 2 * forest.SLOT_FOREST.min_leaf
+
+
+def test_rows_in_shallow_leaves_do_not_walk_as_far_as_the_deepest():
+    looked_up = []
+
+    class Recording(np.ndarray):
+        def take(self, places):
+            looked_up.append(places.size)
+            return np.asarray(self).take(places)
+
+    # A chain of 50 splits, each with a leaf on its left that repeats the threshold.
+    chain = dict(trees=1, feature=np.array([0, -1] * 50 + [-1]), value=np.arange(101.0) // 2)
+    inputs = np.array([[0.0]] * 999 + [[50.0]])
+    assert forest.sum_of_trees(chain, inputs.view(Recording)).tolist() == inputs[:, 0].tolist()
+    assert sum(looked_up) < 10 * len(inputs)
