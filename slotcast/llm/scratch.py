@@ -1,13 +1,10 @@
 """Intermediate tables of jobs with many steps."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from slotcast.runtime import in_stages, scratch_folder
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from slotcast.runtime import in_stages, releasing_shuffles, scratch_folder
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -26,7 +23,7 @@ def store_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
     for rows in parts:
         spark = rows.sparkSession
         path = path or scratch_folder(spark, "table")
-        with _releasing_shuffles(spark):
+        with releasing_shuffles(spark):
             rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -35,15 +32,5 @@ def store_in_stages(
     rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
     """``store`` each stage's result for the next, and release it once that one is written."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return in_stages(rows, stages)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
