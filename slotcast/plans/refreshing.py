@@ -19,7 +19,7 @@ from slotcast.operators.features import feature_days
 from slotcast.operators.history import lookback
 from slotcast.operators.panel import Span, distinct_dates
 from slotcast.operators.weather import daily_weather, join_daily
-from slotcast.plans.processing import WEATHER_COLUMNS, arranged_features, scan_lines
+from slotcast.plans.processing import WEATHER_COLUMNS, scan_lines, write_features
 from slotcast.runtime import materialize, side_by_side, sized_for_join, spread
 from slotcast.settings import HISTORY_DAYS, PARK_GRID, WARM_UP_UNTIL
 from slotcast.sources.inputs import require_columns
@@ -174,7 +174,7 @@ def _rewrite_cells(
     emptied = months - _months(day for day in weather_dates if day > warm_up_until)
     if set(map(str, emptied)) & set(table.partitions()) or not table.is_complete():
         # Replacing cells can neither empty a month nor finish a half-written table.
-        table.overwrite(arranged_features(recomputed(None), table.layout), arranged=True)
+        write_features(store, recomputed(None))
     elif cells:
         history = {month: _months(lookback(weather_dates, month)) for month in months}
         drawn_on = {(earlier, bucket) for month, bucket in cells for earlier in history[month]}
@@ -182,7 +182,7 @@ def _rewrite_cells(
         wanted = store.spark.createDataFrame(pa.table(list(zip(*cells)), names=list(keys)))
         days = recomputed(cells | drawn_on).withColumns(keys)
         days = days.join(sized_for_join(wanted), list(keys), "left_semi").drop(*keys)
-        table.replace_partitions(arranged_features(days, table.layout), arranged=True)
+        write_features(store, days, whole=False)
 
 
 def refresh_features(
