@@ -68,8 +68,10 @@ def order_ride_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_park_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's park, else that of the ride's nearest earlier or else later reading."""
-    distinct = Dataset(spark, data_dir).distinct_readings().select("ride", *READING_ORDER)
-    return ordering.fill_labels(distinct, "ride", READING_ORDER, "park", "filled_park")
+    data = Dataset(spark, data_dir)
+    distinct = data.distinct_readings().select("ride", *READING_ORDER)
+    n_lines = data.table("wait_readings").count()
+    return ordering.fill_labels(distinct, "ride", READING_ORDER, "park", "filled_park", n_lines)
 
 
 def reading_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:

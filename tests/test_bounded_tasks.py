@@ -56,3 +56,10 @@ def test_a_task_writes_one_cell_a_year_however_many_buckets(spark, awkward_table
     task = F.month("date") % 12 * data.store.ride_buckets + data.store.by_rides.value()
     placed = rows.select(F.spark_partition_id(), task).distinct().collect()
     assert placed and all(found == wanted for found, wanted in placed)
+
+
+def test_labels_are_filled_across_many_small_chunks(spark, lines):
+    filled = ingest.fill_park_labels(spark, "")
+    expected = [str(max(number - 500, 0) // 1000 * 1000 + 500) for number in range(LINES)]
+    assert [row.filled_park for row in filled.orderBy("wait").collect()] == expected
+    assert filled.rdd.glom().map(len).max() <= 8 * PER_TASK
