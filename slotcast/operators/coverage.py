@@ -1,11 +1,11 @@
 """Reports on the readings themselves: where they came from and what they cover."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions import times
 from slotcast.functions.vectors import slot_index
-from slotcast.operators.readings import IDENTITY, check_lines
+from slotcast.operators.readings import IDENTITY, check_lines, deal_by_day
 from slotcast.runtime import materialize
 from slotcast.settings import MINUTES_PER_DAY, PARK_GRID, Grid
 
@@ -16,27 +16,22 @@ SKETCH_BITS = 14
 def audit_sources(lines: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
     """Count each file's unusable, repeated, shared and out-of-hours lines.
 
-    Shared readings are found as those that are not exclusive to one file. That takes two
-    aggregations, where pairing files by reading would grow with the square of their overlap.
+    Shared readings are found as those that are not exclusive to one named file. That takes one
+    shuffle, where pairing files by reading would grow with the square of their overlap.
     """
     usable = F.col("reason").isNull()
-    kept = [F.when(usable, F.col(name)).alias(name) for name in IDENTITY]
-    copies = materialize(check_lines(lines).groupBy("source_file", "reason", *kept).count())
-    exclusive = (
-        copies.where(usable)
-        .groupBy(*IDENTITY)
-        .agg(F.count("*").alias("n_files"), F.min("source_file").alias("source_file"))
-        .where(F.col("n_files") == 1)
-        .groupBy("source_file")
-        .agg(F.count("*").alias("n_exclusive"))
-    )
+    checked = check_lines(lines).select("source_file", "reason", *IDENTITY)
+    dealt = deal_by_day(checked, lines.count())
+    same_reading = Window.partitionBy("read_at", "date", "ride", "park", "wait", "reason")
+    exclusive = (F.count("*").over(same_reading) == 1) & F.col("source_file").isNotNull()
+    copies = dealt.groupBy(*dealt.columns).count().withColumn("exclusive", exclusive)
 
     def lines_rejected_for(reason: str) -> Column:
         return F.sum(F.when(F.col("reason") == reason, F.col("count")).otherwise(0))
 
     outside_hours = slot_index(times.minute_of_day(F.col("ts")), grid).isNull()
-    per_file = (
-        copies.withColumn("ts", times.round_to_slot(F.col("read_at"), grid.step))
+    return (
+        copies.withColumn("ts", F.when(usable, times.round_to_slot(F.col("read_at"), grid.step)))
         .groupBy("source_file")
         .agg(
             F.sum("count").alias("n_lines"),
@@ -44,17 +39,13 @@ def audit_sources(lines: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:
             lines_rejected_for("bad_time").alias("n_bad_time"),
             F.count_if(usable).alias("n_readings"),
             F.sum(F.when(usable, F.col("count") - 1).otherwise(0)).alias("n_repeats"),
+            F.count_if(usable & ~F.col("exclusive")).alias("n_shared"),
             F.count_if(usable & F.col("wait").isNull()).alias("n_null_wait"),
             F.count_if(usable & outside_hours).alias("n_outside_hours"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
     )
-    return per_file.join(exclusive, "source_file", "left").select(
-        "source_file", "n_lines", "n_bad_ride", "n_bad_time", "n_readings", "n_repeats",
-        (F.col("n_readings") - F.coalesce("n_exclusive", F.lit(0))).alias("n_shared"),
-        "n_null_wait", "n_outside_hours", "first_ts", "last_ts",
-    )
 
 
 def ride_coverage(readings: DataFrame, grid: Grid = PARK_GRID) -> DataFrame:

@@ -63,3 +63,10 @@ def test_labels_are_filled_across_many_small_chunks(spark, lines):
     expected = [str(max(number - 500, 0) // 1000 * 1000 + 500) for number in range(LINES)]
     assert [row.filled_park for row in filled.orderBy("wait").collect()] == expected
     assert filled.rdd.glom().map(len).max() <= 8 * PER_TASK
+
+
+def test_the_audit_writes_no_lines_down_and_takes_no_time_from_a_rejected_one(spark, monkeypatch):
+    rows = [(None, "2025-04-22 08:30", 5.0, None, "a"), ("x", "2025-04-22 09:00", 5.0, None, "a")]
+    written = calls_of(monkeypatch, coverage, "materialize")
+    [audit] = coverage.audit_sources(spark.createDataFrame(rows, SCHEMAS["wait_readings"])).take(2)
+    assert audit.first_ts == audit.last_ts == datetime(2025, 4, 22, 9) and not written
