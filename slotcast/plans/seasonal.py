@@ -25,15 +25,25 @@ CANDIDATES = (
 _FIT = ("n_obs", "naive_mse", *sarima.COEFFICIENTS, "sigma2")
 
 
+def stored_series(store: Warehouse) -> DataFrame:
+    """The waits of the stored feature table, folded back into days."""
+    return to_days(store.read_features())
+
+
 def forecast_from_store(
-    store: Warehouse, season: int = sarima.SEASON, steps: int = FORECAST_STEPS
+    store: Warehouse,
+    season: int = sarima.SEASON,
+    steps: int = FORECAST_STEPS,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Fit each ride's stored waits as one series; store and return its fit and next ``steps``.
 
     Nights and missing dates are skipped, so a season of 143 slots is one day. A ride with no more
     rows than the season gets no fit. Earlier results of that season are replaced, others stay.
+    Several seasons can share one materialized ``stored_series``, passed as ``series``.
     """
-    fitted = sarima.fit_with_forecasts(to_days(store.read_features()), steps, Orders(season=season))
+    series = stored_series(store) if series is None else series
+    fitted = sarima.fit_with_forecasts(series, steps, Orders(season=season))
     fits = store.save(f"sarima/fits/season={season}", fitted)
     columns = ["step", "ts", "open_ts", *_FIT, "forecast"]
     rows = sarima.forecast_steps(fits).select("ride", *columns)

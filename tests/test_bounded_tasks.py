@@ -70,3 +70,9 @@ def test_the_audit_writes_no_lines_down_and_takes_no_time_from_a_rejected_one(sp
     written = calls_of(monkeypatch, coverage, "materialize")
     [audit] = coverage.audit_sources(spark.createDataFrame(rows, SCHEMAS["wait_readings"])).take(2)
     assert audit.first_ts == audit.last_ts == datetime(2025, 4, 22, 9) and not written
+
+
+def test_seasons_share_one_folding_of_the_feature_table(spark, awkward_tables, monkeypatch):
+    foldings = calls_of(monkeypatch, seasonal, "to_days")
+    assert forecasting.sarima_forecast_from_store(spark, awkward_tables).count() == 4 * 2 * 288
+    assert len(foldings) == 1
