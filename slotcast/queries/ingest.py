@@ -60,8 +60,9 @@ def ride_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ride_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings numbered in ride and time order, overall and within each ride."""
-    distinct = Dataset(spark, data_dir).distinct_readings().drop("ts")
-    overall = ordering.number_rows(distinct, ["ride", *READING_ORDER], "row_index")
+    data = Dataset(spark, data_dir)
+    distinct, n_lines = data.distinct_readings().drop("ts"), data.table("wait_readings").count()
+    overall = ordering.number_rows(distinct, ["ride", *READING_ORDER], "row_index", n_lines)
     numbered = ordering.number_within(overall, "ride", "row_index", "index_in_ride")
     return readings.with_slot(numbered).select("row_index", "index_in_ride", *readings.READING)
 

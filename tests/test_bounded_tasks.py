@@ -76,3 +76,10 @@ def test_seasons_share_one_folding_of_the_feature_table(spark, awkward_tables, m
     foldings = calls_of(monkeypatch, seasonal, "to_days")
     assert forecasting.sarima_forecast_from_store(spark, awkward_tables).count() == 4 * 2 * 288
     assert len(foldings) == 1
+
+
+def test_readings_are_numbered_across_many_small_chunks(spark, lines, monkeypatch):
+    written = calls_of(monkeypatch, ordering, "materialize")
+    numbered = ingest.order_ride_readings(spark, "").select("row_index", "index_in_ride", "wait")
+    assert sorted(numbered.collect()) == [(number,) * 3 for number in range(LINES)]
+    assert most_in_one_task(*written[0]) <= 2 * PER_TASK
