@@ -83,3 +83,17 @@ def test_readings_are_numbered_across_many_small_chunks(spark, lines, monkeypatc
     numbered = ingest.order_ride_readings(spark, "").select("row_index", "index_in_ride", "wait")
     assert sorted(numbered.collect()) == [(number,) * 3 for number in range(LINES)]
     assert most_in_one_task(*written[0]) <= 2 * PER_TASK
+
+
+def test_features_are_written_unsorted_and_the_session_is_left_as_it_was(
+    spark, awkward_tables, monkeypatch
+):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", {}
+
+    def recording(table, *_, **__):
+        seen[table.path] = int(spark.conf.get(name))
+
+    monkeypatch.setattr(Table, "overwrite", recording)
+    with runtime.session_setting(spark, name, "0"):
+        store = Dataset(spark, awkward_tables).store_features()
+        assert seen[store.features.path] >= 3 and spark.conf.get(name) == "0"
