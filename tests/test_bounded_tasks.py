@@ -97,3 +97,10 @@ def test_features_are_written_unsorted_and_the_session_is_left_as_it_was(
     with runtime.session_setting(spark, name, "0"):
         store = Dataset(spark, awkward_tables).store_features()
         assert seen[store.features.path] >= 3 and spark.conf.get(name) == "0"
+
+
+def test_repeats_are_dropped_in_small_tasks(lines, monkeypatch):
+    written = calls_of(monkeypatch, readings, "materialize")
+    distinct, rejected = readings.sift_lines(lines.union(lines))
+    assert (distinct.count(), rejected.count()) == (LINES, 0)
+    assert most_in_one_task(*written[0]) <= PER_TASK
