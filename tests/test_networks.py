@@ -71,6 +71,22 @@ def test_the_gradient_passes_through_the_dropout_masks(monkeypatch):
     np.testing.assert_allclose(gradient, expected, atol=1e-5)
 
 
+def test_a_training_step_slices_no_buffer(monkeypatch):
+    sliced = []
+
+    class Recording(np.ndarray):
+        def __getitem__(self, part):
+            sliced.append(part)
+            return super().__getitem__(part)
+
+    monkeypatch.setattr(perceptron, "_zeros", lambda *shape: np.zeros(shape).view(Recording))
+    batch, gradient = backpropagation(np.ones(41), [3, 4, 4, 1], 0.0, 8)
+    sliced.clear()
+    batch.draw_masks(np.random.default_rng(0))
+    batch.run(np.ones((8, 4)), np.zeros(8))
+    assert gradient.all() and not sliced
+
+
 def test_training_takes_adam_steps_along_the_true_gradient():
     random, shape = np.random.default_rng(0), [3, 4, 4, 1]
     inputs, targets, start = (random.normal(size=size) for size in ((8, 3), 8, 41))
