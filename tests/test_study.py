@@ -14,6 +14,7 @@ from slotcast.sources.warehouse import Warehouse
 from tests.awkward_park import LOOP, TWIN
 from tests.comparing import assert_rows
 from tests.interrupting import Stopped, stop_at
+from tests.test_bounded_tasks import calls_of
 
 BUDGET = Budget(trials=6, epochs=3)
 HALVED = Budget(trials=6, epochs=3, halving=3)
@@ -134,3 +135,14 @@ def test_halving_promotes_the_leaders_through_a_stop_and_a_full_study_completes_
     monkeypatch.setattr(study, "LEG_EPOCHS", 2)
     assert_rows(run_tuning_study(store, BUDGET), finished[1], slack=0)
     assert legs[3:] == [(1, 16, 3)]
+
+
+@pytest.mark.parametrize(("budget", "copies"), [(BUDGET, 0), (HALVED, 1), (FULL_BUDGET, 1)])
+def test_rows_are_written_down_only_for_several_legs(spark, store, monkeypatch, budget, copies):
+    design = spark.range(20).selectExpr(
+        "'Loop' ride", "id ts", "id < 15 trains", "array(double(id)) features", "double(id) wait"
+    )
+    written = calls_of(monkeypatch, study, "checkpoint")
+    with stop_at(monkeypatch, study, "_planned_trials"), pytest.raises(Stopped):
+        study.run_study(design, study.study_subjects(design, 1), budget, store.trials)
+    assert len(written) == copies
