@@ -9,6 +9,7 @@ from slotcast.plans import comparison
 from slotcast.queries import training
 from tests.awkward_park import LOOP
 from tests.comparing import assert_rows
+from tests.test_bounded_tasks import calls_of
 from tests.test_linear_models import ordered_fit
 
 
@@ -109,3 +110,15 @@ def test_rows_in_shallow_leaves_do_not_walk_as_far_as_the_deepest():
     inputs = np.array([[0.0]] * 999 + [[50.0]])
     assert forest.sum_of_trees(chain, inputs.view(Recording)).tolist() == inputs[:, 0].tolist()
     assert sum(looked_up) < 10 * len(inputs)
+
+
+@pytest.mark.parametrize(("step", "size"), [(0.5, 8), (-5.0, 8), (0.1, 16), (100_001.0, 16)])
+def test_histograms_take_half_the_room_only_where_that_changes_no_tree(monkeypatch, step, size):
+    random = np.random.default_rng(0)
+    inputs, waits = random.normal(size=(300, 4)), step * random.integers(0, 200, 300)
+    additions = calls_of(monkeypatch, forest, "add_masses")
+    [grown] = forest.grow_batches(inputs, waits, forest.SLOT_FOREST, 0, 1)
+    assert {histograms.itemsize for histograms, *_ in additions} == {size}
+    monkeypatch.setattr(forest, "_mass_type", lambda *_: np.complex128)
+    [in_double] = forest.grow_batches(inputs, waits, forest.SLOT_FOREST, 0, 1)
+    np.testing.assert_equal(grown, in_double)
