@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from slotcast.models import perceptron
+from slotcast.models import groups, network, perceptron
+from slotcast.operators.scaling import fit_scalers
 
 
 def small_stack(layers: int, units: int, batch_size: int) -> perceptron.Stack:
@@ -45,6 +47,31 @@ def test_stacks_share_one_drawing_of_the_dice(monkeypatch, lot):
 
     bits = SimpleNamespace(random_raw=random_raw)
     counting = SimpleNamespace(permutation=random.permutation, bit_generator=bits)
-    perceptron.run_stacks(together, inputs, targets, 0, counting)
+    perceptron.run_stacks({stack: [0] for stack in together}, [(inputs, targets)], 0, counting)
     assert all((one.states == other.states).all() for one, other in zip(alone, together))
     assert max(needed) <= sum(drawn) < max(needed) + lot < sum(needed)
+
+
+def test_rides_train_in_teams_and_end_exactly_as_they_do_alone(spark, monkeypatch):
+    # Made-up rides: the last is shorter, one has no name, and one gets a narrower network.
+    design = spark.range(7 * 162 + 100).selectExpr(
+        "nullif(string(id div 162), '3') AS ride",
+        "id AS ts",
+        "true AS trains",
+        "array(sin(id), cos(id * id)) AS features",
+        "double(id % 37) AS wait",
+    )
+    plans = network.default_plans(fit_scalers(design, ["ride"], 2))
+    plans = plans.withColumn("units", F.expr("if(ride = '5', 32, 64)"))
+    monkeypatch.setattr(network, "task_count", lambda *_: 1)
+    networks = network.fit_networks(design, plans, 2).withColumn("task", F.spark_partition_id())
+    fitted = groups.records(networks.toArrow())
+    assert len(fitted) == 8 and {found["task"] for found in fitted} == {0, 1}
+
+    packed = network.pack_rides(design).toArrow()
+    rides = {key["ride"]: rows for key, rows in groups.subgroups(packed, ["ride"])}
+    for found in fitted:
+        rows, curve = network.RideRows(rides[found["ride"]], found), []
+        for [state] in network.train_stacks([[(rows, found)]], range(2)):
+            curve.append(rows.mae(rows.validation, state[:, 0].copy(), found))
+        assert (found["weights"] == state[:, 0]).all() and list(found["learning_curve"]) == curve
