@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.models import groups, network, perceptron
+from slotcast.models import groups, network, perceptron, study
 from slotcast.operators.scaling import fit_scalers
+from tests.comparing import assert_rows
 
 
 def small_stack(layers: int, units: int, batch_size: int) -> perceptron.Stack:
@@ -75,3 +76,34 @@ def test_rides_train_in_teams_and_end_exactly_as_they_do_alone(spark, monkeypatc
         for [state] in network.train_stacks([[(rows, found)]], range(2)):
             curve.append(rows.mae(rows.validation, state[:, 0].copy(), found))
         assert (found["weights"] == state[:, 0]).all() and list(found["learning_curve"]) == curve
+
+
+@pytest.fixture
+def design(spark):
+    """Made-up rides. One lacks training rows, one test rows, and one a name."""
+    return spark.range(8 * 200).selectExpr(
+        "nullif(string(id % 8), '2') AS ride",
+        "id AS ts",
+        "id % 8 = 1 OR (id % 8 > 1 AND id < 1200) AS trains",
+        "array(sin(id), cos(id * id)) AS features",
+        "double(id % 37) AS wait",
+    )
+
+
+def test_scalers_and_digests_take_one_pass(design, capsys):
+    subjects = study.study_subjects(design, 2)
+    subjects.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+    digest = F.bit_xor(F.xxhash64("ts", "trains", "wait", "features")).alias("rows_id")
+    digests = design.where("ride > '2'").groupBy("ride").agg(digest)
+    assert_rows(subjects, fit_scalers(design, ["ride"], 2).join(digests, "ride").toArrow(), slack=0)
+
+
+def test_a_search_of_many_rides_runs_in_teams_with_the_same_trials(design, monkeypatch):
+    monkeypatch.setattr(groups, "task_count", lambda *_: 1)
+    trials = network.propose_trials(study.study_subjects(design, 2), ["ride"], 4)
+    rows, trials = network.pack_rides(design), trials.withColumn("epochs", F.lit(0))
+    apart = study._advance(rows, trials, 2, 5, 4).collect()
+    monkeypatch.setattr(network, "task_count", lambda *_: 1)
+    [together] = study._advance(rows, trials, 2, 5, 4).rdd.glom().collect()
+    assert len(apart) == 5 * 4 and sorted(together) == sorted(apart)
