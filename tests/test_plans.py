@@ -48,6 +48,11 @@ def test_features_take_one_shuffle_of_days_and_no_python(spark, awkward_tables,
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
+def test_blocks_become_days_in_the_sort_that_the_calendar_needs(spark, awkward_tables, plan_of):
+    plan = plan_of(Dataset(spark, awkward_tables).panel())
+    assert plan.count("Sort [") == 1 and "ObjectHashAggregate" not in plan
+
+
 def test_unfolding_and_scaling_stay_small_enough_to_compile(spark, awkward_tables, plan_of):
     code = plan_of(training.scaled_design_matrix(spark, awkward_tables), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
