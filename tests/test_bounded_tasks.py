@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast import runtime
 from slotcast.operators import coverage, ordering, readings
-from slotcast.plans import seasonal
+from slotcast.plans import processing, seasonal
 from slotcast.queries import forecasting, ingest
 from slotcast.queries.dataset import Dataset
 from slotcast.sources.inputs import SCHEMAS
@@ -104,3 +104,18 @@ def test_repeats_are_dropped_in_small_tasks(lines, monkeypatch):
     distinct, rejected = readings.sift_lines(lines.union(lines))
     assert (distinct.count(), rejected.count()) == (LINES, 0)
     assert most_in_one_task(*written[0]) <= PER_TASK
+
+
+def test_lines_are_parsed_in_several_tasks_a_core(spark, lines, tmp_path, monkeypatch):
+    lines.coalesce(1).write.parquet(path := str(tmp_path / "lines"))
+    stored, splits = spark.read.parquet(path), []
+
+    def recording(rows):
+        splits.append(stored.select("*").rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(processing, "materialize", recording)
+    with runtime.session_setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        processing.scan_lines(stored)
+    assert splits[0] >= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
